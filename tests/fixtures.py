@@ -1,0 +1,61 @@
+"""A local Spark session and the data folders that tests run on."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from pyspark.sql import SparkSession
+
+from rxintake.sources.tables import read_xsds
+from tests import awkward
+from tests.builders import envelope_table
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.session.timeZone", "Europe/Brussels")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, sample_dir):
+    return awkward.write_folder(tmp_path_factory.mktemp("awkward"), sample_dir, awkward.envelopes())
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def xsds(spark, sample_dir):
+    return read_xsds(spark, sample_dir)
+
+
+@pytest.fixture
+def frame_of(spark):
+    """Turns envelopes from :mod:`tests.builders` into a DataFrame."""
+    return lambda *envelopes: spark.createDataFrame(envelope_table(envelopes))
