@@ -99,7 +99,10 @@ def records(
     schema = schema or StructType([StructField(CORRUPT_RECORD, StringType())])
     wrapped = F.to_json(F.struct(line.alias(CORRUPT_RECORD)))
     text = F.when(json_members(line).isNotNull(), line).otherwise(wrapped)
-    record = F.from_json(text, storable(schema)).cast(storable(with_unique_names(schema)))
+    # Spark would blank the field that it takes for its own marker of corrupt records.
+    (unused_name,) = unique_names([CORRUPT_RECORD], taken=schema.names)
+    parsed = F.from_json(text, storable(schema), {"columnNameOfCorruptRecord": unused_name})
+    record = parsed.cast(storable(with_unique_names(schema)))
     own_lines = lines.where((F.col("dataset") == dataset) & ~is_blank(line))
     return evaluate_once(own_lines, record=record).select("record.*", *carry)
 

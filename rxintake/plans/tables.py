@@ -118,7 +118,7 @@ def keyed_tables(
 
 def _product_table(stamped: DataFrame, leading: Sequence[str]) -> DataFrame:
     compounds = Node.of(stamped, "product").at(COMPOUND_PATH).to(COMPOUNDS)
-    products = stamped.where(F.col("dispensationGUID").isNotNull()).select(
+    products = stamped.dropna(subset=["messageID", "dispensationGUID"]).select(
         *leading,
         "patient",
         PATIENT_KEY,
