@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -12,6 +11,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxintake.functions.constants import record_list
+from rxintake.names import quoted
+
 MAX_CONCURRENT_JOBS = 8
 MAX_LISTED_VALUES = 100_000
 
@@ -24,37 +26,17 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     that produces its columns. Filters on the other columns still reach the scan.
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    others = [column_named(name) for name in rows.columns if name not in columns]
+    others = [quoted(name) for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(values)))
 
 
-def column_named(*steps: str) -> Column:
-    """The column, or nested field, with exactly these names, even if they hold dots."""
-    return F.col(".".join("`" + step.replace("`", "``") + "`" for step in steps))
-
-
-def unique_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
-    """Append underscores to each name that is already in use. Spark ignores case in names."""
-    used = {name.lower() for name in taken}
-    unique = []
-    for name in names:
-        while name.lower() in used:
-            name += "_"
-        used.add(name.lower())
-        unique.append(name)
-    return unique
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of the rows before CPU-bound work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan's rows before CPU-bound work.
 
-    A scan that already has enough splits is left alone, so large inputs are never shuffled for
-    this. A stream is always dealt out, since a delivery may be a single file.
+    A scan that already has enough splits is left alone, so large inputs are never shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def distinct_values(rows: DataFrame, column: Column | str, limit: int = MAX_LISTED_VALUES) -> list:
@@ -65,17 +47,23 @@ def distinct_values(rows: DataFrame, column: Column | str, limit: int = MAX_LIST
     return sorted(value for value in values if value is not None)
 
 
-def small_table(spark: SparkSession, records: Sequence[Mapping], columns: str) -> DataFrame:
+def small_table(spark: SparkSession, records: Iterable[Mapping], columns: str) -> DataFrame:
     """A frame of a few records of configuration, built without starting a Python worker."""
-    text = F.lit(json.dumps(list(records), default=str))
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(text, f"array<struct<{columns}>>")))
+    return spark.range(0, 1, 1, 1).select(F.inline(record_list(records, columns)))
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
-    """Run independent Spark actions side by side, so that none leaves the cluster idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    """Run independent Spark actions side by side, so that none leaves the cluster idle.
+
+    If one fails, those that have not begun are cancelled, and the error is raised once the
+    running ones have ended.
+    """
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 @contextmanager

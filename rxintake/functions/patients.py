@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxintake.execution import column_named
 from rxintake.functions.json_text import member
+from rxintake.names import quoted
 
 PATIENT_PREFIX = "patient"
 PATIENT_KEY = "patientConcat"
@@ -22,7 +22,7 @@ def patient_columns(names: Iterable[str]) -> list[str]:
 
 def patient_key(names: Iterable[str]) -> Column:
     """Join the non-null patient attributes among ``names``. Empty texts keep their place."""
-    return F.concat_ws(PATIENT_SEPARATOR, *map(column_named, patient_columns(names)))
+    return F.concat_ws(PATIENT_SEPARATOR, *map(quoted, patient_columns(names)))
 
 
 def patient_member_names(members: Column) -> Column:

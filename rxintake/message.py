@@ -13,8 +13,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
+# What names a dispensed product across the messages that create, update and delete it.
+GUID = "dispensationGUID"
+
 # A dispensation's identity. Nulls compare equal.
-DISPENSATION_KEY = ("messageID", "sessionID", "dispensationGUID")
+DISPENSATION_KEY = ("messageID", "sessionID", GUID)
 
 # The order in which dispensations arrived: by envelope, then by place in the message.
 ARRIVAL_ORDER = ("envelope_id", "position")

@@ -27,8 +27,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from rxintake.execution import column_named
 from rxintake.message import TEXT_FIELD
+from rxintake.names import quoted
 
 
 class Node(NamedTuple):
@@ -45,7 +45,7 @@ class Node(NamedTuple):
     def of(cls, rows: DataFrame, name: str) -> Node:
         """The top-level column ``name``, or an absent node."""
         field = _find_field(rows.schema, name)
-        return cls(column_named(field.name), field.dataType) if field else cls.absent()
+        return cls(F.col(quoted(field.name)), field.dataType) if field else cls.absent()
 
     @property
     def exists(self) -> bool:
@@ -132,6 +132,8 @@ def common_type(left: DataType, right: DataType) -> DataType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Convert a frame to ``schema`` in one projection; see :meth:`Node.to`."""
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     return rows.select(*[Node.of(rows, f.name).to(f.dataType).alias(f.name) for f in schema])
 
 

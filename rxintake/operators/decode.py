@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxintake.execution import evaluate_once
@@ -12,6 +12,8 @@ PAYLOAD = "smc"
 TEXT = "smc_decoded"
 VERSION = "smcversionpre"
 
+_OCTETS_PER_SYMBOL = 0.75
+
 
 def decode(envelopes: DataFrame) -> DataFrame:
     """Add ``smc_decoded``, ``n_prefixes`` and ``smcversionpre`` to envelopes.
@@ -22,21 +24,10 @@ def decode(envelopes: DataFrame) -> DataFrame:
     """
     payload, octets = F.col(PAYLOAD), F.col("payload_octets")
     prefixed, text = F.col("prefixed_text"), F.col(TEXT)
-
-    # Spark's decoder skips more kinds of white space than base64 allows, but none inside the
-    # padding. Both corrections need a regular expression, which plain payloads never reach.
-    decoded = F.coalesce(
-        F.try_to_binary(payload, F.lit("base64")),
-        F.try_to_binary(F.regexp_replace(payload, f"[{WHITESPACE}]", ""), F.lit("base64")),
-    )
-    n_symbols = F.octet_length(F.rtrim(payload, F.lit("=")))
-    nothing_skipped = n_symbols == F.ceil(F.octet_length(octets) / 0.75)
-    nothing_foreign = ~payload.rlike(f"[^A-Za-z0-9+/={WHITESPACE}]")
-    has_text = (F.octet_length(octets) > 0) & (nothing_skipped | nothing_foreign)
-
+    readable = F.when(_is_base64_text(payload, octets), F.make_valid_utf8(octets.cast("string")))
     steps = (
-        envelopes.withColumn("payload_octets", decoded)
-        .withColumn("prefixed_text", F.when(has_text, F.make_valid_utf8(octets.cast("string"))))
+        envelopes.withColumn("payload_octets", _octets(payload))
+        .withColumn("prefixed_text", readable)
         .withColumn(TEXT, without_prefixes(prefixed))
     )
     removed = F.octet_length(prefixed) - F.octet_length(text)
@@ -46,3 +37,22 @@ def decode(envelopes: DataFrame) -> DataFrame:
         VERSION: F.coalesce(tag_value(text, "version"), F.when(text.isNotNull(), "")),
     }
     return evaluate_once(steps, **results).drop("payload_octets", "prefixed_text")
+
+
+def _octets(payload: Column) -> Column:
+    """Spark's decoder refuses white space inside the padding, so a failure is tried without it."""
+    base64 = F.lit("base64")
+    compact = F.regexp_replace(payload, f"[{WHITESPACE}]", "")
+    return F.coalesce(F.try_to_binary(payload, base64), F.try_to_binary(compact, base64))
+
+
+def _is_base64_text(payload: Column, octets: Column) -> Column:
+    """Spark's decoder also skips Unicode spaces, which base64 doesn't allow.
+
+    Searching for them is slow, and needless if the lengths show that nothing was skipped.
+    """
+    n_padding = F.when(payload.endswith("=="), 2).when(payload.endswith("="), 1).otherwise(0)
+    n_octets = F.octet_length(octets)
+    nothing_skipped = F.octet_length(payload) - n_padding == F.ceil(n_octets / _OCTETS_PER_SYMBOL)
+    nothing_foreign = ~payload.rlike(f"[^A-Za-z0-9+/={WHITESPACE}]")
+    return (n_octets > 0) & (nothing_skipped | nothing_foreign)

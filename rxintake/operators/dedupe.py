@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxintake.execution import column_named
 from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY
+from rxintake.names import quoted
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -37,9 +37,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key, nulls equal, is not among the ``known`` ones."""
-    known = known.select(*[column_named(name).alias(f"known_{i}") for i, name in enumerate(key)])
-    same = [column_named(name).eqNullSafe(F.col(f"known_{i}")) for i, name in enumerate(key)]
-    return rows.join(known, same, "left_anti")
+    same = [F.col(quoted("rows", name)).eqNullSafe(F.col(quoted("known", name))) for name in key]
+    return rows.alias("rows").join(known.alias("known"), same, "left_anti")
 
 
 def _pick(
@@ -48,6 +47,6 @@ def _pick(
     order: Sequence[Column | str],
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    rest = F.struct(*[column_named(name) for name in rows.columns if name not in key])
+    rest = F.struct(*[quoted(name) for name in rows.columns if name not in key])
     winners = rows.groupBy(*key).agg(choose(rest, F.struct(*order)).alias("winner"))
     return winners.select(*key, "winner.*")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType
 
 from rxintake.functions.lists import chained
+from rxintake.message import GUID
 from rxintake.operators.align import Node, common_type, item_type
 
 HEADER = "unsigned.header"
@@ -32,8 +33,7 @@ SESSION_SUBTREES = ("max-Patient", "pharmaceuticalCareActivities", "metaDataList
 # The two branches that hold products, in document order, and whether they are prescribed.
 BRANCHES = {"dispensedForSamePrescription": True, "dispensedWithoutPrescription": False}
 
-_GUID = "dispensationGUID"
-_LEAST_PRODUCT = StructType([StructField(_GUID, StringType())])
+_LEAST_PRODUCT = StructType([StructField(GUID, StringType())])
 
 
 def sessions(messages: DataFrame) -> DataFrame:
@@ -64,16 +64,22 @@ def dispensations(messages: DataFrame) -> DataFrame:
     return items.select(
         "*",
         (F.col("place") + 1).alias("position"),
-        Node.of(items, "item").at("product.dispensationGUID").to(StringType()).alias(_GUID),
+        Node.of(items, "item").child("product").child(GUID).to(StringType()).alias(GUID),
         "item.*",
     ).drop("dispensed", "place", "item", "max-Patient")
 
 
+def with_product_count(messages: DataFrame) -> DataFrame:
+    """Add ``n_products``, so that readers of a stage can count products without reading trees."""
+    event = Node.of(messages, "parsed").at(EVENT)
+    return messages.withColumn("n_products", F.size(_dispensed(event)))
+
+
 def _dispensed(event: Node) -> Column:
     branches = {name: event.child(name) for name in BRANCHES}
     group_types = [item_type(branch.kind) for branch in branches.values()]
     shapes = [item_type(_field_type(group, "product")) for group in group_types]
-    if not any(isinstance(shape, StructType) and _GUID in shape.names for shape in shapes):
+    if not any(isinstance(shape, StructType) and GUID in shape.names for shape in shapes):
         shapes.append(_LEAST_PRODUCT)
     product_type = reduce(common_type, shapes)
     party_type = reduce(common_type, [_field_type(group, "hcparty") for group in group_types])

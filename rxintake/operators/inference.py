@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from rxintake.functions.constants import looked_up
 from rxintake.message import TEXT_FIELD
 from rxintake.operators.decode import TEXT
 from rxintake.operators.xml_nodes import nodes
@@ -79,7 +80,8 @@ def infer_paths(texts: DataFrame) -> DataFrame:
         .when(forms == _BOOLEAN, "boolean")
         .otherwise("string")
     )
-    node = F.struct("path", "is_array", is_struct, F.when(~is_struct, value_type).alias("leaf_type"))
+    leaf_type = F.when(~is_struct, value_type).alias("leaf_type")
+    node = F.struct("path", "is_array", is_struct, leaf_type)
     own_text = F.struct(
         F.concat("path", F.lit(f"/{TEXT_FIELD}")).alias("path"),
         F.lit(False).alias("is_array"),
@@ -93,8 +95,7 @@ def infer_paths(texts: DataFrame) -> DataFrame:
 def override_types(paths: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     """Add ``declared_type`` and ``final_type`` to inferred paths, going by leaf name alone."""
     name = F.substring_index("path", "/", -1)
-    names, types = (F.lit(list(side)).cast("array<string>") for side in (declared, declared.values()))
-    declared_type = F.try_element_at(F.map_from_arrays(names, types), name)
+    declared_type = looked_up(declared, name)
     final_type = F.coalesce(declared_type, F.when(name.isin(*TEXT_LEAVES), "string"), "leaf_type")
     is_leaf = ~F.col("is_struct")
     return paths.withColumns(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType
 
-from rxintake.execution import column_named
-from rxintake.functions.lists import chained, count_of
+from rxintake.functions.constants import looked_up, record_list
+from rxintake.functions.lists import chained
+from rxintake.names import quoted
+
+_LABEL_COLUMNS = "path string, parent string, level int, kind string"
 
 
 class _Field(NamedTuple):
@@ -31,6 +34,15 @@ class _Field(NamedTuple):
         is_nested = isinstance(self.kind, (StructType, ArrayType, MapType))
         return self.kind.typeName() if is_nested else self.kind.simpleString()
 
+    def label(self) -> dict:
+        """The field's values for ``_LABEL_COLUMNS``."""
+        return {
+            "path": self.path,
+            "parent": self.path.removesuffix(f".{self.steps[-1]}"),
+            "level": len(self.steps),
+            "kind": self.kind_name,
+        }
+
     def items(self) -> _Field:
         """The field with its own lists opened, so that ``kind`` is no list."""
         if not isinstance(self.kind, ArrayType):
@@ -39,16 +51,18 @@ class _Field(NamedTuple):
         return _Field(self.steps, self.kind.elementType, column, True).items()
 
     def n_present(self) -> Column:
-        if not self.in_list:
-            return F.count(self.column)
-        return F.coalesce(F.sum(count_of(F.array_compact(self.column))), F.lit(0))
+        """The aggregate that counts the field's values; null if there are no rows."""
+        if self.in_list:
+            return F.sum(F.array_size(F.array_compact(self.column)))
+        return F.count(self.column)
 
     def max_length(self) -> Column:
+        """The aggregate that finds the field's longest list."""
         if not isinstance(self.kind, ArrayType):
-            return F.lit(None).cast("int")
-        if not self.in_list:
-            return F.max(F.array_size(self.column))
-        return F.max(F.array_max(F.transform(self.column, F.array_size)))
+            return F.expr("int(null)")
+        if self.in_list:
+            return F.max(F.array_max(F.transform(self.column, F.array_size)))
+        return F.max(F.array_size(self.column))
 
 
 def profile_paths(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,22 +72,7 @@ def profile_paths(tables: Mapping[str, DataFrame]) -> DataFrame:
     enclosing element. ``max_length`` is the greatest length of a list.
     """
     profiles = [
-        _one_row_each(
-            rows,
-            [
-                F.struct(
-                    F.lit(name).alias("table_name"),
-                    F.lit(field.path).alias("path"),
-                    F.lit(field.path.removesuffix(f".{field.steps[-1]}")).alias("parent"),
-                    F.lit(len(field.steps)).alias("level"),
-                    F.lit(field.kind_name).alias("kind"),
-                    F.count("*").alias("n_rows"),
-                    field.n_present().alias("n_present"),
-                    field.max_length().alias("max_length"),
-                )
-                for field in _fields(rows.schema)
-            ],
-        )
+        _measure(rows, list(_fields(rows.schema))).select(F.lit(name).alias("table_name"), "*")
         for name, rows in tables.items()
     ]
     return reduce(DataFrame.union, profiles)
@@ -86,25 +85,22 @@ def missing_paths(rows: DataFrame, other: DataFrame) -> DataFrame:
     list, ``keep`` a list that faces a struct, or resolve a ``conflict`` of types.
     ``n_present_other`` tells how much data is concerned; only those fields are read.
     """
-    own_kinds = {field.steps: field.kind_name for field in _fields(rows.schema)}
-    actions = {("struct", "array"): "wrap", ("array", "struct"): "keep"}
-    records = []
-    for field in _fields(other.schema):
-        own_kind = own_kinds.get(field.steps)
-        if field.steps[:1] in own_kinds and own_kind != field.kind_name:
-            action = actions.get((own_kind, field.kind_name), "conflict" if own_kind else "add")
-            records.append(
-                F.struct(
-                    F.lit(field.path).alias("path"),
-                    F.lit(field.kind_name).alias("kind"),
-                    F.lit(action).alias("action"),
-                    field.n_present().alias("n_present_other"),
-                )
-            )
-    if not records:
-        columns = "path string, kind string, action string, n_present_other bigint"
-        return rows.sparkSession.createDataFrame([], columns)
-    return _one_row_each(other, records)
+    own_kinds = {field.path: field.kind_name for field in _fields(rows.schema)}
+    lacking = [
+        field
+        for field in _fields(other.schema)
+        if field.steps[0] in rows.columns and own_kinds.get(field.path) != field.kind_name
+    ]
+    own_kind, kind = looked_up(own_kinds, "path"), F.col("kind")
+    action = (
+        F.when(own_kind.isNull(), "add")
+        .when((own_kind == "struct") & (kind == "array"), "wrap")
+        .when((own_kind == "array") & (kind == "struct"), "keep")
+        .otherwise("conflict")
+    )
+    return _measure(other, lacking).select(
+        "path", kind, action.alias("action"), F.col("n_present").alias("n_present_other")
+    )
 
 
 def profile_leaves(rows: DataFrame) -> DataFrame:
@@ -138,14 +134,26 @@ def profile_leaves(rows: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_each(rows: DataFrame, aggregates: list[Column]) -> DataFrame:
-    return rows.agg(F.array(*aggregates).alias("records")).select(F.inline("records"))
+def _measure(rows: DataFrame, fields: Sequence[_Field]) -> DataFrame:
+    """Aggregate all fields into a single row, and turn that into one row for each field."""
+    totals = rows.agg(
+        F.count("*").alias("n_rows"),
+        F.array(*[field.n_present() for field in fields]).alias("counts"),
+        F.array(*[field.max_length() for field in fields]).alias("lengths"),
+    )
+    labels = record_list(map(_Field.label, fields), _LABEL_COLUMNS)
+    return totals.select("*", F.posexplode(labels).alias("place", "label")).select(
+        "label.*",
+        "n_rows",
+        F.zeroifnull(F.get("counts", "place").cast("bigint")).alias("n_present"),
+        F.get("lengths", "place").alias("max_length"),
+    )
 
 
 def _fields(struct: StructType, parent: _Field | None = None) -> Iterator[_Field]:
     for member in struct:
         if parent is None:
-            field = _Field((member.name,), member.dataType, column_named(member.name), False)
+            field = _Field((member.name,), member.dataType, F.col(quoted(member.name)), False)
         else:
             steps = (*parent.steps, member.name)
             field = _Field(steps, member.dataType, parent.column[member.name], parent.in_list)

@@ -8,8 +8,8 @@ from collections.abc import Collection, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from rxintake.execution import column_named, unique_names
 from rxintake.message import REPEATABLE_PATHS
+from rxintake.names import quoted, unique_names
 from rxintake.operators.align import conform
 
 Path = tuple[str, ...]
@@ -74,8 +74,7 @@ def _leaf_paths(struct: StructType, above: Path = ()) -> Iterator[Path]:
 
 def _select_paths(rows: DataFrame, paths: Sequence[Path], names: Sequence[str]) -> DataFrame:
     """Select each path under its name. Where two paths spell one name, later ones get a '_'."""
-    named = zip(paths, unique_names(names))
-    return rows.select(*[column_named(*path).alias(name) for path, name in named])
+    return rows.select(*[quoted(*path) for path in paths]).toDF(*unique_names(names))
 
 
 def _without_namespaced(kind: DataType, keep_emptied: bool = True) -> DataType:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rxintake.execution import evaluate_once
 from rxintake.functions.text import has_dtd, is_blank, may_have_remarks, without_remarks
+from rxintake.message import message_with
 from rxintake.operators.decode import PAYLOAD, TEXT, VERSION, decode
 from rxintake.sources.xsd import NEW_XSD, OLD_XSD, XsdSet, xsd_for
 
@@ -57,6 +58,11 @@ def validate(
     return evaluate_once(rows, **results).drop("tree", "n_prefixes")
 
 
+def accepted_messages(envelopes: DataFrame, xsds: XsdSet, *elements: str) -> DataFrame:
+    """The valid envelopes, whose trees hold the identifying elements and the given ones."""
+    return accepted(validate(envelopes, xsds, message_with(*elements)))
+
+
 def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 

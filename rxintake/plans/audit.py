@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rxintake.execution import small_table
 from rxintake.operators.decode import VERSION
-from rxintake.operators.dispense import sessions
 from rxintake.operators.validate import is_accepted
 from rxintake.plans.outputs import BATCH, batch_name, read_output
 from rxintake.plans.tables import MESSAGES, PATIENTS, PRODUCTS, QUARANTINE, STAMP
@@ -36,11 +35,11 @@ def audit_records(verdicts: DataFrame, folders: Sequence[str], stamp: str) -> Da
     spark = verdicts.sparkSession
     batches = [{BATCH: batch_name(folder), "folder": folder.rstrip("/")} for folder in folders]
     counts = small_table(spark, batches, f"{BATCH} string, folder string")
-    parsed = sessions(verdicts).groupBy(BATCH).agg(
+    parsed = verdicts.groupBy(BATCH).agg(
         F.count("*").alias("envelopes"),
         F.count(VERSION).alias("texts"),
         F.count_if(is_accepted()).alias("accepted"),
-        F.sum(F.size("dispensed")).alias("dispensations"),
+        F.sum("n_products").alias("dispensations"),
     )
     counts = counts.join(parsed, BATCH, "left")
     for count, table in _STORED_COUNTS.items():

@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 
 from rxintake.execution import distinct_values
 from rxintake.functions.text import trimmed
-from rxintake.message import ARRIVAL_ORDER
+from rxintake.message import ARRIVAL_ORDER, GUID
 from rxintake.operators.dedupe import last_per_key
+from rxintake.operators.dispense import dispensations
+from rxintake.operators.validate import accepted_messages
 from rxintake.sinks import replace_partitions
-from rxintake.storage import read_or_empty
-
-GUID = "dispensationGUID"
+from rxintake.sources.xsd import XsdSet
+from rxintake.storage import day_by_day, read_or_empty
 
 # The partition of the stored table: the landing day on which a GUID entered it. A row never
 # moves, so a merge rewrites only the days whose dispensations it amends.
 HOME_DAY = "home_day"
 
-# The elements that :func:`as_changes` needs from a message.
-CHANGE_ELEMENTS = (GUID, "cnk", "numberOfUnits")
-
 _STORED = f"""
     {GUID} string, envelope_id bigint, position int, messageID string, messageCreateDate string,
     nihiiPharmacyNumber string, patient string, cnk string, numberOfUnits int, operation string,
@@ -34,13 +32,13 @@ def is_delete() -> Column:
     return _operation().eqNullSafe("delete")
 
 
-def current_dispensations(dispensations: DataFrame) -> DataFrame:
+def current_dispensations(copies: DataFrame) -> DataFrame:
     """The product and pharmacy of each non-null GUID's latest copy, unless that is a delete.
 
     The latest has the greatest ``messageCreateDate``; then a delete beats an update, which beats
     anything else; then the later envelope wins; then the earlier place in the message.
     """
-    identified = dispensations.where(F.col(GUID).isNotNull()).select(
+    identified = copies.where(F.col(GUID).isNotNull()).select(
         GUID,
         *ARRIVAL_ORDER,
         "messageCreateDate",
@@ -52,9 +50,16 @@ def current_dispensations(dispensations: DataFrame) -> DataFrame:
     return last_per_key(identified, [GUID], _precedence()).where(~is_delete())
 
 
-def as_changes(dispensations: DataFrame) -> DataFrame:
+def merge_days(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
+    """Merge envelopes into the table at ``path``, committing one landing day after another."""
+    for _, changes in day_by_day(changes_in(envelopes, xsds), HOME_DAY):
+        merge_changes(changes, path)
+
+
+def changes_in(envelopes: DataFrame, xsds: XsdSet) -> DataFrame:
     """Dispensations as rows of the stored table, at home on their own landing day."""
-    return dispensations.where(F.col(GUID).isNotNull()).select(
+    copies = dispensations(accepted_messages(envelopes, xsds, GUID, "cnk", "numberOfUnits"))
+    return copies.where(F.col(GUID).isNotNull()).select(
         GUID,
         "envelope_id",
         "position",

@@ -11,7 +11,12 @@ from pyspark.sql import SparkSession
 from rxintake.plans.load import LoadOptions, load_batch, load_days
 from rxintake.plans.outputs import day_folders, is_complete
 from rxintake.plans.passthrough import pass_through
-from rxintake.sources.landing import day_pattern, read_envelope_files, read_lines
+from rxintake.sources.landing import (
+    ENVELOPE_FILES,
+    read_envelope_files,
+    read_landing_days,
+    read_lines,
+)
 from rxintake.sources.xsd import XsdSet
 
 # The source whose files hold envelopes with dispensing messages.
@@ -50,7 +55,7 @@ def ingest_days(
     days: Sequence[date],
     xsds: XsdSet,
     options: LoadOptions | None = None,
-    file_pattern: str = "*.gz",
+    files: str = ENVELOPE_FILES,
     resume: bool = False,
 ) -> list[date]:
     """Load each day from ``landing_root/yyyyMM/yyyyMMdd`` into ``output_root/yyyyMMdd``.
@@ -64,6 +69,6 @@ def ingest_days(
         folders = day_folders(output_root, days)
         days = [day for day, folder in zip(days, folders) if not is_complete(spark, folder)]
     if days:
-        patterns = [day_pattern(landing_root, day, file_pattern) for day in days]
-        load_days(read_envelope_files(spark, patterns), output_root, days, xsds, options)
+        envelopes = read_landing_days(spark, landing_root, days, files)
+        load_days(envelopes, output_root, days, xsds, options)
     return days

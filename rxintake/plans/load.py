@@ -1,25 +1,16 @@
-"""Load envelopes into the six tables and the quarantine.
-
-However many batches a call loads, it reads, validates and parses each envelope once, into a
-stage. One shuffle then removes repeated dispensations, and a second, narrow one repeated
-patients. Every output is a projection of one of these three stages.
-"""
+"""Load envelopes into the six tables and the quarantine, in folders or in a database."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxintake.execution import run_concurrently
-from rxintake.message import MESSAGE
-from rxintake.operators.decode import PAYLOAD, TEXT
-from rxintake.operators.inference import infer_schema
-from rxintake.operators.validate import accepted, is_accepted, parse_xml, rejected, validate
+from rxintake.operators.dispense import with_product_count
+from rxintake.operators.validate import ACCEPTED
 from rxintake.plans.audit import audit_records
 from rxintake.plans.outputs import (
     BATCH,
@@ -29,24 +20,11 @@ from rxintake.plans.outputs import (
     record_state,
     write_outputs,
 )
-from rxintake.plans.tables import (
-    MESSAGES,
-    OUTPUTS,
-    PATIENTS,
-    QUARANTINE,
-    TABLES,
-    catalog_name,
-    dispensation_rows,
-    kept_rows,
-    keyed_tables,
-    new_stamp,
-    patient_table,
-)
+from rxintake.plans.staging import stage_outputs, stage_verdicts
+from rxintake.plans.tables import OUTPUTS, TABLES, catalog_name, new_stamp
 from rxintake.sinks import append_parquet, logged_step, publish_tables
-from rxintake.sources.landing import with_new_patient_columns
-from rxintake.sources.xsd import NEW_XSD, OLD_XSD, XsdSet
-from rxintake.sources.xsd_rules import declared_leaf_types
-from rxintake.storage import join_path, scratch_folder, stage
+from rxintake.sources.xsd import XsdSet
+from rxintake.storage import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -56,7 +34,7 @@ class LoadOptions:
     Attributes:
         stamp: The ``BatchDate`` of every row. Pass the same one to reproduce a run exactly.
         outputs: The outputs to write.
-        infer_schema: Unfold whatever elements the valid messages hold, and not only the
+        infer_schema: Make columns of the elements that the valid messages hold, and not of the
             declared ones. Costs two more passes over the texts.
         audit_path: A Parquet table to which the run adds its audit records.
     """
@@ -99,17 +77,24 @@ def load_days(
     _load(chosen, day_folders(output_root, days), xsds, options or LoadOptions())
 
 
-def load_stage(messages: DataFrame, folder: str, stamp: str | None = None) -> list[str]:
-    """Finish a load from messages that are already parsed, and return the tables written.
+def load_stage(staged: DataFrame, folder: str, stamp: str | None = None) -> list[str]:
+    """Finish a load from messages that are already parsed, and return the outputs written.
 
-    ``messages`` holds the tree in ``parsed``, in any shape, beside the envelope's columns. A
-    child table whose subtree that schema lacks is skipped.
+    ``staged`` holds each tree in ``parsed``, in any shape, beside the envelope's columns. A
+    child table whose subtree that schema lacks is skipped. The stage that a failed load leaves
+    behind also has each envelope's ``status``, and then the quarantine is written too.
     """
-    spark = messages.sparkSession
-    with scratch_folder(spark, "load") as scratch:
-        tables = stage_tables(_as_batch(messages, folder), scratch, stamp or new_stamp())
-        write_outputs(spark, tables, [folder])
-    return list(tables)
+    spark, stamp = staged.sparkSession, stamp or new_stamp()
+    names = OUTPUTS
+    if "status" not in staged.columns:
+        staged, names = staged.withColumn("status", F.lit(ACCEPTED)), TABLES
+    verdicts = with_product_count(_as_batch(staged, folder))
+    with logged_step("load", BatchDate=stamp), scratch_folder(spark, "load") as scratch:
+        outputs = stage_outputs(verdicts, scratch, stamp, names)
+        record_state(spark, [folder], stamp, complete=False)
+        write_outputs(spark, outputs, [folder])
+        record_state(spark, [folder], stamp, complete=True)
+    return list(outputs)
 
 
 def publish_batch(
@@ -124,57 +109,21 @@ def publish_batch(
     The tables' earlier content is replaced. An absent database is created, at ``location`` if
     given. The session's current database stays as it is.
     """
-    spark = envelopes.sparkSession
-    with scratch_folder(spark, "publish") as scratch:
+    spark, stamp = envelopes.sparkSession, stamp or new_stamp()
+    with logged_step("publish", BatchDate=stamp), scratch_folder(spark, "publish") as scratch:
         verdicts = stage_verdicts(_as_batch(envelopes, database), xsds, scratch)
-        staged = stage_tables(accepted(verdicts), scratch, stamp or new_stamp())
-        tables = {catalog_name(name): rows.drop(BATCH) for name, rows in staged.items()}
+        outputs = stage_outputs(verdicts, scratch, stamp, TABLES)
+        tables = {catalog_name(name): rows.drop(BATCH) for name, rows in outputs.items()}
         publish_tables(spark, tables, database, location)
     return [f"{database}.{name}" for name in tables]
 
 
-def stage_verdicts(
-    envelopes: DataFrame, xsds: XsdSet, scratch: str, infer: bool = False
-) -> DataFrame:
-    """Stage each envelope's status with its tree if accepted, or its payload and text if not."""
-    if infer:
-        texts = _stage_by_batch(validate(envelopes, xsds), scratch, "texts")
-        verdicts = _parse_as_inferred(texts, xsds)
-    else:
-        verdicts = validate(envelopes, xsds, MESSAGE)
-    slim = {name: F.when(~is_accepted(), F.col(name)) for name in (PAYLOAD, TEXT)}
-    return _stage_by_batch(verdicts.withColumns(slim), scratch, "parsed")
-
-
-def stage_tables(
-    messages: DataFrame,
-    scratch: str,
-    stamp: str,
-    names: Collection[str] = TABLES,
-    select_new: Callable[[DataFrame, str], DataFrame] | None = None,
-) -> dict[str, DataFrame]:
-    """The named tables of accepted messages, de-duplicated within each ``batch`` and staged.
-
-    An incremental load passes ``select_new``, which narrows rows to those that a table lacks.
-    """
-    rows = dispensation_rows(with_new_patient_columns(messages))
-    distinct = {MESSAGES: kept_rows(rows, [BATCH])}
-    if PATIENTS in names:
-        distinct[PATIENTS] = patient_table(rows, stamp, [BATCH])
-    if select_new:
-        distinct = {name: select_new(frame, name) for name, frame in distinct.items()}
-    stages = [partial(_stage_by_batch, frame, scratch, name) for name, frame in distinct.items()]
-    staged = dict(zip(distinct, run_concurrently(messages.sparkSession, stages)))
-    return keyed_tables(staged.pop(MESSAGES), stamp, names, [BATCH]) | staged
-
-
 def _load(envelopes: DataFrame, folders: Sequence[str], xsds: XsdSet, options: LoadOptions) -> None:
+    """Earlier output stays whole until all rows are staged and only the writes are left."""
     spark, stamp = envelopes.sparkSession, options.stamp
     with logged_step("load", BatchDate=stamp), scratch_folder(spark, "load") as scratch:
         verdicts = stage_verdicts(envelopes, xsds, scratch, options.infer_schema)
-        outputs = stage_tables(accepted(verdicts), scratch, stamp, options.outputs)
-        if QUARANTINE in options.outputs:
-            outputs[QUARANTINE] = rejected(verdicts)
+        outputs = stage_outputs(verdicts, scratch, stamp, options.outputs)
         record_state(spark, folders, stamp, complete=False)
         write_outputs(spark, outputs, folders)
         if options.audit_path:
@@ -185,14 +134,3 @@ def _load(envelopes: DataFrame, folders: Sequence[str], xsds: XsdSet, options: L
 
 def _as_batch(rows: DataFrame, folder: str) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_name(folder)))
-
-
-def _parse_as_inferred(verdicts: DataFrame, xsds: XsdSet) -> DataFrame:
-    """Only valid messages shape the schema, so a broken one cannot turn a key into a list."""
-    declared = declared_leaf_types(xsds.texts[NEW_XSD]) | declared_leaf_types(xsds.texts[OLD_XSD])
-    schema = infer_schema(verdicts.where(is_accepted()), declared) or MESSAGE
-    return verdicts.withColumn("parsed", F.when(is_accepted(), parse_xml(F.col(TEXT), schema)))
-
-
-def _stage_by_batch(rows: DataFrame, scratch: str, name: str) -> DataFrame:
-    return stage(rows, join_path(scratch, name), [BATCH])

@@ -7,7 +7,7 @@ apart by the column ``batch``, which holds the folder's name.
 from __future__ import annotations
 
 import json
-import re
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rxintake.execution import distinct_values, run_concurrently, small_table
+from rxintake.execution import distinct_values, run_concurrently, session_settings, small_table
 from rxintake.operators.decode import TEXT, VERSION
 from rxintake.plans.tables import OUTPUTS, PATIENTS, QUARANTINE, STAMP, TABLES
 from rxintake.sinks import read_json, write_json, write_parquet
@@ -66,7 +66,12 @@ def write_outputs(
         sink = write_json if name == QUARANTINE else write_parquet
         sink(rows, join_path(folder, name, *part))
 
-    run_concurrently(spark, [partial(write, name, folder) for folder in folders for name in outputs])
+    # The writes share the cores. Were each split over all of them, small batches would be
+    # scattered over tiny files.
+    writes = [partial(write, name, folder) for folder in folders for name in outputs]
+    cores_each = math.ceil(spark.sparkContext.defaultParallelism / max(len(folders), 1))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": str(cores_each)}):
+        run_concurrently(spark, writes)
 
 
 def record_state(spark: SparkSession, folders: Sequence[str], stamp: str, complete: bool) -> None:
@@ -95,8 +100,9 @@ def read_output(
     reader = reader.format("json" if name == QUARANTINE else "parquet")
     paths = [join_path(folder, name) for folder in folders]
     rows = reader.load([path for path in paths if not missing_ok or exists(spark, path)])
-    batch = F.regexp_extract(source_file(), f".*/([^/]+)/{re.escape(name)}/", 1)
-    return rows.select("*", batch.alias(BATCH), source_file().alias("stored_in"))
+    upwards = F.reverse(F.split("stored_in", "/"))
+    batch = F.get(upwards, F.array_position(upwards, name).cast("int"))
+    return rows.withColumn("stored_in", source_file()).withColumn(BATCH, batch)
 
 
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -133,8 +139,9 @@ def count_outputs(
     placeholders = small_table(spark, expected, f"{BATCH} string, output string")
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written, placeholders)
     output = F.col("output")
+    has_messages = ~output.isin(PATIENTS, QUARANTINE)
     return rows.groupBy(BATCH, "output").agg(
         F.count("stored_in").alias("n_rows"),
-        F.when(~output.isin(PATIENTS, QUARANTINE), F.count_distinct("messageID")).alias("n_messages"),
+        F.when(has_messages, F.count_distinct("messageID")).alias("n_messages"),
         F.when(output != QUARANTINE, F.count_distinct(STAMP)).alias("n_stamps"),
     )

@@ -20,9 +20,10 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from rxintake.execution import evaluate_once, run_concurrently, session_settings, unique_names
+from rxintake.execution import evaluate_once, run_concurrently, session_settings
 from rxintake.functions.json_text import dataset_name, json_members
 from rxintake.functions.text import is_blank
+from rxintake.names import unique_names
 from rxintake.sinks import write_parquet
 from rxintake.storage import join_path
 

@@ -11,8 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxintake.operators.validate import accepted, validate
 from rxintake.sinks import replace_partitions
-from rxintake.storage import read_or_empty
+from rxintake.sources.xsd import XsdSet
+from rxintake.storage import day_by_day, read_or_empty
 
 ATTRIBUTES = ("patient_birth_year", "patient_sex", "patient_zip")
 
@@ -24,6 +26,12 @@ _COLUMNS = {
 }
 
 
+def merge_days(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
+    """Merge the accepted envelopes into the history at ``path``, the earliest day first."""
+    for day, states in day_by_day(daily_states(accepted(validate(envelopes, xsds))), "batch_day"):
+        merge_day(states, day, path)
+
+
 def daily_states(messages: DataFrame) -> DataFrame:
     """Each patient's ``state`` on each landing day: that of the day's last envelope."""
     identified = messages.where(F.col("patient").isNotNull())

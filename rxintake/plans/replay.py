@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxintake.functions.patients import patient_columns
 from rxintake.message import DISPENSATION_KEY, MESSAGE
 from rxintake.operators.decode import TEXT, VERSION
 from rxintake.operators.dedupe import absent_from
+from rxintake.operators.dispense import dispensations
 from rxintake.operators.validate import accepted, is_accepted, validate
 from rxintake.plans.outputs import read_quarantine
 from rxintake.plans.tables import (
@@ -15,7 +17,6 @@ from rxintake.plans.tables import (
     PATIENTS,
     QUARANTINE,
     TABLES,
-    dispensation_rows,
     kept_rows,
     keyed_tables,
     new_stamp,
@@ -25,6 +26,7 @@ from rxintake.plans.tables import (
 from rxintake.sinks import append_parquet, write_json
 from rxintake.sources.landing import with_new_patient_columns
 from rxintake.sources.xsd import NEW_XSD, XsdSet
+from rxintake.sources.xsd_rules import covers
 from rxintake.storage import exists, join_path, stage
 
 
@@ -38,19 +40,25 @@ def replay_quarantine(
     """Validate a batch's quarantine against ``xsd_file``, and release what now passes.
 
     Each table that the folder holds gains the released rows whose key it lacks; its existing
-    rows never change. The quarantine shrinks last, so a replay that stops can simply be run
-    again. Returns, for each envelope that was quarantined, its earlier ``reason``, whether it
-    was ``released``, and ``n_inserted``, the rows that it added to the messages table.
+    rows never change. The quarantine is rewritten last, so a replay that stops before that can
+    simply be run again. Returns, for each envelope that was quarantined, its earlier ``reason``,
+    whether it was ``released``, and ``n_inserted``, the rows that it added to the messages table.
+
+    Only a batch load under the declared schema can be added to. Any other must be loaded again.
     """
+    if not covers(MESSAGE, xsds.texts[xsd_file]):
+        raise ValueError(f"{xsd_file} allows elements for which the tables have no columns")
     stamp = stamp or new_stamp()
     quarantine = read_quarantine(spark, folder)
     verdicts = stage(validate(quarantine.drop(TEXT, VERSION), xsds, MESSAGE, xsd_file))
-    rows = dispensation_rows(with_new_patient_columns(accepted(verdicts)))
-    kept = stage(kept_rows(rows))
+    released = dispensations(with_new_patient_columns(accepted(verdicts)))
+    kept = stage(kept_rows(released))
     inserted = stage(_new_rows(kept.select(*DISPENSATION_KEY, "envelope_id"), folder, MESSAGES))
 
     present = [name for name in TABLES if exists(spark, join_path(folder, name))]
-    tables = keyed_tables(kept, stamp, present) | {PATIENTS: patient_table(rows, stamp)}
+    tables = keyed_tables(kept, stamp, present) | {PATIENTS: patient_table(released, stamp)}
+    for name in present:
+        _require_same_columns(tables[name], join_path(folder, name))
     for name in present:
         append_parquet(_new_rows(tables[name], folder, name), join_path(folder, name))
     remaining = verdicts.where(~is_accepted()).select(*quarantine.columns)
@@ -61,6 +69,15 @@ def replay_quarantine(
     return outcomes.join(counts, "envelope_id", "left").fillna(0, "n_inserted")
 
 
+def _require_same_columns(rows: DataFrame, path: str) -> None:
+    """Only the patient attributes may differ, since each feed brings its own."""
+    stored = rows.sparkSession.read.parquet(path)
+    differing = {name for name, _ in set(stored.dtypes) ^ set(rows.dtypes)}
+    differing.difference_update(patient_columns(differing))
+    if differing:
+        raise ValueError(f"{path} differs from the declared table in {sorted(differing)}")
+
+
 def _new_rows(rows: DataFrame, folder: str, table: str) -> DataFrame:
     stored = rows.sparkSession.read.schema(rows.schema).parquet(join_path(folder, table))
     return absent_from(rows, stored, row_key(table, rows.columns))

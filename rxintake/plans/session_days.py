@@ -6,27 +6,37 @@ read every daily load. The table only ever grows: nothing in it is rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxintake.functions.patients import PATIENT_KEY, patient_key
 from rxintake.functions.text import as_day
-from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY
+from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, GUID
 from rxintake.operators.dedupe import absent_from, first_per_key
+from rxintake.operators.dispense import dispensations
+from rxintake.operators.validate import accepted_messages
 from rxintake.plans.tables import LEADING_COLUMNS
 from rxintake.sinks import append_parquet
-from rxintake.storage import read_or_empty
+from rxintake.sources.xsd import XsdSet
+from rxintake.storage import day_by_day, read_or_empty
 
 SESSION_DAY = "session_day"
 
 
-def session_day_rows(dispensations: DataFrame) -> DataFrame:
+def add_days(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
+    """Add envelopes to the table at ``path``, committing one landing day after another."""
+    copies = dispensations(accepted_messages(envelopes, xsds, GUID))
+    for _, rows in day_by_day(session_day_rows(copies), "batch_day"):
+        add_rows(rows, path)
+
+
+def session_day_rows(copies: DataFrame) -> DataFrame:
     """Dispensations as rows of the table. Without a session time, the message's date counts."""
-    return dispensations.select(
+    return copies.select(
         *LEADING_COLUMNS,
         "nihiiPharmacyNumber",
         "dispensedWithPrescription",
-        patient_key(dispensations.columns).alias(PATIENT_KEY),
+        patient_key(copies.columns).alias(PATIENT_KEY),
         "batch_day",
         *ARRIVAL_ORDER,
         as_day(F.coalesce("sessionDateTime", "messageCreateDate")).alias(SESSION_DAY),
@@ -43,8 +53,9 @@ def add_rows(rows: DataFrame, path: str) -> None:
     append_parquet(absent_from(earliest, stored, DISPENSATION_KEY), path, SESSION_DAY)
 
 
-def lateness_by_session_day(table: DataFrame) -> DataFrame:
+def lateness_by_session_day(spark: SparkSession, path: str) -> DataFrame:
     """For each session day: its rows, those that landed later, and the landing days involved."""
+    table = read_or_empty(spark, path, f"batch_day date, {SESSION_DAY} date")
     return table.groupBy(SESSION_DAY).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("batch_day") > F.col(SESSION_DAY)).alias("n_late"),

@@ -11,15 +11,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
-from rxintake.execution import column_named
 from rxintake.functions.compounds import COMPOUND_PATH, fingerprint
 from rxintake.functions.patients import PATIENT_KEY, patient_columns, patient_key
-from rxintake.message import ARRIVAL_ORDER, COMPOUNDS, DISPENSATION_KEY
+from rxintake.message import ARRIVAL_ORDER, COMPOUNDS, DISPENSATION_KEY, GUID
+from rxintake.names import quoted
 from rxintake.operators.align import Node
 from rxintake.operators.dedupe import kept_dispensations
-from rxintake.operators.dispense import dispensations
 from rxintake.operators.unfold import unfold
 
 MESSAGES = "smc_messages.parquet"
@@ -62,37 +60,29 @@ def row_key(table: str, columns: Sequence[str]) -> Sequence[str]:
     return [*patient_columns(columns), PATIENT_KEY] if table == PATIENTS else DISPENSATION_KEY
 
 
-def dispensation_rows(messages: DataFrame) -> DataFrame:
-    """All dispensations of parsed messages, with every envelope column that the tables need.
-
-    Envelopes without an arrival number are ordered by a hash of their content, so that neither
-    row order nor the split into files decides which repeat survives.
-    """
-    filled = messages.withColumns(
-        {
-            PATIENT_KEY: patient_key(messages.columns),
-            "operation": Node.of(messages, "operation").to(StringType()),
-            "patient": Node.of(messages, "patient").to(StringType()),
-        }
+def kept_rows(dispensations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The first arrival of each key, with its patient key: the one shuffle behind five tables."""
+    needed = dispensations.select(
+        *within,
+        *LEADING_COLUMNS,
+        *ARRIVAL_ORDER,
+        "nihiiPharmacyNumber",
+        "dispensedWithPrescription",
+        "patient",
+        patient_key(dispensations.columns).alias(PATIENT_KEY),
+        *[name for name in SUBTREES.values() if name in dispensations.columns],
     )
-    number = Node.of(messages, "envelope_id").to(LongType())
-    arrival = F.coalesce(number, F.xxhash64("operation", "patient", PATIENT_KEY, "parsed"))
-    return dispensations(filled.withColumn("envelope_id", arrival))
-
-
-def kept_rows(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The first of each key among :func:`dispensation_rows`: the one shuffle behind five tables."""
-    subtrees = [name for name in SUBTREES.values() if name in rows.columns]
-    context = ["nihiiPharmacyNumber", "dispensedWithPrescription", "patient", PATIENT_KEY]
-    needed = rows.select(*within, *LEADING_COLUMNS, *ARRIVAL_ORDER, *context, *subtrees)
     return kept_dispensations(needed, within)
 
 
-def patient_table(rows: DataFrame, stamp: str, within: Sequence[str] = ()) -> DataFrame:
-    """Each distinct set of patient attributes among :func:`dispensation_rows`, with its key."""
-    attributes = map(column_named, patient_columns(rows.columns))
-    patients = rows.select(*within, *attributes).distinct()
-    return patients.withColumns({PATIENT_KEY: patient_key(rows.columns), STAMP: F.lit(stamp)})
+def patient_table(served: DataFrame, stamp: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each distinct set of patient attributes, with its key.
+
+    ``served`` are all dispensations, repeats included, or all messages that hold one.
+    """
+    attributes = map(quoted, patient_columns(served.columns))
+    patients = served.select(*within, *attributes).distinct()
+    return patients.withColumns({PATIENT_KEY: patient_key(served.columns), STAMP: F.lit(stamp)})
 
 
 def keyed_tables(
@@ -118,7 +108,7 @@ def keyed_tables(
 
 def _product_table(stamped: DataFrame, leading: Sequence[str]) -> DataFrame:
     compounds = Node.of(stamped, "product").at(COMPOUND_PATH).to(COMPOUNDS)
-    products = stamped.dropna(subset=["messageID", "dispensationGUID"]).select(
+    products = stamped.dropna(subset=["messageID", GUID]).select(
         *leading,
         "patient",
         PATIENT_KEY,
@@ -128,4 +118,4 @@ def _product_table(stamped: DataFrame, leading: Sequence[str]) -> DataFrame:
         STAMP,
         "product",
     )
-    return unfold(products, omit={"product_dispensationGUID"})
+    return unfold(products, omit={f"product_{GUID}"})

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxintake.execution import distinct_values
-from rxintake.message import message_with
+from rxintake.message import GUID
 from rxintake.operators import dispense
 from rxintake.operators.decode import decode
-from rxintake.operators.validate import accepted, validate
-from rxintake.plans.current import GUID, current_dispensations
-from rxintake.plans.tables import dispensation_rows, kept_rows
+from rxintake.operators.validate import accepted_messages, validate
+from rxintake.plans.current import current_dispensations
+from rxintake.plans.tables import kept_rows
 from rxintake.sources.tables import read_envelopes, read_table, read_xsds
 
 
@@ -37,7 +37,7 @@ def verdicts(spark: SparkSession, data_dir: str, schema: StructType | None = Non
 
 def messages(spark: SparkSession, data_dir: str, *elements: str) -> DataFrame:
     """The accepted envelopes, whose trees hold the identifying elements and the given ones."""
-    return accepted(verdicts(spark, data_dir, message_with(*elements)))
+    return accepted_messages(read_envelopes(spark, data_dir), read_xsds(spark, data_dir), *elements)
 
 
 def sessions(spark: SparkSession, data_dir: str, *elements: str) -> DataFrame:
@@ -46,7 +46,7 @@ def sessions(spark: SparkSession, data_dir: str, *elements: str) -> DataFrame:
 
 def dispensations(spark: SparkSession, data_dir: str, *elements: str) -> DataFrame:
     """Every product of every accepted envelope, repeats included."""
-    return dispensation_rows(messages(spark, data_dir, GUID, *elements))
+    return dispense.dispensations(messages(spark, data_dir, GUID, *elements))
 
 
 def kept(spark: SparkSession, data_dir: str, *elements: str) -> DataFrame:

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxintake.execution import distinct_values
 from rxintake.operators.profile import profile_paths
-from rxintake.operators.validate import accepted
 from rxintake.plans import current, patient_history, session_days
 from rxintake.plans.load import LoadOptions, load_batch, load_days, load_stage
 from rxintake.plans.outputs import count_outputs, day_of_batch, read_tables
@@ -17,7 +13,7 @@ from rxintake.plans.replay import replay_quarantine
 from rxintake.plans.tables import MESSAGES, QUARANTINE
 from rxintake.queries import inputs
 from rxintake.sources.tables import read_envelopes, read_table, read_xsds
-from rxintake.storage import join_path, new_folder, read_or_empty, stage
+from rxintake.storage import join_path, new_folder
 
 
 def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,33 +56,19 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_current_dispensations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's creates, updates and deletes into one table, and show what stands."""
     path = new_folder(spark, "current")
-    changes = current.as_changes(inputs.dispensations(spark, data_dir, *current.CHANGE_ELEMENTS))
-    for day_changes in _day_by_day(changes, current.HOME_DAY):
-        current.merge_changes(day_changes, path)
+    current.merge_days(read_envelopes(spark, data_dir), read_xsds(spark, data_dir), path)
     return current.read_current(spark, path)
 
 
 def merge_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's patient attributes into one history with validity periods."""
     path = new_folder(spark, "history")
-    states = patient_history.daily_states(accepted(inputs.verdicts(spark, data_dir)))
-    states = stage(states, partition_by=["batch_day"])
-    for day in distinct_values(states, "batch_day"):
-        patient_history.merge_day(states, day, path)
+    patient_history.merge_days(read_envelopes(spark, data_dir), read_xsds(spark, data_dir), path)
     return patient_history.read_history(spark, path)
 
 
 def backfill_session_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each landing day to one table stored by session day, and show how late its rows came."""
     path = new_folder(spark, "session-days")
-    rows = session_days.session_day_rows(inputs.dispensations(spark, data_dir))
-    for day_rows in _day_by_day(rows, "batch_day"):
-        session_days.add_rows(day_rows, path)
-    return session_days.lateness_by_session_day(read_or_empty(spark, path, rows.schema))
-
-
-def _day_by_day(rows: DataFrame, day: str) -> Iterator[DataFrame]:
-    """Compute the rows once, and hand out each day's partition in ascending order."""
-    staged = stage(rows, partition_by=[day])
-    for value in distinct_values(staged, day):
-        yield staged.where(F.col(day) == value)
+    session_days.add_days(read_envelopes(spark, data_dir), read_xsds(spark, data_dir), path)
+    return session_days.lateness_by_session_day(spark, path)

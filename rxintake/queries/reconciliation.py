@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxintake.functions.patients import PATIENT_KEY, patient_columns
-from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, message_with
-from rxintake.operators.dedupe import kept_dispensations
-from rxintake.plans.tables import new_stamp, patient_table
+from rxintake.message import DISPENSATION_KEY, GUID, message_with
 from rxintake.queries import inputs
 from rxintake.reports import reconciliation
 from rxintake.sources.tables import read_table
-from rxintake.storage import stage
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +18,12 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient keys that different patient rows share."""
-    rows = inputs.dispensations(spark, data_dir)
-    identity = [*DISPENSATION_KEY, *ARRIVAL_ORDER, PATIENT_KEY]
-    rows = stage(rows.select(*identity, *patient_columns(rows.columns)))
-    messages = kept_dispensations(rows.select(*identity))
-    return reconciliation.shared_patient_keys(patient_table(rows, new_stamp()), messages)
+    return reconciliation.shared_patient_keys(inputs.dispensations(spark, data_dir))
 
 
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landing file, how many envelopes were loaded, repeated, empty or quarantined."""
-    verdicts = inputs.verdicts(spark, data_dir, message_with("dispensationGUID"))
+    verdicts = inputs.verdicts(spark, data_dir, message_with(GUID))
     return reconciliation.envelope_fates(verdicts)
 
 
@@ -49,4 +41,4 @@ def claims_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amendment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each original message with all its updates and deletes."""
-    return reconciliation.amendment_families(inputs.sessions(spark, data_dir, "dispensationGUID"))
+    return reconciliation.amendment_families(inputs.sessions(spark, data_dir, GUID))

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from rxintake.execution import evaluate_once
 from rxintake.functions.json_text import dataset_name, json_members, member
-from rxintake.functions.patients import PATIENT_KEY, patient_key
+from rxintake.functions.patients import PATIENT_KEY, patient_columns, patient_key
 from rxintake.functions.text import as_day
-from rxintake.message import DISPENSATION_KEY
+from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, GUID
+from rxintake.names import quoted
 from rxintake.operators.components import smallest_connected
-from rxintake.operators.dedupe import first_deliveries, first_per_key
+from rxintake.operators.dedupe import first_deliveries, first_per_key, kept_dispensations
 from rxintake.operators.dispense import sessions
 from rxintake.operators.skew import with_group_values
 from rxintake.operators.validate import is_accepted
 from rxintake.storage import stage
 
-_GUID = "dispensationGUID"
 _JSON_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
@@ -41,11 +41,13 @@ def repeated_dispensations(dispensations: DataFrame) -> DataFrame:
     return copies.where(F.col("n_copies") > 1)
 
 
-def shared_patient_keys(patients: DataFrame, messages: DataFrame) -> DataFrame:
-    """Keys that several patient rows share, and the surplus rows of a join on them."""
-    uses = patients.select(PATIENT_KEY, F.lit(True).alias("is_patient")).union(
-        messages.select(PATIENT_KEY, F.lit(False))
-    )
+def shared_patient_keys(dispensations: DataFrame) -> DataFrame:
+    """Keys that several patient rows share, and the surplus rows of joining messages on them."""
+    attributes = list(map(quoted, patient_columns(dispensations.columns)))
+    copies = stage(dispensations.select(*DISPENSATION_KEY, *ARRIVAL_ORDER, *attributes))
+    key = patient_key(copies.columns).alias(PATIENT_KEY)
+    patients = copies.select(*attributes).distinct().select(key, F.lit(True).alias("is_patient"))
+    uses = patients.union(kept_dispensations(copies).select(key, F.lit(False)))
     n_patients, n_messages = F.count_if("is_patient"), F.count_if(~F.col("is_patient"))
     keys = uses.groupBy(PATIENT_KEY).agg(
         n_patients.alias("n_patient_rows"),
@@ -65,7 +67,7 @@ def envelope_fates(verdicts: DataFrame) -> DataFrame:
             "status",
             "messageID",
             "sessionID",
-            F.array_distinct(f"dispensed.product.{_GUID}").alias("guids"),
+            F.array_distinct(f"dispensed.product.{GUID}").alias("guids"),
         )
     )
     arrived = envelopes.groupBy(*file).agg(
@@ -74,7 +76,7 @@ def envelope_fates(verdicts: DataFrame) -> DataFrame:
         F.count_if(is_accepted() & (F.size("guids") == 0)).alias("n_without_products"),
     )
     copies = envelopes.select(
-        *file, "envelope_id", "messageID", "sessionID", F.explode("guids").alias(_GUID)
+        *file, "envelope_id", "messageID", "sessionID", F.explode("guids").alias(GUID)
     )
     supplied = (
         first_per_key(copies, DISPENSATION_KEY, ["envelope_id"])
@@ -82,7 +84,7 @@ def envelope_fates(verdicts: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("envelope_id").alias("n_loaded"),
             F.count("*").alias("n_message_rows"),
-            F.count(_GUID).alias("n_product_rows"),
+            F.count(GUID).alias("n_product_rows"),
         )
     )
     accounted = F.col("n_quarantined") + F.col("n_without_products") + F.col("n_loaded")
@@ -129,17 +131,17 @@ def claims_in(lines: DataFrame, dataset: str = "claims") -> DataFrame:
     own_lines = lines.where(dataset_name("file_path") == dataset)
     amount = member(members, "amount")
     return evaluate_once(own_lines, members=json_members(F.col("line_text"))).select(
-        *[member(members, key).alias(key) for key in ("claimId", _GUID, "status")],
+        *[member(members, key).alias(key) for key in ("claimId", GUID, "status")],
         F.when(amount.rlike(_JSON_NUMBER), amount.try_cast("double")).alias("amount"),
     )
 
 
 def match_claims(products: DataFrame, claims: DataFrame) -> DataFrame:
     """For each GUID on either side: its product rows, its distinct claims and what was paid."""
-    distinct_claims = claims.select("claimId", _GUID, "status", "amount").distinct()
+    distinct_claims = claims.select("claimId", GUID, "status", "amount").distinct()
     paid = F.when(F.col("status") == "paid", F.col("amount").try_cast("double"))
-    entries = distinct_claims.select(_GUID, F.lit(True).alias("is_claim"), paid.alias("paid")).union(
-        products.select(_GUID, F.lit(False), F.lit(None))
+    entries = distinct_claims.select(GUID, F.lit(True).alias("is_claim"), paid.alias("paid")).union(
+        products.select(GUID, F.lit(False), F.lit(None))
     )
     n_products, n_claims = F.count_if(~F.col("is_claim")), F.count_if("is_claim")
     state = (
@@ -148,8 +150,8 @@ def match_claims(products: DataFrame, claims: DataFrame) -> DataFrame:
         .otherwise("matched")
     )
     return (
-        entries.where(F.col(_GUID).isNotNull())
-        .groupBy(_GUID)
+        entries.where(F.col(GUID).isNotNull())
+        .groupBy(GUID)
         .agg(
             n_products.alias("n_product_rows"),
             n_claims.alias("n_claims"),
@@ -165,15 +167,15 @@ def amendment_families(session_rows: DataFrame) -> DataFrame:
     Each message is tied only to the smallest message of each of its GUIDs, so a GUID that many
     messages share gives as many edges, and not their square. The GUID is counted there too.
     """
-    guids = F.explode_outer(f"dispensed.product.{_GUID}").alias(_GUID)
+    guids = F.explode_outer(f"dispensed.product.{GUID}").alias(GUID)
     uses = stage(session_rows.select("messageID", guids).distinct())
     owner = F.min("messageID").alias("owner")
     ties = with_group_values(
-        uses, [_GUID], [owner, F.count("*").alias("n")], "messageID", having=F.col("n") > 1
+        uses, [GUID], [owner, F.count("*").alias("n")], "messageID", having=F.col("n") > 1
     )
     roots = smallest_connected(ties, "messageID", "owner").withColumnRenamed("node", "messageID")
 
-    owned = uses.dropna().groupBy(_GUID).agg(owner).select("owner", F.lit(1))
+    owned = uses.dropna().groupBy(GUID).agg(owner).select("owner", F.lit(1))
     tallies = uses.select("messageID", F.lit(0).alias("n_owned")).union(owned)
     members = stage(
         tallies.groupBy("messageID")

@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxintake.execution import distinct_values, evaluate_once, unique_names
+from rxintake.execution import distinct_values, evaluate_once
 from rxintake.functions.json_text import json_members, member
 from rxintake.functions.patients import PATIENT_KEY, patient_member_names
 from rxintake.functions.text import is_blank
+from rxintake.names import unique_names
 from rxintake.storage import join_path
 
 # The declared members of a JSON envelope. Not every feed stamps the first two.
@@ -30,72 +31,104 @@ ENVELOPE_FIELDS = {
 # The map of an envelope's undeclared members.
 OTHER_MEMBERS = "other_members"
 
+ENVELOPE_FILES = "*.gz"
+
 MAX_PATIENT_COLUMNS = 1000
 
+# The endings of files that only one task can read.
+_UNSPLITTABLE = r"\.(gz|gzip|zst|zstd|deflate|snappy|lz4)$"
+
 # Compressed bytes for each task when the lines of oversized files are dealt out.
 _BYTES_PER_TASK = 32 * 1024 * 1024
 
 
-def day_pattern(landing_root: str, day: date, file_pattern: str = "*.gz") -> str:
-    """The files of one landing day, which lie in ``yyyyMM/yyyyMMdd``."""
-    return join_path(landing_root, f"{day:%Y%m}", f"{day:%Y%m%d}", file_pattern)
-
-
 def read_lines(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
-    """One row of ``file_path`` and ``line_text`` for each line of the matching files."""
-    return _with_file_path(spark.read.text(_as_list(patterns)))
-
-
-def read_lines_evenly(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
-    """Like :func:`read_lines`, for lines that are costly to process.
+    """One row of ``file_path`` and ``line_text`` for each line of the matching files.
 
     A gzip file cannot be split, so one large file would keep one core busy long after the rest.
-    The lines of files larger than a core's fair share are dealt out; no other line is shuffled.
+    The lines of such files larger than a core's fair share are dealt out; no other is shuffled.
     """
-    patterns = _as_list(patterns)
-    files = spark.read.format("binaryFile").load(patterns)
-    total, largest = files.agg(F.sum("length"), F.max("length")).fillna(0).first()
+    paths = [patterns] if isinstance(patterns, str) else list(patterns)
+    size = F.col("_metadata.file_size")
+    unsplit_size = F.when(F.col("_metadata.file_name").rlike(_UNSPLITTABLE), size).otherwise(0)
+    files = spark.read.format("binaryFile").load(paths)
+    sizes = files.select(size.alias("size"), unsplit_size.alias("unsplit_size"))
+    total, largest = sizes.agg(F.sum("size"), F.max("unsplit_size")).fillna(0).first()
+
     cores = spark.sparkContext.defaultParallelism
     fair_share = total // cores
-    text = spark.read.text(patterns)
+    text = spark.read.text(paths)
     if largest <= fair_share:
         return _with_file_path(text)
-    oversized = F.col("_metadata.file_size") > fair_share
+    oversized = unsplit_size > fair_share
     tasks = max(cores, math.ceil(total / _BYTES_PER_TASK))
     dealt_out = _with_file_path(text.where(oversized)).repartition(tasks)
     return _with_file_path(text.where(~oversized)).unionByName(dealt_out)
 
 
 def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
-    """The lines of the matching files as they land, at most ``max_files`` in each delivery."""
-    options = {"maxFileAge": "36500d"}
+    """The lines of the matching files as they land, however old their modification times.
+
+    A backlog is taken in deliveries of ``max_files``, or else of as many bytes as the cores can
+    work on at once.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files:
-        options["maxFilesPerTrigger"] = str(max_files)
-    return _with_file_path(spark.readStream.options(**options).text(pattern))
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BYTES_PER_TASK)
+    return _with_file_path(reader.text(pattern))
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Read each line that isn't blank as an envelope.
 
     Beside the declared fields, a row has its file, the landing day in that file's path and the
-    undeclared members. A line that isn't one JSON object stays whole in ``corrupt_line``.
+    undeclared members. A line that isn't one JSON object stays whole in ``corrupt_line``. An
+    envelope without an arrival number gets a hash of its line, so that neither row order nor the
+    split into files decides which repeat survives.
     """
     line, members = F.col("line_text"), F.col("members")
+    fields = {key: member(members, key).try_cast(kind) for key, kind in ENVELOPE_FIELDS.items()}
+    fields["envelope_id"] = F.coalesce(fields["envelope_id"], F.xxhash64(line))
     folder_name = F.regexp_extract("file_path", r"(?:^|/)(\d{8})/[^/]+$", 1)
     iso_day = F.regexp_replace(folder_name, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
     return evaluate_once(lines.where(~is_blank(line)), members=json_members(line)).select(
         "file_path",
         F.substring_index("file_path", "/", -1).alias("file_name"),
         iso_day.try_cast("date").alias("batch_day"),
-        *[member(members, key).try_cast(kind).alias(key) for key, kind in ENVELOPE_FIELDS.items()],
-        F.map_filter(members, lambda key, _: ~key.isin(*ENVELOPE_FIELDS)).alias(OTHER_MEMBERS),
+        *[value.alias(key) for key, value in fields.items()],
+        F.map_filter(members, lambda key, _: ~key.isin(*fields)).alias(OTHER_MEMBERS),
         F.when(members.isNull(), line).alias("corrupt_line"),
     )
 
 
 def read_envelope_files(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
     """The envelopes in the matching files; see :func:`parse_envelopes`."""
-    return parse_envelopes(read_lines_evenly(spark, patterns))
+    return parse_envelopes(read_lines(spark, patterns))
+
+
+def read_landing_days(
+    spark: SparkSession, landing_root: str, days: Sequence[date], files: str = ENVELOPE_FILES
+) -> DataFrame:
+    """The envelopes in ``landing_root/yyyyMM/yyyyMMdd``. Fails if a day has no such files."""
+    patterns = [join_path(landing_root, f"{day:%Y%m/%Y%m%d}", files) for day in sorted(set(days))]
+    return read_envelope_files(spark, patterns)
+
+
+def stream_landing(
+    spark: SparkSession,
+    landing_root: str,
+    files: str = ENVELOPE_FILES,
+    max_files: int | None = None,
+) -> DataFrame:
+    """The envelopes of all landing days as a stream.
+
+    A delivery may be a single gzip file, so its lines are always dealt out to all cores.
+    """
+    lines = stream_lines(spark, join_path(landing_root, "*", "[0-9]" * 8, files), max_files)
+    return parse_envelopes(lines.repartition(spark.sparkContext.defaultParallelism))
 
 
 def with_new_patient_columns(envelopes: DataFrame) -> DataFrame:
@@ -115,12 +148,10 @@ def with_new_patient_columns(envelopes: DataFrame) -> DataFrame:
 
 def source_file() -> Column:
     """The path of the file from which a row is being read, without URI escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.col("_metadata.file_path")
+    unescaped = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), unescaped).otherwise(path)
 
 
 def _with_file_path(text: DataFrame) -> DataFrame:
     return text.select(source_file().alias("file_path"), F.col("value").alias("line_text"))
-
-
-def _as_list(patterns: str | Sequence[str]) -> list[str]:
-    return [patterns] if isinstance(patterns, str) else list(patterns)

@@ -11,8 +11,13 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+from pyspark.sql.types import ArrayType, DataType, StructType
+
 _XS = "{http://www.w3.org/2001/XMLSchema}"
 
+# The XSD constructs that bring in content which the rules here don't follow.
+_UNFOLLOWED = ("all", "any", "attributeGroup", "group", "import", "include", "redefine")
+
 # The XSD types that decide a leaf's column type.
 COLUMN_TYPES = {
     "string": "string",
@@ -90,6 +95,31 @@ def element_rules(xsd_text: str) -> list[dict]:
     return [rule for root in schema.findall(f"{_XS}element") for rule in rules_below(root, "", ())]
 
 
+def covers(schema: StructType, xsd_text: str) -> bool:
+    """Whether ``schema`` surely has a place for every element and attribute the XSD allows."""
+    parts = ElementTree.fromstring(xsd_text).iter()
+    if any(part.tag.removeprefix(_XS) in _UNFOLLOWED or part.get("ref") for part in parts):
+        return False
+    for rule in element_rules(xsd_text):
+        if _type_at(schema, rule["path"]) is None:
+            return False
+        repeated = [name for slot in rule["slots"] if slot["most"] != 1 for name in slot["names"]]
+        kinds = [_type_at(schema, f"{rule['path']}/{name}") for name in repeated]
+        if not all(isinstance(kind, ArrayType) for kind in kinds):
+            return False
+    return True
+
+
+def _type_at(kind: DataType, path: str) -> DataType | None:
+    """The type at a rule's path, which starts with the root element; None if there is none."""
+    for step in path.replace("@", "_").split("/")[2:]:
+        holder = kind.elementType if isinstance(kind, ArrayType) else kind
+        if not isinstance(holder, StructType) or step not in holder.names:
+            return None
+        kind = holder[step].dataType
+    return kind
+
+
 def _derivation(element: Element, types: dict[str, Element]) -> tuple[list[Element], str | None]:
     """An element's type and those that it derives from, base first, and the built-in base."""
     name = _local(element.get("type"))

@@ -10,10 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxintake.execution import distinct_values
+
 
 def join_path(root: str, *parts: str) -> str:
     """Join steps to a local path or a URI."""
@@ -59,6 +63,16 @@ def stage(rows: DataFrame, path: str | None = None, partition_by: Sequence[str]
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def day_by_day(rows: DataFrame, day: str) -> Iterator[tuple[date, DataFrame]]:
+    """Compute the rows once, and hand out each day with its rows, the earliest first."""
+    with scratch_folder(rows.sparkSession, "days") as scratch:
+        staged = stage(rows.hint("rebalance", day), join_path(scratch, "rows"), [day])
+        if not staged.where(F.isnull(day)).isEmpty():
+            raise ValueError(f"some rows have no {day}")
+        for value in distinct_values(staged, day):
+            yield value, staged.where(F.col(day) == value)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, which has no rows before its first write."""
     return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))

@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxintake.execution import spread
-from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, message_with
+from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, GUID
 from rxintake.operators.dispense import dispensations
-from rxintake.operators.validate import accepted, validate
-from rxintake.plans.current import (
-    CHANGE_ELEMENTS,
-    HOME_DAY,
-    as_changes,
-    is_delete,
-    merge_changes,
-    read_states,
-)
+from rxintake.operators.validate import accepted_messages
+from rxintake.plans.current import HOME_DAY, changes_in, is_delete, merge_changes, read_states
 from rxintake.sinks import replace_partitions
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import join_path, read_or_empty, scratch_folder, stage
@@ -41,7 +33,8 @@ def start_first_copies(
     each task before the shuffle. A key is new if all its copies bear one delivery's time, which
     Spark logs and reuses on a repeat. The cost of a delivery doesn't grow with the table.
     """
-    copies = _dispensations(envelopes, xsds).withColumn("delivered", F.current_timestamp())
+    messages = accepted_messages(envelopes, xsds, GUID, "cnk", "numberOfUnits")
+    copies = dispensations(messages).withColumn("delivered", F.current_timestamp())
     copy = F.struct("envelope_id", "product.cnk", "product.dispensation.numberOfUnits")
     keys = copies.groupBy(*DISPENSATION_KEY).agg(
         F.min_by(copy, F.struct(*ARRIVAL_ORDER)).alias("copy"),
@@ -63,8 +56,7 @@ def start_live_totals(
     envelopes: DataFrame, xsds: XsdSet, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Apply creates, updates and deletes to ``folder/current``, and keep its totals right."""
-    changes = as_changes(_dispensations(envelopes, xsds))
-    writer = changes.writeStream.foreachBatch(partial(apply_delivery, folder))
+    writer = changes_in(envelopes, xsds).writeStream.foreachBatch(partial(apply_delivery, folder))
     return start(envelopes.sparkSession, writer, folder, every)
 
 
@@ -91,7 +83,3 @@ def read_live_totals(spark: SparkSession, folder: str) -> DataFrame:
     columns = ", ".join(["nihiiPharmacyNumber string", *(f"{name} bigint" for name in _TOTALS)])
     totals = read_or_empty(spark, join_path(folder, "totals"), columns)
     return totals.groupBy("nihiiPharmacyNumber").agg(*[F.sum(name).alias(name) for name in _TOTALS])
-
-
-def _dispensations(envelopes: DataFrame, xsds: XsdSet) -> DataFrame:
-    return dispensations(accepted(validate(spread(envelopes), xsds, message_with(*CHANGE_ELEMENTS))))

@@ -4,57 +4,51 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxintake.execution import distinct_values, spread
+from rxintake.execution import distinct_values
+from rxintake.names import quoted
 from rxintake.operators.dedupe import absent_from
-from rxintake.operators.validate import accepted, rejected
-from rxintake.plans.load import stage_tables, stage_verdicts
 from rxintake.plans.outputs import BATCH, read_output, write_outputs
-from rxintake.plans.tables import QUARANTINE, new_stamp, row_key
-from rxintake.sources.landing import parse_envelopes, stream_lines
+from rxintake.plans.staging import stage_outputs, stage_verdicts
+from rxintake.plans.tables import new_stamp, row_key
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import join_path, scratch_folder
-from rxintake.streaming.deliveries import DELIVERY, delivery_name, start
+from rxintake.streaming.deliveries import delivery_name, start
 
 
 def start_load(
-    spark: SparkSession,
-    landing_root: str,
-    output_root: str,
-    xsds: XsdSet,
-    file_pattern: str = "*.gz",
-    max_files: int | None = None,
-    every: str | None = None,
+    envelopes: DataFrame, xsds: XsdSet, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``output_root/yyyyMMdd`` complete for each folder ``landing_root/yyyyMM/yyyyMMdd``.
+    """Keep ``folder/yyyyMMdd`` complete for each day of a stream of landing files.
 
     The outputs are those of the batch load, with one sub-folder for each delivery. A delivery
     adds only the rows that its day lacks, so files may land in any order and however late. No
     state is kept beside the tables, of which only the keys of the days concerned are read.
     """
-    lines = stream_lines(spark, join_path(landing_root, "*", "[0-9]" * 8, file_pattern), max_files)
-    day_folder = F.element_at(F.split("file_path", "/"), -2)
-    envelopes = parse_envelopes(spread(lines)).withColumn(BATCH, day_folder)
-    writer = envelopes.writeStream.foreachBatch(partial(load_delivery, output_root, xsds))
-    return start(spark, writer, output_root, every)
+    batched = envelopes.withColumn(BATCH, _folder_name("file_path"))
+    writer = batched.writeStream.foreachBatch(partial(load_delivery, folder, xsds))
+    return start(envelopes.sparkSession, writer, folder, every)
 
 
 def load_delivery(output_root: str, xsds: XsdSet, envelopes: DataFrame, number: int) -> None:
-    """Add one delivery to the outputs of each ``batch`` in it."""
-    spark = envelopes.sparkSession
+    """Add one delivery to the outputs of each ``batch`` in it. Safe to repeat."""
+    spark, part = envelopes.sparkSession, delivery_name(number)
     with scratch_folder(spark, "delivery") as scratch:
         verdicts = stage_verdicts(envelopes, xsds, scratch)
         folders = [join_path(output_root, batch) for batch in distinct_values(verdicts, BATCH)]
 
         def select_new(rows: DataFrame, table: str) -> DataFrame:
-            stored = read_output(spark, folders, table, rows.drop(BATCH).schema, missing_ok=True)
-            delivery = F.regexp_extract("stored_in", rf"/{DELIVERY}=(\d+)/[^/]+$", 1)
-            earlier = stored.where(delivery != str(number))
-            return absent_from(rows, earlier, [BATCH, *row_key(table, rows.columns)])
-
-        outputs = stage_tables(accepted(verdicts), scratch, new_stamp(), select_new=select_new)
-        outputs[QUARANTINE] = rejected(verdicts)
-        write_outputs(spark, outputs, folders, delivery_name(number))
+            key = row_key(table, rows.columns)
+            schema = rows.select(*map(quoted, key)).schema
+            stored = read_output(spark, folders, table, schema, missing_ok=True)
+            return absent_from(rows, stored.where(_folder_name("stored_in") != part), [BATCH, *key])
+
+        outputs = stage_outputs(verdicts, scratch, new_stamp(), select_new=select_new)
+        write_outputs(spark, outputs, folders, part)
+
+
+def _folder_name(file_path: str) -> Column:
+    return F.element_at(F.split(file_path, "/"), -2)

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxintake.execution import run_concurrently, spread
+from rxintake.execution import run_concurrently
 from rxintake.functions.text import as_clock_time
-from rxintake.message import message_with
 from rxintake.operators.decode import VERSION, decode
 from rxintake.operators.dedupe import absent_from
 from rxintake.operators.dispense import sessions
@@ -19,7 +18,7 @@ from rxintake.operators.validate import (
     BAD_BASE64,
     INVALID_XML,
     MISSING_PAYLOAD,
-    accepted,
+    accepted_messages,
     is_accepted,
     validate,
 )
@@ -42,7 +41,7 @@ def start_hourly_rejections(
 ) -> StreamingQuery:
     """Keep count of envelopes and rejections for each hour of arrival: one row of state an hour."""
     hours = (
-        validate(spread(envelopes), xsds)
+        validate(envelopes, xsds)
         .groupBy(_hour_start(F.col("received_at")))
         .agg(
             F.count("*").alias("n_envelopes"),
@@ -62,7 +61,7 @@ def read_hourly_rejections(spark: SparkSession, folder: str) -> DataFrame:
 def start_path_register(envelopes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep a register of all element paths in well-formed messages: one row of state a path."""
     paths = (
-        path_uses(decode(spread(envelopes)), ["envelope_id", VERSION])
+        path_uses(decode(envelopes), ["envelope_id", VERSION])
         .groupBy("path")
         .agg(
             F.min("envelope_id").alias("first_envelope_id"),
@@ -96,7 +95,7 @@ def start_pharmacy_hours(
     """
     session_time = as_clock_time("sessionDateTime")
     rows = (
-        sessions(accepted(validate(spread(envelopes), xsds, message_with())))
+        sessions(accepted_messages(envelopes, xsds))
         .where(session_time.isNotNull())
         .select("*", _hour_start(session_time))
         .withColumn("is_late", F.col("received_at") > session_time + F.lit(grace))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rxintake.execution import column_named, run_concurrently, small_table
+from rxintake.execution import run_concurrently, small_table
 from rxintake.functions.json_text import dataset_name
+from rxintake.names import quoted
 from rxintake.operators.align import Node, common_type
 from rxintake.plans.passthrough import (
     CORRUPT_RECORD,
@@ -86,7 +87,7 @@ def count_by_file(spark: SparkSession, output_root: str) -> DataFrame:
     for dataset in sorted({path.split("/")[-2] for path in shapes}):
         rows = read_dataset(spark, output_root, dataset)
         keys = [name for name in rows.columns if name not in (SOURCE_FILE, CORRUPT_RECORD)]
-        filled = F.array(F.lit(False), *[column_named(key).isNotNull() for key in keys])
+        filled = F.array(F.lit(False), *[F.isnotnull(quoted(key)) for key in keys])
         by_file = rows.groupBy(SOURCE_FILE, F.lit(dataset)).agg(
             F.count("*"),
             F.count(Node.of(rows, CORRUPT_RECORD).column),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxintake.execution import spread
 from rxintake.operators.validate import is_accepted, validate
 from rxintake.reports.validation import stated_id
 from rxintake.sources.xsd import XsdSet
@@ -27,7 +26,7 @@ def start_verdict_log(
     envelopes: DataFrame, xsds: XsdSet, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Log each envelope's arrival time, stated message ID and status, exactly once."""
-    verdicts = validate(spread(envelopes), xsds)
+    verdicts = validate(envelopes, xsds)
     log = verdicts.select("envelope_id", "received_at", stated_id(), "status")
     writer = log.writeStream.format("parquet").option("path", folder)
     return start(envelopes.sparkSession, writer, folder, every)
