@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from rxintake.execution import column_named
 from rxintake.functions.compounds import compounds_of
 from rxintake.functions.lists import chained, count_of, first_of
+from rxintake.names import quoted
 from rxintake.operators import unfold
 from rxintake.operators.align import union_aligned
 from rxintake.operators.dispense import dispensations
@@ -118,7 +118,7 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFr
 
 def _with_list_lengths(rows: DataFrame) -> DataFrame:
     lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
-    return rows.withColumns({name: F.array_size(column_named(name)) for name in lists})
+    return rows.withColumns({name: F.array_size(quoted(name)) for name in lists})
 
 
 def _shown(items: Column, kind: DataType) -> Column:
