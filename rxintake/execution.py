@@ -30,13 +30,29 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(values)))
 
 
+def deal_out(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows evenly to its tasks, of which there are at least as many as cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores if scan.isStreaming else max(cores, scan.rdd.getNumPartitions()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan's rows before CPU-bound work.
+    """Give every core a fair share of a Parquet scan's rows before CPU-bound work.
 
-    A scan that already has enough splits is left alone, so large inputs are never shuffled.
+    A large scan is shuffled only if one split holds more than that share. This goes by the row
+    counts in the footers and not by bytes, since a flood of copies compresses to almost nothing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.rdd.getNumPartitions() <= 2 * cores:
+        return deal_out(scan)
+    splits = scan.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    largest, total = splits.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    return scan if largest * cores <= total else deal_out(scan)
+
+
+def clustered(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for few, evenly sized files by ``column``. A frequent value is split up."""
+    return rows.hint("rebalance", column)
 
 
 def distinct_values(rows: DataFrame, column: Column | str, limit: int = MAX_LISTED_VALUES) -> list:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxintake.execution import distinct_values
@@ -21,10 +19,9 @@ from rxintake.storage import day_by_day, read_or_empty
 # moves, so a merge rewrites only the days whose dispensations it amends.
 HOME_DAY = "home_day"
 
-_STORED = f"""
+STATE_COLUMNS = f"""
     {GUID} string, envelope_id bigint, position int, messageID string, messageCreateDate string,
-    nihiiPharmacyNumber string, patient string, cnk string, numberOfUnits int, operation string,
-    {HOME_DAY} date
+    nihiiPharmacyNumber string, patient string, cnk string, numberOfUnits int, operation string
 """
 
 
@@ -32,12 +29,18 @@ def is_delete() -> Column:
     return _operation().eqNullSafe("delete")
 
 
-def current_dispensations(copies: DataFrame) -> DataFrame:
-    """The product and pharmacy of each non-null GUID's latest copy, unless that is a delete.
+def precedence() -> list[Column]:
+    """The order of a GUID's copies, of which the last one stands.
 
-    The latest has the greatest ``messageCreateDate``; then a delete beats an update, which beats
-    anything else; then the later envelope wins; then the earlier place in the message.
+    It has the greatest ``messageCreateDate``; then a delete beats an update, which beats anything
+    else; then the later envelope wins; then the earlier place in the message.
     """
+    weight = F.when(is_delete(), 2).when(_operation() == "update", 1).otherwise(0)
+    return [F.col("messageCreateDate"), weight, F.col("envelope_id"), -F.col("position")]
+
+
+def current_dispensations(copies: DataFrame) -> DataFrame:
+    """The product and pharmacy of each non-null GUID's last copy, unless that is a delete."""
     identified = copies.where(F.col(GUID).isNotNull()).select(
         GUID,
         *ARRIVAL_ORDER,
@@ -47,22 +50,15 @@ def current_dispensations(copies: DataFrame) -> DataFrame:
         "dispensedWithPrescription",
         "product",
     )
-    return last_per_key(identified, [GUID], _precedence()).where(~is_delete())
-
-
-def merge_days(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
-    """Merge envelopes into the table at ``path``, committing one landing day after another."""
-    for _, changes in day_by_day(changes_in(envelopes, xsds), HOME_DAY):
-        merge_changes(changes, path)
+    return last_per_key(identified, [GUID], precedence()).where(~is_delete())
 
 
 def changes_in(envelopes: DataFrame, xsds: XsdSet) -> DataFrame:
-    """Dispensations as rows of the stored table, at home on their own landing day."""
+    """Every copy of an identified dispensation, as a row of the table and its ``batch_day``."""
     copies = dispensations(accepted_messages(envelopes, xsds, GUID, "cnk", "numberOfUnits"))
     return copies.where(F.col(GUID).isNotNull()).select(
         GUID,
-        "envelope_id",
-        "position",
+        *ARRIVAL_ORDER,
         "messageID",
         "messageCreateDate",
         "nihiiPharmacyNumber",
@@ -70,48 +66,49 @@ def changes_in(envelopes: DataFrame, xsds: XsdSet) -> DataFrame:
         "product.cnk",
         "product.dispensation.numberOfUnits",
         "operation",
-        F.col("batch_day").alias(HOME_DAY),
+        "batch_day",
     )
 
 
-def merge_changes(changes: DataFrame, path: str) -> list[date]:
-    """Merge staged changes into the table at ``path``, and return the partitions rewritten.
+def merge_days(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
+    """Merge envelopes into the table at ``path``, committing one landing day after another.
 
     A delete stays as a tombstone, so that a late create cannot revive its dispensation. Merging
-    the same changes again, or merging days in another order, gives the same dispensations.
+    a day again, or merging days in another order, gives the same dispensations. However many
+    days there are, the table's GUIDs are searched only once.
     """
-    stored = read_states(changes.sparkSession, path)
-    amended = stored.join(changes.select(GUID).distinct(), GUID, "left_semi")
-    days = distinct_values(amended.select(HOME_DAY).union(changes.select(HOME_DAY)), HOME_DAY)
-
-    settled = stored.where(F.col(HOME_DAY).isin(days)).withColumn("settled_in", F.col(HOME_DAY))
-    state = F.struct(*[name for name in stored.columns if name not in (GUID, HOME_DAY)])
-    merged = (
-        settled.unionByName(changes, allowMissingColumns=True)
-        .groupBy(GUID)
-        .agg(
-            F.max_by(state, F.struct(*_precedence())).alias("state"),
-            F.coalesce(F.max("settled_in"), F.min(HOME_DAY)).alias(HOME_DAY),
-        )
-    )
-    replace_partitions(merged.select(GUID, "state.*", HOME_DAY), path, HOME_DAY)
-    return days
+    spark = envelopes.sparkSession
+    daily = last_per_key(changes_in(envelopes, xsds), [GUID, "batch_day"], precedence())
+    homes = read_states(spark, path).select(GUID, HOME_DAY)
+    # By now a GUID has at most one row for each day.
+    home = F.coalesce(HOME_DAY, F.min("batch_day").over(Window.partitionBy(GUID)))
+    addressed = daily.join(homes, GUID, "left").withColumn(HOME_DAY, home)
+    for _, changes in day_by_day(addressed, "batch_day"):
+        _merge(changes.drop("batch_day"), path)
 
 
 def read_states(spark: SparkSession, path: str) -> DataFrame:
     """The stored state of every GUID, tombstones included."""
-    return read_or_empty(spark, path, _STORED)
+    return read_or_empty(spark, path, f"{STATE_COLUMNS}, {HOME_DAY} date")
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The stored dispensations that are not deleted."""
-    return read_states(spark, path).where(~is_delete()).drop("position", "operation", HOME_DAY)
+    return standing(read_states(spark, path).drop(HOME_DAY))
 
 
-def _operation() -> Column:
-    return F.lower(trimmed(F.col("operation")))
+def standing(states: DataFrame) -> DataFrame:
+    """The states that are no tombstones, without the columns that only merging needs."""
+    return states.where(~is_delete()).drop("position", "operation")
 
 
-def _precedence() -> list[Column]:
-    weight = F.when(is_delete(), 2).when(_operation() == "update", 1).otherwise(0)
-    return [F.col("messageCreateDate"), weight, F.col("envelope_id"), -F.col("position")]
+def _merge(changes: DataFrame, path: str) -> None:
+    """One range shuffle both meets each change with its row and lays out the new files."""
+    amended_days = distinct_values(changes, HOME_DAY)
+    stored = read_states(changes.sparkSession, path).where(F.col(HOME_DAY).isin(amended_days))
+    candidates = stored.unionByName(changes).repartitionByRange(HOME_DAY, GUID)
+    replace_partitions(last_per_key(candidates, [HOME_DAY, GUID], precedence()), path, HOME_DAY)
+
+
+def _operation() -> Column:
+    return F.lower(trimmed(F.col("operation")))

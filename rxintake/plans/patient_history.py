@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxintake.execution import clustered
 from rxintake.operators.validate import accepted, validate
 from rxintake.sinks import replace_partitions
 from rxintake.sources.xsd import XsdSet
@@ -42,31 +43,55 @@ def daily_states(messages: DataFrame) -> DataFrame:
 def merge_day(states: DataFrame, day: date, path: str) -> None:
     """Merge one day of :func:`daily_states`: close changed periods and open new ones.
 
-    Days must come in ascending order; the latest may be repeated. A day that would reopen a
-    patient's past fails the job and leaves the history as it was.
+    Days must come in ascending order. The latest may be merged again, with the same states or
+    with corrected and further ones. A day that would reopen a patient's past fails the job and
+    leaves the history as it was.
     """
-    open_periods = read_history(states.sparkSession, path).where(F.col("valid_to").isNull())
-    known = open_periods.select("patient", "valid_from", F.struct(*ATTRIBUTES).alias("known"))
-    reported = states.where(F.col("batch_day") == day).select("patient", "state")
-
-    def period(state: str, start: Column, end: date | None) -> Column:
-        until = F.lit(end).cast("date").alias("valid_to")
-        return F.struct(start.alias("valid_from"), until, F.col(state).alias("state"))
-
-    since = F.col("valid_from")
-    opened = period("state", F.lit(day), None)
-    unchanged = F.col("state").isNull() | F.col("state").eqNullSafe(F.col("known"))
-    periods = (
-        F.when(since > day, F.raise_error(f"the history already holds days after {day}"))
-        .when(unchanged, F.array(period("known", since, None)))
-        .when(since < day, F.array(period("known", since, day), opened))
-        .otherwise(F.array(opened))
+    since, until, state = F.col("valid_from"), F.col("valid_to"), F.col("state")
+    recent = read_history(states.sparkSession, path).where(until.isNull() | (until == day))
+    stored = recent.select("patient", since, F.struct(*ATTRIBUTES).alias("state"))
+    reported = states.where(F.col("batch_day") == day).select("patient", state)
+    patients = (
+        stored.unionByName(reported, allowMissingColumns=True)
+        .groupBy("patient")
+        .agg(
+            F.max(since).alias("latest"),
+            F.max(F.when(since < day, F.struct(since, state))).alias("before"),
+            F.max(F.when(since == day, state)).alias("merged"),
+            F.max(F.when(since.isNull(), state)).alias("reported"),
+        )
     )
-    merged = known.join(reported, "patient", "full").select("patient", F.inline(periods))
-    rows = merged.select("patient", "valid_from", "state.*", "valid_to")
-    replace_partitions(rows, path, "valid_to")
+    periods = patients.select("patient", F.inline(_periods(day)))
+    rows = periods.select("patient", since, "state.*", until)
+    replace_partitions(clustered(rows, "valid_to"), path, "valid_to")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """All periods of all patients. ``valid_to`` is null for the one that still holds."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return read_or_empty(spark, path, schema).select(*_COLUMNS)
+    is_withdrawn = F.col("valid_from").eqNullSafe(F.col("valid_to"))
+    return read_or_empty(spark, path, schema).where(~is_withdrawn).select(*_COLUMNS)
+
+
+def _periods(day: date) -> Column:
+    """A patient's periods that reach ``day``.
+
+    A state that a second merge of the day corrects stays as a period of no length. That has the
+    day's partition rewritten even if no period ends on the day any more.
+    """
+
+    def period(state: Column, start: Column, end: Column) -> Column:
+        return F.struct(start.alias("valid_from"), end.alias("valid_to"), state.alias("state"))
+
+    today, never = F.lit(day), F.lit(None).cast("date")
+    before, merged = F.col("before"), F.col("merged")
+    state = F.coalesce("reported", merged)
+    changed = state.isNotNull() & ~state.eqNullSafe(before["state"])
+    earlier = period(before["state"], before["valid_from"], F.when(changed, today))
+    periods = F.array(
+        F.when(before.isNotNull(), earlier),
+        F.when(changed, period(state, today, never)),
+        F.when(merged != state, period(merged, today, today)),
+    )
+    too_late = F.raise_error(f"the history already holds days after {day}")
+    return F.when(F.col("latest") > day, too_late).otherwise(F.array_compact(periods))

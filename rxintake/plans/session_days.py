@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxintake.execution import clustered
 from rxintake.functions.patients import PATIENT_KEY, patient_key
 from rxintake.functions.text import as_day
 from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, GUID
@@ -24,10 +25,17 @@ SESSION_DAY = "session_day"
 
 
 def add_days(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
-    """Add envelopes to the table at ``path``, committing one landing day after another."""
-    copies = dispensations(accepted_messages(envelopes, xsds, GUID))
-    for _, rows in day_by_day(session_day_rows(copies), "batch_day"):
-        add_rows(rows, path)
+    """Add the earliest copy of each key that the table at ``path`` lacks.
+
+    One landing day is committed after another, and a day that is added again adds nothing. A
+    resend may name another session day, so the key columns of all stored days are consulted,
+    but only once however many landing days are added.
+    """
+    rows = session_day_rows(dispensations(accepted_messages(envelopes, xsds, GUID)))
+    earliest = first_per_key(rows, DISPENSATION_KEY, ["batch_day", *ARRIVAL_ORDER])
+    stored = read_or_empty(envelopes.sparkSession, path, rows.schema)
+    for _, new_rows in day_by_day(absent_from(earliest, stored, DISPENSATION_KEY), "batch_day"):
+        append_parquet(clustered(new_rows, SESSION_DAY), path, SESSION_DAY)
 
 
 def session_day_rows(copies: DataFrame) -> DataFrame:
@@ -43,16 +51,6 @@ def session_day_rows(copies: DataFrame) -> DataFrame:
     )
 
 
-def add_rows(rows: DataFrame, path: str) -> None:
-    """Add the earliest copy of each key that the table lacks. Adding rows twice adds nothing.
-
-    A resend may name another session day, so the key columns of all days are consulted.
-    """
-    stored = read_or_empty(rows.sparkSession, path, rows.schema)
-    earliest = first_per_key(rows, DISPENSATION_KEY, ["batch_day", *ARRIVAL_ORDER])
-    append_parquet(absent_from(earliest, stored, DISPENSATION_KEY), path, SESSION_DAY)
-
-
 def lateness_by_session_day(spark: SparkSession, path: str) -> DataFrame:
     """For each session day: its rows, those that landed later, and the landing days involved."""
     table = read_or_empty(spark, path, f"batch_day date, {SESSION_DAY} date")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from rxintake.execution import run_concurrently
+from rxintake.execution import clustered, run_concurrently
 from rxintake.functions.patients import patient_key
 from rxintake.message import MESSAGE
 from rxintake.operators.align import Node
@@ -76,7 +76,7 @@ def stage_outputs(
     if select_new:
         frames = {name: select_new(rows, name) for name, rows in frames.items()}
     if QUARANTINE in names:
-        frames[QUARANTINE] = rejected(verdicts).drop("n_products").hint("rebalance", BATCH)
+        frames[QUARANTINE] = clustered(rejected(verdicts).drop("n_products"), BATCH)
 
     writes = [partial(stage, frames[name], join_path(scratch, name), [BATCH]) for name in frames]
     with logged_step("dedupe", BatchDate=stamp):

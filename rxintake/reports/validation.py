@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxintake.execution import evaluate_once, run_concurrently
+from rxintake.execution import clustered, evaluate_once, run_concurrently
 from rxintake.functions.text import tag_value
 from rxintake.operators.decode import TEXT, VERSION
 from rxintake.operators.dispense import SESSION_COLUMNS
@@ -50,14 +50,13 @@ def daily_validation(verdicts: DataFrame, folder: str) -> DataFrame:
             F.when(~is_accepted(), stated_id()).alias("messageID"),
         )
     )
-    lists = {
-        join_path(folder, CORRUPT_IDS): outcomes.select("batch_day", "messageID").dropna(),
-        join_path(folder, PROCESSED_FILES): outcomes.select("batch_day", "file_name"),
-    }
-    run_concurrently(
-        verdicts.sparkSession,
-        [partial(replace_partitions, lists[path].distinct(), path, "batch_day") for path in lists],
-    )
+
+    def store(table: str, column: str) -> None:
+        listed = outcomes.select("batch_day", column).dropna().distinct()
+        replace_partitions(clustered(listed, "batch_day"), join_path(folder, table), "batch_day")
+
+    lists = [partial(store, CORRUPT_IDS, "messageID"), partial(store, PROCESSED_FILES, "file_name")]
+    run_concurrently(verdicts.sparkSession, lists)
     return outcomes.groupBy("batch_day", "version").agg(
         F.count("*").alias("n_envelopes"),
         F.count_if(~rejected).alias("n_accepted"),
@@ -78,11 +77,10 @@ def xsd_compatibility(texts: DataFrame, xsds: XsdSet) -> DataFrame:
     )
     # Only the few texts that fail both XSDs need a look at their syntax.
     doubtful = checked.withColumn(TEXT, F.when(~old & ~new, text))
-    counts = (
-        syntax_checks(doubtful, TEXT, [VERSION, "old", "new"])
-        .groupBy(F.col(VERSION).alias("version"), xsd_for(F.col(VERSION)).alias("routed_xsd"))
+    versions = syntax_checks(doubtful, TEXT, [VERSION, "old", "new"]).groupBy(
+        F.col(VERSION).alias("version"), xsd_for(F.col(VERSION)).alias("routed_xsd")
     )
-    return counts.agg(
+    return versions.agg(
         F.count_if(old & new).alias("n_both"),
         F.count_if(old & ~new).alias("n_v1_only"),
         F.count_if(~old & new).alias("n_v2_only"),
@@ -94,10 +92,10 @@ def xsd_compatibility(texts: DataFrame, xsds: XsdSet) -> DataFrame:
 def repair_states(verdicts: DataFrame) -> DataFrame:
     """For each rejected message ID, whether a valid copy came later, only earlier, or never."""
     passed, time = F.col("passed"), F.col("received_at")
-    arrivals = stage(verdicts.select(stated_id(), "envelope_id", time, is_accepted().alias("passed")))
+    arrivals = verdicts.select(stated_id(), "envelope_id", time, is_accepted().alias("passed"))
     first_rejection = F.col("first_rejected_at")
     troubled = with_group_values(
-        arrivals,
+        stage(arrivals),
         ["messageID"],
         [F.min(F.when(~passed, time)).alias("first_rejected_at")],
         split_by="envelope_id",

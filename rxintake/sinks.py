@@ -44,22 +44,21 @@ def write_parquet(rows: DataFrame, path: str) -> None:
         rows.write.mode("overwrite").parquet(path)
 
 
-def append_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Add rows to the Parquet table at ``path``."""
     with logged_step("append_parquet", target=path):
-        writer = _by_partition(rows, partition_by) if partition_by else rows.write
-        writer.mode("append").parquet(path)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` has values for, and leave all others as they are.
 
     The old files are swapped out only when the whole job commits, so ``rows`` may be computed
     from the same table, and a lost task can read its input again.
     """
     with logged_step("replace_partitions", target=path):
-        writer = _by_partition(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -91,8 +90,3 @@ def publish_tables(
             tables[name].write.mode("overwrite").saveAsTable(f"{database}.{name}", "parquet")
 
     run_concurrently(spark, [partial(save, name) for name in tables])
-
-
-def _by_partition(rows: DataFrame, column: str):
-    """A writer of few, evenly sized files. Rebalancing splits a large partition among tasks."""
-    return rows.hint("rebalance", column).write.partitionBy(column)

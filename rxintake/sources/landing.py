@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxintake.execution import distinct_values, evaluate_once
+from rxintake.execution import deal_out, distinct_values, evaluate_once
 from rxintake.functions.json_text import json_members, member
 from rxintake.functions.patients import PATIENT_KEY, patient_member_names
 from rxintake.functions.text import is_blank
@@ -38,32 +37,21 @@ MAX_PATIENT_COLUMNS = 1000
 # The endings of files that only one task can read.
 _UNSPLITTABLE = r"\.(gz|gzip|zst|zstd|deflate|snappy|lz4)$"
 
-# Compressed bytes for each task when the lines of oversized files are dealt out.
-_BYTES_PER_TASK = 32 * 1024 * 1024
+# The bytes of landed files that a stream gives each core in one delivery.
+_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def read_lines(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
     """One row of ``file_path`` and ``line_text`` for each line of the matching files.
 
-    A gzip file cannot be split, so one large file would keep one core busy long after the rest.
-    The lines of such files larger than a core's fair share are dealt out; no other is shuffled.
+    A gzip file cannot be split, and its size says little about its lines, since a flood of
+    resends compresses to almost nothing. So the lines of such files are dealt out. That costs a
+    twentieth of parsing them, and keeps one busy sender's file from holding up a whole load.
     """
-    paths = [patterns] if isinstance(patterns, str) else list(patterns)
-    size = F.col("_metadata.file_size")
-    unsplit_size = F.when(F.col("_metadata.file_name").rlike(_UNSPLITTABLE), size).otherwise(0)
-    files = spark.read.format("binaryFile").load(paths)
-    sizes = files.select(size.alias("size"), unsplit_size.alias("unsplit_size"))
-    total, largest = sizes.agg(F.sum("size"), F.max("unsplit_size")).fillna(0).first()
-
-    cores = spark.sparkContext.defaultParallelism
-    fair_share = total // cores
-    text = spark.read.text(paths)
-    if largest <= fair_share:
-        return _with_file_path(text)
-    oversized = unsplit_size > fair_share
-    tasks = max(cores, math.ceil(total / _BYTES_PER_TASK))
-    dealt_out = _with_file_path(text.where(oversized)).repartition(tasks)
-    return _with_file_path(text.where(~oversized)).unionByName(dealt_out)
+    text = spark.read.text([patterns] if isinstance(patterns, str) else list(patterns))
+    is_unsplittable = F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+    dealt_out = deal_out(_with_file_path(text.where(is_unsplittable)))
+    return _with_file_path(text.where(~is_unsplittable)).unionByName(dealt_out)
 
 
 def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
@@ -77,7 +65,7 @@ def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None
         reader = reader.option("maxFilesPerTrigger", max_files)
     else:
         cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BYTES_PER_TASK)
+        reader = reader.option("maxBytesPerTrigger", cores * _BYTES_PER_CORE)
     return _with_file_path(reader.text(pattern))
 
 
@@ -123,12 +111,9 @@ def stream_landing(
     files: str = ENVELOPE_FILES,
     max_files: int | None = None,
 ) -> DataFrame:
-    """The envelopes of all landing days as a stream.
-
-    A delivery may be a single gzip file, so its lines are always dealt out to all cores.
-    """
+    """The envelopes of all landing days as a stream."""
     lines = stream_lines(spark, join_path(landing_root, "*", "[0-9]" * 8, files), max_files)
-    return parse_envelopes(lines.repartition(spark.sparkContext.defaultParallelism))
+    return parse_envelopes(deal_out(lines))
 
 
 def with_new_patient_columns(envelopes: DataFrame) -> DataFrame:

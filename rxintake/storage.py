@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxintake.execution import distinct_values
+from rxintake.execution import clustered, distinct_values
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -66,7 +66,7 @@ def stage(rows: DataFrame, path: str | None = None, partition_by: Sequence[str]
 def day_by_day(rows: DataFrame, day: str) -> Iterator[tuple[date, DataFrame]]:
     """Compute the rows once, and hand out each day with its rows, the earliest first."""
     with scratch_folder(rows.sparkSession, "days") as scratch:
-        staged = stage(rows.hint("rebalance", day), join_path(scratch, "rows"), [day])
+        staged = stage(clustered(rows, day), join_path(scratch, "rows"), [day])
         if not staged.where(F.isnull(day)).isEmpty():
             raise ValueError(f"some rows have no {day}")
         for value in distinct_values(staged, day):

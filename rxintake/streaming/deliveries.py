@@ -7,16 +7,22 @@ attempt, and no row is lost or doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rxintake.execution import session_settings
-from rxintake.sinks import write_parquet
-from rxintake.storage import join_path, read_or_empty
+from rxintake.execution import clustered, session_settings
+from rxintake.sinks import replace_partitions, write_parquet
+from rxintake.storage import exists, join_path, read_or_empty, read_text_file, write_text_file
 
 DELIVERY = "delivery"
+DAY = "day"
+
+_NEWEST = "_newest_delivery"
 
 # State grows with the feed, so it is kept off the heap unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -42,13 +48,45 @@ def delivery_name(number: int) -> str:
 
 
 def write_delivery(rows: DataFrame, table: str, number: int) -> None:
+    """Add a delivery to a table that is only ever read whole."""
     write_parquet(rows, join_path(table, delivery_name(number)))
 
 
-def read_deliveries(
-    spark: SparkSession, table: str, schema: StructType | str, before: int | None = None
+def write_by_day(rows: DataFrame, table: str, number: int, day: Column) -> None:
+    """Add a delivery to a table of which later ones consult a few days; see :func:`read_days`."""
+    dated = rows.withColumns({DAY: day, DELIVERY: F.lit(number)})
+    replace_partitions(clustered(dated, DAY), table, DAY, DELIVERY)
+
+
+def read_days(
+    spark: SparkSession, table: str, schema: StructType, days: Iterable[date], before: int
+) -> DataFrame:
+    """What the deliveries ``before`` a given one wrote for these days. No other day is listed."""
+    folders = [join_path(table, f"{DAY}={day}") for day in days]
+    folders = [folder for folder in folders if exists(spark, folder)]
+    reader = spark.read.schema(StructType([*schema, StructField(DELIVERY, LongType())]))
+    rows = reader.option("basePath", table).parquet(*folders) if folders else reader.parquet()
+    return rows.where(F.col(DELIVERY) < before).select(*schema.names)
+
+
+def write_snapshot(rows: DataFrame, table: str, number: int) -> None:
+    """Store the whole of a small table as it stands after a delivery.
+
+    Two folders take turns, so the previous snapshot stays whole for readers and for a repeat.
+    """
+    write_parquet(rows.hint("rebalance"), _snapshot_folder(table, number))
+    write_text_file(rows.sparkSession, join_path(table, _NEWEST), str(number))
+
+
+def read_snapshot(
+    spark: SparkSession, table: str, schema: str, number: int | None = None
 ) -> DataFrame:
-    """The rows of all of a table's deliveries, or of those before a given one."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = read_or_empty(spark, table, StructType([*fields, StructField(DELIVERY, LongType())]))
-    return (rows if before is None else rows.where(F.col(DELIVERY) < before)).drop(DELIVERY)
+    """The newest snapshot, or that of the given one of the last two deliveries."""
+    if number is None:
+        marker = join_path(table, _NEWEST)
+        number = int(read_text_file(spark, marker) or 0) if exists(spark, marker) else 0
+    return read_or_empty(spark, _snapshot_folder(table, number), schema)
+
+
+def _snapshot_folder(table: str, number: int) -> str:
+    return join_path(table, "odd" if number % 2 else "even")

@@ -1,44 +1,61 @@
-"""Live views of the dispensations in a stream of envelopes. Neither drops anything as late."""
+"""Live views of the dispensations in a stream of envelopes. Neither drops anything as late.
+
+Both keep an aggregate for each key as their state, so a storm of resends is reduced in each task
+before the shuffle. Every copy is marked with its delivery's time, which Spark logs and reuses on
+a repeat. That mark tells what a delivery has changed.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, GUID
+from rxintake.operators.dedupe import last_per_key
 from rxintake.operators.dispense import dispensations
 from rxintake.operators.validate import accepted_messages
-from rxintake.plans.current import HOME_DAY, changes_in, is_delete, merge_changes, read_states
-from rxintake.sinks import replace_partitions
+from rxintake.plans.current import STATE_COLUMNS, changes_in, is_delete, precedence, standing
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import join_path, read_or_empty, scratch_folder, stage
-from rxintake.streaming.deliveries import read_deliveries, start, write_delivery
-
-_FIRST_COPIES = """
-    messageID string, sessionID string, dispensationGUID string,
+from rxintake.streaming.deliveries import (
+    DAY,
+    DELIVERY,
+    read_days,
+    read_snapshot,
+    start,
+    write_by_day,
+    write_delivery,
+    write_snapshot,
+)
+
+WINNERS = "winners"
+TOTALS = "totals"
+
+_FIRST_COPY_COLUMNS = f"""
+    messageID string, sessionID string, {GUID} string,
     envelope_id bigint, cnk string, numberOfUnits int
 """
-_TOTALS = ("n_live", "n_deleted", "n_units")
+_TOTAL_COLUMNS = "nihiiPharmacyNumber string, n_live bigint, n_deleted bigint, n_units bigint"
+_MILLIS_PER_DAY = 86_400_000
 
 
 def start_first_copies(
     envelopes: DataFrame, xsds: XsdSet, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each dispensation to ``folder`` once, in the first delivery that holds its key.
-
-    The state is an aggregate, not ``dropDuplicates``, so that a storm of resends is reduced in
-    each task before the shuffle. A key is new if all its copies bear one delivery's time, which
-    Spark logs and reuses on a repeat. The cost of a delivery doesn't grow with the table.
-    """
-    messages = accepted_messages(envelopes, xsds, GUID, "cnk", "numberOfUnits")
-    copies = dispensations(messages).withColumn("delivered", F.current_timestamp())
+    """Append each dispensation to ``folder`` once, in the first delivery that holds its key."""
+    copies = dispensations(accepted_messages(envelopes, xsds, GUID, "cnk", "numberOfUnits"))
     copy = F.struct("envelope_id", "product.cnk", "product.dispensation.numberOfUnits")
-    keys = copies.groupBy(*DISPENSATION_KEY).agg(
-        F.min_by(copy, F.struct(*ARRIVAL_ORDER)).alias("copy"),
-        (F.min("delivered") == F.max("delivered")).alias("is_new"),
+    keys = (
+        _marked(copies)
+        .groupBy(*DISPENSATION_KEY)
+        .agg(
+            F.min_by(copy, F.struct(*ARRIVAL_ORDER)).alias("copy"),
+            (F.min("delivered") == F.max("delivered")).alias("is_new"),
+        )
     )
 
     def append_new(updated: DataFrame, number: int) -> None:
@@ -49,37 +66,78 @@ def start_first_copies(
 
 
 def read_first_copies(spark: SparkSession, folder: str) -> DataFrame:
-    return read_deliveries(spark, folder, _FIRST_COPIES)
+    """One row for each dispensation that the stream has brought so far."""
+    return read_or_empty(spark, folder, _FIRST_COPY_COLUMNS).drop(DELIVERY)
 
 
 def start_live_totals(
     envelopes: DataFrame, xsds: XsdSet, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Apply creates, updates and deletes to ``folder/current``, and keep its totals right."""
-    writer = changes_in(envelopes, xsds).writeStream.foreachBatch(partial(apply_delivery, folder))
+    """Apply creates, updates and deletes, and keep each pharmacy's totals right.
+
+    A copy that becomes its GUID's winner is appended to ``folder/winners``. It adds its share to
+    ``folder/totals``, and the share of the winner that it beats is taken out. Nothing stored is
+    rewritten but the totals, and old winners are read only as far back as amendments reach.
+    """
+    copies = _marked(changes_in(envelopes, xsds).drop("batch_day"))
+    guids = copies.groupBy(GUID).agg(
+        F.max_by(F.struct("*"), F.struct(*precedence(), -F.col("delivered"))).alias("winner"),
+        F.min("delivered").alias("first_delivered"),
+        F.max("delivered").alias("last_delivered"),
+    )
+    writer = guids.writeStream.outputMode("update").foreachBatch(partial(_apply_winners, folder))
     return start(envelopes.sparkSession, writer, folder, every)
 
 
-def apply_delivery(folder: str, changes: DataFrame, _number: int) -> None:
-    """Merge changes, and total again just the partitions that they touched. Safe to repeat."""
-    spark, current = changes.sparkSession, join_path(folder, "current")
-    with scratch_folder(spark, "changes") as scratch:
-        days = merge_changes(stage(changes, join_path(scratch, "changes")), current)
-    totals = (
-        read_states(spark, current)
-        .where(F.col(HOME_DAY).isin(days))
-        .groupBy(HOME_DAY, "nihiiPharmacyNumber")
-        .agg(
-            F.count_if(~is_delete()).alias("n_live"),
-            F.count_if(is_delete()).alias("n_deleted"),
-            F.sum(F.when(is_delete(), 0).otherwise(F.col("numberOfUnits"))).alias("n_units"),
+def read_live_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pharmacy's live and deleted dispensations, and the units of the live ones."""
+    return read_snapshot(spark, join_path(folder, TOTALS), _TOTAL_COLUMNS)
+
+
+def read_live_dispensations(spark: SparkSession, folder: str) -> DataFrame:
+    """The dispensations behind the live totals: each GUID's winner, unless that is a delete."""
+    winners = read_or_empty(spark, join_path(folder, WINNERS), STATE_COLUMNS).drop(DAY, DELIVERY)
+    return standing(last_per_key(winners, [GUID], precedence()))
+
+
+def _apply_winners(folder: str, updated: DataFrame, number: int) -> None:
+    spark, log, totals = updated.sparkSession, join_path(folder, WINNERS), join_path(folder, TOTALS)
+    changed = updated.where(F.col("winner.delivered") == F.col("last_delivered"))
+    with scratch_folder(spark, "winners") as scratch:
+        won = stage(changed.select("winner.*", "first_delivered"), join_path(scratch, WINNERS))
+        write_by_day(won, log, number, _day_of("delivered"))
+        sums = (
+            read_snapshot(spark, totals, _TOTAL_COLUMNS, number - 1)
+            .unionByName(_shares(won, sign=1))
+            .unionByName(_shares(_beaten_by(won, log, number), sign=-1))
+            .groupBy("nihiiPharmacyNumber")
+            .agg(*[F.sum(name).alias(name) for name in ("n_live", "n_deleted", "n_units")])
         )
+        write_snapshot(sums.where("n_live + n_deleted > 0"), totals, number)
+
+
+def _beaten_by(won: DataFrame, log: str, number: int) -> DataFrame:
+    """The previous winners of those GUIDs that earlier deliveries brought too."""
+    amended = won.where(F.col("first_delivered") < F.col("delivered"))
+    first, last = amended.agg(F.min(_day_of("first_delivered")), F.max(_day_of("delivered"))).head()
+    days = [first + timedelta(offset) for offset in range((last - first).days + 1)] if first else []
+    earlier = read_days(won.sparkSession, log, won.schema, days, before=number)
+    return last_per_key(earlier.join(amended, GUID, "left_semi"), [GUID], ["delivered"])
+
+
+def _shares(winners: DataFrame, sign: int) -> DataFrame:
+    live = F.when(is_delete(), 0).otherwise(sign)
+    return winners.select(
+        "nihiiPharmacyNumber",
+        live.alias("n_live"),
+        (sign - live).alias("n_deleted"),
+        (live * F.zeroifnull("numberOfUnits")).alias("n_units"),
     )
-    replace_partitions(totals, join_path(folder, "totals"), HOME_DAY)
 
 
-def read_live_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pharmacy's live and deleted dispensations, and the units of the live ones."""
-    columns = ", ".join(["nihiiPharmacyNumber string", *(f"{name} bigint" for name in _TOTALS)])
-    totals = read_or_empty(spark, join_path(folder, "totals"), columns)
-    return totals.groupBy("nihiiPharmacyNumber").agg(*[F.sum(name).alias(name) for name in _TOTALS])
+def _marked(copies: DataFrame) -> DataFrame:
+    return copies.withColumn("delivered", F.unix_millis(F.current_timestamp()))
+
+
+def _day_of(mark: str) -> Column:
+    return F.date_from_unix_date(F.floor(F.col(mark) / _MILLIS_PER_DAY).cast("int"))

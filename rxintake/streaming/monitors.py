@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxintake.execution import run_concurrently
+from rxintake.execution import distinct_values, run_concurrently
 from rxintake.functions.text import as_clock_time
 from rxintake.operators.decode import VERSION, decode
 from rxintake.operators.dedupe import absent_from
@@ -23,10 +23,16 @@ from rxintake.operators.validate import (
     validate,
 )
 from rxintake.reports.structure import path_uses
-from rxintake.sinks import write_parquet
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import join_path, read_or_empty, scratch_folder, stage
-from rxintake.streaming.deliveries import read_deliveries, start, write_delivery
+from rxintake.streaming.deliveries import (
+    read_days,
+    read_snapshot,
+    start,
+    write_by_day,
+    write_delivery,
+    write_snapshot,
+)
 
 LATE_ENVELOPES = "late_envelopes"
 TIMELY_MESSAGES = "timely_messages"
@@ -53,12 +59,15 @@ def start_hourly_rejections(
 
 
 def read_hourly_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hour of arrival with its envelopes, and its rejections by reason."""
     counts = ", ".join(f"n_{name} bigint" for name in ("envelopes", *_REASONS))
     columns = f"hour_start timestamp_ntz, {counts}, reject_rate double"
-    return read_or_empty(spark, join_path(folder, _SUMMARY), columns)
+    return read_snapshot(spark, join_path(folder, _SUMMARY), columns)
 
 
-def start_path_register(envelopes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_path_register(
+    envelopes: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep a register of all element paths in well-formed messages: one row of state a path."""
     paths = (
         path_uses(decode(envelopes), ["envelope_id", VERSION])
@@ -74,11 +83,12 @@ def start_path_register(envelopes: DataFrame, folder: str, every: str | None = N
 
 
 def read_path_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Each element path seen so far, with the envelope that first held it and its use since."""
     columns = """
         path string, first_envelope_id bigint, first_version string,
         n_envelopes bigint, max_repeats int
     """
-    return read_or_empty(spark, join_path(folder, _SUMMARY), columns)
+    return read_snapshot(spark, join_path(folder, _SUMMARY), columns)
 
 
 def start_pharmacy_hours(
@@ -101,46 +111,45 @@ def start_pharmacy_hours(
         .withColumn("is_late", F.col("received_at") > session_time + F.lit(grace))
         .drop("dispensed")
     )
-    writer = rows.writeStream.foreachBatch(partial(file_delivery, folder))
+    writer = rows.writeStream.foreachBatch(partial(_file_delivery, folder))
     return start(envelopes.sparkSession, writer, folder, every)
 
 
-def file_delivery(folder: str, rows: DataFrame, number: int) -> None:
-    """Set a delivery's late envelopes aside, and note each timely message that is new."""
-    spark, table = rows.sparkSession, join_path(folder, TIMELY_MESSAGES)
-    with scratch_folder(spark, "sessions") as scratch:
-        rows = stage(rows, join_path(scratch, "sessions"))
-        timely = rows.where(~F.col("is_late")).select(*_PHARMACY_HOUR, "messageID")
+def read_pharmacy_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pharmacy and hour of session time: its timely messages and its late envelopes."""
 
-        # Parquet statistics let this skip all deliveries but those of the last day or so.
-        hours = timely.agg(F.min("hour_start").cast("string"), F.max("hour_start").cast("string"))
-        bounds = [F.lit(hour).cast("timestamp_ntz") for hour in hours.first()]
-        noted = read_deliveries(spark, table, timely.schema, before=number)
-        noted = noted.where(F.col("hour_start").between(*bounds))
+    def filed(table: str) -> DataFrame:
+        columns = "nihiiPharmacyNumber string, hour_start timestamp_ntz"
+        rows = read_or_empty(spark, join_path(folder, table), columns)
+        return rows.select(*_PHARMACY_HOUR, F.lit(table == LATE_ENVELOPES).alias("is_late"))
 
-        writes = {
-            table: absent_from(timely.distinct(), noted, timely.columns),
-            join_path(folder, LATE_ENVELOPES): rows.where("is_late").drop("is_late"),
-        }
-        run_concurrently(spark, [partial(write_delivery, writes[p], p, number) for p in writes])
+    is_late = F.col("is_late")
+    hours = filed(TIMELY_MESSAGES).union(filed(LATE_ENVELOPES)).groupBy(*_PHARMACY_HOUR)
+    return hours.agg(F.count_if(~is_late).alias("n_messages"), F.count_if(is_late).alias("n_late"))
 
 
-def read_pharmacy_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """For each pharmacy and hour of session time: its timely messages and its late envelopes."""
-    columns = "nihiiPharmacyNumber string, hour_start timestamp_ntz"
-    timely, late = (
-        read_deliveries(spark, join_path(folder, table), columns).withColumn("is_late", F.lit(is_late))
-        for table, is_late in ((TIMELY_MESSAGES, False), (LATE_ENVELOPES, True))
-    )
-    return (
-        timely.union(late)
-        .groupBy(*_PHARMACY_HOUR)
-        .agg(F.count_if(~F.col("is_late")).alias("n_messages"), F.count_if("is_late").alias("n_late"))
-    )
+def _file_delivery(folder: str, rows: DataFrame, number: int) -> None:
+    """Set a delivery's late envelopes aside, and note each timely message that is new.
+
+    Timely messages belong to the last day or two, and only those days are searched for repeats.
+    """
+    spark, table = rows.sparkSession, join_path(folder, TIMELY_MESSAGES)
+    day = F.col("hour_start").cast("date")
+    with scratch_folder(spark, "sessions") as scratch:
+        staged = stage(rows, join_path(scratch, "sessions"))
+        late = staged.where("is_late").drop("is_late")
+        timely = staged.where(~F.col("is_late")).select(*_PHARMACY_HOUR, "messageID")
+        noted = read_days(spark, table, timely.schema, distinct_values(timely, day), before=number)
+        new = absent_from(timely.distinct(), noted, timely.columns)
+        writes = [
+            partial(write_by_day, new, table, number, day),
+            partial(write_delivery, late, join_path(folder, LATE_ENVELOPES), number),
+        ]
+        run_concurrently(spark, writes)
 
 
 def _hour_start(time: Column) -> Column:
-    """Cut a clock time to its hour. ``date_trunc`` would pass it through the session's time zone."""
+    """Cut a clock time to its hour. ``date_trunc`` would pass it through a time zone."""
     fields = F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0)
     return F.make_timestamp_ntz(*fields).alias("hour_start")
 
@@ -148,6 +157,6 @@ def _hour_start(time: Column) -> Column:
 def _keep_summary(aggregate: DataFrame, folder: str, every: str | None) -> StreamingQuery:
     """Store the whole of a small aggregate after each delivery."""
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(
-        lambda rows, _number: write_parquet(rows.hint("rebalance"), join_path(folder, _SUMMARY))
+        lambda rows, number: write_snapshot(rows, join_path(folder, _SUMMARY), number)
     )
     return start(aggregate.sparkSession, writer, folder, every)

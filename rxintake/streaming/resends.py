@@ -62,7 +62,8 @@ def start_resend_pairs(
     passed = log.where(is_accepted()).select("*", every_line.alias("x"), own_line.alias("y"))
 
     before, after = F.col("failed.instant"), F.col("passed.instant")
-    same_cell = [F.col(f"failed.{name}") == F.col(f"passed.{name}") for name in ("messageID", "x", "y")]
+    cell = ("messageID", "x", "y")
+    same_cell = [F.col(f"failed.{name}") == F.col(f"passed.{name}") for name in cell]
     wait = F.unix_micros(after) - F.unix_micros(before)
     # Spark adds intervals in the session's time zone, so the range that bounds the state leaves
     # room for a change of clocks, and the exact limit is checked on the plain difference.
@@ -82,4 +83,5 @@ def start_resend_pairs(
 
 
 def read_resend_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs found so far, with the whole seconds between rejection and resend."""
     return read_or_empty(spark, folder, _PAIRS)
