@@ -114,7 +114,8 @@ def _shared_signatures(bundles: DataFrame, threshold: Fraction) -> DataFrame:
         "size int, places array<int>, as_smaller boolean",
     )
     signature = F.transform("places", lambda place: F.get("tokens", place))
-    signed = bundles.join(picks, F.size("tokens") == F.col("size")).select(
+    # The picks depend on the sizes of sets only, and not on how many sets there are.
+    signed = bundles.join(F.broadcast(picks), F.size("tokens") == F.col("size")).select(
         "bundle", "tokens", "names", "as_smaller", signature.alias("signature")
     )
     totals = [F.count("*").alias("n_bundles"), F.bool_or("as_smaller").alias("has_smaller")]

@@ -8,7 +8,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from rxintake.plans.load import LoadOptions, load_batch, load_days
+from rxintake.plans.load import load_batch, load_days
+from rxintake.plans.options import LoadOptions
 from rxintake.plans.outputs import day_folders, is_complete
 from rxintake.plans.passthrough import pass_through
 from rxintake.sources.landing import (

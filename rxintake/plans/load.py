@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rxintake.operators.dispense import with_product_count
 from rxintake.operators.validate import ACCEPTED
 from rxintake.plans.audit import audit_records
+from rxintake.plans.options import LoadOptions
 from rxintake.plans.outputs import (
     BATCH,
     batch_name,
@@ -27,34 +28,6 @@ from rxintake.sources.xsd import XsdSet
 from rxintake.storage import scratch_folder
 
 
-@dataclass(frozen=True)
-class LoadOptions:
-    """How one run of a load behaves.
-
-    Attributes:
-        stamp: The ``BatchDate`` of every row. Pass the same one to reproduce a run exactly.
-        outputs: The outputs to write.
-        infer_schema: Make columns of the elements that the valid messages hold, and not of the
-            declared ones. Costs two more passes over the texts.
-        audit_path: A Parquet table to which the run adds its audit records.
-    """
-
-    stamp: str = field(default_factory=new_stamp)
-    outputs: Collection[str] = OUTPUTS
-    infer_schema: bool = False
-    audit_path: str | None = None
-
-    def __post_init__(self) -> None:
-        if not set(self.outputs) <= set(OUTPUTS):
-            raise ValueError(f"outputs must be among {OUTPUTS}")
-        if self.audit_path and not self.writes_all:
-            raise ValueError("only a load of all outputs can be audited")
-
-    @property
-    def writes_all(self) -> bool:
-        return set(self.outputs) == set(OUTPUTS)
-
-
 def load_batch(
     envelopes: DataFrame, folder: str, xsds: XsdSet, options: LoadOptions | None = None
 ) -> None:
@@ -90,7 +63,7 @@ def load_stage(staged: DataFrame, folder: str, stamp: str | None = None) -> list
         staged, names = staged.withColumn("status", F.lit(ACCEPTED)), TABLES
     verdicts = with_product_count(_as_batch(staged, folder))
     with logged_step("load", BatchDate=stamp), scratch_folder(spark, "load") as scratch:
-        outputs = stage_outputs(verdicts, scratch, stamp, names)
+        outputs = stage_outputs(verdicts, scratch, LoadOptions(stamp, names))
         record_state(spark, [folder], stamp, complete=False)
         write_outputs(spark, outputs, [folder])
         record_state(spark, [folder], stamp, complete=True)
@@ -102,17 +75,18 @@ def publish_batch(
     database: str,
     xsds: XsdSet,
     location: str | None = None,
-    stamp: str | None = None,
+    options: LoadOptions | None = None,
 ) -> list[str]:
     """Load all envelopes as one batch into six managed tables, and return their full names.
 
     The tables' earlier content is replaced. An absent database is created, at ``location`` if
     given. The session's current database stays as it is.
     """
-    spark, stamp = envelopes.sparkSession, stamp or new_stamp()
-    with logged_step("publish", BatchDate=stamp), scratch_folder(spark, "publish") as scratch:
-        verdicts = stage_verdicts(_as_batch(envelopes, database), xsds, scratch)
-        outputs = stage_outputs(verdicts, scratch, stamp, TABLES)
+    spark, options = envelopes.sparkSession, replace(options or LoadOptions(), outputs=TABLES)
+    with logged_step("publish", BatchDate=options.stamp), scratch_folder(spark, "load") as scratch:
+        batch = _as_batch(envelopes, database)
+        verdicts = stage_verdicts(batch, xsds, scratch, options.infer_schema)
+        outputs = stage_outputs(verdicts, scratch, options)
         tables = {catalog_name(name): rows.drop(BATCH) for name, rows in outputs.items()}
         publish_tables(spark, tables, database, location)
     return [f"{database}.{name}" for name in tables]
@@ -123,7 +97,7 @@ def _load(envelopes: DataFrame, folders: Sequence[str], xsds: XsdSet, options: L
     spark, stamp = envelopes.sparkSession, options.stamp
     with logged_step("load", BatchDate=stamp), scratch_folder(spark, "load") as scratch:
         verdicts = stage_verdicts(envelopes, xsds, scratch, options.infer_schema)
-        outputs = stage_outputs(verdicts, scratch, stamp, options.outputs)
+        outputs = stage_outputs(verdicts, scratch, options)
         record_state(spark, folders, stamp, complete=False)
         write_outputs(spark, outputs, folders)
         if options.audit_path:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rxintake.execution import distinct_values, run_concurrently, session_settings, small_table
 from rxintake.operators.decode import TEXT, VERSION
-from rxintake.plans.tables import OUTPUTS, PATIENTS, QUARANTINE, STAMP, TABLES
+from rxintake.plans.tables import MESSAGES, OUTPUTS, PATIENTS, QUARANTINE, STAMP, TABLES
 from rxintake.sinks import read_json, write_json, write_parquet
 from rxintake.sources.landing import ENVELOPE_FIELDS, OTHER_MEMBERS, source_file
 from rxintake.storage import exists, join_path, read_text_file, write_text_file
@@ -106,7 +106,9 @@ def read_output(
 
 
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables that a batch's folder holds, by name."""
+    """The tables that a batch's folder holds, by name. Fails if it has no messages table."""
+    if not exists(spark, join_path(folder, MESSAGES)):
+        raise FileNotFoundError(f"{folder} holds no {MESSAGES}")
     reader = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
     paths = {name: join_path(folder, name) for name in TABLES}
     return {name: reader.parquet(path) for name, path in paths.items() if exists(spark, path)}

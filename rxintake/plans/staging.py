@@ -8,7 +8,7 @@ projection of one of these three.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,16 +17,17 @@ from pyspark.sql.types import LongType, StringType
 
 from rxintake.execution import clustered, run_concurrently
 from rxintake.functions.patients import patient_key
-from rxintake.message import MESSAGE
+from rxintake.message import GUID, MESSAGE
 from rxintake.operators.align import Node
 from rxintake.operators.decode import PAYLOAD, TEXT
 from rxintake.operators.dispense import dispensations, with_product_count
 from rxintake.operators.inference import infer_schema
+from rxintake.operators.legacy import columnwise_fingerprints, envelope_id_range
 from rxintake.operators.validate import accepted, is_accepted, parse_xml, rejected, validate
+from rxintake.plans.options import LoadOptions
 from rxintake.plans.outputs import BATCH
 from rxintake.plans.tables import (
     MESSAGES,
-    OUTPUTS,
     PATIENTS,
     QUARANTINE,
     kept_rows,
@@ -61,16 +62,16 @@ def stage_verdicts(
 def stage_outputs(
     verdicts: DataFrame,
     scratch: str,
-    stamp: str,
-    names: Collection[str] = OUTPUTS,
+    options: LoadOptions,
     select_new: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """The named outputs of :func:`stage_verdicts`, de-duplicated within each ``batch``.
+    """The wanted outputs of :func:`stage_verdicts`, de-duplicated within each ``batch``.
 
     An incremental load passes ``select_new``, which narrows rows to those that a table lacks.
     """
+    stamp, names = options.stamp, options.outputs
     messages = _with_envelope_columns(with_new_patient_columns(accepted(verdicts)))
-    frames = {MESSAGES: kept_rows(dispensations(messages), [BATCH])}
+    frames = {MESSAGES: _kept(messages, options.legacy_fingerprint)}
     if PATIENTS in names:
         frames[PATIENTS] = patient_table(messages.where("n_products > 0"), stamp, [BATCH])
     if select_new:
@@ -84,6 +85,15 @@ def stage_outputs(
     return keyed_tables(staged.pop(MESSAGES), stamp, names, [BATCH]) | staged
 
 
+def _kept(messages: DataFrame, legacy_fingerprint: bool) -> DataFrame:
+    copies = dispensations(messages)
+    kept = kept_rows(copies, [BATCH])
+    if not legacy_fingerprint:
+        return kept
+    fingerprints = columnwise_fingerprints(copies, envelope_id_range(messages), [BATCH])
+    return kept.join(fingerprints.drop("n_copies"), [BATCH, "messageID", GUID], "left")
+
+
 def _only_if_rejected(verdicts: DataFrame, *columns: str) -> DataFrame:
     """Blank large columns of accepted envelopes, once only the quarantine needs them."""
     return verdicts.withColumns({name: F.when(~is_accepted(), F.col(name)) for name in columns})

@@ -107,14 +107,17 @@ def keyed_tables(
 
 
 def _product_table(stamped: DataFrame, leading: Sequence[str]) -> DataFrame:
-    compounds = Node.of(stamped, "product").at(COMPOUND_PATH).to(COMPOUNDS)
+    """Rows that already have a ``compoundsID``, namely the legacy one, keep it."""
+    if "compoundsID" not in stamped.columns:
+        compounds = Node.of(stamped, "product").at(COMPOUND_PATH).to(COMPOUNDS)
+        stamped = stamped.withColumn("compoundsID", fingerprint(compounds))
     products = stamped.dropna(subset=["messageID", GUID]).select(
         *leading,
         "patient",
         PATIENT_KEY,
         "dispensedWithPrescription",
         "nihiiPharmacyNumber",
-        fingerprint(compounds).alias("compoundsID"),
+        "compoundsID",
         STAMP,
         "product",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxintake.message import DISPENSATION_KEY
+from rxintake.operators.legacy import columnwise_fingerprints, envelope_id_range
 from rxintake.queries import inputs
 from rxintake.reports import care, mixtures
 from rxintake.sources.tables import read_table
@@ -19,7 +20,8 @@ def compounds_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def compounds_id_columnwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy column-wise fingerprint of each message and GUID."""
     copies = inputs.dispensations(spark, data_dir, "substancecode", "quantity")
-    return mixtures.columnwise_fingerprints(copies, inputs.id_range(spark, data_dir))
+    id_range = envelope_id_range(read_table(spark, data_dir, "envelopes"))
+    return columnwise_fingerprints(copies, id_range)
 
 
 def compound_recipes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxintake.execution import distinct_values
@@ -19,19 +18,17 @@ from rxintake.sources.tables import read_envelopes, read_table, read_xsds
 
 
 def landing_days(spark: SparkSession, data_dir: str) -> list[date]:
+    """The days on which envelopes landed, in order."""
     return distinct_values(read_table(spark, data_dir, "envelopes"), "batch_day")
 
 
-def id_range(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    ids = read_table(spark, data_dir, "envelopes").agg(F.min("envelope_id"), F.max("envelope_id"))
-    return tuple(ids.fillna(0).first())
-
-
 def texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All envelopes with their text and version."""
     return decode(read_envelopes(spark, data_dir))
 
 
 def verdicts(spark: SparkSession, data_dir: str, schema: StructType | None = None) -> DataFrame:
+    """All envelopes with their status, and with their tree if there is a ``schema``."""
     return validate(read_envelopes(spark, data_dir), read_xsds(spark, data_dir), schema)
 
 
@@ -41,6 +38,7 @@ def messages(spark: SparkSession, data_dir: str, *elements: str) -> DataFrame:
 
 
 def sessions(spark: SparkSession, data_dir: str, *elements: str) -> DataFrame:
+    """The session of every accepted envelope, resends included."""
     return dispense.sessions(messages(spark, data_dir, *elements))
 
 

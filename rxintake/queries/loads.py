@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from rxintake.operators.profile import profile_paths
 from rxintake.plans import current, patient_history, session_days
-from rxintake.plans.load import LoadOptions, load_batch, load_days, load_stage
+from rxintake.plans.load import load_batch, load_days, load_stage
+from rxintake.plans.options import LoadOptions
 from rxintake.plans.outputs import count_outputs, day_of_batch, read_tables
 from rxintake.plans.replay import replay_quarantine
 from rxintake.plans.tables import MESSAGES, QUARANTINE
 from rxintake.queries import inputs
+from rxintake.reports.integrity import check_tables, compare_loads
 from rxintake.sources.tables import read_envelopes, read_table, read_xsds
 from rxintake.storage import join_path, new_folder
 
@@ -45,6 +47,22 @@ def audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.select(day_of_batch(), "step", "rows_in", "rows_out")
 
 
+def table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all envelopes, and count the repeated, orphaned and missing keys of the six tables."""
+    folder = new_folder(spark, "checked")
+    load_batch(read_envelopes(spark, data_dir), folder, read_xsds(spark, data_dir))
+    return check_tables(read_tables(spark, folder))
+
+
+def load_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes, column by column, when a load gives up inference and the legacy fingerprint."""
+    envelopes, xsds = read_envelopes(spark, data_dir), read_xsds(spark, data_dir)
+    old, new = new_folder(spark, "old"), new_folder(spark, "new")
+    load_batch(envelopes, old, xsds, LoadOptions(infer_schema=True, legacy_fingerprint=True))
+    load_batch(envelopes, new, xsds)
+    return compare_loads(read_tables(spark, old), read_tables(spark, new))
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all envelopes, then replay the quarantine under the newer XSD."""
     folder, xsds = new_folder(spark, "replay"), read_xsds(spark, data_dir)

@@ -127,7 +127,8 @@ def _shown(items: Column, kind: DataType) -> Column:
         return items.cast("array<string>")
 
     def show(item: Column) -> Column:
-        pairs = [F.concat(F.lit(f"{name}="), item[name].cast("string")) for name in sorted(kind.names)]
+        texts = {name: item[name].cast("string") for name in sorted(kind.names)}
+        pairs = [F.concat(F.lit(f"{name}="), text) for name, text in texts.items()]
         return F.when(item.isNotNull(), F.concat_ws("|", *pairs))
 
     return F.transform(items, show)

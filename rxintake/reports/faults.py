@@ -7,10 +7,11 @@ rule is a column expression, so a message's faults are all found, and not just i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxintake.execution import small_table
+from rxintake.functions.constants import looked_up
 from rxintake.functions.lists import chained
 from rxintake.functions.text import WHITESPACE, as_day, trimmed
 from rxintake.operators.decode import TEXT
@@ -48,16 +49,14 @@ def message_faults(verdicts: DataFrame, xsds: XsdSet) -> DataFrame:
     envelope that breaks no rule known here still gets a row, as ``unexplained``.
     """
     identity = ["envelope_id", "batch_day", "nihiiPharmacyNumber", "messageID", "xsd_file"]
-    invalid = verdicts.where(F.col("status") == INVALID_XML).select("*", stated_sender(), stated_id())
-    rules = small_table(
-        verdicts.sparkSession,
-        [{"xsd_file": name, **rule} for name, xsd in xsds.texts.items() for rule in element_rules(xsd)],
-        f"xsd_file string, {RULE_COLUMNS}",
-    )
+    invalid = verdicts.where(F.col("status") == INVALID_XML)
+    elements = outlines(invalid.select("*", stated_sender(), stated_id()), TEXT, identity)
     # The rules are as many as the XSDs have paths, whatever the size of the feed.
-    elements = outlines(invalid, TEXT, identity).join(F.broadcast(rules), ["xsd_file", "path"], "left")
+    rules = F.broadcast(_rule_table(verdicts.sparkSession, xsds))
     checks = F.array(_document_faults(), _child_faults(), _attribute_faults(), _value_faults())
-    faults = elements.select(*identity, "location", F.inline(F.array_compact(chained(checks))))
+    faults = elements.join(rules, ["xsd_file", "path"], "left").select(
+        *identity, "location", F.inline(F.array_compact(chained(checks)))
+    )
 
     is_explained = F.col("rule") != UNEXPLAINED
     any_explained = F.bool_or(is_explained).over(Window.partitionBy("envelope_id"))
@@ -81,9 +80,19 @@ def common_faults(faults: DataFrame) -> DataFrame:
     return grouped.orderBy(F.desc("n_envelopes"), "rule", "path", "expected")
 
 
+def _rule_table(spark: SparkSession, xsds: XsdSet) -> DataFrame:
+    rules = [
+        {"xsd_file": name, **rule}
+        for name, xsd_text in xsds.texts.items()
+        for rule in element_rules(xsd_text)
+    ]
+    return small_table(spark, rules, f"xsd_file string, {RULE_COLUMNS}")
+
+
 def _fault(
-    rule: Column | str, expected: Column | str, found: Column | str, child: Column | None = None
+    rule: str, expected: Column | str, found: Column | None, child: Column | None = None
 ) -> Column:
+    """One fault of the row's element, or of its ``child`` of that name."""
     path = F.col("path") if child is None else F.concat("path", F.lit("/"), child)
     return F.struct(
         F.lit(rule).alias("rule"),
@@ -93,15 +102,19 @@ def _fault(
     )
 
 
+def _undeclared(rule: str, name: Column) -> Column:
+    return _fault(rule, F.format_string("none under %s", "xsd_file"), name, child=name)
+
+
 def _document_faults() -> Column:
-    error = F.col("syntax_error")
-    is_root = error.isNull() & F.col("path").rlike("^/[^/]+$")
-    where = F.format_string("inside %s", "path")
-    malformed = _fault("not_well_formed", F.format_string("well-formed XML, but %s", error), where)
+    error, path = F.col("syntax_error"), F.col("path")
+    is_root = error.isNull() & path.rlike("^/[^/]+$")
+    expected = F.format_string("well-formed XML, but %s", error)
+    malformed = _fault("not_well_formed", expected, F.format_string("inside %s", path))
     return F.array(
         F.when(error.isNotNull(), malformed.withField("path", F.lit("/"))),
-        F.when(is_root & F.col("slots").isNull(), _fault("unknown_element", "a known root", F.col("path"))),
-        F.when(is_root, _fault(UNEXPLAINED, "validity under the XSD", F.lit(None))),
+        F.when(is_root & F.col("slots").isNull(), _fault("unknown_element", "a known root", path)),
+        F.when(is_root, _fault(UNEXPLAINED, "validity under the XSD", None)),
     )
 
 
@@ -111,23 +124,21 @@ def _child_faults() -> Column:
 
     def miscounted(slot: Column) -> Column:
         count = F.size(F.filter(children, lambda child: F.array_contains(slot["names"], child)))
-        name = F.array_join(slot["names"], "|")
-        too_few = _fault("missing_element", F.format_string("at least %s", slot["least"]), count, name)
-        too_many = _fault("repeated_element", F.format_string("at most %s", slot["most"]), count, name)
-        return F.when(count < slot["least"], too_few).when(count > slot["most"], too_many)
+        name, least, most = F.array_join(slot["names"], "|"), slot["least"], slot["most"]
+        too_few = _fault("missing_element", F.format_string("at least %s", least), count, name)
+        too_many = _fault("repeated_element", F.format_string("at most %s", most), count, name)
+        return F.when(count < least, too_few).when(count > most, too_many)
 
     def slot_number(child: Column) -> Column:
         holds_child = F.transform(slots, lambda slot: F.array_contains(slot["names"], child))
         return F.array_position(holds_child, True)
 
-    def unknown(child: Column) -> Column:
-        return _fault("unknown_element", F.format_string("none under %s", "xsd_file"), child, child)
-
+    unknown = F.array_except(children, allowed)
     places = F.array_remove(F.transform(children, slot_number), 0)
     disorder = _fault("wrong_order", F.array_join(allowed, ", "), F.array_join(children, ", "))
     return F.concat(
         F.transform(slots, miscounted),
-        F.transform(F.array_except(children, allowed), unknown),
+        F.transform(unknown, lambda name: _undeclared("unknown_element", name)),
         F.array(F.when(places != F.sort_array(places), disorder)),
     )
 
@@ -135,8 +146,7 @@ def _child_faults() -> Column:
 def _attribute_faults() -> Column:
     def unknown(name: Column) -> Column:
         tolerated = name.startswith("xsi:") | (name.contains(":") & F.col("foreign_attributes"))
-        expected = F.format_string("none under %s", "xsd_file")
-        return F.when(~tolerated, _fault("unknown_attribute", expected, name, F.concat(F.lit("@"), name)))
+        return F.when(~tolerated, _undeclared("unknown_attribute", F.concat(F.lit("@"), name)))
 
     return F.transform(F.array_except("attributes", "declared_attributes"), unknown)
 
@@ -144,36 +154,38 @@ def _attribute_faults() -> Column:
 def _value_faults() -> Column:
     base, facets = F.col("base_type"), F.col("facets")
     value = F.regexp_replace(trimmed(F.col("value")), f"[{WHITESPACE}]+", " ")
-    number, length = value.try_cast("double"), F.length(value)
-
-    def matches(pattern: Column) -> Column:
-        return F.regexp_like(value, F.concat(F.lit(r"\A(?:"), pattern, F.lit(r")\z")))
-
-    def broken_facet(facet: Column) -> Column:
-        name, limit = facet["name"], facet["value"].try_cast("double")
-        holds = (
-            F.when(name == "pattern", matches(facet["value"]))
-            .when(name == "length", length == limit)
-            .when(name == "minLength", length >= limit)
-            .when(name == "maxLength", length <= limit)
-            .when(name == "minInclusive", number >= limit)
-            .when(name == "maxInclusive", number <= limit)
-            .when(name == "minExclusive", number > limit)
-            .when(name == "maxExclusive", number < limit)
-            .when(name == "fractionDigits", F.length(fraction_digits) <= limit)
-        )
-        expected = F.concat_ws(" ", name, facet["value"])
-        return F.when(~holds, _fault("restricted_value", expected, value))
-
-    fraction_digits = F.regexp_extract(value, r"\.([0-9]*[1-9])", 1)
-    forms = F.map_from_arrays(F.lit(list(_LEXICAL_FORMS)), F.lit(list(_LEXICAL_FORMS.values())))
+    stray_text = F.when(value != "", _fault("stray_text", "elements only", value))
     no_such_day = base.isin("date", "dateTime") & as_day(value).isNull()
+    is_mistyped = ~_matches(value, looked_up(_LEXICAL_FORMS, base)) | no_such_day
     choices = F.filter(facets, lambda facet: facet["name"] == "enumeration")["value"]
+    is_unlisted = (F.size(choices) > 0) & ~F.array_contains(choices, value)
     one_of = F.format_string("one of %s", F.array_join(choices, ", "))
     return (
         F.when(F.col("slots").isNull(), None)
-        .when(base.isNull(), F.array(F.when(value != "", _fault("stray_text", "elements only", value))))
-        .when(~matches(F.try_element_at(forms, base)) | no_such_day, F.array(_fault("wrong_type", base, value)))
-        .when((F.size(choices) > 0) & ~F.array_contains(choices, value), F.array(_fault("restricted_value", one_of, value)))
-        .otherwise(F.transform(facets, broken_facet))
+        .when(base.isNull(), F.array(stray_text))
+        .when(is_mistyped, F.array(_fault("wrong_type", base, value)))
+        .when(is_unlisted, F.array(_fault("restricted_value", one_of, value)))
+        .otherwise(F.transform(facets, lambda facet: _facet_fault(value, facet)))
     )
+
+
+def _facet_fault(value: Column, facet: Column) -> Column:
+    name, limit = facet["name"], facet["value"].try_cast("double")
+    number, length = value.try_cast("double"), F.length(value)
+    fraction_digits = F.length(F.regexp_extract(value, r"\.([0-9]*[1-9])", 1))
+    holds = (
+        F.when(name == "pattern", _matches(value, facet["value"]))
+        .when(name == "length", length == limit)
+        .when(name == "minLength", length >= limit)
+        .when(name == "maxLength", length <= limit)
+        .when(name == "minInclusive", number >= limit)
+        .when(name == "maxInclusive", number <= limit)
+        .when(name == "minExclusive", number > limit)
+        .when(name == "maxExclusive", number < limit)
+        .when(name == "fractionDigits", fraction_digits <= limit)
+    )
+    return F.when(~holds, _fault("restricted_value", F.concat_ws(" ", name, facet["value"]), value))
+
+
+def _matches(value: Column, pattern: Column) -> Column:
+    return F.regexp_like(value, F.concat(F.lit(r"\A(?:"), pattern, F.lit(r")\z")))

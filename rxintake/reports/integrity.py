@@ -2,16 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxintake.functions.patients import PATIENT_KEY
-from rxintake.message import DISPENSATION_KEY
+from rxintake.message import DISPENSATION_KEY, GUID
+from rxintake.names import quoted
+from rxintake.operators.align import union_aligned
 from rxintake.plans.outputs import BATCH, read_output
-from rxintake.plans.tables import MESSAGES, PRODUCTS
+from rxintake.plans.tables import MESSAGES, PATIENTS, PRODUCTS, STAMP, row_key
+
+
+def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the keys that break each rule by which one batch's tables belong together.
+
+    No key may be ``repeated``. A child table has no ``orphaned`` key, which the messages table
+    lacks, and none is ``missing`` from it; products are expected only where they are identified.
+    The patient table misses no patient key. Only key columns are read, and nothing is joined.
+    """
+    keyed = {name: rows for name, rows in tables.items() if name != PATIENTS}
+    is_message = _n_rows(MESSAGES) > 0
+    is_identified = F.col("messageID").isNotNull() & F.col(GUID).isNotNull()
+    rules = {(name, "repeated"): _n_rows(name) > 1 for name in keyed}
+    for name in keyed:
+        if name != MESSAGES:
+            is_expected = is_message & is_identified if name == PRODUCTS else is_message
+            rules[name, "orphaned"] = ~is_expected & (_n_rows(name) > 0)
+            rules[name, "missing"] = is_expected & (_n_rows(name) == 0)
+    findings = _count_breaches(keyed, DISPENSATION_KEY, rules)
+    if PATIENTS not in tables:
+        return findings
+    linked = {name: tables[name] for name in (MESSAGES, PATIENTS)}
+    unlinked = {(PATIENTS, "missing"): _n_rows(PATIENTS) == 0}
+    return findings.union(_count_breaches(linked, [PATIENT_KEY], unlinked))
+
+
+def compare_loads(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
+    """Compare two loads of the same envelopes, as before a change of job or of options.
+
+    One row for each column of each table that both have, but for the stamp. ``n_matched`` keys
+    are in both, and in ``n_different`` of them the column differs; values are compared in the
+    type that holds both sides. A column that one side lacks has a null type and null values.
+    """
+    shared = [name for name in old if name in new]
+    return reduce(DataFrame.union, [_compare(name, old[name], new[name]) for name in shared])
 
 
 def count_published(spark: SparkSession, table_names: Sequence[str]) -> DataFrame:
@@ -42,5 +79,56 @@ def messages_with_product_rows(spark: SparkSession, folders: Sequence[str]) -> D
     return messages.select(*key, *shown).join(counts, key, "left").fillna(0, "n_product_rows")
 
 
+def _n_rows(table: str) -> Column:
+    return F.col(quoted(table))
+
+
+def _count_breaches(
+    tables: Mapping[str, DataFrame], key: Sequence[str], rules: Mapping[tuple[str, str], Column]
+) -> DataFrame:
+    """Each rule is a condition on how many rows each table has for a key."""
+    tagged = [rows.select(*key, F.lit(name).alias("table")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
+    findings = [
+        F.struct(
+            F.lit(table).alias("output"),
+            F.lit(rule).alias("rule"),
+            F.count("*").alias("n_keys"),
+            F.count_if(is_broken).alias("n_breaches"),
+        )
+        for (table, rule), is_broken in rules.items()
+    ]
+    keys = reduce(DataFrame.union, tagged).groupBy(*key).agg(*counts)
+    return keys.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def _compare(table: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    both = union_aligned(old.withColumn("side", F.lit("old")), new.withColumn("side", F.lit("new")))
+    names = [name for name in both.columns if name not in ("side", STAMP)]
+    row = F.struct(*map(quoted, names))
+    pairs = both.groupBy(*map(quoted, row_key(table, names))).agg(
+        *[F.min(F.when(F.col("side") == side, row)).alias(side) for side in ("old", "new")]
+    )
+    before, after = F.col("old"), F.col("new")
+    is_matched = before.isNotNull() & after.isNotNull()
+    old_types, new_types = dict(old.dtypes), dict(new.dtypes)
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(old_types.get(name)).cast("string").alias("old_type"),
+            F.lit(new_types.get(name)).cast("string").alias("new_type"),
+            F.count_if(is_matched & ~before[name].eqNullSafe(after[name])).alias("n_different"),
+        )
+        for name in names
+    ]
+    totals = pairs.agg(
+        F.array(*columns).alias("columns"),
+        F.count_if(is_matched).alias("n_matched"),
+        F.count_if(after.isNull()).alias("n_only_old"),
+        F.count_if(before.isNull()).alias("n_only_new"),
+    )
+    return totals.select(F.lit(table).alias("output"), F.inline("columns"), *totals.columns[1:])
+
+
 def _texts(*columns: str) -> str:
     return ", ".join(f"{column} string" for column in columns)

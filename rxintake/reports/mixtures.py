@@ -7,51 +7,31 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxintake.functions.compounds import (
-    SEGMENT_SEPARATOR,
-    columnwise_segment,
-    compounds_of,
-    fingerprint,
-    ingredient_code,
-)
+from rxintake.functions.compounds import compounds_of, fingerprint, ingredient_code
 from rxintake.functions.lists import count_of
 from rxintake.functions.text import as_day
-from rxintake.message import ARRIVAL_ORDER
+from rxintake.message import GUID
 from rxintake.operators.similarity import similar_pairs
-from rxintake.operators.skew import join_in_order, with_rank_by_count
+from rxintake.operators.skew import with_rank_by_count
 from rxintake.storage import stage
 
 
 def mixtures(kept: DataFrame) -> DataFrame:
-    """The identified dispensations that have compounds, with ``n_compounds`` and ``compoundsID``."""
+    """The identified dispensations with compounds, plus ``n_compounds`` and ``compoundsID``."""
     compounds = compounds_of()
-    found = kept.where(F.col("dispensationGUID").isNotNull() & (count_of(compounds) > 0))
+    found = kept.where(F.col(GUID).isNotNull() & (count_of(compounds) > 0))
     return found.withColumns(
         {"n_compounds": count_of(compounds), "compoundsID": fingerprint(compounds)}
     )
 
 
-def columnwise_fingerprints(dispensations: DataFrame, id_range: tuple[int, int]) -> DataFrame:
-    """The legacy fingerprint of each message and GUID, for matching tables written earlier.
-
-    It strings together the segments of all copies, repeats included, in arrival order.
-    ``id_range`` is the range of ``envelope_id``, by which much-repeated keys are split.
-    """
-    key = ["messageID", "dispensationGUID"]
-    segments = dispensations.where(F.col("dispensationGUID").isNotNull()).select(
-        *key, *ARRIVAL_ORDER, columnwise_segment(compounds_of()).alias("compoundsID")
-    )
-    joined = join_in_order(segments, key, "compoundsID", ARRIVAL_ORDER, SEGMENT_SEPARATOR, id_range)
-    return joined.withColumnRenamed("n_texts", "n_copies")
-
-
 def recipe_catalogue(products: DataFrame) -> DataFrame:
     """One row for each ``compoundsID`` of product rows, ranked by how often it is dispensed."""
     recipes = (
         products.where(F.col("compoundsID").isNotNull())
         .groupBy("compoundsID")
         .agg(
-            F.count_distinct("dispensationGUID").alias("n_dispensations"),
+            F.count_distinct(GUID).alias("n_dispensations"),
             F.count_distinct("nihiiPharmacyNumber").alias("n_pharmacies"),
             F.count_distinct("patient").alias("n_patients"),
             F.min(as_day("messageCreateDate")).alias("first_date"),
@@ -77,7 +57,7 @@ def ingredient_usage(current: DataFrame) -> DataFrame:
     compound = F.col("compound")
     kind = F.when(compound["substance"].isNotNull(), "substance").otherwise("medicinalproduct")
     uses = current.withColumn("compound", F.explode(compounds_of())).select(
-        "dispensationGUID",
+        GUID,
         "nihiiPharmacyNumber",
         kind.alias("kind"),
         ingredient_code(compound).alias("code"),
@@ -86,7 +66,7 @@ def ingredient_usage(current: DataFrame) -> DataFrame:
     )
     return uses.groupBy("kind", "code", "unit").agg(
         F.count("*").alias("n_compounds"),
-        F.count_distinct("dispensationGUID").alias("n_dispensations"),
+        F.count_distinct(GUID).alias("n_dispensations"),
         F.count_distinct("nihiiPharmacyNumber").alias("n_pharmacies"),
         F.sum("quantity").cast("double").alias("total_quantity"),
     )

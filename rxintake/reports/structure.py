@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxintake.execution import evaluate_once
+from rxintake.functions.constants import constant, looked_up
 from rxintake.functions.json_text import json_members
 from rxintake.functions.lists import chained
 from rxintake.functions.patients import PATIENT_KEY, PATIENT_SEPARATOR, patient_members
@@ -22,13 +23,17 @@ from rxintake.operators.inference import NUMBER_PATTERN, dotted
 from rxintake.operators.xml_nodes import element_paths, named_values
 
 # The leaves that the message schema declares as something other than text.
-TYPED_LEAVES = {"order": "int", "numberOfUnits": "int", "decimal": "double", "reimbursed": "boolean"}
+TYPED_LEAVES = {
+    "order": "int",
+    "numberOfUnits": "int",
+    "decimal": "double",
+    "reimbursed": "boolean",
+}
 
 
 def unfit_values(texts: DataFrame, leaves: Mapping[str, str] = TYPED_LEAVES) -> DataFrame:
     """For each version and typed leaf, how many values don't fit the leaf's type."""
     value, kind = F.col("value"), F.col("declared_type")
-    kinds = F.map_from_arrays(F.lit(list(leaves)), F.lit(list(leaves.values())))
     fits = (
         F.when(kind == "int", value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast("int").isNotNull())
         .when(kind == "double", value.rlike(NUMBER_PATTERN))
@@ -37,7 +42,7 @@ def unfit_values(texts: DataFrame, leaves: Mapping[str, str] = TYPED_LEAVES) ->
     values = (
         named_values(texts, TEXT, list(leaves), ["envelope_id", VERSION])
         .withColumnsRenamed({VERSION: "version", "name": "leaf"})
-        .withColumn("declared_type", F.element_at(kinds, F.col("leaf")))
+        .withColumn("declared_type", looked_up(leaves, "leaf"))
         .withColumn("bad", F.when(~fits, value))
     )
     culprit = F.when(F.col("bad").isNotNull(), F.col("envelope_id"))
@@ -57,7 +62,7 @@ def path_uses(texts: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 def daily_drift(texts: DataFrame, days: Sequence[date]) -> DataFrame:
     """Compare each path's shape and use on each of ``days`` with the day before it in the list."""
-    calendar = F.split(F.lit(",".join(map(str, sorted(days)))), ",").try_cast("array<date>")
+    calendar = constant(sorted(days), "array<date>")
     shape = F.when(F.max("repeats") > 1, "array").otherwise("single")
     daily = (
         path_uses(texts, ["batch_day"])
@@ -95,8 +100,8 @@ def daily_drift(texts: DataFrame, days: Sequence[date]) -> DataFrame:
 def attribute_usage(messages: DataFrame) -> DataFrame:
     """How often each identifier scheme, contact kind and currency occurs in parsed messages."""
     event = F.col(f"parsed.{EVENT}")
-    groups = event["dispensedForSamePrescription"]
-    products = chained(F.array(chained(groups["product"]), event["dispensedWithoutPrescription"]["product"]))
+    groups, counter = event["dispensedForSamePrescription"], event["dispensedWithoutPrescription"]
+    products = chained(F.array(chained(groups["product"]), counter["product"]))
 
     def uses(element: str, items: Column, attribute: str, numeric: bool = False) -> Column:
         def use(item: Column) -> Column:
@@ -132,7 +137,8 @@ def patient_key_variants(lines: DataFrame) -> DataFrame:
     Every top-level key that starts with ``patient`` takes part, whether or not it is declared.
     """
     members = F.col("members")
-    objects = evaluate_once(lines, members=json_members(F.col("line_text"))).where(members.isNotNull())
+    parsed = evaluate_once(lines, members=json_members(F.col("line_text")))
+    objects = parsed.where(members.isNotNull())
     variants = objects.groupBy(patient_members(members).alias("attributes")).count()
     key = F.array_join("attributes.value", PATIENT_SEPARATOR).alias(PATIENT_KEY)
     return variants.groupBy(key).agg(

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rxintake.execution import distinct_values
 from rxintake.names import quoted
 from rxintake.operators.dedupe import absent_from
+from rxintake.plans.options import LoadOptions
 from rxintake.plans.outputs import BATCH, read_output, write_outputs
 from rxintake.plans.staging import stage_outputs, stage_verdicts
-from rxintake.plans.tables import new_stamp, row_key
+from rxintake.plans.tables import row_key
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import join_path, scratch_folder
 from rxintake.streaming.deliveries import delivery_name, start
@@ -46,7 +47,7 @@ def load_delivery(output_root: str, xsds: XsdSet, envelopes: DataFrame, number:
             stored = read_output(spark, folders, table, schema, missing_ok=True)
             return absent_from(rows, stored.where(_folder_name("stored_in") != part), [BATCH, *key])
 
-        outputs = stage_outputs(verdicts, scratch, new_stamp(), select_new=select_new)
+        outputs = stage_outputs(verdicts, scratch, LoadOptions(), select_new)
         write_outputs(spark, outputs, folders, part)
 
 

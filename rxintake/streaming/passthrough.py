@@ -57,7 +57,8 @@ def pass_delivery(output_root: str, lines: DataFrame, number: int) -> None:
         origin = F.col("file_path").alias(SOURCE_FILE, metadata={"inferred": inferred})
         shape = f"shape={hashlib.sha256(inferred.encode()).hexdigest()[:16]}"
         table = join_path(dataset_folder(output_root, dataset), shape)
-        writes.append(partial(write_delivery, records(lines, dataset, schema, [origin]), table, number))
+        rows = records(lines, dataset, schema, [origin])
+        writes.append(partial(write_delivery, rows, table, number))
     run_concurrently(lines.sparkSession, writes)
 
 

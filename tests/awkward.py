@@ -28,7 +28,9 @@ _PARTY = """<hcparty ext:ref="1"><id>007</id><id scheme=" national ">00<!-- spli
     <address><street>A 1</street><zip>0100</zip><city>Ville</city></address>
     <telecom kind="mail">a@b.invalid</telecom><telecom>123</telecom></hcparty>"""
 _DETAILS = """<price currency="EUR">+1<?pi?>2.50</price><reimbursed> 1 </reimbursed>
-    <administrationInstructions><text/><site>ear</site><site>ear</site></administrationInstructions>"""
+    <administrationInstructions>
+        <text/><site>ear</site><site>ear</site>
+    </administrationInstructions>"""
 _PROBLEM = tag(
     "drugRelatedProblem",
     tag("code", "P1"),
@@ -70,9 +72,9 @@ RICH = message(
 )
 
 
-def _amendment(number: int, *guids: str, created: str = "2024-02-19", **fields) -> str:
+def _amendment(number: int, *guids: str, **fields) -> str:
     products = [product(guid, units=number) for guid in guids]
-    return message(f"amend-{number * 7 % 23}", over_the_counter(*products), created=created, **fields)
+    return message(f"amend-{number * 7 % 23}", over_the_counter(*products), **fields)
 
 
 def _recipe(number: int, codes: str) -> str:
@@ -119,6 +121,7 @@ def envelopes() -> list[dict]:
         (message("bad-order", over_the_counter(), prescribed()), {}),
     ]
     nobody = dict.fromkeys(["patient", "patient_birth_year", "patient_sex", "patient_zip"])
+    from_elsewhere = _amendment(6, "e", "f", pharmacy="00000002")
     later = [
         (PLAIN, "2024-02-20T10:00:00", {"patient_zip": "2000"}),
         (PLAIN, "2024-02-20T10:00:00.000001", {"patient_zip": None}),
@@ -131,7 +134,7 @@ def envelopes() -> list[dict]:
         (_amendment(3, "b", "c"), "2024-02-20T08:00:00", {**nobody, "patient_birth_year": "1970"}),
         (_amendment(4, "c", "d"), "2024-02-24T08:00:00", {"operation": "Update"}),
         (_amendment(5, "d", "e", "e", created="2024-02-25"), "2024-02-19T08:00:00", {}),
-        (_amendment(6, "e", "f", pharmacy="00000002"), "2024-03-01T08:00:00", {"operation": "delete"}),
+        (from_elsewhere, "2024-03-01T08:00:00", {"operation": "delete"}),
         *[
             (_recipe(number, codes), "2024-03-01T12:00:00", {"patient": f"p{number}"})
             for number, codes in enumerate(["abc", "cba", "abcde", "abcd", "ab", "aab", "xy"], 1)
@@ -141,7 +144,17 @@ def envelopes() -> list[dict]:
     return [envelope(5 * n - 20, text, at, **columns) for n, (text, at, columns) in enumerate(rows)]
 
 
-_BROKEN_LINES = ["", " \t", "plain text", "null", '[{"x":1}]', '{"x":1} y', '{"x":1}{"x":2}', "{'x':1}", '{"x":"cu']
+_BROKEN_LINES = [
+    "",
+    " \t",
+    "plain text",
+    "null",
+    '[{"x":1}]',
+    '{"x":1} y',
+    '{"x":1}{"x":2}',
+    "{'x':1}",
+    '{"x":"cu',
+]
 
 
 def envelope_lines() -> dict[str, list[str]]:

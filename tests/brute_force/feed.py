@@ -103,8 +103,9 @@ class Xsd:
         if type_name not in self.types:
             return _is_built_in(text, type_name.removeprefix("xsd:"))
         restriction = self.types[type_name][0]
-        facets = (_FACETS[facet.tag.removeprefix(XS)](text, facet.get("value")) for facet in restriction)
-        return self._text_fits(text, restriction.get("base")) and all(facets)
+        facets = [(facet.tag.removeprefix(XS), facet.get("value")) for facet in restriction]
+        holding = (_FACETS[name](text, limit) for name, limit in facets)
+        return self._text_fits(text, restriction.get("base")) and all(holding)
 
 
 _FACETS = {

@@ -35,17 +35,19 @@ def datasets(data_dir):
 
 
 def read_envelope_files(feed):
+    declared = ("operation", *PATIENT_COLUMNS, "smc")
     for path, line, record in parsed_lines(feed.data_dir, "envelope_lines"):
-        *fields, smc = [as_text((record or {}).get(k)) for k in ("operation", *PATIENT_COLUMNS, "smc")]
+        *fields, smc = [as_text((record or {}).get(key)) for key in declared]
         yield path, *fields, None if smc is None else len(smc), line if record is None else None
 
 
 def patient_prefix_columns(feed):
-    variants = [
-        tuple((k, as_text(v)) for k, v in sorted(record.items()) if k[:7] == "patient" and v is not None)
-        for *_, record in parsed_lines(feed.data_dir, "envelope_lines")
-        if record is not None
-    ]
+    def attributes(record):
+        keys = sorted(key for key in record if key.startswith("patient"))
+        return tuple((key, as_text(record[key])) for key in keys if record[key] is not None)
+
+    records = [record for *_, record in parsed_lines(feed.data_dir, "envelope_lines")]
+    variants = [attributes(record) for record in records if record is not None]
     for key, group in grouped(variants, lambda pairs: "||".join(v for _, v in pairs)).items():
         yield key, len(group), len(set(group))
 
@@ -67,7 +69,9 @@ def json_passthrough(feed):
             yield path, "boolean" if kinds == {bool} else "string", list(map(as_text, values))
 
     for name, lines in datasets(feed.data_dir).items():
-        records = [{"_corrupt_record": line} if found is None else found for _, line, found in lines]
+        records = [
+            {"_corrupt_record": line} if record is None else record for _, line, record in lines
+        ]
         for path, kind, values in leaves(records, []):
             yield name, ".".join(path), kind, len(lines), len(values), len(set(values))
 

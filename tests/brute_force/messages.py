@@ -130,7 +130,10 @@ def stream_ingest(feed):
 def ingest_by_source(feed):
     records = [record for *_, record in lines.parsed_lines(feed.data_dir, "envelope_lines")]
     names = {key for record in records for key in record or () if key.startswith("patient")}
-    rows = [{n: lines.as_text((record or {}).get(n)) for n in [*names, "smc"]} for record in records]
+    rows = [
+        {name: lines.as_text((record or {}).get(name)) for name in [*names, "smc"]}
+        for record in records
+    ]
     for name, n_rows, _ in output_counts(Feed([Envelope(row, feed.xsds) for row in rows])):
         yield "single-message", name, n_rows
     for name, group in lines.datasets(feed.data_dir).items():
@@ -171,7 +174,8 @@ def validation_report(feed):
     for key, group in grouped(feed.envelopes, lambda e: (e.batch_day, e.version)).items():
         ids = [e.tag("messageID") for e in group if not e.accepted]
         counts = len(group), len(group) - len(ids), len(ids)
-        yield *key, *counts, n_distinct(e.file_name for e in group), n_distinct(ids), ids.count(None)
+        n_files = n_distinct(e.file_name for e in group)
+        yield *key, *counts, n_files, n_distinct(ids), ids.count(None)
 
 
 def quarantine_records(feed):
@@ -257,7 +261,8 @@ def compounds_id(feed):
 def compounds_id_columnwise(feed):
     def segment(d):
         decimals = map(_number_text, values(d.product, ".//decimal"))
-        return "|".join([*values(d.product, ".//substancecode"), *decimals, *values(d.product, ".//unit")])
+        codes, units = values(d.product, ".//substancecode"), values(d.product, ".//unit")
+        return "|".join([*codes, *decimals, *units])
 
     for key, copies in grouped(feed.dispensations, lambda d: (d.message_id, d.guid)).items():
         if key[1] is not None:
@@ -287,7 +292,8 @@ def parsed_stage(feed):
 
 
 def xml_attributes(feed):
-    for path, name in {"hcparty/id": "scheme", "hcparty/telecom": "kind", "*/price": "currency"}.items():
+    attributes = {"hcparty/id": "scheme", "hcparty/telecom": "kind", "*/price": "currency"}
+    for path, name in attributes.items():
         uses = [(x, e) for e in feed.accepted for x in e.event.findall(f".//{path}")]
         convert = Decimal if name == "currency" else str
         for label, group in grouped(uses, lambda use: attribute(use[0], name)).items():
@@ -305,7 +311,8 @@ def schema_discovery(feed):
     for e in feed.well_formed:
         for path, element, repeats in [("", e.tree, 1), *_walk(e.tree)]:
             if path:
-                found.append((path, repeats, bool(len(element) or element.attrib), own_text(element)))
+                is_struct = bool(len(element) or element.attrib)
+                found.append((path, repeats, is_struct, own_text(element)))
             for name in (name for name in element.attrib if not name.startswith("{")):
                 found.append((f"{path}._{name}".lstrip("."), 1, False, attribute(element, name)))
     for path, group in grouped(found, lambda use: use[0]).items():
@@ -319,7 +326,12 @@ def schema_discovery(feed):
 def type_overrides(feed):
     xsd = next(r["xsd_text"] for r in table(feed.data_dir, "xsd_files") if "v1" in r["file_name"])
     bases = dict(re.findall(r'simpleType name="(\w+)">\s*<\S+ base="(\S+)"', xsd))
-    columns = {"string": "string", "boolean": "boolean", "positiveInteger": "int", "decimal": "double"}
+    columns = {
+        "string": "string",
+        "boolean": "boolean",
+        "positiveInteger": "int",
+        "decimal": "double",
+    }
     declared = {}
     for name, kind in re.findall(r'element name="(\S+)" type="([\w:]+)"', xsd):
         declared[name] = columns.get(bases.get(kind, kind).removeprefix("xsd:"), declared.get(name))

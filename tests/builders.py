@@ -43,7 +43,8 @@ def compound(code, order=None, decimal=None, unit=None, medicinal=False) -> str:
 def product(guid, cnk="0012345", units=1, compounds=(), details="", after="") -> str:
     mixture = tag("description", tag("magistralPreparation", *compounds)) if compounds else ""
     dispensation = tag("dispensation", tag("numberOfUnits", units), details)
-    return tag("product", tag("dispensationGUID", guid), tag("cnk", cnk), mixture, dispensation, after)
+    identity = tag("dispensationGUID", guid), tag("cnk", cnk)
+    return tag("product", *identity, mixture, dispensation, after)
 
 
 def prescribed(*content: str) -> str:
@@ -105,7 +106,8 @@ def write_lines(path: Path, lines: Iterable[str]) -> None:
 
 def land(root: Path, envelopes: Iterable[dict], prefix: str = "") -> None:
     """Write envelopes as gzip JSON lines to ``root/yyyyMM/yyyyMMdd/<prefix><file_name>``."""
+    in_path = ("batch_day", "file_name")
     for (day, name), rows in grouped(envelopes, lambda e: (e["batch_day"], e["file_name"])).items():
-        members = [{k: v for k, v in e.items() if k not in ("batch_day", "file_name")} for e in rows]
+        members = [{key: row[key] for key in row if key not in in_path} for row in rows]
         lines = [json.dumps(record, default=datetime.isoformat) for record in members]
         write_lines(root / f"{day:%Y%m}" / f"{day:%Y%m%d}" / f"{prefix}{name}", lines)

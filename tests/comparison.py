@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.brute_force import lines, messages, staged
 from tests.brute_force.feed import read_feed
@@ -24,6 +27,19 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     )
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(rows_of(frame.select(F.spark_partition_id()))).values()
+    return max(sizes) / sum(sizes)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def brute_force(name: str):
     """The plain-Python version of the named job, or None if it has none."""
     versions = (getattr(module, name, None) for module in (messages, lines, staged))

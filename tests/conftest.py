@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from rxintake.sources.tables import read_xsds
 from tests import awkward
-from tests.builders import envelope_table
+from tests.builders import envelope, envelope_table
 
 
 @pytest.fixture(scope="session")
@@ -20,12 +20,13 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Europe/Brussels")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -45,6 +46,12 @@ def awkward_dir(tmp_path_factory, sample_dir):
     return awkward.write_folder(tmp_path_factory.mktemp("awkward"), sample_dir, awkward.envelopes())
 
 
+@pytest.fixture(scope="session")
+def all_rejected_dir(tmp_path_factory, sample_dir):
+    envelopes = [envelope(1, None), envelope(2, "no XML")]
+    return awkward.write_folder(tmp_path_factory.mktemp("rejected"), sample_dir, envelopes)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

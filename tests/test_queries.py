@@ -1,20 +1,31 @@
-"""Every query with an exact result equals its brute-force version, on sample and awkward rows."""
-
-import inspect
+"""Every query with an exact result equals its brute-force version or its SQL."""
 
+import duckdb
 import pytest
 
-from rxintake.queries import content, discovery, loads, reconciliation, staged, tables, validation
-from tests.comparison import assert_matches_brute_force, brute_force
+from rxintake.queries import sql
+from rxintake.queries.catalogue import all_queries
+from tests.comparison import assert_matches_brute_force, assert_rows, brute_force
+
+QUERIES = all_queries()
+WITH_SQL = ["explode_staged", "flatten_structs", "leaf_rename", "wrap_repeatables", "align_union"]
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if brute_force(name)])
+def test_query_matches_brute_force(spark, data_dir, name):
+    assert_matches_brute_force(QUERIES[name](spark, data_dir), name, data_dir)
+
 
-QUERIES = [
-    query
-    for module in (tables, validation, discovery, staged, content, reconciliation, loads)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_") and brute_force(name)
-]
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    with duckdb.connect() as database:
+        for table in ("staged_messages", "staged_rx", "staged_otc"):
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        expected = database.sql(sql.statement(name))
+        assert result.columns == expected.columns
+        assert_rows(result, expected.fetchall())
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_brute_force(spark, data_dir, query):
-    assert_matches_brute_force(query(spark, data_dir), query.__name__, data_dir)
+def test_every_query_says_what_it_does():
+    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
