@@ -2,15 +2,47 @@
 
 Spark's JSON reader is lenient: it splits a top-level list into rows, ignores whatever follows
 the first value and accepts single quotes. Here a line is good only if it is exactly one object,
-so that no part of a damaged line is lost unnoticed.
+so that no part of a damaged line is lost unnoticed. To tell that from a single parse, the line
+is framed as the first of a list of two: anything before or after its object breaks the frame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+
+from rxintake.functions.text import left_trimmed
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+
+
+def json_object(line: Column, kind: DataType) -> Column:
+    """A line that is one JSON object as a struct or map of this type; null for any other."""
+
+    def content(frame: Column) -> Column:
+        is_whole = frame["broken"].isNull() & (F.size(frame["items"]) == 2)
+        return F.when(is_whole, frame["items"][0])
+
+    frame_type = StructType().add("items", ArrayType(kind)).add("broken", StringType())
+    return _with_value(F.from_json(_framed(line), frame_type, _STRICT), content)
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+def json_variant(line: Column) -> Column:
+    """A line that is one JSON object as a variant; null for any other."""
+
+    def content(frame: Column) -> Column:
+        first, second, third = (F.variant_get(frame, f"$.items[{n}]", "variant") for n in range(3))
+        return F.when(second.isNotNull() & third.isNull(), first)
+
+    parsed = _with_value(F.try_parse_json(_framed(line)), content)
+    return F.when(left_trimmed(line).startswith("{"), parsed)
 
 
 def json_members(line: Column) -> Column:
@@ -18,8 +50,7 @@ def json_members(line: Column) -> Column:
 
     Values other than text appear as their JSON text.
     """
-    is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
-    return F.when(is_one_value, F.from_json(line, "map<string, string>", _STRICT))
+    return json_object(line, MapType(StringType(), StringType()))
 
 
 def member(members: Column, key: Column | str) -> Column:
@@ -31,3 +62,12 @@ def member(members: Column, key: Column | str) -> Column:
 def dataset_name(file_path: Column | str) -> Column:
     """The dataset that a file belongs to: its base name up to the first dot."""
     return F.substring_index(F.substring_index(file_path, "/", -1), ".", 1)
+
+
+def _framed(line: Column) -> Column:
+    return F.concat(F.lit('{"items":['), line, F.lit(",{}]}"))
+
+
+def _with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a lambda's variable, so that it is computed once however often it is used."""
+    return F.transform(F.array(costly), use)[0]

@@ -22,9 +22,13 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
+def left_trimmed(text: Column) -> Column:
+    return F.ltrim(text, F.lit(WHITESPACE))
+
+
 def is_blank(text: Column) -> Column:
     """True for null, empty and white-space-only text."""
-    return text.isNull() | ~text.rlike(f"[^{WHITESPACE}]")
+    return text.isNull() | (left_trimmed(text) == "")
 
 
 def without_prefixes(text: Column) -> Column:

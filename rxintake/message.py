@@ -115,6 +115,17 @@ _PRESCRIBER = _record(
 
 _PATIENT = _record(physiology=_record(chronicPathologies=_record(disease=_TEXTS, allergy=_TEXTS)))
 
+_ACTIVITIES = _record(activityType=_TEXT, drugRelatedProblem=_PROBLEMS)
+
+_METADATA = _record(metaData=ArrayType(_record(key=_TEXT, value=_TEXT)))
+
+# The subtrees that have a table of their own although a whole batch may be without them.
+OPTIONAL_SUBTREES = {
+    "hcparty": _PRESCRIBER,
+    "metaDataList": _METADATA,
+    "pharmaceuticalCareActivities": _ACTIVITIES,
+}
+
 _EVENT = _record(
     id=_TEXT,
     sessionDateTime=_TEXT,
@@ -124,8 +135,8 @@ _EVENT = _record(
         _record(hcparty=_PRESCRIBER, product=ArrayType(_PRODUCT))
     ),
     dispensedWithoutPrescription=_record(product=ArrayType(_PRODUCT)),
-    pharmaceuticalCareActivities=_record(activityType=_TEXT, drugRelatedProblem=_PROBLEMS),
-    metaDataList=_record(metaData=ArrayType(_record(key=_TEXT, value=_TEXT))),
+    pharmaceuticalCareActivities=_ACTIVITIES,
+    metaDataList=_METADATA,
 )
 
 # Everything below the root element, for all message versions. Repeatable elements are always

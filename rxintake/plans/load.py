@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxintake.operators.dispense import with_product_count
+from rxintake.operators.dispense import dispensations, with_product_count
 from rxintake.operators.validate import ACCEPTED
 from rxintake.plans.audit import audit_records
 from rxintake.plans.options import LoadOptions
@@ -22,7 +22,7 @@ from rxintake.plans.outputs import (
     write_outputs,
 )
 from rxintake.plans.staging import stage_outputs, stage_verdicts
-from rxintake.plans.tables import OUTPUTS, TABLES, catalog_name, new_stamp
+from rxintake.plans.tables import OUTPUTS, TABLES, catalog_name, new_stamp, tables_for
 from rxintake.sinks import append_parquet, logged_step, publish_tables
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import scratch_folder
@@ -60,7 +60,8 @@ def load_stage(staged: DataFrame, folder: str, stamp: str | None = None) -> list
     spark, stamp = staged.sparkSession, stamp or new_stamp()
     names = OUTPUTS
     if "status" not in staged.columns:
-        staged, names = staged.withColumn("status", F.lit(ACCEPTED)), TABLES
+        names = tables_for(dispensations(staged))
+        staged = staged.withColumn("status", F.lit(ACCEPTED))
     verdicts = with_product_count(_as_batch(staged, folder))
     with logged_step("load", BatchDate=stamp), scratch_folder(spark, "load") as scratch:
         outputs = stage_outputs(verdicts, scratch, LoadOptions(stamp, names))

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from rxintake.execution import evaluate_once, run_concurrently, session_settings
-from rxintake.functions.json_text import dataset_name, json_members
+from rxintake.functions.json_text import dataset_name, json_object, json_variant
 from rxintake.functions.text import is_blank
 from rxintake.names import unique_names
 from rxintake.sinks import write_parquet
@@ -66,12 +66,11 @@ def infer_schemas(lines: DataFrame) -> dict[str, StructType]:
     never has a value has the null type. ``_corrupt_record`` is there only if a line needs it.
     """
     line = F.col("line_text")
-    judged = evaluate_once(lines.where(~is_blank(line)), good=json_members(line).isNotNull())
-    shapes = judged.groupBy("dataset").agg(
-        F.schema_of_variant_agg(F.when(F.col("good"), F.parse_json(line))).alias("shape"),
-        F.bool_and("good").alias("all_good"),
-    )
     with session_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        values = evaluate_once(lines.where(~is_blank(line)), value=json_variant(line))
+        shapes = values.groupBy("dataset").agg(
+            F.schema_of_variant_agg("value"), F.bool_and(F.isnotnull("value"))
+        )
         found = shapes.limit(MAX_DATASETS + 1).collect()
     if len(found) > MAX_DATASETS:
         raise ValueError(f"the files belong to more than {MAX_DATASETS} datasets")
@@ -96,16 +95,15 @@ def records(
     A line that isn't one JSON object is kept whole in ``_corrupt_record``. Of keys that differ
     only in case, all but the first get a trailing underscore.
     """
-    line = F.col("line_text")
+    line, record = F.col("line_text"), F.col("record")
     schema = schema or StructType([StructField(CORRUPT_RECORD, StringType())])
-    wrapped = F.to_json(F.struct(line.alias(CORRUPT_RECORD)))
-    text = F.when(json_members(line).isNotNull(), line).otherwise(wrapped)
-    # Spark would blank the field that it takes for its own marker of corrupt records.
-    (unused_name,) = unique_names([CORRUPT_RECORD], taken=schema.names)
-    parsed = F.from_json(text, storable(schema), {"columnNameOfCorruptRecord": unused_name})
-    record = parsed.cast(storable(with_unique_names(schema)))
+    stored = storable(with_unique_names(schema))
+    fields = {name: record[name] for name in stored.names}
+    if CORRUPT_RECORD in fields:
+        fields[CORRUPT_RECORD] = F.when(record.isNull(), line).otherwise(fields[CORRUPT_RECORD])
     own_lines = lines.where((F.col("dataset") == dataset) & ~is_blank(line))
-    return evaluate_once(own_lines, record=record).select("record.*", *carry)
+    parsed = evaluate_once(own_lines, record=json_object(line, storable(schema)).cast(stored))
+    return parsed.select(*[value.alias(name) for name, value in fields.items()], *carry)
 
 
 def storable(kind: DataType) -> DataType:

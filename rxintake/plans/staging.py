@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType
 
 from rxintake.execution import clustered, run_concurrently
 from rxintake.functions.patients import patient_key
-from rxintake.message import GUID, MESSAGE
+from rxintake.message import GUID, MESSAGE, OPTIONAL_SUBTREES
 from rxintake.operators.align import Node
 from rxintake.operators.decode import PAYLOAD, TEXT
 from rxintake.operators.dispense import dispensations, with_product_count
@@ -86,8 +86,11 @@ def stage_outputs(
 
 
 def _kept(messages: DataFrame, legacy_fingerprint: bool) -> DataFrame:
+    """A subtree that no message has is null, so that its table still replaces an earlier one."""
     copies = dispensations(messages)
-    kept = kept_rows(copies, [BATCH])
+    lacking = {name: kind for name, kind in OPTIONAL_SUBTREES.items() if name not in copies.columns}
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in lacking.items()]
+    kept = kept_rows(copies, [BATCH]).select("*", *nulls)
     if not legacy_fingerprint:
         return kept
     fingerprints = columnwise_fingerprints(copies, envelope_id_range(messages), [BATCH])

@@ -55,6 +55,12 @@ def catalog_name(table: str) -> str:
     return table.removeprefix("smc_").removesuffix(".parquet").lower()
 
 
+def tables_for(dispensations: DataFrame) -> list[str]:
+    """The tables that these rows can fill: all but those whose subtree the schema lacks."""
+    lacking = [name for name, subtree in SUBTREES.items() if subtree not in dispensations.columns]
+    return [name for name in TABLES if name not in lacking]
+
+
 def row_key(table: str, columns: Sequence[str]) -> Sequence[str]:
     """The columns that identify a row of a table."""
     return [*patient_columns(columns), PATIENT_KEY] if table == PATIENTS else DISPENSATION_KEY
@@ -88,10 +94,7 @@ def patient_table(served: DataFrame, stamp: str, within: Sequence[str] = ()) ->
 def keyed_tables(
     kept: DataFrame, stamp: str, names: Collection[str] = TABLES, within: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
-    """The named tables that have a row for each of :func:`kept_rows`. All are projections.
-
-    A child table whose subtree the schema lacks is left out.
-    """
+    """The named tables that have a row for each of :func:`kept_rows`. All are projections."""
     stamped = kept.withColumn(STAMP, F.lit(stamp))
     leading = [*within, *LEADING_COLUMNS]
     tables = {}
@@ -101,7 +104,7 @@ def keyed_tables(
             tables[name] = stamped.select(*leading, *context, STAMP)
         elif name == PRODUCTS:
             tables[name] = _product_table(stamped, leading)
-        elif SUBTREES.get(name) in kept.columns:
+        elif name in SUBTREES:
             tables[name] = unfold(stamped.select(*leading, STAMP, SUBTREES[name]))
     return tables
 
