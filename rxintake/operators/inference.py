@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 from rxintake.functions.constants import looked_up
 from rxintake.message import TEXT_FIELD
 from rxintake.operators.decode import TEXT
-from rxintake.operators.xml_nodes import nodes
+from rxintake.operators.xml_nodes import distinct_nodes
 
 # Codes that look like numbers but must keep their leading zeros.
 TEXT_LEAVES = ("cnk",)
@@ -64,10 +64,10 @@ def infer_paths(texts: DataFrame) -> DataFrame:
     )
     padded = value.startswith("0") & (value != "0") & ~value.startswith("0.")
     summary = (
-        nodes(texts, TEXT)
+        distinct_nodes(texts, TEXT)
         .groupBy("path")
         .agg(
-            (F.max("occurrence") > 1).alias("is_array"),
+            F.bool_or("is_array").alias("is_array"),
             F.bool_or("is_struct").alias("is_struct"),
             F.bit_or(form).alias("forms"),
             F.bool_or(padded).alias("zero_padded"),

@@ -8,8 +8,10 @@ Arrow batch, and Spark does all typing, grouping and joining of the rows.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -21,21 +23,27 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 _WHITESPACE = " \t\r\n"
-_TEXTS_PER_BATCH = 256
+_TEXTS_PER_PORTION = 256
 
 # The tokenisers travel inside the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def nodes(rows: DataFrame, text: str, carry: Sequence[str] = ()) -> DataFrame:
-    """One row for each element and attribute below the root of each well-formed text.
+def distinct_nodes(rows: DataFrame, text: str) -> DataFrame:
+    """The elements and attributes below the roots of well-formed texts, less most repeats.
 
-    ``path`` reads like ``header/id/@scheme``. ``occurrence`` numbers equally named siblings from
-    1. ``is_struct`` says that the element has children or attributes, and ``value`` is its own
-    trimmed text.
+    ``path`` reads like ``header/id/@scheme``, and ``value`` is a node's own trimmed text. Texts
+    are combined a few hundred at a time: ``is_array`` says that among those some parent holds the
+    element twice, and ``is_struct`` that it somewhere has children or attributes.
     """
-    columns = "path string, occurrence int, is_struct boolean, value string"
-    return _explode(rows, text, carry, _nodes, columns)
+    schema = StructType.fromDDL("path string, is_array boolean, is_struct boolean, value string")
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _portions(batches):
+            roots = [root for root in map(_root, texts) if root is not None]
+            yield pa.record_batch(_as_columns(list(_distinct_nodes(roots)), schema), schema.names)
+
+    return rows.select(text).mapInArrow(combine, schema)
 
 
 def element_paths(rows: DataFrame, text: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -80,22 +88,33 @@ def _explode(
 ) -> DataFrame:
     selected = rows.select(*carry, text)
     added = StructType.fromDDL(columns)
-    types = [to_arrow_type(field.dataType) for field in added]
     names = [*carry, *added.names]
 
     def split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _TEXTS_PER_BATCH):
-                *carried, texts = batch.slice(start, _TEXTS_PER_BATCH).columns
-                parts = [split(value) for value in texts.to_pylist()]
-                origin = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
-                records = [record for part in parts for record in part]
-                values = [pa.array([r[i] for r in records], kind) for i, kind in enumerate(types)]
-                yield pa.record_batch([column.take(origin) for column in carried] + values, names)
+        for carried, texts in _portions(batches):
+            parts = list(map(split, texts))
+            origin = np.repeat(np.arange(len(parts)), list(map(len, parts)))
+            values = _as_columns(list(chain.from_iterable(parts)), added)
+            yield pa.record_batch([column.take(origin) for column in carried] + values, names)
 
     return selected.mapInArrow(split_batches, StructType([*selected.schema[:-1], *added]))
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], list]]:
+    """The leading columns and the texts of a few rows at a time, so that their trees fit."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS_PER_PORTION):
+            *carried, texts = batch.slice(start, _TEXTS_PER_PORTION).columns
+            yield carried, texts.to_pylist()
+
+
+def _as_columns(records: list[tuple], schema: StructType) -> list[pa.Array]:
+    return [
+        pa.array([record[place] for record in records], to_arrow_type(field.dataType))
+        for place, field in enumerate(schema)
+    ]
+
+
 def _parser() -> expat.XMLParserType:
     """A parser that keeps prefixes as written, and refuses DTDs as validation does."""
 
@@ -121,20 +140,17 @@ def _root(text: str | None) -> Element | None:
     return builder.close()
 
 
-def _descendants(root: Element) -> list[tuple[Element, str, int]]:
-    """Every element below the root, parents first, with its path and its sibling number."""
-    found = []
-    parents = [(root, "")]
-    while parents:
-        parent, prefix = parents.pop()
-        seen: dict[str, int] = {}
+def _children_by_tag(parents: Iterable[Element]) -> tuple[dict[str, list[Element]], set[str]]:
+    """The children of all the parents, and the tags that some parent holds twice."""
+    children, repeated, last_holders = defaultdict(list), set(), {}
+    for parent in parents:
         for child in parent:
             tag = child.tag
-            seen[tag] = occurrence = seen.get(tag, 0) + 1
-            found.append((child, prefix + tag, occurrence))
-            if len(child):
-                parents.append((child, f"{prefix}{tag}/"))
-    return found
+            children[tag].append(child)
+            if last_holders.get(tag) is parent:
+                repeated.add(tag)
+            last_holders[tag] = parent
+    return children, repeated
 
 
 def _own_text(element: Element) -> str:
@@ -148,26 +164,37 @@ def _attributes(element: Element) -> list[tuple[str, str]]:
     return [item for item in element.items() if item[0].partition(":")[0] != "xmlns"]
 
 
-def _nodes(text: str | None) -> list[tuple]:
-    root = _root(text)
-    if root is None:
-        return []
-    records = [(f"@{key}", 1, False, value.strip(_WHITESPACE)) for key, value in _attributes(root)]
-    for element, path, occurrence in _descendants(root):
-        is_struct = len(element) > 0
-        for key, value in _attributes(element) if element.keys() else ():
-            records.append((f"{path}/@{key}", 1, False, value.strip(_WHITESPACE)))
-            is_struct = True
-        records.append((path, occurrence, is_struct, _own_text(element)))
-    return records
+def _distinct_nodes(roots: list[Element]) -> Iterator[tuple]:
+    """Walk all the trees at once, path by path."""
+    pending = [("", roots)]
+    while pending:
+        prefix, parents = pending.pop()
+        for key, value in set(chain.from_iterable(map(_attributes, filter(Element.keys, parents)))):
+            yield f"{prefix}@{key}", False, False, value.strip(_WHITESPACE)
+        children, repeated = _children_by_tag(parents)
+        for tag, elements in children.items():
+            has_attributes = any(map(_attributes, filter(Element.keys, elements)))
+            is_struct = has_attributes or any(map(len, elements))
+            for value in set(map(_own_text, elements)):
+                yield prefix + tag, tag in repeated, is_struct, value
+            if is_struct:
+                pending.append((f"{prefix}{tag}/", elements))
 
 
 def _element_paths(text: str | None) -> list[tuple]:
     root = _root(text)
     repeats: dict[str, int] = {}
-    for _, path, occurrence in _descendants(root) if root is not None else ():
-        if occurrence > repeats.get(path, 0):
-            repeats[path] = occurrence
+    pending = [] if root is None else [("", root)]
+    while pending:
+        prefix, parent = pending.pop()
+        seen: dict[str, int] = {}
+        for child in parent:
+            path = prefix + child.tag
+            seen[path] = occurrence = seen.get(path, 0) + 1
+            if occurrence > repeats.get(path, 0):
+                repeats[path] = occurrence
+            if len(child):
+                pending.append((f"{path}/", child))
     return list(repeats.items())
 
 
