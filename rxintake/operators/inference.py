@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DataType,
     DoubleType,
     IntegerType,
     LongType,
@@ -37,7 +38,16 @@ _SPARK_TYPES = {
 }
 
 # The forms that a value can take, as bits, so that a path's forms combine with one OR.
-_INTEGER, _FRACTION, _BOOLEAN, _OTHER = 1, 2, 4, 8
+_ZERO_OR_ONE, _SHORT, _LONG, _FRACTION, _TRUE_OR_FALSE, _OTHER = (1 << bit for bit in range(6))
+
+# The forms that each type other than text can hold.
+_HELD_FORMS = {
+    "int": _ZERO_OR_ONE | _SHORT,
+    "bigint": _ZERO_OR_ONE | _SHORT | _LONG,
+    "double": _ZERO_OR_ONE | _SHORT | _LONG | _FRACTION,
+    "boolean": _ZERO_OR_ONE | _TRUE_OR_FALSE,
+}
+
 NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 
 
@@ -57,10 +67,12 @@ def infer_paths(texts: DataFrame) -> DataFrame:
     value, forms, is_struct = F.col("value"), F.col("forms"), F.col("is_struct")
     form = (
         F.when(value == "", 0)
-        .when(value.isin("true", "false"), _BOOLEAN)
+        .when(value.isin("0", "1"), _ZERO_OR_ONE)
+        .when(value.isin("true", "false"), _TRUE_OR_FALSE)
         .when(~value.rlike(NUMBER_PATTERN), _OTHER)
-        .when(value.rlike(r"\A[+-]?[0-9]{1,18}\z"), _INTEGER)
-        .otherwise(_FRACTION)
+        .when(~value.rlike(r"\A[+-]?[0-9]{1,18}\z"), _FRACTION)
+        .when(value.try_cast("int").isNull(), _LONG)
+        .otherwise(_SHORT)
     )
     padded = value.startswith("0") & (value != "0") & ~value.startswith("0.")
     summary = (
@@ -75,9 +87,10 @@ def infer_paths(texts: DataFrame) -> DataFrame:
         .where(~F.col("path").contains(":"))
     )
     value_type = (
-        F.when(forms == _INTEGER, "bigint")
-        .when(forms.isin(_FRACTION, _INTEGER | _FRACTION), "double")
-        .when(forms == _BOOLEAN, "boolean")
+        F.when(forms == 0, "string")
+        .when(forms.bitwiseAND(~_HELD_FORMS["bigint"]) == 0, "bigint")
+        .when(forms.bitwiseAND(~_HELD_FORMS["double"]) == 0, "double")
+        .when(forms == _TRUE_OR_FALSE, "boolean")
         .otherwise("string")
     )
     leaf_type = F.when(~is_struct, value_type).alias("leaf_type")
@@ -89,7 +102,7 @@ def infer_paths(texts: DataFrame) -> DataFrame:
         value_type.alias("leaf_type"),
     )
     found = F.when(is_struct & (forms != 0), F.array(node, own_text)).otherwise(F.array(node))
-    return summary.select(F.inline(found), "zero_padded")
+    return summary.select(F.inline(found), "zero_padded", forms)
 
 
 def override_types(paths: DataFrame, declared: Mapping[str, str]) -> DataFrame:
@@ -104,7 +117,7 @@ def override_types(paths: DataFrame, declared: Mapping[str, str]) -> DataFrame:
 
 
 def infer_schema(texts: DataFrame, declared: Mapping[str, str]) -> StructType:
-    """The schema under which all the texts parse without losing an element or a leading zero."""
+    """The schema under which all the texts parse without losing an element or a value."""
     paths = override_types(infer_paths(texts), declared).limit(MAX_SCHEMA_PATHS + 1).collect()
     if len(paths) > MAX_SCHEMA_PATHS:
         raise ValueError(f"the messages hold more than {MAX_SCHEMA_PATHS} distinct paths")
@@ -113,13 +126,17 @@ def infer_schema(texts: DataFrame, declared: Mapping[str, str]) -> StructType:
         children[node.path.rpartition("/")[0]].append(node)
 
     def field(node: Row) -> StructField:
-        if children[node.path]:
-            kind = StructType([field(child) for child in children[node.path]])
-        elif node.is_struct or (node.zero_padded and not node.declared_type):
-            kind = StringType()
-        else:
-            kind = _SPARK_TYPES[node.final_type]
+        kind = StructType([field(child) for child in children[node.path]]) or _leaf_type(node)
         name = node.path.rpartition("/")[2].replace("@", "_")
         return StructField(name, ArrayType(kind) if node.is_array else kind)
 
     return StructType([field(node) for node in children[""]])
+
+
+def _leaf_type(node: Row) -> DataType:
+    """The declared type if all values fit it, else the inferred one if it loses no zeros."""
+    if node.is_struct or node.final_type == "string":
+        return StringType()
+    if node.declared_type and not node.forms & ~_HELD_FORMS[node.declared_type]:
+        return _SPARK_TYPES[node.declared_type]
+    return StringType() if node.zero_padded else _SPARK_TYPES[node.leaf_type]

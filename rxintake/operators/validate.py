@@ -33,14 +33,19 @@ def validate(
     ``schema``, the same pass also yields ``parsed``, the typed tree of each accepted message.
     No payload raises an error. Works on batches and on streams.
     """
-    text, tree, routed = F.col(TEXT), F.col("tree"), F.col("xsd_file")
+    text, tree = F.col(TEXT), F.col("tree")
     route = F.when(text.isNotNull(), xsd_file) if xsd_file else xsd_for(F.col(VERSION))
-    checked = (
-        F.when(has_dtd(text), None)
-        .when(routed == OLD_XSD, _from_xml(text, schema, xsds.paths[OLD_XSD]))
-        .when(routed == NEW_XSD, _from_xml(text, schema, xsds.paths[NEW_XSD]))
+    xml = F.when(has_dtd(text), None)
+    if schema is not None:
+        # Only a valid text is sure to lose nothing but its comments; see parse_xml.
+        is_sound = _routed_from_xml(text, None, xsds)[_CORRUPT].isNull()
+        xml = xml.when(may_have_remarks(text), F.when(is_sound, without_remarks(text)))
+    rows = (
+        decode(envelopes)
+        .withColumn("xsd_file", route)
+        .withColumn("xml", xml.otherwise(text))
+        .withColumn("tree", _routed_from_xml(F.col("xml"), schema, xsds))
     )
-    rows = decode(envelopes).withColumn("xsd_file", route).withColumn("tree", checked)
 
     passed = tree.isNotNull() & tree[_CORRUPT].isNull()
     status = (
@@ -53,9 +58,8 @@ def validate(
         status = F.when(F.col("corrupt_line").isNotNull(), BAD_JSON).otherwise(status)
     results = {"status": status}
     if schema is not None:
-        mended = F.when(may_have_remarks(text), parse_xml(text, schema))
-        results["parsed"] = F.when(passed, mended.otherwise(tree.dropFields(_CORRUPT)))
-    return evaluate_once(rows, **results).drop("tree", "n_prefixes")
+        results["parsed"] = F.when(passed, tree.dropFields(_CORRUPT))
+    return evaluate_once(rows, **results).drop("xml", "tree", "n_prefixes")
 
 
 def accepted_messages(envelopes: DataFrame, xsds: XsdSet, *elements: str) -> DataFrame:
@@ -92,6 +96,11 @@ def parse_xml(text: Column, schema: StructType) -> Column:
     return F.from_xml(F.when(may_have_remarks(text), without_remarks(text)).otherwise(text), schema)
 
 
+def _routed_from_xml(text: Column, schema: StructType | None, xsds: XsdSet) -> Column:
+    old, new = (_from_xml(text, schema, xsds.paths[name]) for name in (OLD_XSD, NEW_XSD))
+    return F.when(F.col("xsd_file") == OLD_XSD, old).otherwise(new)
+
+
 def _from_xml(text: Column, schema: StructType | None, xsd_path: str) -> Column:
     fields = [*(schema or ()), StructField(_CORRUPT, StringType())]
     options = {"rowValidationXSDPath": xsd_path, "columnNameOfCorruptRecord": _CORRUPT}

@@ -13,6 +13,8 @@ from xml.etree.ElementTree import Element
 
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from rxintake.message import TEXT_FIELD
+
 _XS = "{http://www.w3.org/2001/XMLSchema}"
 
 # The XSD constructs that bring in content which the rules here don't follow.
@@ -96,12 +98,12 @@ def element_rules(xsd_text: str) -> list[dict]:
 
 
 def covers(schema: StructType, xsd_text: str) -> bool:
-    """Whether ``schema`` surely has a place for every element and attribute the XSD allows."""
+    """Whether ``schema`` surely holds every element, attribute and value that the XSD allows."""
     parts = ElementTree.fromstring(xsd_text).iter()
     if any(part.tag.removeprefix(_XS) in _UNFOLLOWED or part.get("ref") for part in parts):
         return False
     for rule in element_rules(xsd_text):
-        if _type_at(schema, rule["path"]) is None:
+        if not _holds(_type_at(schema, rule["path"]), rule["base_type"]):
             return False
         repeated = [name for slot in rule["slots"] if slot["most"] != 1 for name in slot["names"]]
         kinds = [_type_at(schema, f"{rule['path']}/{name}") for name in repeated]
@@ -110,6 +112,16 @@ def covers(schema: StructType, xsd_text: str) -> bool:
     return True
 
 
+def _holds(kind: DataType | None, base_type: str | None) -> bool:
+    """Whether a field can hold an element whose text, if it has any, is of this XSD type."""
+    item = kind.elementType if isinstance(kind, ArrayType) else kind
+    if item is None or base_type is None:
+        return isinstance(item, StructType)
+    if isinstance(item, StructType):
+        return TEXT_FIELD in item.names and _holds(item[TEXT_FIELD].dataType, base_type)
+    return item.simpleString() in ("string", COLUMN_TYPES.get(base_type))
+
+
 def _type_at(kind: DataType, path: str) -> DataType | None:
     """The type at a rule's path, which starts with the root element; None if there is none."""
     for step in path.replace("@", "_").split("/")[2:]:

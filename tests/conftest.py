@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rxintake.sources.tables import read_xsds
-from tests import awkward
+from rxintake.sources.xsd import NEW_XSD
+from tests import awkward, random_feed
 from tests.builders import envelope, envelope_table
 
 
@@ -46,6 +47,12 @@ def awkward_dir(tmp_path_factory, sample_dir):
     return awkward.write_folder(tmp_path_factory.mktemp("awkward"), sample_dir, awkward.envelopes())
 
 
+@pytest.fixture(scope="session")
+def random_dir(tmp_path_factory, sample_dir, xsds):
+    envelopes = random_feed.envelopes(xsds.texts[NEW_XSD], 400)
+    return awkward.write_folder(tmp_path_factory.mktemp("random"), sample_dir, envelopes)
+
+
 @pytest.fixture(scope="session")
 def all_rejected_dir(tmp_path_factory, sample_dir):
     envelopes = [envelope(1, None), envelope(2, "no XML")]

@@ -9,6 +9,17 @@ from tests.comparison import assert_matches_brute_force, assert_rows, brute_forc
 
 QUERIES = all_queries()
 WITH_SQL = ["explode_staged", "flatten_structs", "leaf_rename", "wrap_repeatables", "align_union"]
+SHOWING_VALUES = [
+    "validate_messages",
+    "parsed_stage",
+    "product_table",
+    "hcparty_table",
+    "metadata_table",
+    "drug_related_problems",
+    "schema_discovery",
+    "type_conformance",
+]
+STAGING = ["audit_counts", "amendment_groups", "similar_recipes", "merge_current_dispensations"]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if brute_force(name)])
@@ -16,6 +27,16 @@ def test_query_matches_brute_force(spark, data_dir, name):
     assert_matches_brute_force(QUERIES[name](spark, data_dir), name, data_dir)
 
 
+@pytest.mark.parametrize("name", SHOWING_VALUES)
+def test_every_spelling_of_a_message_gives_the_same_values(spark, random_dir, name):
+    assert_matches_brute_force(QUERIES[name](spark, random_dir), name, random_dir)
+
+
+@pytest.mark.parametrize("name", STAGING)
+def test_empty_stages_break_no_query(spark, all_rejected_dir, name):
+    assert_matches_brute_force(QUERIES[name](spark, all_rejected_dir), name, all_rejected_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)

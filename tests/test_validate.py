@@ -83,9 +83,11 @@ def test_a_dtd_is_rejected_before_it_can_read_a_file(frame_of, xsds, tmp_path):
 
 
 def test_a_comment_inside_a_value_loses_no_part_of_it(frame_of, xsds):
-    text = message("left<!-- note -->right", prescribed(product("g", cnk="001<?x?>2345")))
+    flag = tag("reimbursed", "tr<!---->ue")
+    text = message("le<!-- note -->ft", prescribed(product("g", "001<?x?>2345", details=flag)))
     rows = dispensations(accepted_messages(frame_of(envelope(1, text)), xsds, "product"))
-    assert_rows(rows.select("messageID", "product.cnk"), [("leftright", "0012345")])
+    values = rows.select("messageID", "product.cnk", "product.dispensation.reimbursed")
+    assert_rows(values, [("left", "0012345", True)])
 
 
 def test_unusable_xsds_are_refused(spark, xsds):
