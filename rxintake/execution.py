@@ -17,6 +17,10 @@ from rxintake.names import quoted
 MAX_CONCURRENT_JOBS = 8
 MAX_LISTED_VALUES = 100_000
 
+# Staged trees grow about fivefold in a shuffle, so this makes shuffle partitions of some 40 MB.
+_STAGE_SPLIT_SIZE = "32m"
+_PARTITIONS_PER_SPLIT = 4
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns in such a way that later filters don't compute them again.
@@ -96,3 +100,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def sized_for(staged: DataFrame) -> Iterator[None]:
+    """Within the block, read a stage in small splits and let shuffles grow with its size."""
+    spark, width = staged.sparkSession, "spark.sql.shuffle.partitions"
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": _STAGE_SPLIT_SIZE}):
+        splits = staged.rdd.getNumPartitions()
+        is_large = splits > spark.sparkContext.defaultParallelism
+        needed = _PARTITIONS_PER_SPLIT * splits if is_large else 1
+        with session_settings(spark, {width: str(max(needed, int(spark.conf.get(width))))}):
+            yield

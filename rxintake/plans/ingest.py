@@ -23,6 +23,9 @@ from rxintake.sources.xsd import XsdSet
 # The source whose files hold envelopes with dispensing messages.
 MESSAGE_SOURCE = "single-message"
 
+# The days that share one pass. This bounds a backfill's stages, and the work that a failure loses.
+DAYS_PER_RUN = 31
+
 
 def ingest(
     spark: SparkSession,
@@ -62,14 +65,15 @@ def ingest_days(
     """Load each day from ``landing_root/yyyyMM/yyyyMMdd`` into ``output_root/yyyyMMdd``.
 
     A day replaces its own earlier output and no other, so any day can be loaded again. With
-    ``resume``, days whose last load finished are skipped. A day without landing files stops the
-    call before anything is written. Returns the days that were loaded.
+    ``resume``, days whose last load finished are skipped. A day without landing files is an
+    error, and keeps its earlier output. Returns the days that were loaded.
     """
     days = sorted(set(days))
     if resume:
         folders = day_folders(output_root, days)
         days = [day for day, folder in zip(days, folders) if not is_complete(spark, folder)]
-    if days:
-        envelopes = read_landing_days(spark, landing_root, days, files)
-        load_days(envelopes, output_root, days, xsds, options)
+    for start in range(0, len(days), DAYS_PER_RUN):
+        chosen = days[start : start + DAYS_PER_RUN]
+        envelopes = read_landing_days(spark, landing_root, chosen, files)
+        load_days(envelopes, output_root, chosen, xsds, options)
     return days

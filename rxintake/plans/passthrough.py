@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -20,10 +20,11 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from rxintake.execution import evaluate_once, run_concurrently, session_settings
+from rxintake.execution import evaluate_once, run_concurrently, session_settings, small_table
 from rxintake.functions.json_text import dataset_name, json_object, json_variant
 from rxintake.functions.text import is_blank
 from rxintake.names import unique_names
+from rxintake.operators.profile import profile_leaves
 from rxintake.sinks import write_parquet
 from rxintake.storage import join_path
 
@@ -31,6 +32,10 @@ CORRUPT_RECORD = "_corrupt_record"
 
 MAX_DATASETS = 1000
 
+_PROFILE_COLUMNS = """
+    dataset string, path string, leaf_type string, n_rows bigint, n_values bigint, n_distinct bigint
+"""
+
 
 def pass_through(lines: DataFrame, output_root: str, dataset: str | None = None) -> list[str]:
     """Write each dataset's lines to ``output_root/<dataset>``, and return the datasets' names.
@@ -59,6 +64,15 @@ def dataset_folder(output_root: str, dataset: str) -> str:
     return join_path(output_root, dataset)
 
 
+def profile_datasets(spark: SparkSession, output_root: str, datasets: Sequence[str]) -> DataFrame:
+    """Each leaf of each written dataset, with its type and its numbers of rows and values."""
+    profiles = small_table(spark, [], _PROFILE_COLUMNS)
+    for name in datasets:
+        leaves = profile_leaves(spark.read.parquet(dataset_folder(output_root, name)))
+        profiles = profiles.union(leaves.select(F.lit(name), "*"))
+    return profiles
+
+
 def infer_schemas(lines: DataFrame) -> dict[str, StructType]:
     """The schema of each ``dataset``, inferred from all of its lines in one pass.
 

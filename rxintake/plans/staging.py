@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from rxintake.execution import clustered, run_concurrently
+from rxintake.execution import clustered, run_concurrently, sized_for
 from rxintake.functions.patients import patient_key
 from rxintake.message import GUID, MESSAGE, OPTIONAL_SUBTREES
 from rxintake.operators.align import Node
@@ -80,7 +80,7 @@ def stage_outputs(
         frames[QUARANTINE] = clustered(rejected(verdicts).drop("n_products"), BATCH)
 
     writes = [partial(stage, frames[name], join_path(scratch, name), [BATCH]) for name in frames]
-    with logged_step("dedupe", BatchDate=stamp):
+    with logged_step("dedupe", BatchDate=stamp), sized_for(verdicts):
         staged = dict(zip(frames, run_concurrently(verdicts.sparkSession, writes)))
     return keyed_tables(staged.pop(MESSAGES), stamp, names, [BATCH]) | staged
 

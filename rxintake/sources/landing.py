@@ -37,6 +37,9 @@ MAX_PATIENT_COLUMNS = 1000
 # The endings of files that only one task can read.
 _UNSPLITTABLE = r"\.(gz|gzip|zst|zstd|deflate|snappy|lz4)$"
 
+# A flood of resends compresses so well that its bytes hold this many times the usual messages.
+_FLOOD_FACTOR = 16
+
 # The bytes of landed files that a stream gives each core in one delivery.
 _BYTES_PER_CORE = 32 * 1024 * 1024
 
@@ -44,14 +47,15 @@ _BYTES_PER_CORE = 32 * 1024 * 1024
 def read_lines(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
     """One row of ``file_path`` and ``line_text`` for each line of the matching files.
 
-    A gzip file cannot be split, and its size says little about its lines, since a flood of
-    resends compresses to almost nothing. So the lines of such files are dealt out. That costs a
-    twentieth of parsing them, and keeps one busy sender's file from holding up a whole load.
+    A gzip file cannot be split, so the lines of those that could hold up the whole job are dealt
+    out, which costs a twentieth of parsing them. A large input of moderate files is not shuffled.
     """
-    text = spark.read.text([patterns] if isinstance(patterns, str) else list(patterns))
-    is_unsplittable = F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
-    dealt_out = deal_out(_with_file_path(text.where(is_unsplittable)))
-    return _with_file_path(text.where(~is_unsplittable)).unionByName(dealt_out)
+    paths = [patterns] if isinstance(patterns, str) else list(patterns)
+    text, file = spark.read.text(paths), F.col("_metadata")
+    is_large = file["file_size"] > _harmless_size(text, paths)
+    could_straggle = file["file_name"].rlike(_UNSPLITTABLE) & is_large
+    dealt_out = deal_out(_with_file_path(text.where(could_straggle)))
+    return _with_file_path(text.where(~could_straggle)).unionByName(dealt_out)
 
 
 def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
@@ -138,5 +142,14 @@ def source_file() -> Column:
     return F.when(path.contains("%"), unescaped).otherwise(path)
 
 
+def _harmless_size(text: DataFrame, paths: list[str]) -> int:
+    """The size up to which even a file full of resends is no more than one core's fair share."""
+    spark = text.sparkSession
+    shares = _FLOOD_FACTOR * spark.sparkContext.defaultParallelism
+    if text.rdd.getNumPartitions() < shares:
+        return 0
+    return spark.read.format("binaryFile").load(paths).agg(F.sum("length")).first()[0] // shares
+
+
 def _with_file_path(text: DataFrame) -> DataFrame:
     return text.select(source_file().alias("file_path"), F.col("value").alias("line_text"))

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from rxintake import MESSAGE_SOURCE, LoadOptions, XsdSet, ingest, ingest_days
@@ -19,6 +20,7 @@ from rxintake.plans.outputs import (
 )
 from rxintake.plans.tables import MESSAGES, OUTPUTS, PATIENTS, PRODUCTS, QUARANTINE, TABLES
 from rxintake.queries.loads import ingest_inferred_schema
+from rxintake.sources.tables import read_envelopes
 from rxintake.sources.xsd import NEW_XSD
 from tests import awkward
 from tests.brute_force import messages as expected
@@ -128,6 +130,18 @@ def test_a_failed_load_can_be_finished_from_its_stage(spark, xsds, frame_of, tmp
     assert_rows(counts, [(name, 1) for name in OUTPUTS])
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, xsds, awkward_dir, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    envelopes = read_envelopes(spark, awkward_dir)
+    load_batch(envelopes.mapInArrow(die_once, envelopes.schema), str(tmp_path), xsds)
+    counts = count_outputs(spark, [str(tmp_path)]).drop("batch")
+    assert_matches_brute_force(counts, "ingest_messages", awkward_dir)
+
+
 def test_a_day_without_files_stops_the_load_before_any_write(spark, landing, xsds, tmp_path):
     with pytest.raises(AnalysisException, match="20200101"):
         ingest_days(spark, landing, str(tmp_path), [DAYS[0], date(2020, 1, 1)], xsds)

@@ -1,11 +1,15 @@
 """Reading landing files. The broken lines are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
+from rxintake.execution import session_settings
 from rxintake.sources.landing import read_envelope_files, read_lines, with_new_patient_columns
 from tests.builders import write_lines
-from tests.comparison import assert_rows, largest_share
+from tests.comparison import assert_rows, largest_share, rows_of
 
 
 def test_declared_members_are_typed_and_broken_lines_stay_visible(spark, tmp_path):
@@ -42,3 +46,14 @@ def test_a_small_file_with_a_flood_of_lines_is_shared_among_all_cores(spark, tmp
     lines = read_lines(spark, str(tmp_path))
     assert lines.count() == 22_001
     assert largest_share(lines) < 1.1 / spark.sparkContext.defaultParallelism
+
+
+def test_of_a_large_input_only_oversized_files_are_shuffled(spark, tmp_path):
+    for number in range(20 * spark.sparkContext.defaultParallelism):
+        write_lines(tmp_path / f"{number}.json.gz", map(str, range(100)))
+    write_lines(tmp_path / "oversized.json.gz", map(str, range(300)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        places = read_lines(spark, str(tmp_path)).select("file_path", F.spark_partition_id())
+        tasks = Counter(path.rpartition("/")[2] for path, _ in set(rows_of(places)))
+    assert tasks.pop("oversized.json.gz") == spark.sparkContext.defaultParallelism
+    assert set(tasks.values()) == {1}

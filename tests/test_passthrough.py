@@ -1,14 +1,9 @@
 """JSON sources other than messages. The broken lines are made up for the tests."""
 
-from functools import reduce
-
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rxintake import ingest
-from rxintake.operators.profile import profile_leaves
-from rxintake.plans.passthrough import dataset_folder, pass_through
+from rxintake.plans.passthrough import dataset_folder, pass_through, profile_datasets
 from rxintake.sources.tables import read_table
 from tests.builders import write_lines
 from tests.comparison import assert_matches_brute_force, assert_rows
@@ -25,11 +20,9 @@ def passed(spark, tmp_path):
 
 
 def test_every_leaf_of_every_dataset_is_typed_and_kept(spark, data_dir, tmp_path):
-    profiles = [
-        profile_leaves(spark.read.parquet(str(tmp_path / name))).select(F.lit(name), "*")
-        for name in pass_through(read_table(spark, data_dir, "feed_lines"), str(tmp_path))
-    ]
-    assert_matches_brute_force(reduce(DataFrame.union, profiles), "json_passthrough", data_dir)
+    datasets = pass_through(read_table(spark, data_dir, "feed_lines"), str(tmp_path))
+    profile = profile_datasets(spark, str(tmp_path), datasets)
+    assert_matches_brute_force(profile, "json_passthrough", data_dir)
 
 
 def test_nesting_repeats_and_broken_lines_round_trip(passed):

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from rxintake.execution import distinct_values, run_concurrently, session_settings
+from rxintake.execution import distinct_values, run_concurrently, session_settings, sized_for
 from rxintake.sinks import write_parquet
 from rxintake.storage import new_folder, scratch_folder, shared_root
 
@@ -50,6 +50,15 @@ def test_settings_are_restored_after_an_error(spark):
     assert {key: spark.conf.get(key, None) for key in settings} == before
 
 
+def test_shuffles_grow_with_a_large_stage_only(spark):
+    cores, width = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(width)
+    with sized_for(spark.range(0, 10_000, 1, 50 * cores)):
+        assert int(spark.conf.get(width)) >= 50 * cores
+    with sized_for(spark.range(0, 10_000, 1, cores)):
+        assert spark.conf.get(width) == usual
+
+
 def test_every_write_is_logged_with_its_target(spark, tmp_path, caplog):
     target = str(tmp_path / "table")
     with caplog.at_level(logging.INFO, "rxintake.audit"):
