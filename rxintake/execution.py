@@ -17,10 +17,15 @@ from rxintake.names import quoted
 MAX_CONCURRENT_JOBS = 8
 MAX_LISTED_VALUES = 100_000
 
-# Staged trees grow about fivefold in a shuffle, so this makes shuffle partitions of some 40 MB.
-_STAGE_SPLIT_SIZE = "32m"
+# Stored rows grow about fivefold in a shuffle, so each split of a scan makes several partitions.
 _PARTITIONS_PER_SPLIT = 4
 
+# With no more splits for each core than this, uneven ones cost more than a shuffle does.
+_FEW_WAVES = 4
+
+# The bytes of staged trees whose products one task can sort in memory.
+_STAGE_SPLIT_SIZE = "32m"
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns in such a way that later filters don't compute them again.
@@ -35,9 +40,19 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def deal_out(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows evenly to its tasks, of which there are at least as many as cores."""
+    """Deal a scan's rows out evenly to :func:`task_count` tasks."""
+    return scan.repartition(task_count(scan))
+
+
+def task_count(scan: DataFrame) -> int:
+    """How many equal tasks to make of a scan.
+
+    They come in whole waves, since one task too many would leave all other cores idle while it
+    runs. A large scan gets several for each split, so that a lost task costs little.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores if scan.isStreaming else max(cores, scan.rdd.getNumPartitions()))
+    waves = 1 if scan.isStreaming else scan.rdd.getNumPartitions() // cores
+    return cores if waves <= 1 else cores * waves * _PARTITIONS_PER_SPLIT
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -47,7 +62,7 @@ def spread(scan: DataFrame) -> DataFrame:
     counts in the footers and not by bytes, since a flood of copies compresses to almost nothing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() <= 2 * cores:
+    if scan.rdd.getNumPartitions() <= _FEW_WAVES * cores:
         return deal_out(scan)
     splits = scan.select(F.spark_partition_id().alias("split")).groupBy("split").count()
     largest, total = splits.agg(F.max("count"), F.sum("count")).fillna(0).first()

@@ -120,7 +120,7 @@ def _parser() -> expat.XMLParserType:
 
     def refuse_dtd(_name: str, system_id: str | None, _public_id: str | None, subset: int) -> None:
         if system_id or subset:
-            raise expat.ExpatError("a DTD is not allowed")
+            raise expat.ExpatError("DTD")
 
     parser = expat.ParserCreate("utf-8")
     parser.buffer_text = True
@@ -237,8 +237,10 @@ def _syntax_error(text: str) -> tuple:
     parser.EndElementHandler = lambda _: open_elements.pop()
     try:
         parser.Parse(text, False)
-        problem = "the text ends too early"
+        problem = "early end of the text"
     except expat.ExpatError as error:
         problem = str(error).partition(": line")[0]
+    if problem == expat.errors.XML_ERROR_INVALID_TOKEN:
+        problem = "invalid token, such as a bare '&'"
     location = f"line {parser.CurrentLineNumber}, column {parser.CurrentColumnNumber + 1}"
     return "/" + "/".join(open_elements), location, None, None, None, problem

@@ -100,8 +100,7 @@ def read_output(
     reader = reader.format("json" if name == QUARANTINE else "parquet")
     paths = [join_path(folder, name) for folder in folders]
     rows = reader.load([path for path in paths if not missing_ok or exists(spark, path)])
-    upwards = F.reverse(F.split("stored_in", "/"))
-    batch = F.get(upwards, F.array_position(upwards, name).cast("int"))
+    batch = F.substring_index(F.substring_index("stored_in", f"/{name}/", 1), "/", -1)
     return rows.withColumn("stored_in", source_file()).withColumn(BATCH, batch)
 
 

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxintake.execution import run_concurrently
 from rxintake.functions.patients import patient_columns
 from rxintake.message import DISPENSATION_KEY, MESSAGE
+from rxintake.names import quoted
 from rxintake.operators.decode import TEXT, VERSION
 from rxintake.operators.dedupe import absent_from
 from rxintake.operators.dispense import dispensations
 from rxintake.operators.validate import accepted, is_accepted, validate
-from rxintake.plans.outputs import read_quarantine
+from rxintake.plans.outputs import is_complete, read_quarantine, record_state
 from rxintake.plans.tables import (
     MESSAGES,
     PATIENTS,
     QUARANTINE,
-    TABLES,
     kept_rows,
     keyed_tables,
     new_stamp,
@@ -27,7 +31,7 @@ from rxintake.sinks import append_parquet, write_json
 from rxintake.sources.landing import with_new_patient_columns
 from rxintake.sources.xsd import NEW_XSD, XsdSet
 from rxintake.sources.xsd_rules import covers
-from rxintake.storage import exists, join_path, stage
+from rxintake.storage import exists, join_path, scratch_folder, stage
 
 
 def replay_quarantine(
@@ -50,25 +54,42 @@ def replay_quarantine(
         raise ValueError(f"{xsd_file} allows elements for which the tables have no columns")
     stamp = stamp or new_stamp()
     quarantine = read_quarantine(spark, folder)
-    verdicts = stage(validate(quarantine.drop(TEXT, VERSION), xsds, MESSAGE, xsd_file))
-    released = dispensations(with_new_patient_columns(accepted(verdicts)))
-    kept = stage(kept_rows(released))
-    inserted = stage(_new_rows(kept.select(*DISPENSATION_KEY, "envelope_id"), folder, MESSAGES))
-
-    present = [name for name in TABLES if exists(spark, join_path(folder, name))]
-    tables = keyed_tables(kept, stamp, present) | {PATIENTS: patient_table(released, stamp)}
-    for name in present:
-        _require_same_columns(tables[name], join_path(folder, name))
-    for name in present:
-        append_parquet(_new_rows(tables[name], folder, name), join_path(folder, name))
-    remaining = verdicts.where(~is_accepted()).select(*quarantine.columns)
-    write_json(remaining, join_path(folder, QUARANTINE))
+    with scratch_folder(spark, "replay") as scratch:
+        checked = validate(quarantine.drop(TEXT, VERSION), xsds, MESSAGE, xsd_file)
+        verdicts = stage(checked, join_path(scratch, "verdicts"))
+        released = dispensations(with_new_patient_columns(accepted(verdicts)))
+        kept = stage(kept_rows(released), join_path(scratch, "kept"))
+        outcomes = stage(_outcomes(verdicts, kept, folder))
+        tables = keyed_tables(kept, stamp) | {PATIENTS: patient_table(released, stamp)}
+        _add_new_rows(spark, tables, folder)
+
+        # Should the rewrite be cut short, the folder's state tells a resumed load to repeat it.
+        was_complete = is_complete(spark, folder)
+        record_state(spark, [folder], stamp, complete=False)
+        remaining = verdicts.where(~is_accepted()).select(*map(quoted, quarantine.columns))
+        write_json(remaining, join_path(folder, QUARANTINE))
+        record_state(spark, [folder], stamp, was_complete)
+    return outcomes
+
 
+def _outcomes(verdicts: DataFrame, kept: DataFrame, folder: str) -> DataFrame:
+    inserted = _new_rows(kept.select(*DISPENSATION_KEY, "envelope_id"), folder, MESSAGES)
     counts = inserted.groupBy("envelope_id").agg(F.count("*").alias("n_inserted"))
     outcomes = verdicts.select("envelope_id", "reason", is_accepted().alias("released"))
     return outcomes.join(counts, "envelope_id", "left").fillna(0, "n_inserted")
 
 
+def _add_new_rows(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Nothing is added unless all tables can take their rows."""
+    appends = []
+    for name, rows in tables.items():
+        path = join_path(folder, name)
+        if exists(spark, path):
+            _require_same_columns(rows, path)
+            appends.append(partial(append_parquet, _new_rows(rows, folder, name), path))
+    run_concurrently(spark, appends)
+
+
 def _require_same_columns(rows: DataFrame, path: str) -> None:
     """Only the patient attributes may differ, since each feed brings its own."""
     stored = rows.sparkSession.read.parquet(path)

@@ -109,7 +109,7 @@ def _undeclared(rule: str, name: Column) -> Column:
 def _document_faults() -> Column:
     error, path = F.col("syntax_error"), F.col("path")
     is_root = error.isNull() & path.rlike("^/[^/]+$")
-    expected = F.format_string("well-formed XML, but %s", error)
+    expected = F.format_string("no %s", error)
     malformed = _fault("not_well_formed", expected, F.format_string("inside %s", path))
     return F.array(
         F.when(error.isNotNull(), malformed.withField("path", F.lit("/"))),
@@ -161,7 +161,7 @@ def _value_faults() -> Column:
     is_unlisted = (F.size(choices) > 0) & ~F.array_contains(choices, value)
     one_of = F.format_string("one of %s", F.array_join(choices, ", "))
     return (
-        F.when(F.col("slots").isNull(), None)
+        F.when(F.col("slots").isNull() | F.col("syntax_error").isNotNull(), None)
         .when(base.isNull(), F.array(stray_text))
         .when(is_mistyped, F.array(_fault("wrong_type", base, value)))
         .when(is_unlisted, F.array(_fault("restricted_value", one_of, value)))

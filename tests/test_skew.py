@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from rxintake.execution import session_settings, spread
+from rxintake.execution import session_settings, spread, task_count
 from rxintake.operators import similarity
 from rxintake.operators.components import smallest_connected
 from rxintake.operators.dedupe import absent_from, first_per_key, last_per_key
@@ -66,7 +66,7 @@ def test_ties_share_a_rank(spark):
 
 def test_a_large_scan_is_shuffled_only_if_a_split_is_too_full(spark, tmp_path):
     path, cores = str(tmp_path), spark.sparkContext.defaultParallelism
-    spark.range(0, 300 * cores, 1, 3 * cores).write.mode("append").parquet(path)
+    spark.range(0, 300 * cores, 1, 5 * cores).write.mode("append").parquet(path)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
         assert "Exchange" not in plan_of(spread(spark.read.parquet(path)))
         flood = spark.range(0, 9000 * cores, 1, 1).select(F.lit(1).cast("bigint").alias("id"))
@@ -74,6 +74,14 @@ def test_a_large_scan_is_shuffled_only_if_a_split_is_too_full(spark, tmp_path):
         assert largest_share(spread(spark.read.parquet(path))) < 1.1 / cores
 
 
+def test_work_is_dealt_out_in_whole_waves(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few, just_over, many = (spark.range(0, 999, 1, n) for n in (1, cores + 1, 5 * cores + 1))
+    assert task_count(few) == cores
+    assert task_count(just_over) % cores == task_count(many) % cores == 0
+    assert task_count(many) > 5 * cores
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(1).sample(range(100), 100)
     star = [(500, leaf) for leaf in range(200, 400)]
