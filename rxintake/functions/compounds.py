@@ -14,6 +14,7 @@ SEGMENT_SEPARATOR = "||"
 
 
 def compounds_of(product: str = "product") -> Column:
+    """The compound list of a product that has the declared shape."""
     return F.col(f"{product}.{COMPOUND_PATH}")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from rxintake.functions.text import left_trimmed
+from rxintake.functions.text import trimmed
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -42,7 +42,7 @@ def json_variant(line: Column) -> Column:
         return F.when(second.isNotNull() & third.isNull(), first)
 
     parsed = _with_value(F.try_parse_json(_framed(line)), content)
-    return F.when(left_trimmed(line).startswith("{"), parsed)
+    return F.when(line.startswith("{") | trimmed(line).startswith("{"), parsed)
 
 
 def json_members(line: Column) -> Column:

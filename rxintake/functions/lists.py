@@ -12,6 +12,7 @@ def count_of(items: Column | str) -> Column:
 
 
 def or_empty(items: Column | str) -> Column:
+    """The list, or an empty one for null."""
     return F.coalesce(items, F.array())
 
 

@@ -19,16 +19,13 @@ _REMARK = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>"
 
 
 def trimmed(text: Column) -> Column:
+    """The text without white space at either end."""
     return F.btrim(text, F.lit(WHITESPACE))
 
 
-def left_trimmed(text: Column) -> Column:
-    return F.ltrim(text, F.lit(WHITESPACE))
-
-
 def is_blank(text: Column) -> Column:
-    """True for null, empty and white-space-only text."""
-    return text.isNull() | (left_trimmed(text) == "")
+    """True for null, empty and white-space-only text. Only texts that sort early are searched."""
+    return text.isNull() | ((text < "!") & ~text.rlike(f"[^{WHITESPACE}]"))
 
 
 def without_prefixes(text: Column) -> Column:

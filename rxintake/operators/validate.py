@@ -68,6 +68,7 @@ def accepted_messages(envelopes: DataFrame, xsds: XsdSet, *elements: str) -> Dat
 
 
 def is_accepted() -> Column:
+    """Whether a row of :func:`validate` passed."""
     return F.col("status") == ACCEPTED
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxintake.execution import distinct_values
-from rxintake.functions.text import trimmed
+from rxintake.functions.operations import is_delete, precedence
 from rxintake.message import ARRIVAL_ORDER, GUID
 from rxintake.operators.dedupe import last_per_key
 from rxintake.operators.dispense import dispensations
@@ -25,20 +25,6 @@ STATE_COLUMNS = f"""
 """
 
 
-def is_delete() -> Column:
-    return _operation().eqNullSafe("delete")
-
-
-def precedence() -> list[Column]:
-    """The order of a GUID's copies, of which the last one stands.
-
-    It has the greatest ``messageCreateDate``; then a delete beats an update, which beats anything
-    else; then the later envelope wins; then the earlier place in the message.
-    """
-    weight = F.when(is_delete(), 2).when(_operation() == "update", 1).otherwise(0)
-    return [F.col("messageCreateDate"), weight, F.col("envelope_id"), -F.col("position")]
-
-
 def current_dispensations(copies: DataFrame) -> DataFrame:
     """The product and pharmacy of each non-null GUID's last copy, unless that is a delete."""
     identified = copies.where(F.col(GUID).isNotNull()).select(
@@ -108,7 +94,3 @@ def _merge(changes: DataFrame, path: str) -> None:
     stored = read_states(changes.sparkSession, path).where(F.col(HOME_DAY).isin(amended_days))
     candidates = stored.unionByName(changes).repartitionByRange(HOME_DAY, GUID)
     replace_partitions(last_per_key(candidates, [HOME_DAY, GUID], precedence()), path, HOME_DAY)
-
-
-def _operation() -> Column:
-    return F.lower(trimmed(F.col("operation")))

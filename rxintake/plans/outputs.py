@@ -37,6 +37,7 @@ _MAX_QUARANTINE_COLUMNS = 10_000
 
 
 def batch_name(folder: str) -> str:
+    """A folder's value in the ``batch`` column."""
     return folder.rstrip("/").rpartition("/")[2]
 
 
@@ -46,10 +47,12 @@ def day_folders(output_root: str, days: Sequence[date]) -> list[str]:
 
 
 def batch_of_day(day: Column | str = "batch_day") -> Column:
+    """The batch into which a landing day is loaded."""
     return F.date_format(day, "yyyyMMdd").alias(BATCH)
 
 
 def day_of_batch() -> Column:
+    """The landing day of a daily batch."""
     return F.to_date(BATCH, "yyyyMMdd").alias("batch_day")
 
 

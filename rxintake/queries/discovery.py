@@ -42,6 +42,11 @@ def schema_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.daily_drift(inputs.texts(spark, data_dir), days)
 
 
+def xsd_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elements that each XSD declares and its messages use, leave unused or add."""
+    return structure.declared_and_used(inputs.texts(spark, data_dir), read_xsds(spark, data_dir))
+
+
 def xml_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifier schemes, contact kinds and currencies of accepted messages."""
     messages = inputs.messages(spark, data_dir, "hcparty.id", "telecom", "price")

@@ -42,3 +42,8 @@ def claims_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def amendment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each original message with all its updates and deletes."""
     return reconciliation.amendment_families(inputs.sessions(spark, data_dir, GUID))
+
+
+def orphan_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispensations that were updated or deleted, but whose original was never accepted."""
+    return reconciliation.amendments_without_original(inputs.dispensations(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxintake.execution import evaluate_once
 from rxintake.functions.json_text import dataset_name, json_members, member
+from rxintake.functions.operations import is_delete, is_update
 from rxintake.functions.patients import PATIENT_KEY, patient_columns, patient_key
 from rxintake.functions.text import as_day
 from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, GUID
@@ -161,6 +162,27 @@ def match_claims(products: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
+def amendments_without_original(dispensations: DataFrame) -> DataFrame:
+    """The GUIDs that have updates or deletes but no other copy, so their original is missing.
+
+    Each comes with the pharmacy and message of its first amendment: the sender to ask for it.
+    """
+    first = F.min(F.struct(*ARRIVAL_ORDER, "nihiiPharmacyNumber", "messageID"))
+    guids = (
+        dispensations.where(F.col(GUID).isNotNull())
+        .groupBy(GUID)
+        .agg(
+            F.bool_and(is_update() | is_delete()).alias("only_amended"),
+            first["nihiiPharmacyNumber"].alias("nihiiPharmacyNumber"),
+            first["messageID"].alias("first_messageID"),
+            F.min("batch_day").alias("first_day"),
+            F.count_if(is_update()).alias("n_updates"),
+            F.count_if(is_delete()).alias("n_deletes"),
+        )
+    )
+    return guids.where("only_amended").drop("only_amended")
+
+
 def amendment_families(session_rows: DataFrame) -> DataFrame:
     """Group messages that share a GUID, directly or through a chain of any length.
 

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxintake.execution import evaluate_once
+from rxintake.execution import evaluate_once, small_table
 from rxintake.functions.constants import constant, looked_up
 from rxintake.functions.json_text import json_members
 from rxintake.functions.lists import chained
@@ -21,6 +21,8 @@ from rxintake.operators.decode import TEXT, VERSION
 from rxintake.operators.dispense import EVENT
 from rxintake.operators.inference import NUMBER_PATTERN, dotted
 from rxintake.operators.xml_nodes import element_paths, named_values
+from rxintake.sources.xsd import XsdSet, xsd_for
+from rxintake.sources.xsd_rules import element_rules
 
 # The leaves that the message schema declares as something other than text.
 TYPED_LEAVES = {
@@ -97,6 +99,30 @@ def daily_drift(texts: DataFrame, days: Sequence[date]) -> DataFrame:
     return compared.withColumn("change", change)
 
 
+def declared_and_used(texts: DataFrame, xsds: XsdSet) -> DataFrame:
+    """For each XSD, the element paths that it declares or that the texts routed to it hold.
+
+    ``state`` is ``used``, ``unused`` or ``undeclared``: what the next XSD must keep, can drop, or
+    would have to add for more messages to pass.
+    """
+    declared = [
+        {"xsd_file": name, "path": ".".join(steps), "is_declaration": True}
+        for name, xsd_text in xsds.texts.items()
+        for rule in element_rules(xsd_text)
+        if (steps := rule["path"].split("/")[2:]) and "@" not in rule["path"]
+    ]
+    columns = "xsd_file string, path string, is_declaration boolean"
+    uses = path_uses(texts, [VERSION]).select(xsd_for(F.col(VERSION)), "path", F.lit(False))
+    n_envelopes = F.count_if(~F.col("is_declaration"))
+    state = F.when(n_envelopes == 0, "unused").when(F.bool_or("is_declaration"), "used")
+    return (
+        small_table(texts.sparkSession, declared, columns)
+        .union(uses)
+        .groupBy("xsd_file", "path")
+        .agg(n_envelopes.alias("n_envelopes"), state.otherwise("undeclared").alias("state"))
+    )
+
+
 def attribute_usage(messages: DataFrame) -> DataFrame:
     """How often each identifier scheme, contact kind and currency occurs in parsed messages."""
     event = F.col(f"parsed.{EVENT}")

@@ -27,10 +27,12 @@ PROCESSED_FILES = "processed_files"
 
 
 def stated_id() -> Column:
+    """The message ID in an envelope's text, well-formed or not."""
     return tag_value(TEXT, "messageID").alias("messageID")
 
 
 def stated_sender() -> Column:
+    """The pharmacy number in an envelope's text, well-formed or not."""
     return tag_value(TEXT, "nihiiPharmacyNumber").alias("nihiiPharmacyNumber")
 
 

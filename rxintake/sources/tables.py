@@ -10,6 +10,7 @@ from rxintake.storage import join_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table as it is stored."""
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
@@ -19,5 +20,6 @@ def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_xsds(spark: SparkSession, data_dir: str) -> XsdSet:
+    """The XSDs in the ``xsd_files`` table."""
     reader = spark.read.schema("file_name string, xsd_text string")
     return XsdSet.from_table(reader.parquet(join_path(data_dir, "xsd_files.parquet")))

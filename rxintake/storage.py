@@ -79,6 +79,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at this path or URI."""
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
 

@@ -44,6 +44,7 @@ def start(
 
 
 def delivery_name(number: int) -> str:
+    """A delivery's folder, which Spark reads as a partition."""
     return f"{DELIVERY}={number}"
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxintake.functions.operations import is_delete, precedence
 from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, GUID
 from rxintake.operators.dedupe import last_per_key
 from rxintake.operators.dispense import dispensations
 from rxintake.operators.validate import accepted_messages
-from rxintake.plans.current import STATE_COLUMNS, changes_in, is_delete, precedence, standing
+from rxintake.plans.current import STATE_COLUMNS, changes_in, standing
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import join_path, read_or_empty, scratch_folder, stage
 from rxintake.streaming.deliveries import (

@@ -37,7 +37,7 @@ def start_resend_pairs(
     log_folder: str,
     folder: str,
     within: timedelta = timedelta(hours=24),
-    disorder: timedelta = timedelta(hours=1),
+    disorder: timedelta = timedelta(days=2),
     grid: int = 3,
     every: str | None = None,
 ) -> StreamingQuery:

@@ -64,6 +64,12 @@ class Xsd:
         is_message = tree is not None and tree.tag == self.root.get("name")
         return is_message and self._element_fits(tree, self.root.get("type"))
 
+    def paths(self, type_name=None, prefix=""):
+        """The dotted path of every element that may stand below the root."""
+        for name, child_type in self._content(type_name or self.root.get("type"))[1].items():
+            yield prefix + name
+            yield from self.paths(child_type, f"{prefix}{name}.")
+
     @cache
     def _content(self, type_name):
         """A type's children as a pattern and by type, its attributes, and its text's type."""

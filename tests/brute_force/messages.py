@@ -387,6 +387,23 @@ def stream_new_paths(feed):
         yield path, holders[0].envelope_id, holders[0].version, len(holders), repeats
 
 
+def xsd_usage(feed):
+    for name, xsd in feed.xsds.items():
+        declared = set(xsd.paths())
+        uses = _path_uses([e for e in feed.well_formed if e.xsd_file == name])
+        for path, (holders, _) in uses.items():
+            yield name, path, len(holders), "used" if path in declared else "undeclared"
+        yield from ((name, path, 0, "unused") for path in declared - set(uses))
+
+
+def orphan_amendments(feed):
+    for guid, copies in grouped(feed.dispensations, lambda d: d.guid).items():
+        n = Counter(map(_operation, copies))
+        if guid is not None and set(n) <= {"update", "delete"}:
+            first, first_day = copies[0], min(d.batch_day for d in copies)
+            yield guid, first.pharmacy, first.message_id, first_day, n["update"], n["delete"]
+
+
 def quarantine_replay(feed):
     known = {d.key for d in feed.kept}
     for e in feed.rejected:
