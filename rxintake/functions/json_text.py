@@ -3,7 +3,7 @@
 Spark's JSON reader is lenient: it splits a top-level list into rows, ignores whatever follows
 the first value and accepts single quotes. Here a line is good only if it is exactly one object,
 so that no part of a damaged line is lost unnoticed. To tell that from a single parse, the line
-is framed as the first of a list of two: anything before or after its object breaks the frame.
+is set in a frame and followed by a seal, which must turn up right after the first value.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from rxintake.functions.text import trimmed
 
+_SEAL = "(end of the line)"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,23 +28,25 @@ _STRICT = {
 def json_object(line: Column, kind: DataType) -> Column:
     """A line that is one JSON object as a struct or map of this type; null for any other."""
 
-    def content(frame: Column) -> Column:
-        is_whole = frame["broken"].isNull() & (F.size(frame["items"]) == 2)
-        return F.when(is_whole, frame["items"][0])
+    def content(parsed: Column) -> Column:
+        is_sealed = F.get(F.map_keys(parsed["frame"]), 1) == _SEAL
+        return F.when(parsed["broken"].isNull() & is_sealed, parsed["frame"]["line"])
 
-    frame_type = StructType().add("items", ArrayType(kind)).add("broken", StringType())
-    return _with_value(F.from_json(_framed(line), frame_type, _STRICT), content)
+    framed = F.concat(F.lit('{"frame":{"line":'), line, F.lit(f',"{_SEAL}":null}}}}'))
+    schema = StructType().add("frame", MapType(StringType(), kind)).add("broken", StringType())
+    return _with_value(F.from_json(framed, schema, _STRICT), content)
 
 
 def json_variant(line: Column) -> Column:
     """A line that is one JSON object as a variant; null for any other."""
 
-    def content(frame: Column) -> Column:
-        first, second, third = (F.variant_get(frame, f"$.items[{n}]", "variant") for n in range(3))
-        return F.when(second.isNotNull() & third.isNull(), first)
+    def content(parsed: Column) -> Column:
+        is_sealed = F.try_variant_get(parsed, "$[1]", "string") == _SEAL
+        return F.when(is_sealed, F.variant_get(parsed, "$[0]", "variant"))
 
-    parsed = _with_value(F.try_parse_json(_framed(line)), content)
-    return F.when(line.startswith("{") | trimmed(line).startswith("{"), parsed)
+    framed = F.concat(F.lit("["), line, F.lit(f',"{_SEAL}"]'))
+    opens_object = line.startswith("{") | trimmed(line).startswith("{")
+    return F.when(opens_object, _with_value(F.try_parse_json(framed), content))
 
 
 def json_members(line: Column) -> Column:
@@ -64,10 +68,6 @@ def dataset_name(file_path: Column | str) -> Column:
     return F.substring_index(F.substring_index(file_path, "/", -1), ".", 1)
 
 
-def _framed(line: Column) -> Column:
-    return F.concat(F.lit('{"items":['), line, F.lit(",{}]}"))
-
-
 def _with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
     """Bind a value to a lambda's variable, so that it is computed once however often it is used."""
     return F.transform(F.array(costly), use)[0]

@@ -152,6 +152,8 @@ _BROKEN_LINES = [
     '[{"x":1}]',
     '{"x":1} y',
     '{"x":1}{"x":2}',
+    '{"x":1},{}]}',
+    '{"x":1},"y":2}}',
     "{'x':1}",
     '{"x":"cu',
 ]
