@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 
 def quoted(*steps: str) -> str:
-    """The reference to the column, or nested field, with exactly these names."""
+    """How to address the column, or nested field, with exactly these names."""
     return ".".join("`" + step.replace("`", "``") + "`" for step in steps)
 
 

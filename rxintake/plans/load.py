@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxintake.execution import distinct_values
 from rxintake.operators.dispense import dispensations, with_product_count
 from rxintake.operators.validate import ACCEPTED
 from rxintake.plans.audit import audit_records
@@ -55,14 +56,15 @@ def load_stage(staged: DataFrame, folder: str, stamp: str | None = None) -> list
 
     ``staged`` holds each tree in ``parsed``, in any shape, beside the envelope's columns. A
     child table whose subtree that schema lacks is skipped. The stage that a failed load leaves
-    behind also has each envelope's ``status``, and then the quarantine is written too.
+    behind also has each envelope's ``status``, and then the quarantine is written too. If it
+    spans several days, only the day after which ``folder`` is named is loaded.
     """
     spark, stamp = staged.sparkSession, stamp or new_stamp()
     names = OUTPUTS
     if "status" not in staged.columns:
         names = tables_for(dispensations(staged))
         staged = staged.withColumn("status", F.lit(ACCEPTED))
-    verdicts = with_product_count(_as_batch(staged, folder))
+    verdicts = with_product_count(_own_batch(staged, folder))
     with logged_step("load", BatchDate=stamp), scratch_folder(spark, "load") as scratch:
         outputs = stage_outputs(verdicts, scratch, LoadOptions(stamp, names))
         record_state(spark, [folder], stamp, complete=False)
@@ -109,3 +111,12 @@ def _load(envelopes: DataFrame, folders: Sequence[str], xsds: XsdSet, options: L
 
 def _as_batch(rows: DataFrame, folder: str) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_name(folder)))
+
+
+def _own_batch(staged: DataFrame, folder: str) -> DataFrame:
+    batches = distinct_values(staged, BATCH) if BATCH in staged.columns else []
+    if len(batches) <= 1:
+        return _as_batch(staged, folder)
+    if batch_name(folder) not in batches:
+        raise ValueError(f"the folder must be named after one of the stage's batches: {batches}")
+    return staged.where(F.col(BATCH) == batch_name(folder))

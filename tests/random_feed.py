@@ -112,5 +112,5 @@ class _MessageWriter:
         return self.draw.choice(self.remarks).join(map(self._spelled, (value[:cut], value[cut:])))
 
     def _spelled(self, text: str) -> str:
-        references = "".join(f"&#{ord(character)};" for character in text)
-        return self.draw.choice([*[escape(text)] * 6, references, f"<![CDATA[{text}]]>"])
+        numbered = "".join(f"&#{ord(character)};" for character in text)
+        return self.draw.choice([*[escape(text)] * 6, numbered, f"<![CDATA[{text}]]>"])

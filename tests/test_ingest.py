@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from rxintake import MESSAGE_SOURCE, LoadOptions, XsdSet, ingest, ingest_days
 from rxintake.plans import outputs
-from rxintake.plans.load import load_batch, load_stage, publish_batch
+from rxintake.plans.load import load_batch, load_days, load_stage, publish_batch
 from rxintake.plans.outputs import (
     count_outputs,
     day_folders,
@@ -120,12 +120,17 @@ def test_a_stopped_load_resumes_and_leaves_finished_days_alone(
 
 def test_a_failed_load_can_be_finished_from_its_stage(spark, xsds, frame_of, tmp_path, full_disk):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    earlier, folder = set(shared.glob("*/load-*/parsed")), str(tmp_path)
+    earlier, folder = set(shared.glob("*/load-*/parsed")), str(tmp_path / "20240219")
+    next_day = envelope(3, _sale("other"), "2024-02-20T10:00:00")
+    envelopes = frame_of(envelope(1, _sale("m")), envelope(2, None), next_day)
     with pytest.raises(OSError, match="disk full"):
-        load_batch(frame_of(envelope(1, _sale("m")), envelope(2, None)), folder, xsds)
+        load_days(envelopes, str(tmp_path), DAYS[:2], xsds)
     full_disk.undo()
     (left_behind,) = set(shared.glob("*/load-*/parsed")) - earlier
-    load_stage(spark.read.parquet(str(left_behind)), folder)
+    staged = spark.read.parquet(str(left_behind))
+    with pytest.raises(ValueError, match="20240220"):
+        load_stage(staged, str(tmp_path / "both"))
+    load_stage(staged, folder)
     counts = count_outputs(spark, [folder]).select("output", "n_rows")
     assert_rows(counts, [(name, 1) for name in OUTPUTS])
 

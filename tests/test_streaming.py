@@ -73,6 +73,27 @@ def test_rejections_are_counted_by_hour(spark, streamed, xsds, awkward_dir):
     assert_matches_brute_force(hours, "stream_rejections_hourly", awkward_dir)
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, xsds, awkward_dir, tmp_path):
+    folder, landing = str(tmp_path / "output"), tmp_path / "landing"
+    envelopes = stream_landing(spark, str(landing))
+    query = monitors.start_hourly_rejections(envelopes, xsds, folder, every="100 milliseconds")
+    try:
+        for number, delivery in enumerate(IN_ORDER):
+            # A file must appear whole, so it is written elsewhere and linked in.
+            land(tmp_path / str(number), delivery, prefix=f"{number}-")
+            for file in (tmp_path / str(number)).rglob("*.gz"):
+                target = landing.joinpath(*file.parts[-3:])
+                target.parent.mkdir(parents=True, exist_ok=True)
+                target.hardlink_to(file)
+            query.processAllAvailable()
+        # The first wait may have ended on a listing made just before the last files appeared.
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    hours = monitors.read_hourly_rejections(spark, folder)
+    assert_matches_brute_force(hours, "stream_rejections_hourly", awkward_dir)
+
+
 def test_the_register_holds_every_path(spark, streamed, awkward_dir):
     register = monitors.read_path_register(spark, streamed(monitors.start_path_register))
     assert_matches_brute_force(register, "stream_new_paths", awkward_dir)

@@ -1,6 +1,7 @@
 """Decoding and XSD validation. The broken and hostile payloads are made up for the tests."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from rxintake.message import MESSAGE, message_with
@@ -90,6 +91,26 @@ def test_a_comment_inside_a_value_loses_no_part_of_it(frame_of, xsds):
     assert_rows(values, [("left", "0012345", True)])
 
 
+def test_no_payload_is_too_deep_or_too_long(frame_of, xsds):
+    statuses = {
+        "<a>" * 200_000: "invalid_xml",
+        "<version>" * 100_000: "invalid_xml",
+        "<!---->" * 100_000 + "<!DOCTYPE message []>" + message("m"): "invalid_xml",
+        "<!--<![CDATA[" * 50_000: "invalid_xml",
+        message("m", "<!---->" * 100_000, prescribed(product("g") * 5000)): "accepted",
+    }
+    envelopes = frame_of(*[envelope(number, text) for number, text in enumerate(statuses)])
+    verdicts = validate(envelopes, xsds, MESSAGE).select("envelope_id", "status")
+    assert_rows(verdicts, enumerate(statuses.values()))
+
+
+def test_a_broken_xsd_fails_the_job_and_rejects_nothing(spark, frame_of, xsds):
+    broken = {name: text.replace('name="Code"', 'name="Gone"') for name, text in xsds.texts.items()}
+    verdicts = validate(frame_of(envelope(1, message("m"))), XsdSet.from_texts(spark, broken))
+    with pytest.raises(Py4JJavaError, match="Cannot resolve the name"):
+        verdicts.collect()
+
+
 def test_unusable_xsds_are_refused(spark, xsds):
     with pytest.raises(ValueError, match="missing XSD"):
         XsdSet.from_texts(spark, {OLD_XSD: xsds.texts[OLD_XSD]})
