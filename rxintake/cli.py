@@ -33,6 +33,7 @@ from rxintake.streaming.passthrough import start_pass_through
 
 _MERGES = {
     "current": current.merge_days,
+    "current-at-once": current.merge_at_once,
     "patient-history": patient_history.merge_days,
     "session-days": session_days.add_days,
 }

@@ -13,7 +13,7 @@ from rxintake.operators.dispense import dispensations
 from rxintake.operators.validate import accepted_messages
 from rxintake.sinks import replace_partitions
 from rxintake.sources.xsd import XsdSet
-from rxintake.storage import day_by_day, read_or_empty
+from rxintake.storage import day_by_day, join_path, read_or_empty, scratch_folder, stage
 
 # The partition of the stored table: the landing day on which a GUID entered it. A row never
 # moves, so a merge rewrites only the days whose dispensations it amends.
@@ -63,14 +63,14 @@ def merge_days(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
     a day again, or merging days in another order, gives the same dispensations. However many
     days there are, the table's GUIDs are searched only once.
     """
-    spark = envelopes.sparkSession
-    daily = last_per_key(changes_in(envelopes, xsds), [GUID, "batch_day"], precedence())
-    homes = read_states(spark, path).select(GUID, HOME_DAY)
-    # By now a GUID has at most one row for each day.
-    home = F.coalesce(HOME_DAY, F.min("batch_day").over(Window.partitionBy(GUID)))
-    addressed = daily.join(homes, GUID, "left").withColumn(HOME_DAY, home)
-    for _, changes in day_by_day(addressed, "batch_day"):
-        _merge(changes.drop("batch_day"), path)
+    for _, changes in day_by_day(_daily_changes(envelopes, xsds, path), "batch_day"):
+        _merge(changes, path)
+
+
+def merge_at_once(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
+    """Like :func:`merge_days`, but in one commit, so that a backfill rewrites nothing twice."""
+    with scratch_folder(envelopes.sparkSession, "changes") as scratch:
+        _merge(stage(_daily_changes(envelopes, xsds, path), join_path(scratch, "changes")), path)
 
 
 def read_states(spark: SparkSession, path: str) -> DataFrame:
@@ -88,9 +88,18 @@ def standing(states: DataFrame) -> DataFrame:
     return states.where(~is_delete()).drop("position", "operation")
 
 
+def _daily_changes(envelopes: DataFrame, xsds: XsdSet, path: str) -> DataFrame:
+    """Each GUID's last copy of each landing day, with the partition that it belongs in."""
+    daily = last_per_key(changes_in(envelopes, xsds), [GUID, "batch_day"], precedence())
+    homes = read_states(envelopes.sparkSession, path).select(GUID, HOME_DAY)
+    # By now a GUID has at most one row for each day.
+    home = F.coalesce(HOME_DAY, F.min("batch_day").over(Window.partitionBy(GUID)))
+    return daily.join(homes, GUID, "left").withColumn(HOME_DAY, home)
+
+
 def _merge(changes: DataFrame, path: str) -> None:
     """One range shuffle both meets each change with its row and lays out the new files."""
     amended_days = distinct_values(changes, HOME_DAY)
     stored = read_states(changes.sparkSession, path).where(F.col(HOME_DAY).isin(amended_days))
-    candidates = stored.unionByName(changes).repartitionByRange(HOME_DAY, GUID)
+    candidates = stored.unionByName(changes.drop("batch_day")).repartitionByRange(HOME_DAY, GUID)
     replace_partitions(last_per_key(candidates, [HOME_DAY, GUID], precedence()), path, HOME_DAY)
