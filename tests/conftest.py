@@ -12,9 +12,6 @@ from rxintake.sources.xsd import NEW_XSD
 from tests import awkward, random_feed
 from tests.builders import envelope, envelope_table
 
-# The tests' jobs are too short to repay the JVM's optimising compiler.
-_SHORT_RUN_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +20,6 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _SHORT_RUN_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
