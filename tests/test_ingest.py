@@ -147,6 +147,15 @@ def test_tasks_that_die_halfway_lose_and_double_nothing(spark, xsds, awkward_dir
     assert_matches_brute_force(counts, "ingest_messages", awkward_dir)
 
 
+def test_a_long_backfill_keeps_the_runs_that_finished(spark, landing, xsds, tmp_path, monkeypatch):
+    monkeypatch.setattr("rxintake.plans.ingest.DAYS_PER_RUN", 2)
+    days = [*DAYS[:3], date(2030, 1, 1)]
+    with pytest.raises(AnalysisException, match="20300101"):
+        ingest_days(spark, landing, str(tmp_path), days, xsds)
+    finished = [is_complete(spark, folder) for folder in day_folders(str(tmp_path), days)]
+    assert finished == [True, True, False, False]
+
+
 def test_a_day_without_files_stops_the_load_before_any_write(spark, landing, xsds, tmp_path):
     with pytest.raises(AnalysisException, match="20200101"):
         ingest_days(spark, landing, str(tmp_path), [DAYS[0], date(2020, 1, 1)], xsds)

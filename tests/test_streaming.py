@@ -1,8 +1,12 @@
 """Streams end with the results of batch jobs, however they are fed, stopped or repeated."""
 
+from datetime import date
+
 import pytest
 
+from rxintake import ingest_days
 from rxintake.plans.outputs import count_outputs, day_folders, day_of_batch, read_tables
+from rxintake.plans.tables import PRODUCTS
 from rxintake.reports.integrity import check_tables
 from rxintake.sources.landing import stream_landing
 from rxintake.streaming import dispensations, monitors, passthrough, resends
@@ -10,7 +14,7 @@ from rxintake.streaming.load import start_load
 from tests import awkward
 from tests.brute_force import messages as expected
 from tests.brute_force.feed import firsts, read_feed
-from tests.builders import land, write_lines
+from tests.builders import envelope, land, message, over_the_counter, product, write_lines
 from tests.comparison import assert_matches_brute_force, assert_rows
 
 ENVELOPES = sorted(awkward.envelopes(), key=lambda envelope: envelope["received_at"])
@@ -49,6 +53,22 @@ def test_each_days_tables_end_up_complete(spark, streamed, xsds, awkward_dir):
     assert_rows(check_tables(read_tables(spark, folders[0])).where("n_breaches > 0"), [])
 
 
+def test_a_batch_load_compacts_a_streamed_day_and_the_stream_goes_on(spark, xsds, tmp_path):
+    landing, root, day = tmp_path / "landing", str(tmp_path / "days"), date(2024, 2, 19)
+
+    def deliver(number, *guids):
+        text = message("m", over_the_counter(*map(product, guids)))
+        land(landing, [envelope(number, text)], prefix=f"{number}-")
+        start_load(stream_landing(spark, str(landing)), xsds, root).awaitTermination()
+
+    deliver(1, "a")
+    ingest_days(spark, str(landing), root, [day], xsds)
+    assert not list(tmp_path.glob("days/*/*/delivery=*"))
+    deliver(2, "a", "b")
+    products = read_tables(spark, *day_folders(root, [day]))[PRODUCTS]
+    assert_rows(products.select("dispensationGUID"), [("a",), ("b",)])
+
+
 def test_each_dispensation_comes_from_its_first_delivery(spark, streamed, xsds, awkward_dir):
     folder = streamed(dispensations.start_first_copies, xsds)
     delivery = {row["envelope_id"]: n for n, rows in enumerate(INTERLEAVED) for row in rows}
