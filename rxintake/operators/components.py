@@ -6,27 +6,33 @@ The number of edges never grows, and a chain halves in length with every pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxintake.operators.skew import with_group_values
-from rxintake.storage import join_path, new_folder, stage
+from rxintake.storage import join_path, scratch_folder, stage
 
 
-def smallest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """One row of ``node`` and ``root``, the smallest node of its component, for all other nodes."""
-    folder = new_folder(edges.sparkSession, "components")
+def smallest_connected(
+    edges: DataFrame, left: str, right: str, keep: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
+    """One row of ``node`` and ``root``, the smallest node of its component, for all other nodes.
+
+    ``keep`` writes the result. The tables of the passes are removed after that.
+    """
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("other")
     )
-    for number in count():
-        links = stage(links.distinct(), join_path(folder, f"pass-{number}"))
-        if _only_stars(links):
-            return links.withColumnRenamed("other", "root")
-        shortened = stage(_large_star(links), join_path(folder, f"pass-{number}-large"))
-        links = _small_star(shortened)
+    with scratch_folder(edges.sparkSession, "components") as folder:
+        for number in count():
+            links = stage(links.distinct(), join_path(folder, f"pass-{number}"))
+            if _only_stars(links):
+                return keep(links.withColumnRenamed("other", "root"))
+            shortened = stage(_large_star(links), join_path(folder, f"pass-{number}-large"))
+            links = _small_star(shortened)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
