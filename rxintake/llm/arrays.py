@@ -64,3 +64,18 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the exclusive end of each maximal run of true flags."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return edges[::2], edges[1::2]
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, column: str, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by ``key``, in batches of whole groups and about ``limit`` bytes of ``column``."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        starts = np.flatnonzero(changes(batch[key].to_numpy()))
+        sizes = np.diff(offsets_of(pc.binary_length(batch[column]).to_numpy())[starts])
+        for groups in size_slices(sizes, limit):
+            yield batch[starts[groups.start] : starts[groups.stop]]
+        unfinished = [batch[starts[-1] :]]
+    yield from unfinished
