@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from rxintake.execution import small_table
 from rxintake.llm import bpe
+from rxintake.llm.exact_substrings import remove_repeated_strings
 from rxintake.llm.licenses import UNKNOWN, scan_licenses
+from rxintake.llm.near_dedup import near_duplicate_classes
 from rxintake.llm.packing import cut_pieces, place_pieces
+from rxintake.llm.paragraph_dedup import remove_repeated_paragraphs
 from rxintake.llm.quality import assess_quality
 from rxintake.llm.runtime import tokenizer_file
 from rxintake.llm.secret_scan import NOVEL, find_secrets
+from rxintake.llm.spans import text_bytes, total_length
 from rxintake.llm.tokenizing import tokenize
 from rxintake.llm.top_k import quantized, top_k_products
 from rxintake.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, judge_urls
@@ -36,6 +40,29 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores)
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
+    return remove_repeated_strings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.length(text_bytes()).cast("long").alias("n_bytes"),
+        *_removal_counts(),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages of 50 words that earlier ones have."""
+    cleaned = remove_repeated_paragraphs(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", F.col("kept_text").alias("text"), *_removal_counts())
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, named by the member that stays, and the class's size."""
+    classes = near_duplicate_classes(read_documents(spark, data_dir))
+    is_duplicate = (F.col("doc_id") != F.col("class_id")).alias("is_duplicate")
+    return classes.select("doc_id", "class_id", "class_size", is_duplicate)
+
+
 def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return packing_layout(read_documents(spark, data_dir))
@@ -111,3 +138,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         written(F.col("secrets")).alias("spans"),
         count(NOVEL),
     )
+
+
+def _removal_counts() -> list[Column]:
+    return [
+        total_length("removed_spans").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+    ]
