@@ -14,9 +14,8 @@ from rxintake.llm.near_dedup import drop_near_duplicates
 from rxintake.llm.paragraph_dedup import remove_repeated_paragraphs
 from rxintake.llm.quality import assess_quality
 from rxintake.llm.queries import packing_layout, read_documents
-from rxintake.llm.runtime import staged_steps
 from rxintake.llm.secret_scan import redact_secrets
-from rxintake.storage import stage
+from rxintake.storage import join_path, scratch_folder, stage
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -61,9 +60,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in a folder, each reading the Parquet of the last."""
     *cleaning, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
-    with staged_steps(spark, "corpus") as step:
-        for _, function in cleaning:
-            docs = step(function(spark, docs, sf_dir))
+    with scratch_folder(spark, "corpus") as folder:
+        for name, function in cleaning:
+            docs = stage(function(spark, docs, sf_dir), join_path(folder, name))
         return stage(last(spark, docs, sf_dir))
 
 
