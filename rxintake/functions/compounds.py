@@ -12,6 +12,9 @@ COMPOUND_PATH = "description.magistralPreparation.compound"
 VALUE_SEPARATOR = "|"
 SEGMENT_SEPARATOR = "||"
 
+# A number format with room for the last digit of the smallest double.
+_ALL_DIGITS = "0.0" + "#" * 339
+
 
 def compounds_of(product: str = "product") -> Column:
     """The compound list of a product that has the declared shape."""
@@ -27,7 +30,7 @@ def ingredient_code(compound: Column) -> Column:
 
 def plain_number(value: Column) -> Column:
     """A number's shortest text without exponent, with a digit on each side of the point."""
-    return F.call_function("format_number", value, F.lit("0.0##############"))
+    return F.call_function("format_number", value, F.lit(_ALL_DIGITS))
 
 
 def fingerprint(compounds: Column) -> Column:
