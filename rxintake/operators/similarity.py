@@ -29,6 +29,9 @@ BUNDLE_SIZE = 128
 # The bundles of a common signature are compared in blocks of about this many a side.
 BLOCK_SIZE = 512
 
+# A task spells out about this many pairs of names.
+PAIRS_PER_TASK = 4_000_000
+
 
 def similar_pairs(sets: DataFrame, name: str, tokens: str, threshold: Fraction) -> DataFrame:
     """All pairs ``name_a < name_b`` whose sets have a ``similarity`` of at least ``threshold``.
@@ -45,10 +48,12 @@ def similar_pairs(sets: DataFrame, name: str, tokens: str, threshold: Fraction)
         F.size("tokens").alias("n_shared"),
         F.size("tokens").alias("n_either"),
     )
-    matches = _matching_bundles(bundles, threshold).unionByName(within)
+    matches = stage(_matching_bundles(bundles, threshold).unionByName(within))
 
     # A pair of bundles stands for many pairs of names, so the bundles are dealt out first.
-    dealt_out = matches.repartition(sets.sparkSession.sparkContext.defaultParallelism)
+    n_pairs = matches.agg(F.sum(F.size("names_a") * F.size("names_b"))).first()[0] or 0
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    dealt_out = matches.repartition(max(cores, ceil(n_pairs / PAIRS_PER_TASK)))
     pairs = (
         dealt_out.withColumn("one_bundle", F.col("names_a")[0] == F.col("names_b")[0])
         .withColumn("a", F.explode("names_a"))
@@ -114,8 +119,8 @@ def _shared_signatures(bundles: DataFrame, threshold: Fraction) -> DataFrame:
         "size int, places array<int>, as_smaller boolean",
     )
     signature = F.transform("places", lambda place: F.get("tokens", place))
-    # The picks depend on the sizes of sets only, and not on how many sets there are.
-    signed = bundles.join(F.broadcast(picks), F.size("tokens") == F.col("size")).select(
+    # Once the picks are staged, Spark knows their size and broadcasts them only if they are few.
+    signed = bundles.join(stage(picks), F.size("tokens") == F.col("size")).select(
         "bundle", "tokens", "names", "as_smaller", signature.alias("signature")
     )
     totals = [F.count("*").alias("n_bundles"), F.bool_or("as_smaller").alias("has_smaller")]
