@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+# The entry of a field's metadata that says what the source called it.
+ORIGIN = "origin"
+
 
 def quoted(*steps: str) -> str:
     """How to address the column, or nested field, with exactly these names."""

@@ -108,33 +108,54 @@ def item_type(kind: DataType) -> DataType:
     return kind.elementType if isinstance(kind, ArrayType) else kind
 
 
-def common_type(left: DataType, right: DataType) -> DataType:
-    """The type that holds every value of both. The order of the arguments doesn't matter."""
+def common_type(left: DataType, right: DataType, exact: bool = True) -> DataType:
+    """The type that holds every value of both. The order of the arguments doesn't matter.
+
+    A double would round large bigints, so those two meet as text, unless ``exact`` is false.
+    """
     if isinstance(left, NullType):
         left = right
     elif isinstance(right, NullType):
         right = left
     if isinstance(left, ArrayType) or isinstance(right, ArrayType):
-        return ArrayType(common_type(item_type(left), item_type(right)))
+        return ArrayType(common_type(item_type(left), item_type(right), exact))
     if isinstance(left, StructType) or isinstance(right, StructType):
-        return _common_struct(_as_struct(left), _as_struct(right))
+        return _common_struct(as_struct(left), as_struct(right), exact)
     if isinstance(left, MapType) and isinstance(right, MapType):
-        keys = common_type(left.keyType, right.keyType)
-        return MapType(keys, common_type(left.valueType, right.valueType))
+        keys = common_type(left.keyType, right.keyType, exact)
+        return MapType(keys, common_type(left.valueType, right.valueType, exact))
     if left == right:
         return left
     if isinstance(left, IntegralType) and isinstance(right, IntegralType):
         return LongType()
+    if exact and LongType() in (left, right):
+        return StringType()
     if all(isinstance(k, NumericType) and not isinstance(k, DecimalType) for k in (left, right)):
         return DoubleType()
     return StringType()
 
 
+def widened(old: DataType, new: DataType) -> DataType:
+    """Like :func:`common_type`, but the old fields keep their order and new ones follow them."""
+    if isinstance(old, ArrayType) or isinstance(new, ArrayType):
+        return ArrayType(widened(item_type(old), item_type(new)))
+    if not (isinstance(old, StructType) and isinstance(new, StructType)):
+        return common_type(old, new)
+    fields = {field.name.lower(): field for field in old}
+    for field in new:
+        known = fields.get(field.name.lower(), field)
+        kind = widened(known.dataType, field.dataType)
+        fields[field.name.lower()] = StructField(known.name, kind, metadata=known.metadata)
+    return StructType(list(fields.values()))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Convert a frame to ``schema`` in one projection; see :meth:`Node.to`."""
     if rows.schema.simpleString() == schema.simpleString():
         return rows
-    return rows.select(*[Node.of(rows, f.name).to(f.dataType).alias(f.name) for f in schema])
+    return rows.select(
+        *[Node.of(rows, f.name).to(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
+    )
 
 
 def union_aligned(*frames: DataFrame) -> DataFrame:
@@ -143,16 +164,17 @@ def union_aligned(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [conform(frame, schema) for frame in frames])
 
 
-def _as_struct(kind: DataType) -> StructType:
+def as_struct(kind: DataType) -> StructType:
+    """A struct as it is, and a plain type as the text field of one."""
     return kind if isinstance(kind, StructType) else StructType([StructField(TEXT_FIELD, kind)])
 
 
-def _common_struct(left: StructType, right: StructType) -> StructType:
+def _common_struct(left: StructType, right: StructType, exact: bool) -> StructType:
     """Fields keep their order if both sides agree on it, and are sorted by name otherwise."""
     merged: dict[str, StructField] = {}
     for field in [*left, *right]:
         other = merged.get(field.name.lower(), StructField(field.name, NullType()))
-        kind = common_type(other.dataType, field.dataType)
+        kind = common_type(other.dataType, field.dataType, exact)
         merged[field.name.lower()] = StructField(min(other.name, field.name), kind)
     fields = list(merged.values())
     return StructType(fields if left.names == right.names else sorted(fields, key=lambda f: f.name))

@@ -56,6 +56,12 @@ def test_structs_meet_lists_at_every_depth(spark):
     assert union_aligned(single, lists).dtypes == union_aligned(lists, single).dtypes
 
 
+def test_a_large_bigint_that_faces_a_double_keeps_its_digits(spark):
+    whole = spark.createDataFrame([(2**53 + 1,)], "n bigint")
+    united = union_aligned(whole, spark.createDataFrame([(0.1,)], "n double"))
+    assert_rows(united, [("9007199254740993",), ("0.1",)])
+
+
 def test_conflicting_leaves_keep_their_values(spark):
     left = spark.createDataFrame([(7, 1, 2.5)], "code int, n int, price double")
     right = spark.createDataFrame(
