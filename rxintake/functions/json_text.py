@@ -8,16 +8,25 @@ is set in a frame and followed by a seal, which must turn up right after the fir
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, MapType, StringType, StructType
 
 from rxintake.functions.text import trimmed
 
 _SEAL = "(end of the line)"
 
+_NUMBER_MARK = "(a number as it was written)"
+
+# What Spark's reader may have made of a number, or of a list or object that holds one.
+_MAYBE_RESPELLED = r'\A(?:[\[{"]|-?0\z|-?[0-9]++[.eE])'
+
+# All up to the next number outside of texts, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -52,9 +61,27 @@ def json_variant(line: Column) -> Column:
 def json_members(line: Column) -> Column:
     """The top-level keys and values of a line that is one JSON object, else null.
 
-    Values other than text appear as their JSON text.
+    Values other than text appear as their JSON text, with numbers spelled as in the line. Spark's
+    reader respells them, so a line that may have any is read again with its numbers in quotes.
     """
-    return json_object(line, MapType(StringType(), StringType()))
+    texts = MapType(StringType(), StringType())
+    quoted = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    mark = re.escape(_NUMBER_MARK)
+    as_written = F.transform_values(
+        F.from_json(quoted, texts),
+        lambda _, value: F.regexp_replace(value, f'\\A{mark}|"{mark}([^"]*+)"', "$1"),
+    )
+
+    def exact(members: Column) -> Column:
+        is_doubtful = F.exists(F.map_values(members), lambda value: value.rlike(_MAYBE_RESPELLED))
+        return F.when(is_doubtful, as_written).otherwise(members)
+
+    return _with_value(json_object(line, texts), exact)
+
+
+def json_number(line: Column, key: str) -> Column:
+    """The value of a top-level key if it is a JSON number, and not text that looks like one."""
+    return json_object(line, StructType().add(key, DoubleType()))[key]
 
 
 def member(members: Column, key: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType
 
 from rxintake.functions.constants import looked_up, record_list
-from rxintake.functions.lists import chained
-from rxintake.names import quoted
+from rxintake.functions.lists import chained, or_empty
+from rxintake.names import ORIGIN, quoted
 
 _LABEL_COLUMNS = "path string, parent string, level int, kind string"
 
@@ -24,6 +25,7 @@ class _Field(NamedTuple):
     kind: DataType
     column: Column
     in_list: bool
+    origin: str
 
     @property
     def path(self) -> str:
@@ -48,7 +50,7 @@ class _Field(NamedTuple):
         if not isinstance(self.kind, ArrayType):
             return self
         column = chained(self.column) if self.in_list else self.column
-        return _Field(self.steps, self.kind.elementType, column, True).items()
+        return _Field(self.steps, self.kind.elementType, column, True, self.origin).items()
 
     def n_present(self) -> Column:
         """The aggregate that counts the field's values; null if there are no rows."""
@@ -104,32 +106,35 @@ def missing_paths(rows: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def profile_leaves(rows: DataFrame) -> DataFrame:
-    """One row for each leaf, with its type and the numbers of rows, values and distinct values.
+    """One row for each leaf: its type, rows, values, distinct values and their ``total_length``.
 
-    List elements count singly.
+    ``path`` joins the names that the source gave the steps. List elements count singly.
     """
-    leaves = []
+    leaves = defaultdict(list)
     for field in map(_Field.items, _fields(rows.schema)):
         if isinstance(field.kind, StructType):
             continue
-        values = field.column if field.in_list else F.array(field.column)
+        values = or_empty(field.column) if field.in_list else F.array(field.column)
         if isinstance(field.kind, DoubleType):
             values = F.transform(values, lambda value: F.when(value == 0, 0.0).otherwise(value))
-        leaves.append(
-            F.struct(
-                F.lit(".".join(field.steps)).alias("path"),
-                F.lit(field.kind_name).alias("leaf_type"),
-                values.cast("array<string>").alias("values"),
-            )
+        leaves[field.origin, field.kind_name].append(values.cast("array<string>"))
+    records = [
+        F.struct(
+            F.lit(path).alias("path"),
+            F.lit(kind).alias("leaf_type"),
+            F.concat(*values).alias("values"),
         )
+        for (path, kind), values in leaves.items()
+    ]
     return (
-        rows.select(F.inline(F.array(*leaves)))
+        rows.select(F.inline(F.array(*records)))
         .select("path", "leaf_type", F.posexplode_outer("values").alias("place", "value"))
         .groupBy("path", "leaf_type")
         .agg(
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_rows"),
             F.count("value").alias("n_values"),
             F.count_distinct("value").alias("n_distinct"),
+            F.sum(F.when(F.col("leaf_type") == "string", F.length("value"))).alias("total_length"),
         )
     )
 
@@ -152,11 +157,14 @@ def _measure(rows: DataFrame, fields: Sequence[_Field]) -> DataFrame:
 
 def _fields(struct: StructType, parent: _Field | None = None) -> Iterator[_Field]:
     for member in struct:
+        origin = member.metadata.get(ORIGIN, member.name)
         if parent is None:
-            field = _Field((member.name,), member.dataType, F.col(quoted(member.name)), False)
+            column = F.col(quoted(member.name))
+            field = _Field((member.name,), member.dataType, column, False, origin)
         else:
-            steps = (*parent.steps, member.name)
-            field = _Field(steps, member.dataType, parent.column[member.name], parent.in_list)
+            steps, origin = (*parent.steps, member.name), f"{parent.origin}.{origin}"
+            column = parent.column[member.name]
+            field = _Field(steps, member.dataType, column, parent.in_list, origin)
         yield field
         items = field.items()
         if isinstance(items.kind, StructType):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,21 @@ from pyspark.sql.types import (
 )
 
 from rxintake.execution import evaluate_once, run_concurrently, session_settings, small_table
-from rxintake.functions.json_text import dataset_name, json_object, json_variant
+from rxintake.functions.json_text import dataset_name, json_members, json_object, json_variant
 from rxintake.functions.text import is_blank
-from rxintake.names import unique_names
+from rxintake.names import ORIGIN, unique_names
+from rxintake.operators.align import item_type
 from rxintake.operators.profile import profile_leaves
 from rxintake.sinks import write_parquet
 from rxintake.storage import join_path
 
 CORRUPT_RECORD = "_corrupt_record"
+SOURCE_FILE = "_file_path"
+SHAPE_FOLDER = "intake_shape"
+DELIVERY_FOLDER = "intake_delivery"
+
+# The columns and partition folders that the jobs add. No key of the data is stored under them.
+_BOOKKEEPING = (CORRUPT_RECORD, SOURCE_FILE, SHAPE_FOLDER, DELIVERY_FOLDER)
 
 MAX_DATASETS = 1000
 
@@ -37,6 +45,13 @@ _PROFILE_COLUMNS = """
 """
 
 
+class Shape(NamedTuple):
+    """What a dataset's lines hold: the good ones' ``keys``, and whether any line is corrupt."""
+
+    keys: StructType
+    has_corrupt: bool
+
+
 def pass_through(lines: DataFrame, output_root: str, dataset: str | None = None) -> list[str]:
     """Write each dataset's lines to ``output_root/<dataset>``, and return the datasets' names.
 
@@ -45,16 +60,16 @@ def pass_through(lines: DataFrame, output_root: str, dataset: str | None = None)
     """
     if dataset is not None:
         lines = lines.withColumn("dataset", F.lit(dataset))
-        schemas = {dataset: StructType()} | infer_schemas(lines)
+        shapes = {dataset: Shape(StructType(), False)} | infer_shapes(lines)
     else:
         lines = lines.withColumn("dataset", dataset_name("file_path"))
-        schemas = infer_schemas(lines)
+        shapes = infer_shapes(lines)
     writes = [
-        partial(write_parquet, records(lines, name, schema), dataset_folder(output_root, name))
-        for name, schema in schemas.items()
+        partial(write_parquet, records(lines, name, shape), dataset_folder(output_root, name))
+        for name, shape in shapes.items()
     ]
     run_concurrently(lines.sparkSession, writes)
-    return list(schemas)
+    return list(shapes)
 
 
 def dataset_folder(output_root: str, dataset: str) -> str:
@@ -69,15 +84,15 @@ def profile_datasets(spark: SparkSession, output_root: str, datasets: Sequence[s
     profiles = small_table(spark, [], _PROFILE_COLUMNS)
     for name in datasets:
         leaves = profile_leaves(spark.read.parquet(dataset_folder(output_root, name)))
-        profiles = profiles.union(leaves.select(F.lit(name), "*"))
+        profiles = profiles.union(leaves.select(F.lit(name), *profiles.columns[1:]))
     return profiles
 
 
-def infer_schemas(lines: DataFrame) -> dict[str, StructType]:
-    """The schema of each ``dataset``, inferred from all of its lines in one pass.
+def infer_shapes(lines: DataFrame) -> dict[str, Shape]:
+    """The shape of each ``dataset``, inferred from all of its lines in one pass.
 
     Whole numbers are bigint, other numbers double, and values of mixed types text. A key that
-    never has a value has the null type. ``_corrupt_record`` is there only if a line needs it.
+    never has a value has the null type.
     """
     line = F.col("line_text")
     with session_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
@@ -89,35 +104,30 @@ def infer_schemas(lines: DataFrame) -> dict[str, StructType]:
     if len(found) > MAX_DATASETS:
         raise ValueError(f"the files belong to more than {MAX_DATASETS} datasets")
 
-    schemas = {}
-    for dataset, shape, all_good in sorted(found):
-        ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", shape)
-        has_keys = shape not in ("VOID", "OBJECT<>")
-        schema = _as_json_type(DataType.fromDDL(ddl)) if has_keys else StructType()
-        fields = [field for field in schema if field.name != CORRUPT_RECORD]
-        if not all_good or CORRUPT_RECORD in schema.names:
-            fields.insert(0, StructField(CORRUPT_RECORD, StringType()))
-        schemas[dataset] = StructType(fields)
-    return schemas
+    def keys(written: str) -> StructType:
+        ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", written)
+        has_keys = written not in ("VOID", "OBJECT<>")
+        return _as_json_type(DataType.fromDDL(ddl)) if has_keys else StructType()
+
+    return {name: Shape(keys(written), not all_good) for name, written, all_good in sorted(found)}
 
 
 def records(
-    lines: DataFrame, dataset: str, schema: StructType, carry: Sequence[Column] = ()
+    lines: DataFrame, dataset: str, shape: Shape, carry: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row under the inferred ``schema`` for each line of ``dataset`` that isn't blank.
+    """One row of the inferred ``shape`` for each line of ``dataset`` that isn't blank.
 
-    A line that isn't one JSON object is kept whole in ``_corrupt_record``. Of keys that differ
-    only in case, all but the first get a trailing underscore.
+    A line that isn't one JSON object is kept whole in ``_corrupt_record``, which is there only if
+    a line needs it or there are no keys. See :func:`with_unique_names` for the other columns.
     """
     line, record = F.col("line_text"), F.col("record")
-    schema = schema or StructType([StructField(CORRUPT_RECORD, StringType())])
-    stored = storable(with_unique_names(schema))
-    fields = {name: record[name] for name in stored.names}
-    if CORRUPT_RECORD in fields:
-        fields[CORRUPT_RECORD] = F.when(record.isNull(), line).otherwise(fields[CORRUPT_RECORD])
+    stored = storable(with_unique_names(shape.keys))
+    columns = [record[field.name].alias(field.name, metadata=field.metadata) for field in stored]
+    if shape.has_corrupt or not columns:
+        columns.insert(0, F.when(record.isNull(), line).alias(CORRUPT_RECORD))
+    parsed = json_object(line, storable(shape.keys)).cast(stored) if stored else json_members(line)
     own_lines = lines.where((F.col("dataset") == dataset) & ~is_blank(line))
-    parsed = evaluate_once(own_lines, record=json_object(line, storable(schema)).cast(stored))
-    return parsed.select(*[value.alias(name) for name, value in fields.items()], *carry)
+    return evaluate_once(own_lines, record=parsed).select(*columns, *carry)
 
 
 def storable(kind: DataType) -> DataType:
@@ -125,18 +135,34 @@ def storable(kind: DataType) -> DataType:
     if isinstance(kind, ArrayType):
         return ArrayType(storable(kind.elementType))
     if isinstance(kind, StructType):
-        return StructType([StructField(field.name, storable(field.dataType)) for field in kind])
+        fields = [StructField(f.name, storable(f.dataType), metadata=f.metadata) for f in kind]
+        return StructType(fields)
     return StringType() if isinstance(kind, NullType) else kind
 
 
-def with_unique_names(kind: DataType) -> DataType:
-    """The type with no two sibling fields whose names differ only in case."""
+def with_unique_names(
+    kind: DataType, peers: Sequence[DataType] = (), taken: Sequence[str] = _BOOKKEEPING
+) -> DataType:
+    """The type with field names that Spark can tell apart, although it ignores their case.
+
+    A key that clashes with a sibling or a bookkeeping name gets trailing underscores, and its
+    metadata holds the true key. Types that are each other's ``peers`` name their keys alike.
+    """
+    peers = [item_type(peer) for peer in peers]
     if isinstance(kind, ArrayType):
-        return ArrayType(with_unique_names(kind.elementType))
+        return ArrayType(with_unique_names(kind.elementType, peers, ()))
     if not isinstance(kind, StructType):
         return kind
-    named = zip(unique_names(kind.names), kind)
-    return StructType([StructField(name, with_unique_names(f.dataType)) for name, f in named])
+    structs = [peer for peer in (kind, *peers) if isinstance(peer, StructType)]
+    keys = sorted({key for struct in structs for key in struct.names})
+    names = dict(zip(keys, unique_names(keys, taken)))
+
+    def renamed(key: str, own: DataType) -> StructField:
+        below = [struct[key].dataType for struct in structs if key in struct.names]
+        metadata = {} if names[key] == key else {ORIGIN: key}
+        return StructField(names[key], with_unique_names(own, below, ()), metadata=metadata)
+
+    return StructType([renamed(field.name, field.dataType) for field in kind])
 
 
 def _as_json_type(kind: DataType) -> DataType:

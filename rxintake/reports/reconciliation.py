@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxintake.execution import evaluate_once
-from rxintake.functions.json_text import dataset_name, json_members, member
+from rxintake.functions.json_text import dataset_name, json_members, json_number, member
 from rxintake.functions.operations import is_delete, is_update
 from rxintake.functions.patients import PATIENT_KEY, patient_columns, patient_key
 from rxintake.functions.text import as_day
@@ -19,8 +19,6 @@ from rxintake.operators.skew import with_group_values
 from rxintake.operators.validate import is_accepted
 from rxintake.storage import stage
 
-_JSON_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-
 
 def repeated_dispensations(dispensations: DataFrame) -> DataFrame:
     """Each key with several copies: how they spread over days, and how many of them differ."""
@@ -130,10 +128,9 @@ def claims_in(lines: DataFrame, dataset: str = "claims") -> DataFrame:
     """The claims among raw JSON lines. An amount that is no number is null."""
     members = F.col("members")
     own_lines = lines.where(dataset_name("file_path") == dataset)
-    amount = member(members, "amount")
     return evaluate_once(own_lines, members=json_members(F.col("line_text"))).select(
         *[member(members, key).alias(key) for key in ("claimId", GUID, "status")],
-        F.when(amount.rlike(_JSON_NUMBER), amount.try_cast("double")).alias("amount"),
+        json_number(F.col("line_text"), "amount").alias("amount"),
     )
 
 

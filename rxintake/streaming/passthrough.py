@@ -1,6 +1,6 @@
 """Convert JSON sources other than messages to Parquet as their files land.
 
-Each delivery is typed by its own lines and stored in ``<dataset>/shape=<digest>/delivery=<n>``.
+Each delivery is typed by its own lines and stored in a folder of its dataset and shape.
 New keys and changed types therefore never stop the stream, nor force old files to be rewritten;
 :func:`read_dataset` aligns the shapes.
 """
@@ -22,17 +22,19 @@ from rxintake.names import quoted
 from rxintake.operators.align import Node, common_type
 from rxintake.plans.passthrough import (
     CORRUPT_RECORD,
+    DELIVERY_FOLDER,
+    SHAPE_FOLDER,
+    SOURCE_FILE,
     dataset_folder,
-    infer_schemas,
+    infer_shapes,
     records,
     storable,
     with_unique_names,
 )
+from rxintake.sinks import write_parquet
 from rxintake.sources.landing import stream_lines
 from rxintake.storage import glob, join_path
-from rxintake.streaming.deliveries import start, write_delivery
-
-SOURCE_FILE = "_file_path"
+from rxintake.streaming.deliveries import start
 
 
 def start_pass_through(
@@ -51,31 +53,38 @@ def start_pass_through(
 def pass_delivery(output_root: str, lines: DataFrame, number: int) -> None:
     """Add one delivery to each ``dataset`` in it."""
     writes = []
-    for dataset, schema in infer_schemas(lines).items():
+    for dataset, shape in infer_shapes(lines).items():
         # The inferred schema travels with the data: Parquet alone cannot say "no value yet".
-        inferred = with_unique_names(schema).json()
+        inferred = shape.keys.json()
         origin = F.col("file_path").alias(SOURCE_FILE, metadata={"inferred": inferred})
-        shape = f"shape={hashlib.sha256(inferred.encode()).hexdigest()[:16]}"
-        table = join_path(dataset_folder(output_root, dataset), shape)
-        rows = records(lines, dataset, schema, [origin])
-        writes.append(partial(write_delivery, rows, table, number))
+        digest = hashlib.sha256(inferred.encode()).hexdigest()[:16]
+        folders = f"{SHAPE_FOLDER}={digest}", f"{DELIVERY_FOLDER}={number}"
+        rows = records(lines, dataset, shape._replace(has_corrupt=True), [origin])
+        target = join_path(dataset_folder(output_root, dataset), *folders)
+        writes.append(partial(write_parquet, rows, target))
     run_concurrently(lines.sparkSession, writes)
 
 
 def read_dataset(spark: SparkSession, output_root: str, dataset: str) -> DataFrame:
     """All rows of a streamed dataset, with their ``_file_path``, under one schema that fits all."""
-    folders = glob(spark, join_path(dataset_folder(output_root, dataset), "shape=*"))
+    folders = glob(spark, join_path(dataset_folder(output_root, dataset), f"{SHAPE_FOLDER}=*"))
     parts = [spark.read.option("recursiveFileLookup", "true").parquet(path) for path in folders]
     shapes = [
         StructType.fromJson(json.loads(part.schema[SOURCE_FILE].metadata["inferred"]))
         for part in parts
     ]
-    target = storable(reduce(common_type, shapes))
+    shapes = [with_unique_names(shape, shapes) for shape in shapes]
+    target = storable(reduce(partial(common_type, exact=False), shapes))
+    metadata = {field.name: field.metadata for shape in shapes for field in shape}
 
     def aligned(part: DataFrame, shape: StructType) -> DataFrame:
-        record = Node(F.struct("*"), shape)
-        fields = [record.child(field.name).to(field.dataType).alias(field.name) for field in target]
-        return part.select(*fields, SOURCE_FILE)
+        stored = F.struct(*map(quoted, part.columns[1:-1]))
+        record = Node(stored.cast(storable(shape)), shape)
+        fields = [
+            record.child(f.name).to(f.dataType).alias(f.name, metadata=metadata[f.name])
+            for f in target
+        ]
+        return part.select(CORRUPT_RECORD, *fields, SOURCE_FILE)
 
     return reduce(DataFrame.union, map(aligned, parts, shapes))
 
@@ -84,14 +93,14 @@ def count_by_file(spark: SparkSession, output_root: str) -> DataFrame:
     """For each file taken so far: its rows, its corrupt rows and its filled top-level keys."""
     columns = "file_path string, dataset string, n_rows bigint, n_corrupt bigint, n_fields bigint"
     counts = small_table(spark, [], columns)
-    shapes = glob(spark, join_path(output_root, "*", "shape=*"))
+    shapes = glob(spark, join_path(output_root, "*", f"{SHAPE_FOLDER}=*"))
     for dataset in sorted({path.split("/")[-2] for path in shapes}):
         rows = read_dataset(spark, output_root, dataset)
         keys = [name for name in rows.columns if name not in (SOURCE_FILE, CORRUPT_RECORD)]
         filled = F.array(F.lit(False), *[F.isnotnull(quoted(key)) for key in keys])
         by_file = rows.groupBy(SOURCE_FILE, F.lit(dataset)).agg(
             F.count("*"),
-            F.count(Node.of(rows, CORRUPT_RECORD).column),
+            F.count(CORRUPT_RECORD),
             F.sum(F.size(F.array_remove(filled, False))),
         )
         counts = counts.union(by_file)

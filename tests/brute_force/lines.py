@@ -7,26 +7,38 @@ import json
 from tests.brute_force.feed import PATIENT_COLUMNS, SPACE, grouped, table
 
 
-def as_object(line):
+class Written(str):
+    """A JSON number, spelled as in its line."""
+
+
+def as_object(line, number=None):
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        record = json.loads(line, parse_constant=refuse)
+        record = json.loads(line, parse_constant=refuse, parse_int=number, parse_float=number)
     except ValueError:
         return None
     return record if isinstance(record, dict) else None
 
 
+def as_json(value):
+    if isinstance(value, list):
+        return f"[{','.join(map(as_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{as_json(key)}:{as_json(value[key])}" for key in value) + "}"
+    return str(value) if isinstance(value, Written) else json.dumps(value, ensure_ascii=False)
+
+
 def as_text(value):
-    is_text = value is None or isinstance(value, str)
-    return value if is_text else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or type(value) is str else as_json(value)
 
 
 def parsed_lines(data_dir, name):
     """The file, text and object, if it is one, of each line that isn't blank."""
-    rows = [row for row in table(data_dir, name) if row["line_text"].strip(SPACE)]
-    return [(row["file_path"], row["line_text"], as_object(row["line_text"])) for row in rows]
+    number = Written if name == "envelope_lines" else None
+    rows = [(row["file_path"], row["line_text"]) for row in table(data_dir, name)]
+    return [(path, line, as_object(line, number)) for path, line in rows if line.strip(SPACE)]
 
 
 def datasets(data_dir):
