@@ -2,26 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rxintake.functions.json_text import member
+from rxintake.functions.lists import or_empty
 from rxintake.names import quoted
 
 PATIENT_PREFIX = "patient"
 PATIENT_KEY = "patientConcat"
 PATIENT_SEPARATOR = "||"
 
+# The attributes that have no column of their own, as a list of names and values.
+OTHER_ATTRIBUTES = "other_patient_attributes"
+
 
 def patient_columns(names: Iterable[str]) -> list[str]:
     """The names that hold patient attributes, in the order in which they enter the key."""
     return sorted(name for name in names if name.startswith(PATIENT_PREFIX) and name != PATIENT_KEY)
 
 
-def patient_key(names: Iterable[str]) -> Column:
+def attribute_columns(names: Collection[str]) -> list[str]:
+    """All of ``names`` that tell one row of the patient table from another."""
+    return [*patient_columns(names), *{OTHER_ATTRIBUTES}.intersection(names)]
+
+
+def patient_attributes(names: Collection[str]) -> Column:
+    """A row's non-null patient attributes, with or without a column, as sorted (name, value)."""
+    named = [
+        F.struct(F.lit(name).alias("name"), F.col(quoted(name)).cast("string").alias("value"))
+        for name in patient_columns(names)
+    ]
+    others = [or_empty(OTHER_ATTRIBUTES)] if OTHER_ATTRIBUTES in names else []
+    attributes = F.concat(F.array(*named), *others)
+    return F.sort_array(F.filter(attributes, lambda attribute: attribute["value"].isNotNull()))
+
+
+def patient_key(names: Collection[str]) -> Column:
     """Join the non-null patient attributes among ``names``. Empty texts keep their place."""
+    if OTHER_ATTRIBUTES in names:
+        return F.array_join(patient_attributes(names)["value"], PATIENT_SEPARATOR)
     return F.concat_ws(PATIENT_SEPARATOR, *map(quoted, patient_columns(names)))
 
 

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxintake.execution import deal_out, distinct_values, evaluate_once
+from rxintake.execution import deal_out, evaluate_once
 from rxintake.functions.json_text import json_members, member
-from rxintake.functions.patients import PATIENT_KEY, patient_member_names
+from rxintake.functions.patients import (
+    OTHER_ATTRIBUTES,
+    PATIENT_KEY,
+    patient_member_names,
+    patient_members,
+)
 from rxintake.functions.text import is_blank
 from rxintake.names import unique_names
 from rxintake.storage import join_path
@@ -27,12 +34,19 @@ ENVELOPE_FIELDS = {
     "smc": "string",
 }
 
-# The map of an envelope's undeclared members.
+# The map of an envelope's undeclared members, and of those that don't fit their declared type.
 OTHER_MEMBERS = "other_members"
 
 ENVELOPE_FILES = "*.gz"
 
-MAX_PATIENT_COLUMNS = 1000
+# So many undeclared patient attributes get a column each. Any further ones share one.
+MAX_PATIENT_COLUMNS = 64
+
+# The spellings of the typed members that their columns hold without loss.
+_PLAIN_FORMS = {
+    "envelope_id": r"\A(?:0|-?[1-9][0-9]*)\z",
+    "received_at": r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z",
+}
 
 # The endings of files that only one task can read.
 _UNSPLITTABLE = r"\.(gz|gzip|zst|zstd|deflate|snappy|lz4)$"
@@ -84,6 +98,14 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     line, members = F.col("line_text"), F.col("members")
     fields = {key: member(members, key).try_cast(kind) for key, kind in ENVELOPE_FIELDS.items()}
     fields["envelope_id"] = F.coalesce(fields["envelope_id"], F.xxhash64(line))
+
+    def is_other(key: Column, value: Column) -> Column:
+        unfit = [
+            (key == name) & (value.try_cast(ENVELOPE_FIELDS[name]).isNull() | ~value.rlike(form))
+            for name, form in _PLAIN_FORMS.items()
+        ]
+        return ~key.isin(*fields) | (value.isNotNull() & reduce(or_, unfit))
+
     folder_name = F.regexp_extract("file_path", r"(?:^|/)(\d{8})/[^/]+$", 1)
     iso_day = F.regexp_replace(folder_name, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
     return evaluate_once(lines.where(~is_blank(line)), members=json_members(line)).select(
@@ -91,7 +113,7 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
         F.substring_index("file_path", "/", -1).alias("file_name"),
         iso_day.try_cast("date").alias("batch_day"),
         *[value.alias(key) for key, value in fields.items()],
-        F.map_filter(members, lambda key, _: ~key.isin(*fields)).alias(OTHER_MEMBERS),
+        F.map_filter(members, is_other).alias(OTHER_MEMBERS),
         F.when(members.isNull(), line).alias("corrupt_line"),
     )
 
@@ -121,17 +143,23 @@ def stream_landing(
 
 
 def with_new_patient_columns(envelopes: DataFrame) -> DataFrame:
-    """Make a column of every undeclared member whose name starts with ``patient``.
+    """Make columns of the undeclared members whose names start with ``patient``.
 
-    This scans ``envelopes``, so loads call it on their stage and not on the landing files.
-    A name that is taken, ignoring case, gets trailing underscores.
+    The ``MAX_PATIENT_COLUMNS`` most used get one each; a name that is taken, ignoring case, gets
+    trailing underscores. Any others are listed in ``other_patient_attributes``, and enter the
+    patient key all the same. This scans ``envelopes``, so loads call it on their stage.
     """
     if OTHER_MEMBERS not in envelopes.columns:
         return envelopes
     members = F.col(OTHER_MEMBERS)
-    keys = distinct_values(envelopes, F.explode(patient_member_names(members)), MAX_PATIENT_COLUMNS)
+    uses = envelopes.select(F.explode(patient_member_names(members)).alias("key")).groupBy("key")
+    most_used = uses.count().orderBy(F.desc("count"), "key").take(MAX_PATIENT_COLUMNS + 1)
+    keys = sorted(row.key for row in most_used[:MAX_PATIENT_COLUMNS])
     names = unique_names(keys, taken=[*envelopes.columns, PATIENT_KEY])
     columns = [member(members, key).alias(name) for key, name in zip(keys, names)]
+    if len(most_used) > len(keys):
+        others = F.filter(patient_members(members), lambda other: ~other["name"].isin(keys))
+        columns.append(F.when(F.size(others) > 0, others).alias(OTHER_ATTRIBUTES))
     return envelopes.select("*", *columns).drop(OTHER_MEMBERS)
 
 

@@ -139,6 +139,14 @@ def envelopes() -> list[dict]:
             (_recipe(number, codes), "2024-03-01T12:00:00", {"patient": f"p{number}"})
             for number, codes in enumerate(["abc", "cba", "abcde", "abcd", "ab", "aab", "xy"], 1)
         ],
+        *[
+            (text, "2024-03-01T13:00:00", {})
+            for text in (
+                "<!DOCTYPE message []>" + message("doctype", prescribed(product("g-d"))),
+                "\ufeff" + message("marked", prescribed(product("g-m"))),
+                message("unbound", '<metaDataList other:a="1"/>'),
+            )
+        ],
     ]
     rows = [(text, "2024-02-19T10:00:00", columns) for text, columns in first_day] + later
     return [envelope(5 * n - 20, text, at, **columns) for n, (text, at, columns) in enumerate(rows)]
@@ -159,6 +167,27 @@ _BROKEN_LINES = [
 ]
 
 
+# Lines whose numbers a JSON reader would respell, with the text that each must give.
+NUMBERS_AS_WRITTEN = {
+    '{"patient_zip":1.50}': "1.50",
+    '{"patient_zip":1.5}': "1.5",
+    '{"patient":"1.0 \\" -2","patient_zip":1e3}': "1e3",
+    '{"patient_zip": -0}': "-0",
+    '{"patient_zip":12345678901234567890.5}': "12345678901234567890.5",
+    '{"patient_zip":[1.10,{"a":"2.0","b":1E999}]}': '[1.10,{"a":"2.0","b":1E999}]',
+}
+
+# A good line all of whose keys are names that the pass-through uses, or once used, itself.
+BOOKKEEPING_KEYS = {
+    "_corrupt_record": "fine",
+    "_file_path": "mine",
+    "delivery": "express",
+    "intake_delivery": "late",
+    "intake_shape": "round",
+    "shape": "box",
+}
+
+
 def envelope_lines() -> dict[str, list[str]]:
     records = [
         {"smc": encoded(RICH), "patient_birth_year": 1970, "patient": "p1", "operation": "create"},
@@ -170,7 +199,7 @@ def envelope_lines() -> dict[str, list[str]]:
     lines = list(map(json.dumps, records))
     return {
         "landing/relay/202402/20240219/a b+c.json.gz": [*lines, *_BROKEN_LINES, "plain text"],
-        "landing/relay/202403/20240301/b.json.gz": lines[:2],
+        "landing/relay/202403/20240301/b.json.gz": [*lines[:2], *NUMBERS_AS_WRITTEN],
     }
 
 
@@ -181,6 +210,7 @@ def feed_lines() -> dict[str, list[str]]:
         '{"claimId":2,"dispensationGUID":"g-mix","amount":1.5,"status":"Paid"}',
         '{"claimId":null,"dispensationGUID":"unknown","status":"paid"}',
         '{"claimId":3,"dispensationGUID":null,"amount":-0.0,"insurer":{"plan":null}}',
+        '{"claimId":4,"dispensationGUID":"in-words","amount":"12.5","status":"paid"}',
     ]
     shapes = [
         '{"mixed":1,"blank":"","never":null,"lots":[],"big":1,"a.b":1,"twice":1,"twice":2}',
@@ -194,6 +224,8 @@ def feed_lines() -> dict[str, list[str]]:
         "landing/other/claims_old.20240219.00.json": claims[2:3],
         **{f"landing/other/shapes.2024022{n}.00.json": [line] for n, line in enumerate(shapes)},
         "landing/other/shapes.20240229.00.json": [""],
+        "landing/other/keys.20240219.00.json": ['{"id":1,"ID":2}', json.dumps(BOOKKEEPING_KEYS)],
+        "landing/other/keys.20240220.00.json": ['{"id":3,"in":{"x":1,"X":2}}', "cut"],
         "landing/other/junk.20240219.00.json": ["only text"],
     }
 

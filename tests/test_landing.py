@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rxintake.execution import session_settings
 from rxintake.sources.landing import read_envelope_files, read_lines, with_new_patient_columns
+from tests.awkward import NUMBERS_AS_WRITTEN
 from tests.builders import write_lines
 from tests.comparison import assert_rows, largest_share, rows_of
 
@@ -29,6 +30,12 @@ def test_declared_members_are_typed_and_broken_lines_stay_visible(spark, tmp_pat
     assert_rows(place, [("a b%.json.gz", date(2024, 3, 31))])
 
 
+def test_numbers_keep_their_spelling(spark, tmp_path):
+    write_lines(tmp_path / "a.json", NUMBERS_AS_WRITTEN)
+    codes = read_envelope_files(spark, str(tmp_path)).select("patient_zip")
+    assert_rows(codes, zip(NUMBERS_AS_WRITTEN.values()))
+
+
 def test_new_patient_members_become_columns(spark, tmp_path):
     records = [{"patientInsurer": "i"}, {"patient_ZIP": 1, "patientConcat": "c", "outpatient": "o"}]
     write_lines(tmp_path / "a.json", map(json.dumps, records))
