@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY
-from rxintake.names import quoted
+from rxintake.names import quoted, unique_names
+
+# A key filter has at most this many words of 64 bits, however many keys set them.
+_FILTER_WORDS = 1 << 22
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -41,6 +44,21 @@ def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFr
     return rows.alias("rows").join(known.alias("known"), same, "left_anti")
 
 
+def narrowed_to(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``stored`` rows that have the key of a ``wanted`` row, nulls equal, and few others.
+
+    The wanted keys set bits in a filter of bounded size, which is broadcast to the scan. A join
+    that follows thus shuffles what the new rows concern, and not the whole history.
+    """
+    word, bits = unique_names(["word", "bits"], stored.columns)
+    code = F.xxhash64(*map(quoted, key))
+    own_word = F.pmod(F.shiftright(code, 6), F.lit(_FILTER_WORDS))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    words = wanted.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits))
+    is_set = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bit) != 0)
+    return stored.join(F.broadcast(words), is_set, "left_semi")
+
+
 def _pick(
     rows: DataFrame,
     key: Sequence[str],

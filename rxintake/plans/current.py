@@ -1,11 +1,15 @@
-"""The current state of each dispensation, after all creates, updates and deletes."""
+"""The current state of each dispensation, after all creates, updates and deletes.
+
+The stored table has a partition for each landing day, with the last copy of each GUID that the day
+brought. A merge reads and writes only its own day, and readers let the days' copies compete.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxintake.execution import distinct_values
+from rxintake.execution import clustered, distinct_values
 from rxintake.functions.operations import is_delete, precedence
 from rxintake.message import ARRIVAL_ORDER, GUID
 from rxintake.operators.dedupe import last_per_key
@@ -15,10 +19,6 @@ from rxintake.sinks import replace_partitions
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import day_by_day, join_path, read_or_empty, scratch_folder, stage
 
-# The partition of the stored table: the landing day on which a GUID entered it. A row never
-# moves, so a merge rewrites only the days whose dispensations it amends.
-HOME_DAY = "home_day"
-
 STATE_COLUMNS = f"""
     {GUID} string, envelope_id bigint, position int, messageID string, messageCreateDate string,
     nihiiPharmacyNumber string, patient string, cnk string, numberOfUnits int, operation string
@@ -60,27 +60,31 @@ def merge_days(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
     """Merge envelopes into the table at ``path``, committing one landing day after another.
 
     A delete stays as a tombstone, so that a late create cannot revive its dispensation. Merging
-    a day again, or merging days in another order, gives the same dispensations. However many
-    days there are, the table's GUIDs are searched only once.
+    a day again, or merging days in another order, gives the same dispensations.
     """
-    for _, changes in day_by_day(_daily_changes(envelopes, xsds, path), "batch_day"):
+    for _, changes in day_by_day(_daily_winners(changes_in(envelopes, xsds)), "batch_day"):
         _merge(changes, path)
 
 
 def merge_at_once(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
-    """Like :func:`merge_days`, but in one commit, so that a backfill rewrites nothing twice."""
+    """Like :func:`merge_days`, but in one commit, which is quicker for a backfill."""
     with scratch_folder(envelopes.sparkSession, "changes") as scratch:
-        _merge(stage(_daily_changes(envelopes, xsds, path), join_path(scratch, "changes")), path)
+        _merge(stage(changes_in(envelopes, xsds), join_path(scratch, "changes")), path)
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Rewrite the days without their beaten copies. Run it now and then; no state changes."""
+    replace_partitions(clustered(read_states(spark, path), "batch_day"), path, "batch_day")
 
 
 def read_states(spark: SparkSession, path: str) -> DataFrame:
-    """The stored state of every GUID, tombstones included."""
-    return read_or_empty(spark, path, f"{STATE_COLUMNS}, {HOME_DAY} date")
+    """The state of every GUID, tombstones included, with the landing day that brought it."""
+    return last_per_key(_read_copies(spark, path), [GUID], [*precedence(), "batch_day"])
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The stored dispensations that are not deleted."""
-    return standing(read_states(spark, path).drop(HOME_DAY))
+    return standing(read_states(spark, path).drop("batch_day"))
 
 
 def standing(states: DataFrame) -> DataFrame:
@@ -88,18 +92,15 @@ def standing(states: DataFrame) -> DataFrame:
     return states.where(~is_delete()).drop("position", "operation")
 
 
-def _daily_changes(envelopes: DataFrame, xsds: XsdSet, path: str) -> DataFrame:
-    """Each GUID's last copy of each landing day, with the partition that it belongs in."""
-    daily = last_per_key(changes_in(envelopes, xsds), [GUID, "batch_day"], precedence())
-    homes = read_states(envelopes.sparkSession, path).select(GUID, HOME_DAY)
-    # By now a GUID has at most one row for each day.
-    home = F.coalesce(HOME_DAY, F.min("batch_day").over(Window.partitionBy(GUID)))
-    return daily.join(homes, GUID, "left").withColumn(HOME_DAY, home)
+def _read_copies(spark: SparkSession, path: str) -> DataFrame:
+    return read_or_empty(spark, path, f"{STATE_COLUMNS}, batch_day date")
+
+
+def _daily_winners(copies: DataFrame) -> DataFrame:
+    return last_per_key(copies, [GUID, "batch_day"], precedence())
 
 
 def _merge(changes: DataFrame, path: str) -> None:
-    """One range shuffle both meets each change with its row and lays out the new files."""
-    amended_days = distinct_values(changes, HOME_DAY)
-    stored = read_states(changes.sparkSession, path).where(F.col(HOME_DAY).isin(amended_days))
-    candidates = stored.unionByName(changes.drop("batch_day")).repartitionByRange(HOME_DAY, GUID)
-    replace_partitions(last_per_key(candidates, [HOME_DAY, GUID], precedence()), path, HOME_DAY)
+    is_concerned = F.col("batch_day").isin(distinct_values(changes, "batch_day"))
+    copies = _read_copies(changes.sparkSession, path).where(is_concerned).unionByName(changes)
+    replace_partitions(_daily_winners(copies), path, "batch_day")

@@ -1,7 +1,8 @@
 """A history of each patient's attributes, with the period in which each state held.
 
-The table is partitioned by ``valid_to``. A merge reads and rewrites only the open periods, and
-adds one partition for those that it closes; older history is never touched.
+A merge writes one partition, ``merged_on``, with the periods that its day closes and opens. The
+closed form of a period supersedes the open one on reading. Patients who haven't changed cost no
+write, and those who don't appear on the day no shuffle.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxintake.execution import clustered
+from rxintake.operators.dedupe import narrowed_to
 from rxintake.operators.validate import accepted, validate
 from rxintake.sinks import replace_partitions
 from rxintake.sources.xsd import XsdSet
@@ -19,6 +20,8 @@ from rxintake.storage import day_by_day, read_or_empty
 
 ATTRIBUTES = ("patient_birth_year", "patient_sex", "patient_zip")
 
+_MERGED_ON = "merged_on"
+
 _COLUMNS = {
     "patient": "string",
     "valid_from": "date",
@@ -48,9 +51,12 @@ def merge_day(states: DataFrame, day: date, path: str) -> None:
     leaves the history as it was.
     """
     since, until, state = F.col("valid_from"), F.col("valid_to"), F.col("state")
-    recent = read_history(states.sparkSession, path).where(until.isNull() | (until == day))
-    stored = recent.select("patient", since, F.struct(*ATTRIBUTES).alias("state"))
     reported = states.where(F.col("batch_day") == day).select("patient", state)
+    records, is_same_day = _read_records(states.sparkSession, path), F.col(_MERGED_ON) == day
+    concerned = narrowed_to(records.where(~is_same_day), reported, ["patient"])
+    stored = concerned.union(records.where(is_same_day)).select(
+        "patient", since, F.struct(*ATTRIBUTES).alias("state")
+    )
     patients = (
         stored.unionByName(reported, allowMissingColumns=True)
         .groupBy("patient")
@@ -61,20 +67,26 @@ def merge_day(states: DataFrame, day: date, path: str) -> None:
             F.max(F.when(since.isNull(), state)).alias("reported"),
         )
     )
-    periods = patients.select("patient", F.inline(_periods(day)))
-    rows = periods.select("patient", since, "state.*", until)
-    replace_partitions(clustered(rows, "valid_to"), path, "valid_to")
+    touched = patients.where(F.isnotnull("reported") | F.isnotnull("merged"))
+    periods = touched.select("patient", F.inline(_periods(day)))
+    rows = periods.select("patient", since, until, "state.*", F.lit(day).alias(_MERGED_ON))
+    replace_partitions(rows, path, _MERGED_ON)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """All periods of all patients. ``valid_to`` is null for the one that still holds."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+    periods = _read_records(spark, path).groupBy("patient", "valid_from", *ATTRIBUTES)
+    return periods.agg(F.max("valid_to").alias("valid_to")).select(*_COLUMNS)
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**_COLUMNS, _MERGED_ON: "date"}.items())
     is_withdrawn = F.col("valid_from").eqNullSafe(F.col("valid_to"))
-    return read_or_empty(spark, path, schema).where(~is_withdrawn).select(*_COLUMNS)
+    return read_or_empty(spark, path, schema).where(~is_withdrawn)
 
 
 def _periods(day: date) -> Column:
-    """A patient's periods that reach ``day``.
+    """The periods of a patient that ``day`` closes and opens.
 
     A state that a second merge of the day corrects stays as a period of no length. That has the
     day's partition rewritten even if no period ends on the day any more.
@@ -87,9 +99,8 @@ def _periods(day: date) -> Column:
     before, merged = F.col("before"), F.col("merged")
     state = F.coalesce("reported", merged)
     changed = state.isNotNull() & ~state.eqNullSafe(before["state"])
-    earlier = period(before["state"], before["valid_from"], F.when(changed, today))
     periods = F.array(
-        F.when(before.isNotNull(), earlier),
+        F.when(changed & before.isNotNull(), period(before["state"], before["valid_from"], today)),
         F.when(changed, period(state, today, never)),
         F.when(merged != state, period(merged, today, today)),
     )

@@ -13,13 +13,13 @@ from rxintake.execution import clustered
 from rxintake.functions.patients import PATIENT_KEY, patient_key
 from rxintake.functions.text import as_day
 from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, GUID
-from rxintake.operators.dedupe import absent_from, first_per_key
+from rxintake.operators.dedupe import absent_from, first_per_key, narrowed_to
 from rxintake.operators.dispense import dispensations
 from rxintake.operators.validate import accepted_messages
 from rxintake.plans.tables import LEADING_COLUMNS
 from rxintake.sinks import append_parquet
 from rxintake.sources.xsd import XsdSet
-from rxintake.storage import day_by_day, read_or_empty
+from rxintake.storage import day_by_day, join_path, read_or_empty, scratch_folder, stage
 
 SESSION_DAY = "session_day"
 
@@ -28,14 +28,17 @@ def add_days(envelopes: DataFrame, xsds: XsdSet, path: str) -> None:
     """Add the earliest copy of each key that the table at ``path`` lacks.
 
     One landing day is committed after another, and a day that is added again adds nothing. A
-    resend may name another session day, so the key columns of all stored days are consulted,
-    but only once however many landing days are added.
+    resend may name another session day, so the key columns of all stored days are scanned, once
+    for all landing days. Only the stored keys of the messages that came again are shuffled.
     """
+    spark = envelopes.sparkSession
     rows = session_day_rows(dispensations(accepted_messages(envelopes, xsds, GUID)))
-    earliest = first_per_key(rows, DISPENSATION_KEY, ["batch_day", *ARRIVAL_ORDER])
-    stored = read_or_empty(envelopes.sparkSession, path, rows.schema)
-    for _, new_rows in day_by_day(absent_from(earliest, stored, DISPENSATION_KEY), "batch_day"):
-        append_parquet(clustered(new_rows, SESSION_DAY), path, SESSION_DAY)
+    with scratch_folder(spark, "session-days") as scratch:
+        earliest = first_per_key(rows, DISPENSATION_KEY, ["batch_day", *ARRIVAL_ORDER])
+        earliest = stage(earliest, join_path(scratch, "earliest"))
+        stored = narrowed_to(read_or_empty(spark, path, rows.schema), earliest, ["messageID"])
+        for _, new_rows in day_by_day(absent_from(earliest, stored, DISPENSATION_KEY), "batch_day"):
+            append_parquet(clustered(new_rows, SESSION_DAY), path, SESSION_DAY)
 
 
 def session_day_rows(copies: DataFrame) -> DataFrame:
