@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -43,16 +45,34 @@ def start(
         return writer.option("checkpointLocation", join_path(folder, "_checkpoint")).start()
 
 
+def with_delivery_number(rows: DataFrame, name: str) -> DataFrame:
+    """Mark each row of a stream with the number of its delivery, which only its task knows."""
+
+    @F.arrow_udf("bigint")
+    def number(placeholders: pa.Array) -> pa.Array:
+        current = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        return pa.repeat(current, len(placeholders))
+
+    return rows.withColumn(name, number(F.lit(True)))
+
+
 def delivery_name(number: int) -> str:
     """A delivery's folder, which Spark reads as a partition."""
     return f"{DELIVERY}={number}"
 
 
 def write_delivery(rows: DataFrame, table: str, number: int) -> None:
-    """Add a delivery to a table that is only ever read whole."""
+    """Add a delivery to a table that is read whole or by :func:`read_deliveries`."""
     write_parquet(rows, join_path(table, delivery_name(number)))
 
 
+def read_deliveries(
+    spark: SparkSession, table: str, schema: StructType | str, numbers: Iterable[int]
+) -> DataFrame:
+    """What these deliveries wrote. No other is listed."""
+    return spark.read.schema(schema).parquet(*[join_path(table, delivery_name(n)) for n in numbers])
+
+
 def write_by_day(rows: DataFrame, table: str, number: int, day: Column) -> None:
     """Add a delivery to a table of which later ones consult a few days; see :func:`read_days`."""
     dated = rows.withColumns({DAY: day, DELIVERY: F.lit(number)})

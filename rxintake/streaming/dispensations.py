@@ -1,34 +1,33 @@
 """Live views of the dispensations in a stream of envelopes. Neither drops anything as late.
 
 Both keep an aggregate for each key as their state, so a storm of resends is reduced in each task
-before the shuffle. Every copy is marked with its delivery's time, which Spark logs and reuses on
-a repeat. That mark tells what a delivery has changed.
+before the shuffle. Every copy is marked with the number of its delivery, and that mark tells what
+a delivery has changed. No result depends on a clock.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxintake.execution import distinct_values
 from rxintake.functions.operations import is_delete, precedence
 from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY, GUID
-from rxintake.operators.dedupe import last_per_key
+from rxintake.operators.dedupe import last_per_key, narrowed_to
 from rxintake.operators.dispense import dispensations
 from rxintake.operators.validate import accepted_messages
 from rxintake.plans.current import STATE_COLUMNS, changes_in, standing
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import join_path, read_or_empty, scratch_folder, stage
 from rxintake.streaming.deliveries import (
-    DAY,
     DELIVERY,
-    read_days,
+    read_deliveries,
     read_snapshot,
     start,
-    write_by_day,
+    with_delivery_number,
     write_delivery,
     write_snapshot,
 )
@@ -41,7 +40,6 @@ _FIRST_COPY_COLUMNS = f"""
     envelope_id bigint, cnk string, numberOfUnits int
 """
 _TOTAL_COLUMNS = "nihiiPharmacyNumber string, n_live bigint, n_deleted bigint, n_units bigint"
-_MILLIS_PER_DAY = 86_400_000
 
 
 def start_first_copies(
@@ -51,7 +49,7 @@ def start_first_copies(
     copies = dispensations(accepted_messages(envelopes, xsds, GUID, "cnk", "numberOfUnits"))
     copy = F.struct("envelope_id", "product.cnk", "product.dispensation.numberOfUnits")
     keys = (
-        _marked(copies)
+        with_delivery_number(copies, "delivered")
         .groupBy(*DISPENSATION_KEY)
         .agg(
             F.min_by(copy, F.struct(*ARRIVAL_ORDER)).alias("copy"),
@@ -78,13 +76,13 @@ def start_live_totals(
 
     A copy that becomes its GUID's winner is appended to ``folder/winners``. It adds its share to
     ``folder/totals``, and the share of the winner that it beats is taken out. Nothing stored is
-    rewritten but the totals, and old winners are read only as far back as amendments reach.
+    rewritten but the totals. The state knows which deliveries brought each GUID, and a beaten
+    winner is looked for in just those.
     """
-    copies = _marked(changes_in(envelopes, xsds).drop("batch_day"))
+    copies = with_delivery_number(changes_in(envelopes, xsds).drop("batch_day"), "delivered")
     guids = copies.groupBy(GUID).agg(
         F.max_by(F.struct("*"), F.struct(*precedence(), -F.col("delivered"))).alias("winner"),
-        F.min("delivered").alias("first_delivered"),
-        F.max("delivered").alias("last_delivered"),
+        F.collect_set("delivered").alias("deliveries"),
     )
     writer = guids.writeStream.outputMode("update").foreachBatch(partial(_apply_winners, folder))
     return start(envelopes.sparkSession, writer, folder, every)
@@ -97,16 +95,16 @@ def read_live_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_live_dispensations(spark: SparkSession, folder: str) -> DataFrame:
     """The dispensations behind the live totals: each GUID's winner, unless that is a delete."""
-    winners = read_or_empty(spark, join_path(folder, WINNERS), STATE_COLUMNS).drop(DAY, DELIVERY)
+    winners = read_or_empty(spark, join_path(folder, WINNERS), STATE_COLUMNS).drop(DELIVERY)
     return standing(last_per_key(winners, [GUID], precedence()))
 
 
 def _apply_winners(folder: str, updated: DataFrame, number: int) -> None:
     spark, log, totals = updated.sparkSession, join_path(folder, WINNERS), join_path(folder, TOTALS)
-    changed = updated.where(F.col("winner.delivered") == F.col("last_delivered"))
+    changed = updated.where(F.col("winner.delivered") == number)
     with scratch_folder(spark, "winners") as scratch:
-        won = stage(changed.select("winner.*", "first_delivered"), join_path(scratch, WINNERS))
-        write_by_day(won, log, number, _day_of("delivered"))
+        won = stage(changed.select("winner.*", "deliveries"), join_path(scratch, WINNERS))
+        write_delivery(won.drop("deliveries").hint("rebalance"), log, number)
         sums = (
             read_snapshot(spark, totals, _TOTAL_COLUMNS, number - 1)
             .unionByName(_shares(won, sign=1))
@@ -119,10 +117,10 @@ def _apply_winners(folder: str, updated: DataFrame, number: int) -> None:
 
 def _beaten_by(won: DataFrame, log: str, number: int) -> DataFrame:
     """The previous winners of those GUIDs that earlier deliveries brought too."""
-    amended = won.where(F.col("first_delivered") < F.col("delivered"))
-    first, last = amended.agg(F.min(_day_of("first_delivered")), F.max(_day_of("delivered"))).head()
-    days = [first + timedelta(offset) for offset in range((last - first).days + 1)] if first else []
-    earlier = read_days(won.sparkSession, log, won.schema, days, before=number)
+    amended = won.where(F.size("deliveries") > 1)
+    numbers = distinct_values(amended, F.explode(F.array_remove("deliveries", number)))
+    logged = read_deliveries(won.sparkSession, log, f"{STATE_COLUMNS}, delivered bigint", numbers)
+    earlier = narrowed_to(logged, amended, [GUID])
     return last_per_key(earlier.join(amended, GUID, "left_semi"), [GUID], ["delivered"])
 
 
@@ -134,11 +132,3 @@ def _shares(winners: DataFrame, sign: int) -> DataFrame:
         (sign - live).alias("n_deleted"),
         (live * F.zeroifnull("numberOfUnits")).alias("n_units"),
     )
-
-
-def _marked(copies: DataFrame) -> DataFrame:
-    return copies.withColumn("delivered", F.unix_millis(F.current_timestamp()))
-
-
-def _day_of(mark: str) -> Column:
-    return F.date_from_unix_date(F.floor(F.col(mark) / _MILLIS_PER_DAY).cast("int"))

@@ -36,6 +36,7 @@ from rxintake.streaming.deliveries import (
 
 LATE_ENVELOPES = "late_envelopes"
 TIMELY_MESSAGES = "timely_messages"
+UNSTAMPED_ENVELOPES = "unstamped_envelopes"
 
 _SUMMARY = "summary"
 _REASONS = (MISSING_PAYLOAD, BAD_BASE64, INVALID_XML)
@@ -100,8 +101,9 @@ def start_pharmacy_hours(
 ) -> StreamingQuery:
     """File accepted messages under their pharmacy and hour of session time.
 
-    An envelope that arrives more than ``grace`` after its session goes to ``late_envelopes``.
-    Lateness is the envelope's own and not a watermark's, so the order of deliveries is irrelevant.
+    An envelope that arrives more than ``grace`` after its session goes to ``late_envelopes``, and
+    one without a time of arrival to ``unstamped_envelopes``. Lateness is the envelope's own and not
+    a watermark's, so the order of deliveries is irrelevant.
     """
     session_time = as_clock_time("sessionDateTime")
     rows = (
@@ -138,12 +140,14 @@ def _file_delivery(folder: str, rows: DataFrame, number: int) -> None:
     with scratch_folder(spark, "sessions") as scratch:
         staged = stage(rows, join_path(scratch, "sessions"))
         late = staged.where("is_late").drop("is_late")
+        unstamped = staged.where(F.isnull("is_late")).drop("is_late")
         timely = staged.where(~F.col("is_late")).select(*_PHARMACY_HOUR, "messageID")
         noted = read_days(spark, table, timely.schema, distinct_values(timely, day), before=number)
         new = absent_from(timely.distinct(), noted, timely.columns)
         writes = [
             partial(write_by_day, new, table, number, day),
             partial(write_delivery, late, join_path(folder, LATE_ENVELOPES), number),
+            partial(write_delivery, unstamped, join_path(folder, UNSTAMPED_ENVELOPES), number),
         ]
         run_concurrently(spark, writes)
 
