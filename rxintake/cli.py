@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from rxintake.plans import current, patient_history, session_days
 from rxintake.plans.ingest import MESSAGE_SOURCE, ingest, ingest_days
-from rxintake.plans.load import load_stage, publish_batch
+from rxintake.plans.load import load_stage, publish_batch, publish_days
 from rxintake.plans.options import LoadOptions
 from rxintake.plans.outputs import read_tables
-from rxintake.plans.replay import replay_quarantine
+from rxintake.plans.replay import replay_quarantine, upgrade_load
 from rxintake.plans.tables import new_stamp
+from rxintake.plans.writing import compact_outputs
 from rxintake.queries.catalogue import all_queries
 from rxintake.reports.integrity import check_tables, compare_loads
 from rxintake.sinks import write_parquet
@@ -39,14 +40,16 @@ _MERGES = {
 }
 
 _VALIDATING_STREAMS = {
-    "load": start_load,
     "first-copies": dispensations.start_first_copies,
     "live-totals": dispensations.start_live_totals,
     "rejections": monitors.start_hourly_rejections,
     "pharmacy-hours": monitors.start_pharmacy_hours,
-    "verdict-log": resends.start_verdict_log,
+    "resend-pairs": resends.start_resend_pairs,
 }
-_STREAMS = (*_VALIDATING_STREAMS, "paths", "resend-pairs", "pass-through")
+_STREAMS = ("load", *_VALIDATING_STREAMS, "paths", "pass-through")
+
+# The fields of LoadOptions that a flag of their name turns on.
+_SWITCHES = ("infer_schema", "legacy_fingerprint", "boxed_values", "record_fields")
 
 _SHOWN_ROWS = 100
 
@@ -79,13 +82,32 @@ def _load_stage(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Load envelope files as one batch into six managed tables."""
     envelopes = read_envelope_files(spark, args.input)
-    publish_batch(envelopes, args.database, _xsds(spark, args), args.location)
+    publish_batch(envelopes, args.database, _xsds(spark, args), args.location, _options(args))
+
+
+def _publish_days(spark: SparkSession, args: Namespace) -> None:
+    """Publish the loaded days under OUTPUT together as six managed tables."""
+    publish_days(spark, args.output, args.days, args.database, args.location)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
-    """Validate a batch's quarantine again, and add what now passes to its tables."""
-    outcomes = replay_quarantine(spark, args.folder, _xsds(spark, args), args.xsd_file)
-    _show(outcomes.groupBy("reason", "released").agg(F.count("*"), F.sum("n_inserted")))
+    """Validate the batches' quarantines under one XSD, and add what passes to their tables."""
+    _show_outcomes(replay_quarantine(spark, args.folders, _xsds(spark, args), args.xsd_file))
+
+
+def _upgrade(spark: SparkSession, args: Namespace) -> None:
+    """Give loaded batches the columns of wider XSDs, and the messages that these accept."""
+    _show_outcomes(upgrade_load(spark, args.folders, _xsds(spark, args)))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the many small files of streamed days into few."""
+    compact_outputs(spark, args.folders)
+
+
+def _compact_current(spark: SparkSession, args: Namespace) -> None:
+    """Remove the beaten copies from a table of current dispensations."""
+    current.compact(spark, args.table)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -95,11 +117,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Start or resume a streaming job on a landing root, a verdict log or other JSON files."""
+    """Start or resume a streaming job on a landing root or on other JSON files."""
     if args.job == "pass-through":
         query = start_pass_through(spark, args.input, args.output, every=args.every)
-    elif args.job == "resend-pairs":
-        query = resends.start_resend_pairs(spark, args.input, args.output, every=args.every)
+    elif args.job == "load":
+        envelopes, xsds = stream_landing(spark, args.input, args.files), _xsds(spark, args)
+        query = start_load(envelopes, xsds, args.output, args.every, _options(args))
     elif args.job == "paths":
         envelopes = stream_landing(spark, args.input, args.files)
         query = monitors.start_path_register(envelopes, args.output, every=args.every)
@@ -149,9 +172,12 @@ def _parser() -> ArgumentParser:
     load_days.add_argument("--resume", action="store_true", help="skip days that are complete")
     command("load-stage", _load_stage, "stage", "output")
     publish = command("publish", _publish, "input", "database")
-    publish.add_argument("--location", help="where to create the database if it is absent")
-    replay = command("replay", _replay, "folder")
+    publish_all = command("publish-days", _publish_days, "output", "database")
+    replay = command("replay", _replay)
     replay.add_argument("--xsd-file", choices=XSD_FILES, default=NEW_XSD)
+    upgrade = command("upgrade", _upgrade)
+    compact = command("compact", _compact)
+    command("compact-current", _compact_current, "table")
     merge = command("merge", _merge, "landing", "table")
     merge.add_argument("--kind", choices=_MERGES, required=True)
     stream = command("stream", _stream, "input", "output")
@@ -164,16 +190,23 @@ def _parser() -> ArgumentParser:
     query.add_argument("data")
     query.add_argument("--output", help="write the whole result here, and show nothing")
 
-    for subparser in (load, load_days):
+    parser.set_defaults(stamp=None, audit=None)
+    for subparser in (load, load_days, publish):
         subparser.add_argument("--stamp", help="the BatchDate of all rows; by default the time")
+    for subparser in (load, load_days):
         subparser.add_argument("--audit", help="a Parquet table to add audit records to")
-        subparser.add_argument("--infer-schema", action="store_true")
-        subparser.add_argument("--legacy-fingerprint", action="store_true")
-    for subparser in (load_days, merge):
+    for subparser in (load, load_days, publish, stream):
+        for switch in _SWITCHES:
+            subparser.add_argument(f"--{switch.replace('_', '-')}", action="store_true")
+    for subparser in (publish, publish_all):
+        subparser.add_argument("--location", help="where to create the database if it is absent")
+    for subparser in (replay, upgrade, compact):
+        subparser.add_argument("folders", nargs="+", help="the folders of loaded batches")
+    for subparser in (load_days, publish_all, merge):
         subparser.add_argument("days", nargs="+", type=date.fromisoformat, help="as YYYY-MM-DD")
     for subparser in (load_days, merge, stream):
         subparser.add_argument("--files", default=ENVELOPE_FILES, help="the files of a day folder")
-    for subparser in (load, load_days, publish, replay, merge, stream):
+    for subparser in (load, load_days, publish, replay, upgrade, merge, stream):
         subparser.add_argument("--xsds", help=f"the folder with {' and '.join(XSD_FILES)}")
     return parser
 
@@ -190,12 +223,12 @@ def _xsds(spark: SparkSession, args: Namespace) -> XsdSet:
 
 
 def _options(args: Namespace) -> LoadOptions:
-    return LoadOptions(
-        stamp=args.stamp or new_stamp(),
-        infer_schema=args.infer_schema,
-        legacy_fingerprint=args.legacy_fingerprint,
-        audit_path=args.audit,
-    )
+    switches = {name: getattr(args, name) for name in _SWITCHES}
+    return LoadOptions(stamp=args.stamp or new_stamp(), audit_path=args.audit, **switches)
+
+
+def _show_outcomes(outcomes: DataFrame) -> None:
+    _show(outcomes.groupBy("reason", "released").agg(F.count("*"), F.sum("n_inserted")))
 
 
 def _show(rows: DataFrame) -> None:

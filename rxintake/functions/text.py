@@ -11,8 +11,13 @@ WHITESPACE = " \t\r\n"
 # The namespace prefixes that senders put on tags, in the order in which they are removed.
 NAMESPACE_PREFIXES = ("ns2:", "ns3:", "ns4:")
 
-# A document type declaration in the prolog that says more than the root's name.
-_DTD = r"(?s)\A(?:\s++|<\?.*?\?>|<!--.*?-->)*+<!DOCTYPE\s++[^\s>\[]++\s*+[^>]"
+# A document type declaration that names an external subset, or declares anything but elements.
+ACTIVE_DTD = (
+    r"(?s)\A\uFEFF?(?:\s++|<\?.*?\?>|<!--.*?-->)*+<!DOCTYPE\s++[^\s>\[]++\s*+"
+    r"(?:\[(?:\s++|<\?.*?\?>|<!--.*?-->|<!ELEMENT\s[^<>%]*+>)*+\]\s*+)?+[^>]"
+)
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 # A CDATA section, which is captured, or a comment or processing instruction.
 _REMARK = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>"
@@ -41,9 +46,16 @@ def tag_value(text: Column | str, tag: str) -> Column:
     return trimmed(F.regexp_extract(element, ">([^<]*)<", 1))
 
 
-def has_dtd(text: Column) -> Column:
-    """True if the text brings a DTD, which could make a parser open files or URLs."""
-    return text.contains("<!DOCTYPE") & text.rlike(_DTD)
+def parser_input(text: Column) -> Column:
+    """What an XML parser may read: the text without a leading byte order mark.
+
+    It is null if the text brings a DTD that could make a parser open files or expand entities.
+    """
+    return (
+        F.when(text.contains("<!DOCTYPE") & text.rlike(ACTIVE_DTD), None)
+        .when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2)))
+        .otherwise(text)
+    )
 
 
 def may_have_remarks(text: Column) -> Column:

@@ -126,6 +126,9 @@ OPTIONAL_SUBTREES = {
     "pharmaceuticalCareActivities": _ACTIVITIES,
 }
 
+# All subtrees that have a table of their own.
+TABLE_SUBTREES = _record(product=_PRODUCT, **OPTIONAL_SUBTREES)
+
 _EVENT = _record(
     id=_TEXT,
     sessionDateTime=_TEXT,
@@ -162,17 +165,17 @@ _IDENTIFYING_ELEMENTS = (
 )
 
 
-def message_with(*elements: str) -> StructType:
-    """Cut the message schema down to its identifying elements and the given ones.
+def message_with(*elements: str, whole: StructType = MESSAGE) -> StructType:
+    """Cut the ``whole`` message schema down to its identifying elements and the given ones.
 
     Spark does not prune fields inside ``from_xml``, so a job that needs little says so here.
     An element is named by the end of its dotted path, such as ``cnk`` or ``hcparty.name``, and
     comes with all that lies below it.
     """
-    unknown = [element for element in elements if _cut(MESSAGE, "", [element]) is None]
+    unknown = [element for element in elements if _cut(whole, "", [element]) is None]
     if unknown:
         raise ValueError(f"unknown message elements: {unknown}")
-    return _cut(MESSAGE, "", [*_IDENTIFYING_ELEMENTS, *elements])
+    return _cut(whole, "", [*_IDENTIFYING_ELEMENTS, *elements])
 
 
 def _cut(kind: DataType, path: str, wanted: list[str]) -> DataType | None:

@@ -3,24 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from rxintake.functions.constants import looked_up
 from rxintake.message import TEXT_FIELD
+from rxintake.operators.align import as_struct, item_type
 from rxintake.operators.decode import TEXT
 from rxintake.operators.xml_nodes import distinct_nodes
 
@@ -29,24 +20,8 @@ TEXT_LEAVES = ("cnk",)
 
 MAX_SCHEMA_PATHS = 10_000
 
-_SPARK_TYPES = {
-    "string": StringType(),
-    "int": IntegerType(),
-    "bigint": LongType(),
-    "double": DoubleType(),
-    "boolean": BooleanType(),
-}
-
 # The forms that a value can take, as bits, so that a path's forms combine with one OR.
-_ZERO_OR_ONE, _SHORT, _LONG, _FRACTION, _TRUE_OR_FALSE, _OTHER = (1 << bit for bit in range(6))
-
-# The forms that each type other than text can hold.
-_HELD_FORMS = {
-    "int": _ZERO_OR_ONE | _SHORT,
-    "bigint": _ZERO_OR_ONE | _SHORT | _LONG,
-    "double": _ZERO_OR_ONE | _SHORT | _LONG | _FRACTION,
-    "boolean": _ZERO_OR_ONE | _TRUE_OR_FALSE,
-}
+_WHOLE, _FRACTION, _TRUE_OR_FALSE, _OTHER = (1 << bit for bit in range(4))
 
 NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 
@@ -56,40 +31,35 @@ def dotted(path: Column | str) -> Column:
     return F.translate(path, "/@", "._")
 
 
-def infer_paths(texts: DataFrame) -> DataFrame:
+def infer_paths(texts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row for each path in the well-formed texts, leaving out namespaced ones.
 
     A path ``is_array`` if some parent holds it twice, and ``is_struct`` if it somewhere has a
     child or an attribute; a struct with text of its own gets a further ``_VALUE`` leaf.
-    ``leaf_type`` is the narrowest type that fits all of a leaf's values, and ``zero_padded``
-    says that one of them would lose leading zeros as a number.
+    ``leaf_type`` is the narrowest type that fits all of a leaf's values. Each value of the columns
+    ``within`` has paths of its own.
     """
     value, forms, is_struct = F.col("value"), F.col("forms"), F.col("is_struct")
     form = (
         F.when(value == "", 0)
-        .when(value.isin("0", "1"), _ZERO_OR_ONE)
         .when(value.isin("true", "false"), _TRUE_OR_FALSE)
         .when(~value.rlike(NUMBER_PATTERN), _OTHER)
         .when(~value.rlike(r"\A[+-]?[0-9]{1,18}\z"), _FRACTION)
-        .when(value.try_cast("int").isNull(), _LONG)
-        .otherwise(_SHORT)
+        .otherwise(_WHOLE)
     )
-    padded = value.startswith("0") & (value != "0") & ~value.startswith("0.")
     summary = (
-        distinct_nodes(texts, TEXT)
-        .groupBy("path")
+        distinct_nodes(texts, TEXT, within)
+        .groupBy(*within, "path")
         .agg(
             F.bool_or("is_array").alias("is_array"),
             F.bool_or("is_struct").alias("is_struct"),
             F.bit_or(form).alias("forms"),
-            F.bool_or(padded).alias("zero_padded"),
         )
         .where(~F.col("path").contains(":"))
     )
     value_type = (
-        F.when(forms == 0, "string")
-        .when(forms.bitwiseAND(~_HELD_FORMS["bigint"]) == 0, "bigint")
-        .when(forms.bitwiseAND(~_HELD_FORMS["double"]) == 0, "double")
+        F.when(forms == _WHOLE, "bigint")
+        .when(forms.isin(_FRACTION, _WHOLE | _FRACTION), "double")
         .when(forms == _TRUE_OR_FALSE, "boolean")
         .otherwise("string")
     )
@@ -102,7 +72,7 @@ def infer_paths(texts: DataFrame) -> DataFrame:
         value_type.alias("leaf_type"),
     )
     found = F.when(is_struct & (forms != 0), F.array(node, own_text)).otherwise(F.array(node))
-    return summary.select(F.inline(found), "zero_padded", forms)
+    return summary.select(*within, F.inline(found))
 
 
 def override_types(paths: DataFrame, declared: Mapping[str, str]) -> DataFrame:
@@ -116,27 +86,31 @@ def override_types(paths: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     )
 
 
-def infer_schema(texts: DataFrame, declared: Mapping[str, str]) -> StructType:
-    """The schema under which all the texts parse without losing an element or a value."""
-    paths = override_types(infer_paths(texts), declared).limit(MAX_SCHEMA_PATHS + 1).collect()
+def infer_schema(texts: DataFrame, declared: StructType) -> StructType:
+    """The schema under which all the texts parse without losing an element or a digit.
+
+    A path takes its shape and type from ``declared``, whose fields all stay. Any other value is
+    text, and any other element a list. So a column is the same whatever else its batch holds.
+    """
+    paths = infer_paths(texts).limit(MAX_SCHEMA_PATHS + 1).collect()
     if len(paths) > MAX_SCHEMA_PATHS:
         raise ValueError(f"the messages hold more than {MAX_SCHEMA_PATHS} distinct paths")
-    children: dict[str, list[Row]] = defaultdict(list)
+    children: dict[str, dict[str, Row]] = defaultdict(dict)
     for node in sorted(paths, key=lambda node: node.path):
-        children[node.path.rpartition("/")[0]].append(node)
-
-    def field(node: Row) -> StructField:
-        kind = StructType([field(child) for child in children[node.path]]) or _leaf_type(node)
-        name = node.path.rpartition("/")[2].replace("@", "_")
-        return StructField(name, ArrayType(kind) if node.is_array else kind)
-
-    return StructType([field(node) for node in children[""]])
-
-
-def _leaf_type(node: Row) -> DataType:
-    """The declared type if all values fit it, else the inferred one if it loses no zeros."""
-    if node.is_struct or node.final_type == "string":
-        return StringType()
-    if node.declared_type and not node.forms & ~_HELD_FORMS[node.declared_type]:
-        return _SPARK_TYPES[node.declared_type]
-    return StringType() if node.zero_padded else _SPARK_TYPES[node.leaf_type]
+        parent, _, step = node.path.rpartition("/")
+        children[parent][step.replace("@", "_")] = node
+
+    def with_found(known: StructType, path: str) -> StructType:
+        kinds = {field.name: field.dataType for field in known}
+        kinds |= {name: kind_of(node, kinds.get(name)) for name, node in children[path].items()}
+        return StructType([StructField(name, kind) for name, kind in kinds.items()])
+
+    def kind_of(node: Row, known: DataType | None) -> DataType:
+        item = StringType() if known is None else item_type(known)
+        if isinstance(item, StructType) or children[node.path].keys() - {TEXT_FIELD}:
+            item = with_found(StructType() if known is None else as_struct(item), node.path)
+        is_element = "@" not in node.path and not node.path.endswith(f"/{TEXT_FIELD}")
+        may_repeat = is_element if known is None else isinstance(known, ArrayType)
+        return ArrayType(item) if may_repeat or node.is_array else item
+
+    return with_found(declared, "")

@@ -13,23 +13,19 @@ from rxintake.operators.align import Node
 from rxintake.operators.skew import join_in_order
 
 
-def columnwise_fingerprints(
-    dispensations: DataFrame, id_range: tuple[int, int], within: Sequence[str] = ()
-) -> DataFrame:
-    """``compoundsID`` and ``n_copies`` of each message and GUID.
+def columnwise_segments(dispensations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each identified copy's share of its fingerprint, as ``compoundsID``, with its arrival."""
+    compounds = Node.of(dispensations, "product").at(COMPOUND_PATH).to(COMPOUNDS)
+    segment = columnwise_segment(compounds).alias("compoundsID")
+    identified = dispensations.where(F.col(GUID).isNotNull())
+    return identified.select(*within, "messageID", GUID, *ARRIVAL_ORDER, segment)
+
+
+def columnwise_fingerprints(segments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``compoundsID`` and ``n_copies`` of each message and GUID, from its staged segments.
 
-    The fingerprint strings together the segments of all copies, repeats included, in arrival
-    order. Much-repeated keys are split by ``id_range``; see :func:`envelope_id_range`.
+    The fingerprint strings together the segments of all copies, repeats included, in arrival order.
     """
     key = [*within, "messageID", GUID]
-    compounds = Node.of(dispensations, "product").at(COMPOUND_PATH).to(COMPOUNDS)
-    segments = dispensations.where(F.col(GUID).isNotNull()).select(
-        *key, *ARRIVAL_ORDER, columnwise_segment(compounds).alias("compoundsID")
-    )
-    joined = join_in_order(segments, key, "compoundsID", ARRIVAL_ORDER, SEGMENT_SEPARATOR, id_range)
+    joined = join_in_order(segments, key, "compoundsID", ARRIVAL_ORDER, SEGMENT_SEPARATOR)
     return joined.withColumnRenamed("n_texts", "n_copies")
-
-
-def envelope_id_range(envelopes: DataFrame) -> tuple[int, int]:
-    """The smallest and the greatest arrival number. Reads that column alone."""
-    return tuple(envelopes.agg(F.min("envelope_id"), F.max("envelope_id")).fillna(0).first())

@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxintake.storage import stage
+
 # The number of pieces into which a large group is split.
 PIECES = 1024
 
+# A group of more rows than this is too large to collect in one task.
+HOT_SIZE = 100_000
+
 
 def with_group_values(
     rows: DataFrame,
@@ -37,22 +42,36 @@ def join_in_order(
     text: str,
     order: Sequence[str],
     separator: str,
-    bounds: tuple[int, int],
+    hot_size: int = HOT_SIZE,
 ) -> DataFrame:
     """Join each group's texts in ``order``, and count them as ``n_texts``.
 
-    ``bounds``, the range of the first ordering column, is cut into spans that different tasks
-    join. The last step only strings a bounded number of spans together into the result.
+    Different tasks join the spans of a hot group; see :func:`with_spans`. The last step only
+    strings a bounded number of spans together into the result.
     """
-    low, high = bounds
-    span = F.floor((F.col(order[0]).cast("double") - float(low)) * (PIECES / (high - low + 1)))
 
     def in_order(*columns: str) -> Column:
         pieces = F.sort_array(F.collect_list(F.struct(*columns, text)))
         return F.array_join(pieces[text], separator).alias(text)
 
-    spans = rows.groupBy(*key, span.alias("span")).agg(F.count("*").alias("n"), in_order(*order))
-    return spans.groupBy(*key).agg(F.sum("n").alias("n_texts"), in_order("span"))
+    spans = with_spans(rows, key, order[0], hot_size).groupBy(*key, "span")
+    joined = spans.agg(F.count("*").alias("n"), in_order(*order))
+    return joined.groupBy(*key).agg(F.sum("n").alias("n_texts"), in_order("span"))
+
+
+def with_spans(rows: DataFrame, key: Sequence[str], number: str, hot_size: int) -> DataFrame:
+    """Add ``span``, which rises with ``number`` and splits each group of over ``hot_size`` evenly.
+
+    The cuts are the group's own quantiles, so a burst of neighbouring numbers is split too.
+    ``rows`` is read several times, so it should be staged or cheap.
+    """
+    hot = rows.groupBy(*key).count().where(F.col("count") > hot_size)
+    if hot.isEmpty():
+        return rows.withColumn("span", F.lit(0))
+    quantiles = F.percentile_approx(number, [piece / PIECES for piece in range(1, PIECES)])
+    cuts = rows.join(stage(hot), list(key), "semi").groupBy(*key).agg(quantiles.alias("cuts"))
+    span = F.array_size(F.filter("cuts", lambda cut: cut < F.col(number)))
+    return rows.join(stage(cuts), list(key), "left").withColumn("span", span).drop("cuts")
 
 
 def with_rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:

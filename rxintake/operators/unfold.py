@@ -6,10 +6,11 @@ from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from rxintake.message import REPEATABLE_PATHS
-from rxintake.names import quoted, unique_names
+from rxintake.names import ORIGIN, quoted, unique_names
 from rxintake.operators.align import conform
 
 Path = tuple[str, ...]
@@ -32,34 +33,66 @@ def wrap_repeatables(rows: DataFrame, repeatable: Collection[str] = REPEATABLE_P
 def flatten(rows: DataFrame) -> DataFrame:
     """Replace structs by their fields, named ``parent_field``, and sort the columns by name.
 
-    Lists stay whole. Fields with ':' in their name are left out.
+    Lists stay whole. Fields with ':' in their name are left out. Where two paths spell one name,
+    the later one gets a '_'.
     """
     paths = sorted(_leaf_paths(rows.schema), key="_".join)
-    return _select_paths(rows, paths, ["_".join(path) for path in paths])
+    names = unique_names(map("_".join, paths))
+    return rows.select(*[quoted(*path) for path in paths]).toDF(*names)
 
 
 def unfold(
     rows: DataFrame,
     omit: Collection[str] = (),
     repeatable: Collection[str] = REPEATABLE_PATHS,
+    box_values: bool = False,
+    established: StructType | None = None,
 ) -> DataFrame:
-    """Flatten a frame into columns named by their leaves.
+    """Flatten a frame into columns named by their leaves, with their paths as metadata.
 
     Plain columns come first and keep their names. Each nested leaf takes its own name without
     an attribute's underscore; leaves whose names would clash, ignoring case, keep their full
-    paths. Namespaced fields and the paths in ``omit`` go. Repeatable elements are lists of what
-    a single occurrence holds, so tables of different batches have the same types.
+    paths. A leaf of the ``established`` schema never loses its name to a newer one.
+
+    Namespaced fields and the paths in ``omit`` go. Repeatable elements are lists of what a single
+    occurrence holds, so tables of different batches have the same types. With ``box_values``, a
+    column of repeatable plain values holds each in a struct whose field has the element's name.
     """
     cleaned = _without_namespaced(rows.schema, keep_emptied=False)
     schema = _with_lists(cleaned, (), repeatable, box_values=False)
     kept = [path for path in _leaf_paths(schema) if "_".join(path) not in omit]
     plain = [path for path in kept if len(path) == 1]
     paths = plain + sorted((path for path in kept if len(path) > 1), key="_".join)
+    if box_values:
+        schema = _with_boxes(schema, (), repeatable)
+    senior = {*plain, *_leaf_paths(established or StructType())}
+    columns = [
+        F.col(quoted(*path)).alias(name, metadata={ORIGIN: ".".join(path)})
+        for path, name in zip(paths, _leaf_names(paths, senior))
+    ]
+    return conform(rows, schema).select(*columns)
+
+
+def _leaf_names(paths: Sequence[Path], senior: Collection[Path]) -> list[str]:
+    short = {path: path[0] if len(path) == 1 else path[-1].removeprefix("_") for path in paths}
+    all_uses = Counter(name.lower() for name in short.values())
+    senior_uses = Counter(name.lower() for path, name in short.items() if path in senior)
+    return unique_names(
+        name if (senior_uses if path in senior else all_uses)[name.lower()] == 1 else "_".join(path)
+        for path, name in short.items()
+    )
+
 
-    short = [path[0] if len(path) == 1 else path[-1].removeprefix("_") for path in paths]
-    uses = Counter(name.lower() for name in short)
-    names = [n if uses[n.lower()] == 1 else "_".join(path) for n, path in zip(short, paths)]
-    return _select_paths(conform(rows, schema), paths, names)
+def _with_boxes(struct: StructType, above: Path, repeatable: Collection[str]) -> StructType:
+    fields = []
+    for field in struct:
+        path, kind = (*above, field.name), field.dataType
+        if isinstance(kind, StructType):
+            kind = _with_boxes(kind, path, repeatable)
+        elif "_".join(path) in repeatable and not isinstance(kind.elementType, StructType):
+            kind = ArrayType(StructType([StructField(field.name, kind.elementType)]))
+        fields.append(StructField(field.name, kind))
+    return StructType(fields)
 
 
 def _leaf_paths(struct: StructType, above: Path = ()) -> Iterator[Path]:
@@ -72,11 +105,6 @@ def _leaf_paths(struct: StructType, above: Path = ()) -> Iterator[Path]:
             yield (*above, field.name)
 
 
-def _select_paths(rows: DataFrame, paths: Sequence[Path], names: Sequence[str]) -> DataFrame:
-    """Select each path under its name. Where two paths spell one name, later ones get a '_'."""
-    return rows.select(*[quoted(*path) for path in paths]).toDF(*unique_names(names))
-
-
 def _without_namespaced(kind: DataType, keep_emptied: bool = True) -> DataType:
     """Parquet cannot store a struct without fields, so tables don't keep emptied ones."""
     if isinstance(kind, ArrayType):

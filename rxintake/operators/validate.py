@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rxintake.execution import evaluate_once
-from rxintake.functions.text import has_dtd, is_blank, may_have_remarks, without_remarks
+from rxintake.functions.text import is_blank, may_have_remarks, parser_input, without_remarks
 from rxintake.message import message_with
 from rxintake.operators.decode import PAYLOAD, TEXT, VERSION, decode
 from rxintake.sources.xsd import NEW_XSD, OLD_XSD, XsdSet, xsd_for
@@ -35,15 +35,15 @@ def validate(
     """
     text, tree = F.col(TEXT), F.col("tree")
     route = F.when(text.isNotNull(), xsd_file) if xsd_file else xsd_for(F.col(VERSION))
-    xml = F.when(has_dtd(text), None)
+    xml = F.col("xml")
     if schema is not None:
         # Only a valid text is sure to lose nothing but its comments; see parse_xml.
-        is_sound = _routed_from_xml(text, None, xsds)[_CORRUPT].isNull()
-        xml = xml.when(may_have_remarks(text), F.when(is_sound, without_remarks(text)))
+        is_sound = _routed_from_xml(xml, None, xsds)[_CORRUPT].isNull()
+        xml = F.when(may_have_remarks(xml), F.when(is_sound, without_remarks(xml))).otherwise(xml)
     rows = (
         decode(envelopes)
-        .withColumn("xsd_file", route)
-        .withColumn("xml", xml.otherwise(text))
+        .withColumns({"xsd_file": route, "xml": parser_input(text)})
+        .withColumn("xml", xml)
         .withColumn("tree", _routed_from_xml(F.col("xml"), schema, xsds))
     )
 
@@ -64,7 +64,7 @@ def validate(
 
 def accepted_messages(envelopes: DataFrame, xsds: XsdSet, *elements: str) -> DataFrame:
     """The valid envelopes, whose trees hold the identifying elements and the given ones."""
-    return accepted(validate(envelopes, xsds, message_with(*elements)))
+    return accepted(validate(envelopes, xsds, message_with(*elements, whole=xsds.schema)))
 
 
 def is_accepted() -> Column:
@@ -85,8 +85,8 @@ def rejected(verdicts: DataFrame) -> DataFrame:
 
 def is_valid(text: Column, xsd_path: str) -> Column:
     """Whether a text is well-formed XML that obeys the XSD at ``xsd_path``."""
-    unreadable = text.isNull() | has_dtd(text)
-    return F.when(unreadable, False).otherwise(_from_xml(text, None, xsd_path)[_CORRUPT].isNull())
+    xml = parser_input(text)
+    return xml.isNotNull() & _from_xml(xml, None, xsd_path)[_CORRUPT].isNull()
 
 
 def parse_xml(text: Column, schema: StructType) -> Column:
@@ -94,7 +94,8 @@ def parse_xml(text: Column, schema: StructType) -> Column:
 
     Comments go first, since Spark keeps only the last piece of a value that one interrupts.
     """
-    return F.from_xml(F.when(may_have_remarks(text), without_remarks(text)).otherwise(text), schema)
+    xml = parser_input(text)
+    return F.from_xml(F.when(may_have_remarks(text), without_remarks(xml)).otherwise(xml), schema)
 
 
 def _routed_from_xml(text: Column, schema: StructType | None, xsds: XsdSet) -> Column:

@@ -1,17 +1,18 @@
 """Split XML texts of unknown shape into one row for each element and attribute.
 
 ``from_xml`` needs a schema and converts values, so jobs that look for unknown elements or unfit
-values cannot use it. This is the library's only Python step: it tokenises each text within an
-Arrow batch, and Spark does all typing, grouping and joining of the rows.
+values cannot use it. Python only tokenises each text within an Arrow batch, and Spark does all
+typing, grouping and joining of the rows.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, filterfalse
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -22,28 +23,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-_WHITESPACE = " \t\r\n"
+from rxintake.functions.text import ACTIVE_DTD, WHITESPACE
+
 _TEXTS_PER_PORTION = 256
 
+_ACTIVE_DTD = re.compile(ACTIVE_DTD, re.ASCII)
+_MAYBE_TYPED = re.compile(r"[0-9.+-]*|true|false")
+
 # The tokenisers travel inside the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def distinct_nodes(rows: DataFrame, text: str) -> DataFrame:
+def distinct_nodes(rows: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
     """The elements and attributes below the roots of well-formed texts, less most repeats.
 
-    ``path`` reads like ``header/id/@scheme``, and ``value`` is a node's own trimmed text. Texts
+    ``path`` reads like ``header/id/@scheme``, and ``value`` is a node's own trimmed text; a value
+    that is no number or boolean stands for all of its path. Texts with equal values of ``within``
     are combined a few hundred at a time: ``is_array`` says that among those some parent holds the
     element twice, and ``is_struct`` that it somewhere has children or attributes.
     """
-    schema = StructType.fromDDL("path string, is_array boolean, is_struct boolean, value string")
+    selected = rows.select(*within, text)
+    added = StructType.fromDDL("path string, is_array boolean, is_struct boolean, value string")
+    schema = StructType([*selected.schema[:-1], *added])
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in _portions(batches):
-            roots = [root for root in map(_root, texts) if root is not None]
-            yield pa.record_batch(_as_columns(list(_distinct_nodes(roots)), schema), schema.names)
+        for carried, texts in _portions(batches):
+            groups = defaultdict(list)
+            for root, *key in zip(map(_root, texts), *[column.to_pylist() for column in carried]):
+                if root is not None:
+                    groups[tuple(key)].append(root)
+            nodes = [key + node for key, roots in groups.items() for node in _distinct_nodes(roots)]
+            yield pa.record_batch(_as_columns(nodes, schema), schema.names)
 
-    return rows.select(text).mapInArrow(combine, schema)
+    return selected.mapInArrow(combine, schema)
 
 
 def element_paths(rows: DataFrame, text: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -61,17 +73,20 @@ def named_values(
     return _explode(rows, text, carry, partial(_named_values, names), "name string, value string")
 
 
-def outlines(rows: DataFrame, text: str, carry: Sequence[str] = ()) -> DataFrame:
-    """One row for each element and attribute, root included, with all that XSD rules look at.
+def outlines(
+    rows: DataFrame, text: str, declared: Collection[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row for the root and each ``declared`` path in it, with all that XSD rules look at.
 
-    ``location`` is the path with sibling numbers. A text that isn't well-formed gives a single
-    row instead, with the ``syntax_error`` and the path of the element that was open there.
+    Any other element shows only among its parent's ``children``, so that a text of any depth gives
+    paths of bounded length. ``location`` is the path with sibling numbers. A text that isn't
+    well-formed gives a single row instead, with the ``syntax_error`` and the path open there.
     """
     columns = """
         path string, location string, children array<string>, attributes array<string>,
         value string, syntax_error string
     """
-    return _explode(rows, text, carry, _outline, columns)
+    return _explode(rows, text, carry, partial(_outline, frozenset(declared)), columns)
 
 
 def syntax_checks(rows: DataFrame, text: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -115,28 +130,30 @@ def _as_columns(records: list[tuple], schema: StructType) -> list[pa.Array]:
     ]
 
 
-def _parser() -> expat.XMLParserType:
-    """A parser that keeps prefixes as written, and refuses DTDs as validation does."""
+def _check_syntax(parser: expat.XMLParserType, text: str, is_whole: bool = True) -> None:
+    """Raise ``ExpatError`` for what validation refuses too, such as a DTD with entities."""
+    if "<!DOCTYPE" in text and _ACTIVE_DTD.match(text):
+        raise expat.ExpatError("DTD")
+    parser.Parse(text, is_whole)
 
-    def refuse_dtd(_name: str, system_id: str | None, _public_id: str | None, subset: int) -> None:
-        if system_id or subset:
-            raise expat.ExpatError("DTD")
 
-    parser = expat.ParserCreate("utf-8")
-    parser.buffer_text = True
-    parser.StartDoctypeDeclHandler = refuse_dtd
-    return parser
+def _namespace_parser() -> expat.XMLParserType:
+    """A parser that insists on declared prefixes, and gives names after their namespace."""
+    return expat.ParserCreate("utf-8", namespace_separator=" ")
 
 
 def _root(text: str | None) -> Element | None:
-    parser, builder = _parser(), TreeBuilder()
-    parser.StartElementHandler = builder.start
-    parser.EndElementHandler = builder.end
-    parser.CharacterDataHandler = builder.data
+    """The tree of a well-formed text, with prefixes as they are written."""
     try:
-        parser.Parse(text or "", True)
+        _check_syntax(_namespace_parser(), text or "")
     except expat.ExpatError:
         return None
+    parser, builder = expat.ParserCreate("utf-8"), TreeBuilder()
+    parser.buffer_text = True
+    parser.StartElementHandler = builder.start
+    parser.EndElementHandler = builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.Parse(text, True)
     return builder.close()
 
 
@@ -157,7 +174,7 @@ def _own_text(element: Element) -> str:
     text = element.text or ""
     if len(element):
         text += "".join([child.tail or "" for child in element])
-    return text.strip(_WHITESPACE)
+    return text.strip(WHITESPACE)
 
 
 def _attributes(element: Element) -> list[tuple[str, str]]:
@@ -170,12 +187,13 @@ def _distinct_nodes(roots: list[Element]) -> Iterator[tuple]:
     while pending:
         prefix, parents = pending.pop()
         for key, value in set(chain.from_iterable(map(_attributes, filter(Element.keys, parents)))):
-            yield f"{prefix}@{key}", False, False, value.strip(_WHITESPACE)
+            yield f"{prefix}@{key}", False, False, value.strip(WHITESPACE)
         children, repeated = _children_by_tag(parents)
         for tag, elements in children.items():
             has_attributes = any(map(_attributes, filter(Element.keys, elements)))
             is_struct = has_attributes or any(map(len, elements))
-            for value in set(map(_own_text, elements)):
+            plain_text = next(filterfalse(_MAYBE_TYPED.fullmatch, map(_own_text, elements)), None)
+            for value in [plain_text] if plain_text else set(map(_own_text, elements)):
                 yield prefix + tag, tag in repeated, is_struct, value
             if is_struct:
                 pending.append((f"{prefix}{tag}/", elements))
@@ -209,7 +227,7 @@ def _syntax_check(text: str | None) -> list[tuple]:
     return [(text is not None and _root(text) is not None,)]
 
 
-def _outline(text: str | None) -> list[tuple]:
+def _outline(declared: Collection[str], text: str | None) -> list[tuple]:
     root = _root(text)
     if root is None:
         return [_syntax_error(text or "")]
@@ -226,17 +244,18 @@ def _outline(text: str | None) -> list[tuple]:
         for child in element:
             seen[child.tag] = occurrence = seen.get(child.tag, 0) + 1
             step = child.tag if occurrence == 1 else f"{child.tag}[{occurrence}]"
-            pending.append((child, f"{path}/{child.tag}", f"{location}/{step}"))
+            if f"{path}/{child.tag}" in declared:
+                pending.append((child, f"{path}/{child.tag}", f"{location}/{step}"))
     return records
 
 
 def _syntax_error(text: str) -> tuple:
     open_elements: list[str] = []
-    parser = _parser()
-    parser.StartElementHandler = lambda tag, _: open_elements.append(tag)
+    parser = _namespace_parser()
+    parser.StartElementHandler = lambda tag, _: open_elements.append(tag.rpartition(" ")[2])
     parser.EndElementHandler = lambda _: open_elements.pop()
     try:
-        parser.Parse(text, False)
+        _check_syntax(parser, text, is_whole=False)
         problem = "early end of the text"
     except expat.ExpatError as error:
         problem = str(error).partition(": line")[0]

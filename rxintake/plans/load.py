@@ -19,11 +19,14 @@ from rxintake.plans.outputs import (
     batch_name,
     batch_of_day,
     day_folders,
+    day_of_batch,
+    read_output,
     record_state,
-    write_outputs,
+    stored_layout,
 )
 from rxintake.plans.staging import stage_outputs, stage_verdicts
 from rxintake.plans.tables import OUTPUTS, TABLES, catalog_name, new_stamp, tables_for
+from rxintake.plans.writing import finish_changes, write_outputs
 from rxintake.sinks import append_parquet, logged_step, publish_tables
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import scratch_folder
@@ -66,11 +69,12 @@ def load_stage(staged: DataFrame, folder: str, stamp: str | None = None) -> list
         staged = staged.withColumn("status", F.lit(ACCEPTED))
     verdicts = with_product_count(_own_batch(staged, folder))
     with logged_step("load", BatchDate=stamp), scratch_folder(spark, "load") as scratch:
-        outputs = stage_outputs(verdicts, scratch, LoadOptions(stamp, names))
-        record_state(spark, [folder], stamp, complete=False)
+        options = LoadOptions(stamp, names)
+        outputs = stage_outputs(verdicts, scratch, options)
+        record_state(spark, [folder], options, complete=False)
         write_outputs(spark, outputs, [folder])
-        record_state(spark, [folder], stamp, complete=True)
-    return list(outputs)
+        record_state(spark, [folder], options, complete=True)
+    return list(names)
 
 
 def publish_batch(
@@ -88,25 +92,45 @@ def publish_batch(
     spark, options = envelopes.sparkSession, replace(options or LoadOptions(), outputs=TABLES)
     with logged_step("publish", BatchDate=options.stamp), scratch_folder(spark, "load") as scratch:
         batch = _as_batch(envelopes, database)
-        verdicts = stage_verdicts(batch, xsds, scratch, options.infer_schema)
+        verdicts = stage_verdicts(batch, xsds, scratch, options)
         outputs = stage_outputs(verdicts, scratch, options)
-        tables = {catalog_name(name): rows.drop(BATCH) for name, rows in outputs.items()}
+        tables = {catalog_name(name): outputs[name].drop(BATCH) for name in TABLES}
         publish_tables(spark, tables, database, location)
     return [f"{database}.{name}" for name in tables]
 
 
+def publish_days(
+    spark: SparkSession,
+    output_root: str,
+    days: Sequence[date],
+    database: str,
+    location: str | None = None,
+) -> list[str]:
+    """Publish loaded days together as six managed tables, each row with its ``batch_day``.
+
+    The tables have the layout in which the days are stored, which must be the same for all.
+    """
+    folders = day_folders(output_root, days)
+    finish_changes(spark, folders)
+    stored_layout(spark, folders)
+    stored = {catalog_name(name): read_output(spark, folders, name) for name in TABLES}
+    tables = {name: rows.select("*", day_of_batch()).drop(BATCH) for name, rows in stored.items()}
+    publish_tables(spark, tables, database, location)
+    return [f"{database}.{name}" for name in tables]
+
+
 def _load(envelopes: DataFrame, folders: Sequence[str], xsds: XsdSet, options: LoadOptions) -> None:
     """Earlier output stays whole until all rows are staged and only the writes are left."""
     spark, stamp = envelopes.sparkSession, options.stamp
     with logged_step("load", BatchDate=stamp), scratch_folder(spark, "load") as scratch:
-        verdicts = stage_verdicts(envelopes, xsds, scratch, options.infer_schema)
-        outputs = stage_outputs(verdicts, scratch, options)
-        record_state(spark, folders, stamp, complete=False)
+        verdicts = stage_verdicts(envelopes, xsds, scratch, options)
+        outputs = stage_outputs(verdicts, scratch, options, xsds)
+        record_state(spark, folders, options, complete=False)
         write_outputs(spark, outputs, folders)
         if options.audit_path:
             append_parquet(audit_records(verdicts, folders, stamp), options.audit_path)
         if options.writes_all:
-            record_state(spark, folders, stamp, complete=True)
+            record_state(spark, folders, options, complete=True)
 
 
 def _as_batch(rows: DataFrame, folder: str) -> DataFrame:

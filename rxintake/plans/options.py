@@ -15,9 +15,12 @@ class LoadOptions:
     Attributes:
         stamp: The ``BatchDate`` of every row. Pass the same one to reproduce a run exactly.
         outputs: The outputs to write.
-        infer_schema: Make columns of the elements that the valid messages hold, and not of the
-            declared ones. Costs two more passes over the texts.
+        infer_schema: Search the valid messages for their elements, as is done anyway under an XSD
+            with wildcards or groups. Costs two more passes over the texts.
         legacy_fingerprint: Fill ``compoundsID`` column-wise, as tables of earlier loads have it.
+        boxed_values: Store repeatable plain values as lists of one-field structs, as those do.
+        record_fields: Add the fields that each batch's texts hold to its manifest. Costs one more
+            pass over the texts.
         audit_path: A Parquet table to which the run adds its audit records.
     """
 
@@ -25,6 +28,8 @@ class LoadOptions:
     outputs: Collection[str] = OUTPUTS
     infer_schema: bool = False
     legacy_fingerprint: bool = False
+    boxed_values: bool = False
+    record_fields: bool = False
     audit_path: str | None = None
 
     def __post_init__(self) -> None:
@@ -36,3 +41,8 @@ class LoadOptions:
     @property
     def writes_all(self) -> bool:
         return set(self.outputs) == set(OUTPUTS)
+
+    @property
+    def layout(self) -> dict[str, bool]:
+        """The choices that all rows of a table must share."""
+        return {"legacy_fingerprint": self.legacy_fingerprint, "boxed_values": self.boxed_values}

@@ -1,14 +1,14 @@
-"""The folders into which batches are loaded: writing them, reading them and counting them.
+"""The folders into which batches are loaded: their state, and reading and counting their outputs.
 
-A batch's folder holds the six tables and the quarantine. Frames that span batches tell them
-apart by the column ``batch``, which holds the folder's name.
+A batch's folder holds the six tables and the quarantine, each a plain folder of data files, and
+the load's own records under ``_ledger``. Frames that span batches tell them apart by the column
+``batch``, which holds the folder's name.
 """
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -16,15 +16,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rxintake.execution import distinct_values, run_concurrently, session_settings, small_table
+from rxintake.execution import distinct_values, run_concurrently, small_table
 from rxintake.operators.decode import TEXT, VERSION
+from rxintake.plans.options import LoadOptions
 from rxintake.plans.tables import MESSAGES, OUTPUTS, PATIENTS, QUARANTINE, STAMP, TABLES
-from rxintake.sinks import read_json, write_json, write_parquet
+from rxintake.sinks import read_json
 from rxintake.sources.landing import ENVELOPE_FIELDS, OTHER_MEMBERS, source_file
-from rxintake.storage import exists, join_path, read_text_file, write_text_file
+from rxintake.storage import data_files, exists, join_path, read_record, write_text_file
 
 BATCH = "batch"
 
+# The files, versions and fields that went into a batch.
+MANIFEST = "_ledger/manifest"
+
+# In the legacy layout, every copy's segment of its fingerprint.
+SEGMENTS = "_ledger/segments"
+
 _STATE_FILE = "_load_state.json"
 
 # The columns of the quarantine that have a known type. Any others are read as text.
@@ -56,79 +63,73 @@ def day_of_batch() -> Column:
     return F.to_date(BATCH, "yyyyMMdd").alias("batch_day")
 
 
-def write_outputs(
-    spark: SparkSession, outputs: Mapping[str, DataFrame], folders: Sequence[str], *part: str
+def record_state(
+    spark: SparkSession, folders: Sequence[str], options: LoadOptions, complete: bool, **notes: int
 ) -> None:
-    """Replace each output, or the named ``part`` of it, in each batch's folder.
-
-    The frames should be staged by batch, so that each write reads only its own files.
-    """
+    """Note in each folder which run writes it, in which layout, and whether it has written all."""
+    state = {STAMP: options.stamp, "complete": complete, "layout": options.layout, **notes}
+    write = partial(write_text_file, spark, text=json.dumps(state))
+    run_concurrently(spark, [partial(write, join_path(folder, _STATE_FILE)) for folder in folders])
 
-    def write(name: str, folder: str) -> None:
-        rows = outputs[name].where(F.col(BATCH) == batch_name(folder)).drop(BATCH)
-        sink = write_json if name == QUARANTINE else write_parquet
-        sink(rows, join_path(folder, name, *part))
 
-    # The writes share the cores. Were each split over all of them, small batches would be
-    # scattered over tiny files.
-    writes = [partial(write, name, folder) for folder in folders for name in outputs]
-    cores_each = math.ceil(spark.sparkContext.defaultParallelism / max(len(folders), 1))
-    with session_settings(spark, {"spark.sql.files.minPartitionNum": str(cores_each)}):
-        run_concurrently(spark, writes)
+def read_state(spark: SparkSession, folder: str) -> dict:
+    """What :func:`record_state` last noted; nothing for a folder that no load has touched."""
+    return read_record(spark, join_path(folder, _STATE_FILE))
 
 
-def record_state(spark: SparkSession, folders: Sequence[str], stamp: str, complete: bool) -> None:
-    """Note in each folder which run is writing it, and whether that run has written it all."""
-    state = json.dumps({STAMP: stamp, "complete": complete})
-    paths = [join_path(folder, _STATE_FILE) for folder in folders]
-    run_concurrently(spark, [partial(write_text_file, spark, path, state) for path in paths])
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the last run that replaced this folder's outputs wrote all of them."""
+    return read_state(spark, folder).get("complete", False)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the last run that touched this folder wrote all of its outputs."""
-    path = join_path(folder, _STATE_FILE)
-    state = read_text_file(spark, path) if exists(spark, path) else ""
-    return bool(state) and json.loads(state)["complete"]
+def stored_layout(spark: SparkSession, folders: Sequence[str]) -> dict[str, bool]:
+    """The layout that the loaded ones among these folders share. Fails if they don't."""
+    layouts = [read_state(spark, folder).get("layout") for folder in folders]
+    first, *others = [layout for layout in layouts if layout] or [{}]
+    if any(other != first for other in others):
+        raise ValueError(f"these folders were loaded in different layouts: {list(folders)}")
+    return first
 
 
 def read_output(
     spark: SparkSession,
     folders: Sequence[str],
     name: str,
-    schema: StructType | str,
+    schema: StructType | str | None = None,
     missing_ok: bool = False,
 ) -> DataFrame:
-    """The given columns of one output in all these folders, with ``batch`` and ``stored_in``."""
-    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    """One output of all these folders, with ``batch``: the given columns, or all that any has."""
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
     reader = reader.format("json" if name == QUARANTINE else "parquet")
     paths = [join_path(folder, name) for folder in folders]
     rows = reader.load([path for path in paths if not missing_ok or exists(spark, path)])
-    batch = F.substring_index(F.substring_index("stored_in", f"/{name}/", 1), "/", -1)
-    return rows.withColumn("stored_in", source_file()).withColumn(BATCH, batch)
+    return rows.withColumn(BATCH, _batch_of_file(name))
 
 
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables that a batch's folder holds, by name. Fails if it has no messages table."""
     if not exists(spark, join_path(folder, MESSAGES)):
         raise FileNotFoundError(f"{folder} holds no {MESSAGES}")
-    reader = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
     paths = {name: join_path(folder, name) for name in TABLES}
-    return {name: reader.parquet(path) for name, path in paths.items() if exists(spark, path)}
+    return {name: spark.read.parquet(path) for name, path in paths.items() if exists(spark, path)}
 
 
-def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """A batch's rejected envelopes with all the columns that they were written with."""
-    path = join_path(folder, QUARANTINE)
+def read_quarantine(spark: SparkSession, *folders: str) -> DataFrame:
+    """The batches' rejected envelopes, with ``batch`` and all the columns that they have."""
+    paths = [join_path(folder, QUARANTINE) for folder in folders]
     keys = F.explode(F.json_object_keys("value"))
-    written = distinct_values(spark.read.text(path), keys, _MAX_QUARANTINE_COLUMNS)
+    written = distinct_values(spark.read.text(paths), keys, _MAX_QUARANTINE_COLUMNS)
     known = StructType.fromDDL(_QUARANTINE_COLUMNS)
     fields = [field for field in known if field.name in written or not written]
     fields += [StructField(name, StringType()) for name in written if name not in known.names]
-    return read_json(spark, path, StructType(fields))
+    return read_json(spark, paths, StructType(fields)).withColumn(BATCH, _batch_of_file(QUARANTINE))
 
 
 def count_outputs(
-    spark: SparkSession, folders: Sequence[str], names: Sequence[str] = OUTPUTS
+    spark: SparkSession,
+    folders: Sequence[str],
+    names: Sequence[str] = OUTPUTS,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Count the rows, messages and stamps that each output of each batch holds, empty or not.
 
@@ -136,7 +137,9 @@ def count_outputs(
     """
     columns = f"messageID string, {STAMP} string"
     written = [
-        read_output(spark, folders, name, columns).withColumn("output", F.lit(name))
+        read_output(spark, folders, name, columns, missing_ok).withColumns(
+            {"output": F.lit(name), "is_stored": F.lit(True)}
+        )
         for name in names
     ]
     expected = [{BATCH: batch_name(folder), "output": name} for folder in folders for name in names]
@@ -145,7 +148,25 @@ def count_outputs(
     output = F.col("output")
     has_messages = ~output.isin(PATIENTS, QUARANTINE)
     return rows.groupBy(BATCH, "output").agg(
-        F.count("stored_in").alias("n_rows"),
+        F.count("is_stored").alias("n_rows"),
         F.when(has_messages, F.count_distinct("messageID")).alias("n_messages"),
         F.when(output != QUARANTINE, F.count_distinct(STAMP)).alias("n_stamps"),
     )
+
+
+def count_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The number of data files that each output of each batch has right now."""
+    counts = [
+        {
+            BATCH: batch_name(folder),
+            "output": name,
+            "n_data_files": len(data_files(spark, join_path(folder, name))),
+        }
+        for folder in folders
+        for name in OUTPUTS
+    ]
+    return small_table(spark, counts, f"{BATCH} string, output string, n_data_files bigint")
+
+
+def _batch_of_file(output: str) -> Column:
+    return F.substring_index(F.substring_index(source_file(), f"/{output}/", 1), "/", -1)

@@ -2,103 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxintake.execution import run_concurrently
-from rxintake.functions.patients import patient_columns
-from rxintake.message import DISPENSATION_KEY, MESSAGE
-from rxintake.names import quoted
+from rxintake.message import ARRIVAL_ORDER, DISPENSATION_KEY
+from rxintake.names import quoted, unique_names
 from rxintake.operators.decode import TEXT, VERSION
-from rxintake.operators.dedupe import absent_from
+from rxintake.operators.dedupe import kept_dispensations
 from rxintake.operators.dispense import dispensations
-from rxintake.operators.validate import accepted, is_accepted, validate
-from rxintake.plans.outputs import is_complete, read_quarantine, record_state
-from rxintake.plans.tables import (
-    MESSAGES,
-    PATIENTS,
-    QUARANTINE,
-    kept_rows,
-    keyed_tables,
-    new_stamp,
-    patient_table,
-    row_key,
+from rxintake.operators.validate import accepted, is_accepted
+from rxintake.plans.keys import DIGEST, digests_of, key_digest
+from rxintake.plans.options import LoadOptions
+from rxintake.plans.outputs import (
+    BATCH,
+    MANIFEST,
+    is_complete,
+    read_output,
+    read_quarantine,
+    record_state,
+    stored_layout,
 )
-from rxintake.sinks import append_parquet, write_json
-from rxintake.sources.landing import with_new_patient_columns
+from rxintake.plans.staging import stage_outputs, stage_verdicts
+from rxintake.plans.tables import MESSAGES, PATIENTS, QUARANTINE, TABLES, new_stamp
+from rxintake.plans.writing import change_outputs, finish_changes
 from rxintake.sources.xsd import NEW_XSD, XsdSet
-from rxintake.sources.xsd_rules import covers
 from rxintake.storage import exists, join_path, scratch_folder, stage
 
 
 def replay_quarantine(
     spark: SparkSession,
-    folder: str,
+    folders: str | Sequence[str],
     xsds: XsdSet,
-    xsd_file: str = NEW_XSD,
+    xsd_file: str | None = NEW_XSD,
     stamp: str | None = None,
 ) -> DataFrame:
-    """Validate a batch's quarantine against ``xsd_file``, and release what now passes.
+    """Validate each batch's quarantine against ``xsd_file``, and release what now passes.
 
-    Each table that the folder holds gains the released rows whose key it lacks; its existing
-    rows never change. The quarantine is rewritten last, so a replay that stops before that can
-    simply be run again. Returns, for each envelope that was quarantined, its earlier ``reason``,
-    whether it was ``released``, and ``n_inserted``, the rows that it added to the messages table.
-
-    Only a batch load under the declared schema can be added to. Any other must be loaded again.
+    The batch's tables gain the released rows whose key they lack, in the layout that they are
+    stored in, and any columns that the XSDs add. Existing rows keep their values. A replay that
+    stops can simply be run again. Returns, for each envelope that was quarantined, its earlier
+    ``reason``, whether it was ``released``, and ``n_inserted``, its new rows in the messages table.
     """
-    if not covers(MESSAGE, xsds.texts[xsd_file]):
-        raise ValueError(f"{xsd_file} allows elements for which the tables have no columns")
-    stamp = stamp or new_stamp()
-    quarantine = read_quarantine(spark, folder)
+    folders = [folders] if isinstance(folders, str) else list(folders)
+    finish_changes(spark, folders)
+    names = [name for name in TABLES if all(exists(spark, join_path(f, name)) for f in folders)]
+    options = LoadOptions(stamp or new_stamp(), names, **stored_layout(spark, folders))
+    keyed = [name for name in (MESSAGES, PATIENTS) if name == MESSAGES or name in names]
+    known = digests_of({name: read_output(spark, folders, name) for name in keyed})
+
+    quarantine = read_quarantine(spark, *folders)
+    (row_id,) = unique_names(["row_id"], quarantine.columns)
+    envelopes = quarantine.drop(TEXT, VERSION).withColumn(row_id, F.monotonically_increasing_id())
     with scratch_folder(spark, "replay") as scratch:
-        checked = validate(quarantine.drop(TEXT, VERSION), xsds, MESSAGE, xsd_file)
-        verdicts = stage(checked, join_path(scratch, "verdicts"))
-        released = dispensations(with_new_patient_columns(accepted(verdicts)))
-        kept = stage(kept_rows(released), join_path(scratch, "kept"))
-        outcomes = stage(_outcomes(verdicts, kept, folder))
-        tables = keyed_tables(kept, stamp) | {PATIENTS: patient_table(released, stamp)}
-        _add_new_rows(spark, tables, folder)
-
-        # Should the rewrite be cut short, the folder's state tells a resumed load to repeat it.
-        was_complete = is_complete(spark, folder)
-        record_state(spark, [folder], stamp, complete=False)
+        verdicts = stage_verdicts(envelopes, xsds, scratch, options, xsd_file)
         remaining = verdicts.where(~is_accepted()).select(*map(quoted, quarantine.columns))
-        write_json(remaining, join_path(folder, QUARANTINE))
-        record_state(spark, [folder], stamp, was_complete)
+        outputs = stage_outputs(verdicts, scratch, options, known=known) | {QUARANTINE: remaining}
+        del outputs[MANIFEST]
+        outcomes = stage(_outcomes(verdicts, outputs[MESSAGES], row_id))
+        for folder in folders:
+            record_state(spark, [folder], options, is_complete(spark, folder))
+        change_outputs(spark, outputs, folders, replacing=[QUARANTINE])
     return outcomes
 
 
-def _outcomes(verdicts: DataFrame, kept: DataFrame, folder: str) -> DataFrame:
-    inserted = _new_rows(kept.select(*DISPENSATION_KEY, "envelope_id"), folder, MESSAGES)
-    counts = inserted.groupBy("envelope_id").agg(F.count("*").alias("n_inserted"))
-    outcomes = verdicts.select("envelope_id", "reason", is_accepted().alias("released"))
-    return outcomes.join(counts, "envelope_id", "left").fillna(0, "n_inserted")
-
-
-def _add_new_rows(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Nothing is added unless all tables can take their rows."""
-    appends = []
-    for name, rows in tables.items():
-        path = join_path(folder, name)
-        if exists(spark, path):
-            _require_same_columns(rows, path)
-            appends.append(partial(append_parquet, _new_rows(rows, folder, name), path))
-    run_concurrently(spark, appends)
-
-
-def _require_same_columns(rows: DataFrame, path: str) -> None:
-    """Only the patient attributes may differ, since each feed brings its own."""
-    stored = rows.sparkSession.read.parquet(path)
-    differing = {name for name, _ in set(stored.dtypes) ^ set(rows.dtypes)}
-    differing.difference_update(patient_columns(differing))
-    if differing:
-        raise ValueError(f"{path} differs from the declared table in {sorted(differing)}")
+def upgrade_load(spark: SparkSession, folders: str | Sequence[str], xsds: XsdSet) -> DataFrame:
+    """Install wider XSDs on finished loads: a replay in which the version still selects the XSD."""
+    return replay_quarantine(spark, folders, xsds, xsd_file=None)
 
 
-def _new_rows(rows: DataFrame, folder: str, table: str) -> DataFrame:
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(join_path(folder, table))
-    return absent_from(rows, stored, row_key(table, rows.columns))
+def _outcomes(verdicts: DataFrame, added: DataFrame, row_id: str) -> DataFrame:
+    """Equal lines without an arrival number share its stand-in; the first gets their rows."""
+    envelope = [BATCH, "envelope_id"]
+    copies = dispensations(accepted(verdicts)).select(BATCH, *DISPENSATION_KEY, *ARRIVAL_ORDER)
+    winners = kept_dispensations(copies, [BATCH]).select(*envelope, key_digest(MESSAGES, copies))
+    inserted = winners.join(digests_of({MESSAGES: added}), [BATCH, DIGEST], "semi")
+    counts = inserted.groupBy(*envelope).agg(F.count("*").alias("n_inserted"))
+    firsts = verdicts.where(is_accepted()).groupBy(*envelope).agg(F.min(row_id).alias(row_id))
+    credited = verdicts.join(counts.join(firsts, envelope).drop(*envelope), row_id, "left")
+    n_inserted = F.zeroifnull("n_inserted").alias("n_inserted")
+    return credited.select("envelope_id", "reason", is_accepted().alias("released"), n_inserted)

@@ -8,7 +8,6 @@ projection of one of these three.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,15 +16,17 @@ from pyspark.sql.types import LongType, StringType
 
 from rxintake.execution import clustered, run_concurrently, sized_for
 from rxintake.functions.patients import patient_key
-from rxintake.message import GUID, MESSAGE, OPTIONAL_SUBTREES
+from rxintake.message import GUID, OPTIONAL_SUBTREES
 from rxintake.operators.align import Node
 from rxintake.operators.decode import PAYLOAD, TEXT
 from rxintake.operators.dispense import dispensations, with_product_count
 from rxintake.operators.inference import infer_schema
-from rxintake.operators.legacy import columnwise_fingerprints, envelope_id_range
+from rxintake.operators.legacy import columnwise_fingerprints, columnwise_segments
 from rxintake.operators.validate import accepted, is_accepted, parse_xml, rejected, validate
+from rxintake.plans.keys import key_digest, without_known
+from rxintake.plans.manifest import manifest_rows
 from rxintake.plans.options import LoadOptions
-from rxintake.plans.outputs import BATCH
+from rxintake.plans.outputs import BATCH, MANIFEST, SEGMENTS
 from rxintake.plans.tables import (
     MESSAGES,
     PATIENTS,
@@ -36,65 +37,81 @@ from rxintake.plans.tables import (
 )
 from rxintake.sinks import logged_step
 from rxintake.sources.landing import with_new_patient_columns
-from rxintake.sources.xsd import NEW_XSD, OLD_XSD, XsdSet
-from rxintake.sources.xsd_rules import covers, declared_leaf_types
+from rxintake.sources.xsd import XsdSet
 from rxintake.storage import join_path, stage
 
 
 def stage_verdicts(
-    envelopes: DataFrame, xsds: XsdSet, scratch: str, infer: bool = False
+    envelopes: DataFrame,
+    xsds: XsdSet,
+    scratch: str,
+    options: LoadOptions,
+    xsd_file: str | None = None,
 ) -> DataFrame:
     """Stage each envelope's status with its tree if accepted, or its payload and text if not.
 
-    The tree's schema is inferred on request, and whenever the XSDs allow more than the declared
-    schema holds, so that a new XSD never makes a load drop elements unnoticed.
+    The tree has all that the XSDs declare. Further elements are searched for on request, and
+    whenever an XSD leaves room for them, so that no load drops a valid element.
     """
     path = join_path(scratch, "parsed")
     with logged_step("parse", target=path):
-        if infer or not all(covers(MESSAGE, xsd) for xsd in xsds.texts.values()):
-            texts = _only_if_rejected(validate(envelopes, xsds), PAYLOAD)
+        if options.infer_schema or xsds.needs_inference:
+            texts = _only_if_rejected(validate(envelopes, xsds, xsd_file=xsd_file), PAYLOAD)
             verdicts = _parse_as_inferred(stage(texts, join_path(scratch, "texts")), xsds)
         else:
-            verdicts = validate(envelopes, xsds, MESSAGE)
-        return stage(with_product_count(_only_if_rejected(verdicts, PAYLOAD, TEXT)), path)
+            verdicts = validate(envelopes, xsds, xsds.schema, xsd_file)
+        spent = [PAYLOAD] if options.record_fields else [PAYLOAD, TEXT]
+        return stage(with_product_count(_only_if_rejected(verdicts, *spent)), path)
 
 
 def stage_outputs(
     verdicts: DataFrame,
     scratch: str,
     options: LoadOptions,
-    select_new: Callable[[DataFrame, str], DataFrame] | None = None,
+    xsds: XsdSet | None = None,
+    known: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The wanted outputs of :func:`stage_verdicts`, de-duplicated within each ``batch``.
+    """The wanted outputs of :func:`stage_verdicts` and their ledger, for each ``batch``.
 
-    An incremental load passes ``select_new``, which narrows rows to those that a table lacks.
+    ``xsds`` type the fields of a manifest that records them. An incremental load passes the
+    ``known`` digests of what its batches hold, and gets only the table rows that they lack.
     """
     stamp, names = options.stamp, options.outputs
     messages = _with_envelope_columns(with_new_patient_columns(accepted(verdicts)))
-    frames = {MESSAGES: _kept(messages, options.legacy_fingerprint)}
+    copies = dispensations(messages)
+    frames, ledger = {MESSAGES: _kept(copies)}, {}
+    if options.legacy_fingerprint:
+        ledger[SEGMENTS] = _stage_by_batch(columnwise_segments(copies, [BATCH]), scratch, SEGMENTS)
+        fingerprints = columnwise_fingerprints(ledger[SEGMENTS], [BATCH]).drop("n_copies")
+        frames[MESSAGES] = frames[MESSAGES].join(fingerprints, [BATCH, "messageID", GUID], "left")
     if PATIENTS in names:
         frames[PATIENTS] = patient_table(messages.where("n_products > 0"), stamp, [BATCH])
-    if select_new:
-        frames = {name: select_new(rows, name) for name, rows in frames.items()}
     if QUARANTINE in names:
         frames[QUARANTINE] = clustered(rejected(verdicts).drop("n_products"), BATCH)
+    frames[MANIFEST] = manifest_rows(verdicts, stamp, xsds if options.record_fields else None)
+
+    def stage_new(name: str) -> DataFrame:
+        rows = _stage_by_batch(frames[name], scratch, name)
+        if known is None or name not in (MESSAGES, PATIENTS):
+            return rows
+        return without_known(rows, key_digest(name, rows), known, scratch)
 
-    writes = [partial(stage, frames[name], join_path(scratch, name), [BATCH]) for name in frames]
     with logged_step("dedupe", BatchDate=stamp), sized_for(verdicts):
+        writes = [partial(stage_new, name) for name in frames]
         staged = dict(zip(frames, run_concurrently(verdicts.sparkSession, writes)))
-    return keyed_tables(staged.pop(MESSAGES), stamp, names, [BATCH]) | staged
+    tables = keyed_tables(staged.pop(MESSAGES), stamp, names, [BATCH], options.boxed_values)
+    return tables | staged | ledger
 
 
-def _kept(messages: DataFrame, legacy_fingerprint: bool) -> DataFrame:
+def _stage_by_batch(rows: DataFrame, scratch: str, name: str) -> DataFrame:
+    return stage(rows, join_path(scratch, name), [BATCH])
+
+
+def _kept(copies: DataFrame) -> DataFrame:
     """A subtree that no message has is null, so that its table still replaces an earlier one."""
-    copies = dispensations(messages)
     lacking = {name: kind for name, kind in OPTIONAL_SUBTREES.items() if name not in copies.columns}
     nulls = [F.lit(None).cast(kind).alias(name) for name, kind in lacking.items()]
-    kept = kept_rows(copies, [BATCH]).select("*", *nulls)
-    if not legacy_fingerprint:
-        return kept
-    fingerprints = columnwise_fingerprints(copies, envelope_id_range(messages), [BATCH])
-    return kept.join(fingerprints.drop("n_copies"), [BATCH, "messageID", GUID], "left")
+    return kept_rows(copies, [BATCH]).select("*", *nulls)
 
 
 def _only_if_rejected(verdicts: DataFrame, *columns: str) -> DataFrame:
@@ -104,8 +121,7 @@ def _only_if_rejected(verdicts: DataFrame, *columns: str) -> DataFrame:
 
 def _parse_as_inferred(verdicts: DataFrame, xsds: XsdSet) -> DataFrame:
     """Only valid messages shape the schema, so a broken one cannot turn a key into a list."""
-    declared = declared_leaf_types(xsds.texts[NEW_XSD]) | declared_leaf_types(xsds.texts[OLD_XSD])
-    schema = infer_schema(verdicts.where(is_accepted()), declared) or MESSAGE
+    schema = infer_schema(verdicts.where(is_accepted()), xsds.schema)
     return verdicts.withColumn("parsed", F.when(is_accepted(), parse_xml(F.col(TEXT), schema)))
 
 

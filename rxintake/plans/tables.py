@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxintake.functions.compounds import COMPOUND_PATH, fingerprint
-from rxintake.functions.patients import PATIENT_KEY, patient_columns, patient_key
-from rxintake.message import ARRIVAL_ORDER, COMPOUNDS, DISPENSATION_KEY, GUID
+from rxintake.functions.patients import PATIENT_KEY, attribute_columns, patient_key
+from rxintake.message import ARRIVAL_ORDER, COMPOUNDS, DISPENSATION_KEY, GUID, TABLE_SUBTREES
 from rxintake.names import quoted
 from rxintake.operators.align import Node
 from rxintake.operators.dedupe import kept_dispensations
@@ -63,7 +64,7 @@ def tables_for(dispensations: DataFrame) -> list[str]:
 
 def row_key(table: str, columns: Sequence[str]) -> Sequence[str]:
     """The columns that identify a row of a table."""
-    return [*patient_columns(columns), PATIENT_KEY] if table == PATIENTS else DISPENSATION_KEY
+    return [*attribute_columns(columns), PATIENT_KEY] if table == PATIENTS else DISPENSATION_KEY
 
 
 def kept_rows(dispensations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -86,35 +87,40 @@ def patient_table(served: DataFrame, stamp: str, within: Sequence[str] = ()) ->
 
     ``served`` are all dispensations, repeats included, or all messages that hold one.
     """
-    attributes = map(quoted, patient_columns(served.columns))
+    attributes = map(quoted, attribute_columns(served.columns))
     patients = served.select(*within, *attributes).distinct()
     return patients.withColumns({PATIENT_KEY: patient_key(served.columns), STAMP: F.lit(stamp)})
 
 
 def keyed_tables(
-    kept: DataFrame, stamp: str, names: Collection[str] = TABLES, within: Sequence[str] = ()
+    kept: DataFrame,
+    stamp: str,
+    names: Collection[str] = TABLES,
+    within: Sequence[str] = (),
+    box_values: bool = False,
 ) -> dict[str, DataFrame]:
     """The named tables that have a row for each of :func:`kept_rows`. All are projections."""
     stamped = kept.withColumn(STAMP, F.lit(stamp))
     leading = [*within, *LEADING_COLUMNS]
+    unfolded = partial(unfold, box_values=box_values, established=TABLE_SUBTREES)
     tables = {}
     for name in names:
         if name == MESSAGES:
             context = ["nihiiPharmacyNumber", "dispensedWithPrescription", PATIENT_KEY]
             tables[name] = stamped.select(*leading, *context, STAMP)
         elif name == PRODUCTS:
-            tables[name] = _product_table(stamped, leading)
+            tables[name] = unfolded(_product_rows(stamped, leading), omit={f"product_{GUID}"})
         elif name in SUBTREES:
-            tables[name] = unfold(stamped.select(*leading, STAMP, SUBTREES[name]))
+            tables[name] = unfolded(stamped.select(*leading, STAMP, SUBTREES[name]))
     return tables
 
 
-def _product_table(stamped: DataFrame, leading: Sequence[str]) -> DataFrame:
+def _product_rows(stamped: DataFrame, leading: Sequence[str]) -> DataFrame:
     """Rows that already have a ``compoundsID``, namely the legacy one, keep it."""
     if "compoundsID" not in stamped.columns:
         compounds = Node.of(stamped, "product").at(COMPOUND_PATH).to(COMPOUNDS)
         stamped = stamped.withColumn("compoundsID", fingerprint(compounds))
-    products = stamped.dropna(subset=["messageID", GUID]).select(
+    return stamped.dropna(subset=["messageID", GUID]).select(
         *leading,
         "patient",
         PATIENT_KEY,
@@ -124,4 +130,3 @@ def _product_table(stamped: DataFrame, leading: Sequence[str]) -> DataFrame:
         STAMP,
         "product",
     )
-    return unfold(products, omit={f"product_{GUID}"})

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxintake.message import DISPENSATION_KEY
-from rxintake.operators.legacy import columnwise_fingerprints, envelope_id_range
+from rxintake.operators.legacy import columnwise_fingerprints, columnwise_segments
 from rxintake.queries import inputs
 from rxintake.reports import care, mixtures
 from rxintake.sources.tables import read_table
+from rxintake.storage import stage
 
 
 def compounds_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +21,7 @@ def compounds_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def compounds_id_columnwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy column-wise fingerprint of each message and GUID."""
     copies = inputs.dispensations(spark, data_dir, "substancecode", "quantity")
-    id_range = envelope_id_range(read_table(spark, data_dir, "envelopes"))
-    return columnwise_fingerprints(copies, id_range)
+    return columnwise_fingerprints(stage(columnwise_segments(copies)))
 
 
 def compound_recipes(spark: SparkSession, data_dir: str) -> DataFrame:

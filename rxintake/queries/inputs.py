@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rxintake.execution import distinct_values
-from rxintake.message import GUID
+from rxintake.message import GUID, message_with
 from rxintake.operators import dispense
 from rxintake.operators.decode import decode
-from rxintake.operators.validate import accepted_messages, validate
+from rxintake.operators.inference import infer_schema
+from rxintake.operators.validate import accepted, is_accepted, validate
 from rxintake.plans.current import current_dispensations
 from rxintake.plans.tables import kept_rows
 from rxintake.sources.tables import read_envelopes, read_table, read_xsds
 
+# Stands for all elements of a message.
+EVERYTHING = "*"
+
 
 def landing_days(spark: SparkSession, data_dir: str) -> list[date]:
     """The days on which envelopes landed, in order."""
@@ -33,8 +37,16 @@ def verdicts(spark: SparkSession, data_dir: str, schema: StructType | None = Non
 
 
 def messages(spark: SparkSession, data_dir: str, *elements: str) -> DataFrame:
-    """The accepted envelopes, whose trees hold the identifying elements and the given ones."""
-    return accepted_messages(read_envelopes(spark, data_dir), read_xsds(spark, data_dir), *elements)
+    """The accepted envelopes, whose trees hold the identifying elements and the given ones.
+
+    Each comes with all that the XSDs allow below it.
+    """
+    envelopes, xsds = read_envelopes(spark, data_dir), read_xsds(spark, data_dir)
+    whole = xsds.schema
+    if xsds.needs_inference:
+        whole = infer_schema(validate(envelopes, xsds).where(is_accepted()), whole)
+    wanted = whole if EVERYTHING in elements else message_with(*elements, whole=whole)
+    return accepted(validate(envelopes, xsds, wanted))
 
 
 def sessions(spark: SparkSession, data_dir: str, *elements: str) -> DataFrame:

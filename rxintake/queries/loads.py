@@ -5,29 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxintake.operators.profile import profile_paths
-from rxintake.plans import current, patient_history, session_days
+from rxintake.plans import current, patient_history, session_days, tables
 from rxintake.plans.load import load_batch, load_days, load_stage
+from rxintake.plans.manifest import read_manifests
 from rxintake.plans.options import LoadOptions
-from rxintake.plans.outputs import count_outputs, day_of_batch, read_tables
-from rxintake.plans.replay import replay_quarantine
+from rxintake.plans.outputs import count_outputs, day_folders, day_of_batch, read_tables
+from rxintake.plans.replay import replay_quarantine, upgrade_load
 from rxintake.plans.tables import MESSAGES, QUARANTINE
 from rxintake.queries import inputs
-from rxintake.reports.integrity import check_tables, compare_loads
-from rxintake.sources.tables import read_envelopes, read_table, read_xsds
-from rxintake.storage import join_path, new_folder
+from rxintake.reports.integrity import check_stamps, check_tables, compare_loads, describe_outputs
+from rxintake.sources.tables import read_envelopes, read_pilot_xsds, read_table, read_xsds
+from rxintake.storage import join_path, new_folder, stage
 
+# The tables of a data folder that hold what earlier daily loads left in storage.
+_STORED_TABLES = {
+    tables.MESSAGES: "stored_messages",
+    tables.PATIENTS: "stored_patient",
+    tables.PRODUCTS: "stored_product",
+    tables.PRESCRIBERS: "stored_hcparty",
+    tables.METADATA: "stored_metadata",
+    tables.CARE_ACTIVITIES: "stored_care",
+}
 
-def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all envelopes under a schema inferred from them, and describe the tables written.
 
-    One row for each table and field at any depth, with its type and how often it is filled.
-    """
+def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all envelopes with whatever elements they hold, and describe each leaf written."""
     folder = new_folder(spark, "inferred")
     options = LoadOptions(infer_schema=True)
     load_batch(read_envelopes(spark, data_dir), folder, read_xsds(spark, data_dir), options)
-    fields = profile_paths(read_tables(spark, folder))
-    return fields.select(F.col("table_name").alias("output"), "n_rows", "path", "kind", "n_present")
+    return _described(spark, folder)
+
+
+def xsd_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pilot feed, install its wider XSD, and count each leaf's values before and after."""
+    folder, pilot = new_folder(spark, "pilot"), read_envelopes(spark, data_dir, "pilot_envelopes")
+    load_batch(pilot, folder, read_xsds(spark, data_dir))
+    n_before = F.col("n_values").alias("n_before")
+    before = stage(_described(spark, folder).select("output", "path", n_before))
+    upgrade_load(spark, folder, read_pilot_xsds(spark, data_dir))
+    after = _described(spark, folder).withColumnRenamed("n_values", "n_after")
+    leaves = after.join(before, ["output", "path"], "left").fillna(0, "n_before")
+    return leaves.select(
+        "output", "path", "leaf_type", "n_before", "n_after", "n_distinct", "total_length"
+    )
+
+
+def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each landing day, and show the files, versions and fields that its load recorded."""
+    root, days = new_folder(spark, "days"), inputs.landing_days(spark, data_dir)
+    options = LoadOptions(record_fields=True)
+    load_days(read_envelopes(spark, data_dir), root, days, read_xsds(spark, data_dir), options)
+    records = read_manifests(spark, day_folders(root, days))
+    return records.select(day_of_batch(), "kind", "name", "n_envelopes", "field_type", "is_array")
+
+
+def stored_table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored daily load, the keys that its tables repeat, lack, orphan or disagree on."""
+    stored = {name: read_table(spark, data_dir, table) for name, table in _STORED_TABLES.items()}
+    return check_tables(stored, ["load_day"]).union(check_stamps(stored, ["load_day"]))
 
 
 def resume_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +125,8 @@ def backfill_session_days(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "session-days")
     session_days.add_days(read_envelopes(spark, data_dir), read_xsds(spark, data_dir), path)
     return session_days.lateness_by_session_day(spark, path)
+
+
+def _described(spark: SparkSession, folder: str) -> DataFrame:
+    rejects = spark.read.text(join_path(folder, QUARANTINE)).select()
+    return describe_outputs(read_tables(spark, folder) | {QUARANTINE: rejects})

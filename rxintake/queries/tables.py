@@ -6,19 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxintake.functions.lists import chained, count_of, first_of, joined
-from rxintake.message import MESSAGE
 from rxintake.operators.dispense import EVENT, HEADER, dispensations
-from rxintake.operators.validate import accepted, rejected
+from rxintake.operators.validate import rejected
 from rxintake.plans import tables
 from rxintake.plans.tables import LEADING_COLUMNS, STAMP
 from rxintake.queries import inputs
-from rxintake.sinks import read_json, write_json
-from rxintake.storage import join_path, new_folder, stage
+from rxintake.sinks import read_json, write_json, write_parquet
+from rxintake.storage import join_path, new_folder
 
 
 def parsed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the typed tree of each accepted message; show its keys and the sizes of its lists."""
-    messages = accepted(inputs.verdicts(spark, data_dir, MESSAGE))
+    messages = inputs.messages(spark, data_dir, inputs.EVERYTHING)
     header, event = f"parsed.{HEADER}", f"parsed.{EVENT}"
     return _stored(messages, "parsed.parquet").select(
         "envelope_id",
@@ -38,7 +37,7 @@ def parsed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_dispenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row for each dispensed product, prescribed or not, with all its subtrees."""
-    rows = dispensations(accepted(inputs.verdicts(spark, data_dir, MESSAGE)))
+    rows = dispensations(inputs.messages(spark, data_dir, inputs.EVERYTHING))
     return _stored(rows, "dispensations.parquet").select(
         "envelope_id",
         "position",
@@ -165,4 +164,6 @@ def _keyed_table(kept: DataFrame, name: str) -> DataFrame:
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
-    return stage(rows, join_path(new_folder(rows.sparkSession, "tables"), name))
+    path = join_path(new_folder(rows.sparkSession, "tables"), name)
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

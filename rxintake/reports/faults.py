@@ -7,7 +7,7 @@ rule is a column expression, so a message's faults are all found, and not just i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxintake.execution import small_table
@@ -50,9 +50,16 @@ def message_faults(verdicts: DataFrame, xsds: XsdSet) -> DataFrame:
     """
     identity = ["envelope_id", "batch_day", "nihiiPharmacyNumber", "messageID", "xsd_file"]
     invalid = verdicts.where(F.col("status") == INVALID_XML)
-    elements = outlines(invalid.select("*", stated_sender(), stated_id()), TEXT, identity)
+    declared = [
+        {"xsd_file": name, **rule}
+        for name, xsd_text in xsds.texts.items()
+        for rule in element_rules(xsd_text)
+    ]
+    attributed = invalid.select("*", stated_sender(), stated_id())
+    elements = outlines(attributed, TEXT, [rule["path"] for rule in declared], identity)
     # The rules are as many as the XSDs have paths, whatever the size of the feed.
-    rules = F.broadcast(_rule_table(verdicts.sparkSession, xsds))
+    columns = f"xsd_file string, {RULE_COLUMNS}"
+    rules = F.broadcast(small_table(verdicts.sparkSession, declared, columns))
     checks = F.array(_document_faults(), _child_faults(), _attribute_faults(), _value_faults())
     faults = elements.join(rules, ["xsd_file", "path"], "left").select(
         *identity, "location", F.inline(F.array_compact(chained(checks)))
@@ -80,15 +87,6 @@ def common_faults(faults: DataFrame) -> DataFrame:
     return grouped.orderBy(F.desc("n_envelopes"), "rule", "path", "expected")
 
 
-def _rule_table(spark: SparkSession, xsds: XsdSet) -> DataFrame:
-    rules = [
-        {"xsd_file": name, **rule}
-        for name, xsd_text in xsds.texts.items()
-        for rule in element_rules(xsd_text)
-    ]
-    return small_table(spark, rules, f"xsd_file string, {RULE_COLUMNS}")
-
-
 def _fault(
     rule: str, expected: Column | str, found: Column | None, child: Column | None = None
 ) -> Column:

@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxintake.functions.patients import PATIENT_KEY
+from rxintake.functions.lists import joined
+from rxintake.functions.patients import PATIENT_KEY, attribute_columns
 from rxintake.message import DISPENSATION_KEY, GUID
 from rxintake.names import quoted
-from rxintake.operators.align import union_aligned
+from rxintake.operators.align import Node, union_aligned
+from rxintake.operators.profile import profile_leaves
 from rxintake.plans.outputs import BATCH, read_output
-from rxintake.plans.tables import MESSAGES, PATIENTS, PRODUCTS, STAMP, row_key
+from rxintake.plans.tables import LEADING_COLUMNS, MESSAGES, PATIENTS, PRODUCTS, STAMP, row_key
 
 
-def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_tables(tables: Mapping[str, DataFrame], within: Sequence[str] = ()) -> DataFrame:
     """Count the keys that break each rule by which one batch's tables belong together.
 
     No key may be ``repeated``. A child table has no ``orphaned`` key, which the messages table
     lacks, and none is ``missing`` from it; products are expected only where they are identified.
-    The patient table misses no patient key. Only key columns are read, and nothing is joined.
+    None is ``differing`` from the messages table in its operation or dates. The patient table
+    misses no patient key. Each value of ``within`` is a batch of its own. Nothing is joined.
     """
     keyed = {name: rows for name, rows in tables.items() if name != PATIENTS}
     is_message = _n_rows(MESSAGES) > 0
@@ -30,14 +33,68 @@ def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name in keyed:
         if name != MESSAGES:
             is_expected = is_message & is_identified if name == PRODUCTS else is_message
-            rules[name, "orphaned"] = ~is_expected & (_n_rows(name) > 0)
-            rules[name, "missing"] = is_expected & (_n_rows(name) == 0)
-    findings = _count_breaches(keyed, DISPENSATION_KEY, rules)
-    if PATIENTS not in tables:
-        return findings
-    linked = {name: tables[name] for name in (MESSAGES, PATIENTS)}
-    unlinked = {(PATIENTS, "missing"): _n_rows(PATIENTS) == 0}
-    return findings.union(_count_breaches(linked, [PATIENT_KEY], unlinked))
+            is_present, differs = _n_rows(name) > 0, _values(name) != _values(MESSAGES)
+            rules[name, "orphaned"] = ~is_expected & is_present
+            rules[name, "missing"] = is_expected & ~is_present
+            rules[name, "differing"] = is_message & is_present & differs
+    in_all = [c for c in LEADING_COLUMNS if all(Node.of(rows, c).exists for rows in keyed.values())]
+    shared = F.xxhash64(F.to_json(F.array(*in_all)))
+    findings = [_count_breaches(keyed, within, DISPENSATION_KEY, shared, rules)]
+    if PATIENTS in tables:
+        patients = {PATIENTS: tables[PATIENTS]}
+        linked = {MESSAGES: tables[MESSAGES], **patients}
+        attributes = [quoted(name) for name in attribute_columns(tables[PATIENTS].columns)]
+        missing = {(PATIENTS, "missing"): _n_rows(PATIENTS) == 0}
+        repeated = {(PATIENTS, "repeated"): _n_rows(PATIENTS) > 1}
+        findings.append(_count_breaches(linked, within, [PATIENT_KEY], F.lit(0), missing))
+        if attributes:
+            findings.append(_count_breaches(patients, within, attributes, F.lit(0), repeated))
+    return reduce(DataFrame.union, findings)
+
+
+def check_stamps(tables: Mapping[str, DataFrame], within: Sequence[str]) -> DataFrame:
+    """Count the ``stale`` rows, which an earlier run left behind, as :func:`check_tables` would.
+
+    This suits batches that one run has loaded. Streams and replays add rows with later stamps.
+    """
+    stamps = [tables[name].select(*within, F.lit(name).alias("output"), STAMP) for name in tables]
+    runs = reduce(DataFrame.union, stamps).groupBy(*within, "output", STAMP).count()
+    is_latest = F.col(STAMP).eqNullSafe(F.max(STAMP).over(Window.partitionBy(*within)))
+    stale = runs.withColumn("n_stale", F.when(is_latest, 0).otherwise(F.col("count")))
+    return stale.groupBy(*within, "output", F.lit("stale").alias("rule")).agg(
+        F.sum("count").alias("n_keys"), F.sum("n_stale").alias("n_breaches")
+    )
+
+
+def describe_outputs(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each output and filled leaf, with its type, values and their total length.
+
+    A leaf's ``path`` is the one that it has in the message. The empty path counts the rows.
+    """
+
+    def described(name: str, rows: DataFrame) -> DataFrame:
+        found = rows.agg(F.lit("").alias("path"), F.count("*").alias("n_values"))
+        if rows.columns:
+            leaves = profile_leaves(rows.drop(STAMP)).where("n_values > 0").drop("n_rows")
+            found = leaves.unionByName(found, allowMissingColumns=True)
+        return found.select(F.lit(name).alias("output"), "*")
+
+    parts = [described(name, rows) for name, rows in outputs.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def legacy_listing(products: DataFrame, prescribers: DataFrame) -> DataFrame:
+    """Each published product row in the legacy layout, with its boxed lists as ``field=value``."""
+
+    def shown(rows: DataFrame, column: str) -> Column:
+        (field,) = rows.schema[column].dataType.elementType.names
+        items = F.transform(column, lambda box: F.concat(F.lit(f"{field}="), box[field]))
+        return joined(items).alias(f"{column}s")
+
+    key = ["batch_day", *DISPENSATION_KEY]
+    own = [shown(products, "site"), shown(products, "dayperiod")]
+    party = prescribers.select(*key, shown(prescribers, "type"), shown(prescribers, "name"))
+    return products.select(*key, "compoundsID", STAMP, *own).join(party, key, "left")
 
 
 def compare_loads(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,15 +137,31 @@ def messages_with_product_rows(spark: SparkSession, folders: Sequence[str]) -> D
 
 
 def _n_rows(table: str) -> Column:
-    return F.col(quoted(table))
+    return F.col(quoted(table, "n_rows"))
+
+
+def _values(table: str) -> Column:
+    return F.col(quoted(table, "values"))
 
 
 def _count_breaches(
-    tables: Mapping[str, DataFrame], key: Sequence[str], rules: Mapping[tuple[str, str], Column]
+    tables: Mapping[str, DataFrame],
+    within: Sequence[str],
+    key: Sequence[str],
+    value: Column,
+    rules: Mapping[tuple[str, str], Column],
 ) -> DataFrame:
-    """Each rule is a condition on how many rows each table has for a key."""
-    tagged = [rows.select(*key, F.lit(name).alias("table")) for name, rows in tables.items()]
-    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
+    """Each rule is a condition on each table's rows for a key, and their range of ``value``."""
+
+    def summary(table: str) -> Column:
+        own = F.when(F.col("table") == table, F.col("value"))
+        values = F.array(F.min(own), F.max(own)).alias("values")
+        return F.struct(F.count(own).alias("n_rows"), values).alias(table)
+
+    tagged = [
+        rows.select(*within, *key, F.lit(name).alias("table"), value.alias("value"))
+        for name, rows in tables.items()
+    ]
     findings = [
         F.struct(
             F.lit(table).alias("output"),
@@ -98,8 +171,9 @@ def _count_breaches(
         )
         for (table, rule), is_broken in rules.items()
     ]
-    keys = reduce(DataFrame.union, tagged).groupBy(*key).agg(*counts)
-    return keys.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    keys = reduce(DataFrame.union, tagged).groupBy(*within, *key).agg(*map(summary, tables))
+    batches = keys.groupBy(*within).agg(F.array(*findings).alias("findings"))
+    return batches.select(*within, F.inline("findings"))
 
 
 def _compare(table: str, old: DataFrame, new: DataFrame) -> DataFrame:

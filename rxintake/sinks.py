@@ -38,10 +38,10 @@ def logged_step(step: str, **context: str) -> Iterator[None]:
         _LOG.info(json.dumps({"step": step, **context, "outcome": outcome, "millis": elapsed}))
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the Parquet table at ``path``. An empty table keeps its schema."""
     with logged_step("write_parquet", target=path):
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -61,13 +61,19 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
         writer.partitionBy(*partition_by).parquet(path)
 
 
-def write_json(rows: DataFrame, path: str) -> None:
+def write_json(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the JSON-lines folder at ``path``."""
     with logged_step("write_json", target=path):
-        rows.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
+        rows.write.mode("overwrite").partitionBy(*partition_by).options(**_JSON_OPTIONS).json(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Replace the folder of text files at ``path``."""
+    with logged_step("write_lines", target=path):
+        lines.write.mode("overwrite").text(path)
+
+
+def read_json(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_json` wrote."""
     return spark.read.schema(schema).options(**_JSON_OPTIONS).json(path)
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxintake.execution import spread
-from rxintake.sources.xsd import XsdSet
+from rxintake.sources.xsd import NEW_XSD, XsdSet
 from rxintake.storage import join_path
 
 
@@ -14,12 +15,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
-def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``envelopes`` table, in enough partitions to keep every core parsing."""
-    return spread(read_table(spark, data_dir, "envelopes"))
+def read_envelopes(spark: SparkSession, data_dir: str, name: str = "envelopes") -> DataFrame:
+    """A table of envelopes, in enough partitions to keep every core parsing."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def read_xsds(spark: SparkSession, data_dir: str) -> XsdSet:
     """The XSDs in the ``xsd_files`` table."""
+    return XsdSet.from_table(_read_xsd_table(spark, data_dir, "xsd_files"))
+
+
+def read_pilot_xsds(spark: SparkSession, data_dir: str) -> XsdSet:
+    """The same, but with the last of ``pilot_xsd_files`` in place of the newer one."""
+    pilot = _read_xsd_table(spark, data_dir, "pilot_xsd_files").orderBy(F.desc("file_name")).first()
+    return XsdSet.from_texts(spark, {**read_xsds(spark, data_dir).texts, NEW_XSD: pilot.xsd_text})
+
+
+def _read_xsd_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read.schema("file_name string, xsd_text string")
-    return XsdSet.from_table(reader.parquet(join_path(data_dir, "xsd_files.parquet")))
+    return reader.parquet(join_path(data_dir, f"{name}.parquet"))

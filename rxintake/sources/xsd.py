@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rxintake.storage import join_path, new_folder, read_text_file, write_text_file
+from rxintake.message import MESSAGE
+from rxintake.operators.align import widened
+from rxintake.sources.xsd_rules import declared_schema, is_fully_followed
+from rxintake.storage import exists, join_path, read_text_file, shared_root, write_text_file
 
 OLD_XSD = "xsdv1.xsd"
 NEW_XSD = "xsdv2.xsd"
@@ -28,26 +34,35 @@ def xsd_for(version: Column) -> Column:
 class XsdSet:
     """Both XSDs by file name: their texts, and the paths at which executors read them.
 
-    The paths are private copies in the shared folder. An executor that joins late finds them
-    there, and an edit of the originals cannot change verdicts in the middle of a run.
+    The paths are copies in the shared folder, one for each distinct text. An executor that joins
+    late finds them there, and an edit of the originals cannot change verdicts within a run.
     """
 
     texts: Mapping[str, str]
     paths: Mapping[str, str]
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The message schema with all that these XSDs add. It is the same for every batch."""
+        followed = filter(is_fully_followed, self.texts.values())
+        return reduce(widened, map(declared_schema, followed), MESSAGE)
+
+    @cached_property
+    def needs_inference(self) -> bool:
+        """Whether valid messages may hold more than :attr:`schema`, as under a wildcard."""
+        return not all(map(is_fully_followed, self.texts.values()))
+
     @classmethod
     def from_texts(cls, spark: SparkSession, texts: Mapping[str, str]) -> XsdSet:
         missing = [name for name in XSD_FILES if name not in texts]
         if missing:
             raise ValueError(f"missing XSD files: {missing}")
-        folder = new_folder(spark, "xsd")
-        paths = {name: join_path(folder, name) for name in XSD_FILES}
-        for name, path in paths.items():
+        for name in XSD_FILES:
             try:
                 ElementTree.fromstring(texts[name])
             except ElementTree.ParseError as error:
                 raise ValueError(f"{name} is not well-formed XML: {error}") from error
-            write_text_file(spark, path, texts[name])
+        paths = {name: _shared_copy(spark, texts[name]) for name in XSD_FILES}
         return cls({name: texts[name] for name in XSD_FILES}, paths)
 
     @classmethod
@@ -61,3 +76,11 @@ class XsdSet:
         """Take the XSDs from a folder on any file system that Spark can read."""
         texts = {name: read_text_file(spark, join_path(folder, name)) for name in XSD_FILES}
         return cls.from_texts(spark, texts)
+
+
+def _shared_copy(spark: SparkSession, text: str) -> str:
+    name = f"{hashlib.sha256(text.encode()).hexdigest()}.xsd"
+    path = join_path(shared_root(spark), "rxintake", "xsd", name)
+    if not exists(spark, path) or read_text_file(spark, path) != text:
+        write_text_file(spark, path, text)
+    return path

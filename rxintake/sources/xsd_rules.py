@@ -1,8 +1,8 @@
 """What an XSD declares, as small lookup tables for Spark to join with message elements.
 
-Spark's validator alone decides whether a message is valid. These tables serve to type inferred
-leaves and to explain a rejection. They cover named and anonymous types, sequences, choices of
-elements, simple content and restriction facets.
+Spark's validator alone decides whether a message is valid. These tables serve to shape and type
+the parsed tree and to explain a rejection. They cover named and anonymous types, sequences, choices
+of elements, simple content and restriction facets.
 """
 
 from __future__ import annotations
@@ -11,7 +11,16 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from rxintake.message import TEXT_FIELD
 
@@ -30,6 +39,10 @@ COLUMN_TYPES = {
     "decimal": "double",
 }
 
+_SPARK_TYPES = {
+    kind.simpleString(): kind for kind in (StringType(), IntegerType(), BooleanType(), DoubleType())
+}
+
 RULE_COLUMNS = """
     path string,
     slots array<struct<names array<string>, least int, most int>>,
@@ -97,39 +110,55 @@ def element_rules(xsd_text: str) -> list[dict]:
     return [rule for root in schema.findall(f"{_XS}element") for rule in rules_below(root, "", ())]
 
 
-def covers(schema: StructType, xsd_text: str) -> bool:
-    """Whether ``schema`` surely holds every element, attribute and value that the XSD allows."""
+def declared_schema(xsd_text: str) -> StructType:
+    """The schema below the root element, for an XSD that :func:`is_fully_followed`.
+
+    A repeatable element is a list, and one that may have attributes or children a struct. A value
+    is text unless every value of its XSD type fits one of ``COLUMN_TYPES``.
+    """
+    rules = {rule["path"]: rule for rule in element_rules(xsd_text)}
+
+    def kind_at(path: str) -> DataType:
+        rule, struct = rules[path], StructType()
+        for name in rule["declared_attributes"]:
+            struct.add(f"_{name}", kind_at(f"{path}/@{name}"))
+        for slot in rule["slots"]:
+            for name in slot["names"]:
+                if name not in struct.names:
+                    n_slots = sum(name in other["names"] for other in rule["slots"])
+                    item = kind_at(f"{path}/{name}")
+                    struct.add(name, item if slot["most"] == n_slots == 1 else ArrayType(item))
+        own_text = [StructField(TEXT_FIELD, _value_type(rule))] if rule["base_type"] else []
+        return StructType([*own_text, *struct]) if struct else _value_type(rule)
+
+    return kind_at(min(rules))
+
+
+def is_fully_followed(xsd_text: str) -> bool:
+    """Whether :func:`element_rules` surely names all that the XSD allows, and how often."""
+
+    def is_followed(part: Element) -> bool:
+        tag = part.tag.removeprefix(_XS)
+        if tag == "sequence":
+            return part.get("maxOccurs", "1") == "1"
+        if tag == "choice":
+            return all(x.tag == f"{_XS}element" and x.get("maxOccurs", "1") == "1" for x in part)
+        return tag not in _UNFOLLOWED and not part.get("ref") and part.get("mixed") != "true"
+
+    rules = element_rules(xsd_text)
+    paths = {rule["path"] for rule in rules}
+    children = {f"{r['path']}/{name}" for r in rules for s in r["slots"] for name in s["names"]}
+    is_open = any(r["base_type"] in (None, "anyType") and not r["slots"] for r in rules)
+    has_one_root = sum(path.count("/") == 1 for path in paths) == 1
     parts = ElementTree.fromstring(xsd_text).iter()
-    if any(part.tag.removeprefix(_XS) in _UNFOLLOWED or part.get("ref") for part in parts):
-        return False
-    for rule in element_rules(xsd_text):
-        if not _holds(_type_at(schema, rule["path"]), rule["base_type"]):
-            return False
-        repeated = [name for slot in rule["slots"] if slot["most"] != 1 for name in slot["names"]]
-        kinds = [_type_at(schema, f"{rule['path']}/{name}") for name in repeated]
-        if not all(isinstance(kind, ArrayType) for kind in kinds):
-            return False
-    return True
-
-
-def _holds(kind: DataType | None, base_type: str | None) -> bool:
-    """Whether a field can hold an element whose text, if it has any, is of this XSD type."""
-    item = kind.elementType if isinstance(kind, ArrayType) else kind
-    if item is None or base_type is None:
-        return isinstance(item, StructType)
-    if isinstance(item, StructType):
-        return TEXT_FIELD in item.names and _holds(item[TEXT_FIELD].dataType, base_type)
-    return item.simpleString() in ("string", COLUMN_TYPES.get(base_type))
-
-
-def _type_at(kind: DataType, path: str) -> DataType | None:
-    """The type at a rule's path, which starts with the root element; None if there is none."""
-    for step in path.replace("@", "_").split("/")[2:]:
-        holder = kind.elementType if isinstance(kind, ArrayType) else kind
-        if not isinstance(holder, StructType) or step not in holder.names:
-            return None
-        kind = holder[step].dataType
-    return kind
+    return all(map(is_followed, parts)) and children <= paths and has_one_root and not is_open
+
+
+def _value_type(rule: dict) -> DataType:
+    limits = [facet["value"] for facet in rule["facets"] if facet["name"] == "maxInclusive"]
+    if rule["base_type"] == "positiveInteger" and not any(int(limit) < 2**31 for limit in limits):
+        return StringType()
+    return _SPARK_TYPES[COLUMN_TYPES.get(rule["base_type"], "string")]
 
 
 def _derivation(element: Element, types: dict[str, Element]) -> tuple[list[Element], str | None]:

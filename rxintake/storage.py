@@ -6,6 +6,8 @@ executor, and later steps read only the columns that they use.
 
 from __future__ import annotations
 
+import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -30,24 +32,26 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rxintake-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return join_path(shared_root(spark), "rxintake", f"{label}-{uuid.uuid4().hex}")
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path within ``parent``, by default the shared folder."""
+    parent = parent or join_path(shared_root(spark), "rxintake")
+    return join_path(parent, f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
     """Make a folder for one job's stages, and remove it once that job has succeeded.
 
-    After a failure the stages stay, so that the job can be finished from them.
+    It is a new one within ``parent``, by default the shared folder. After a failure the stages
+    stay, so that the job can be finished from them.
     """
-    folder = new_folder(spark, label)
+    folder = new_folder(spark, label, parent)
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     yield folder
@@ -90,6 +94,29 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each data file that Spark has written directly into a folder, by name."""
+    literal = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, pattern = _resolve(spark, join_path(literal, "part-*"))
+    files = file_system.globStatus(pattern) or ()
+    return {file.getPath().getName(): file.getLen() for file in files}
+
+
+def publish_files(spark: SparkSession, staged: str, table: str) -> None:
+    """Move newly written data files into a table on the same file system. Safe to repeat."""
+    file_system, target = _resolve(spark, table)
+    file_system.mkdirs(target)
+    for name in data_files(spark, staged):
+        if not file_system.rename(*[_path(spark, join_path(at, name)) for at in (staged, table)]):
+            raise OSError(f"could not move {name} from {staged} to {table}")
+
+
+def read_record(spark: SparkSession, location: str) -> dict:
+    """The JSON object in a small file; an empty one if the file is absent or empty."""
+    text = read_text_file(spark, location) if exists(spark, location) else ""
+    return json.loads(text or "{}")
+
+
 def write_text_file(spark: SparkSession, location: str, text: str) -> None:
     """Write one small file, such as an XSD or a marker."""
     file_system, path = _resolve(spark, location)
@@ -104,6 +131,10 @@ def read_text_file(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
 
+def _path(spark: SparkSession, location: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _path(spark, location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,54 +2,130 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxintake.execution import distinct_values
+from rxintake.execution import clustered, distinct_values, run_concurrently
+from rxintake.message import GUID
 from rxintake.names import quoted
-from rxintake.operators.dedupe import absent_from
+from rxintake.operators.dedupe import narrowed_to
+from rxintake.operators.dispense import dispensations
+from rxintake.operators.legacy import columnwise_fingerprints
+from rxintake.operators.validate import accepted
+from rxintake.plans.keys import DIGEST, digests_of, file_digest, without_known
 from rxintake.plans.options import LoadOptions
-from rxintake.plans.outputs import BATCH, read_output, write_outputs
+from rxintake.plans.outputs import (
+    BATCH,
+    MANIFEST,
+    SEGMENTS,
+    batch_name,
+    read_output,
+    read_state,
+    record_state,
+    stored_layout,
+)
 from rxintake.plans.staging import stage_outputs, stage_verdicts
-from rxintake.plans.tables import row_key
+from rxintake.plans.tables import MESSAGES, PATIENTS, PRODUCTS, new_stamp
+from rxintake.plans.writing import change_outputs, compact_outputs, finish_changes
+from rxintake.sinks import write_parquet
 from rxintake.sources.xsd import XsdSet
-from rxintake.storage import join_path, scratch_folder
-from rxintake.streaming.deliveries import delivery_name, start
+from rxintake.storage import exists, join_path, scratch_folder, stage
+from rxintake.streaming.deliveries import start
+
+# The digests of a day's dispensations, patient rows and files.
+KEY_INDEX = "_ledger/keys"
+
+# A day's index is compacted whenever so many deliveries have been added to it.
+DELIVERIES_PER_COMPACTION = 16
+
+_INDEXED = (MESSAGES, PATIENTS, MANIFEST)
 
 
 def start_load(
-    envelopes: DataFrame, xsds: XsdSet, folder: str, every: str | None = None
+    envelopes: DataFrame,
+    xsds: XsdSet,
+    folder: str,
+    every: str | None = None,
+    options: LoadOptions | None = None,
 ) -> StreamingQuery:
     """Keep ``folder/yyyyMMdd`` complete for each day of a stream of landing files.
 
-    The outputs are those of the batch load, with one sub-folder for each delivery. A delivery
-    adds only the rows that its day lacks, so files may land in any order and however late. No
-    state is kept beside the tables, of which only the keys of the days concerned are read.
+    The outputs and their layout are those of the batch load, and each delivery has a stamp of its
+    own. A delivery skips the files that its day has already taken, even through a batch load, and
+    adds only the rows that the day lacks. So files may land in any order and however late. To tell
+    that, it reads a compact index of each day concerned, and not the tables.
     """
-    batched = envelopes.withColumn(BATCH, _folder_name("file_path"))
-    writer = batched.writeStream.foreachBatch(partial(load_delivery, folder, xsds))
+    options = options or LoadOptions()
+    if not options.writes_all or options.audit_path:
+        raise ValueError("a stream writes all outputs, and no audit records")
+    batched = envelopes.withColumn(BATCH, F.element_at(F.split("file_path", "/"), -2))
+    writer = batched.writeStream.foreachBatch(
+        lambda delivery, _: load_delivery(delivery, folder, xsds, options)
+    )
     return start(envelopes.sparkSession, writer, folder, every)
 
 
-def load_delivery(output_root: str, xsds: XsdSet, envelopes: DataFrame, number: int) -> None:
-    """Add one delivery to the outputs of each ``batch`` in it. Safe to repeat."""
-    spark, part = envelopes.sparkSession, delivery_name(number)
+def load_delivery(
+    envelopes: DataFrame, output_root: str, xsds: XsdSet, options: LoadOptions
+) -> None:
+    """Add whole landing files to the outputs of each ``batch`` among them. Safe to repeat."""
+    spark, options = envelopes.sparkSession, replace(options, stamp=new_stamp())
     with scratch_folder(spark, "delivery") as scratch:
-        verdicts = stage_verdicts(envelopes, xsds, scratch)
+        verdicts = stage_verdicts(envelopes, xsds, scratch, options)
         folders = [join_path(output_root, batch) for batch in distinct_values(verdicts, BATCH)]
+        if stored_layout(spark, folders) not in ({}, options.layout):
+            raise ValueError(f"{output_root} holds days in another layout than {options.layout}")
+        run_concurrently(spark, [partial(_open_day, spark, folder, options) for folder in folders])
+
+        known = read_output(spark, folders, KEY_INDEX, f"{DIGEST} binary", missing_ok=True)
+        untaken = without_known(verdicts, file_digest("file_name"), known, scratch)
+        outputs = stage_outputs(untaken, scratch, options, xsds, known)
+        outputs[KEY_INDEX] = clustered(digests_of(outputs), BATCH)
+        change_outputs(spark, outputs, folders)
+        if options.legacy_fingerprint and folders:
+            _extend_fingerprints(dispensations(accepted(verdicts)), folders, scratch)
 
-        def select_new(rows: DataFrame, table: str) -> DataFrame:
-            key = row_key(table, rows.columns)
-            schema = rows.select(*map(quoted, key)).schema
-            stored = read_output(spark, folders, table, schema, missing_ok=True)
-            return absent_from(rows, stored.where(_folder_name("stored_in") != part), [BATCH, *key])
 
-        outputs = stage_outputs(verdicts, scratch, LoadOptions(), select_new)
-        write_outputs(spark, outputs, folders, part)
+def _open_day(spark: SparkSession, folder: str, options: LoadOptions) -> None:
+    """Get a day's index ready. Any other job that writes the day drops its note of deliveries."""
+    finish_changes(spark, [folder])
+    state = read_state(spark, folder)
+    n_indexed = state.get("indexed_deliveries", 0)
+    if n_indexed == 0:
+        held = [name for name in _INDEXED if exists(spark, join_path(folder, name))]
+        if held:
+            digests = digests_of({name: read_output(spark, [folder], name) for name in held})
+            write_parquet(digests.select(DIGEST).hint("rebalance"), join_path(folder, KEY_INDEX))
+    elif n_indexed % DELIVERIES_PER_COMPACTION == 0:
+        compact_outputs(spark, [folder], [KEY_INDEX])
+    is_complete = state.get("complete", False)
+    record_state(spark, [folder], options, is_complete, indexed_deliveries=n_indexed + 1)
 
 
-def _folder_name(file_path: str) -> Column:
-    return F.element_at(F.split(file_path, "/"), -2)
+def _extend_fingerprints(copies: DataFrame, folders: Sequence[str], scratch: str) -> None:
+    """Let these copies enter the legacy fingerprints of rows that earlier deliveries stored.
+
+    That changes stored values, so the product table of such a day is rewritten.
+    """
+    spark, key = copies.sparkSession, [BATCH, "messageID", GUID]
+    segments = narrowed_to(read_output(spark, folders, SEGMENTS), copies, key)
+    segments = stage(segments.join(copies, key, "semi"), join_path(scratch, "concerned"))
+    due = columnwise_fingerprints(segments, [BATCH]).where("n_copies > 1").drop("n_copies")
+    due = due.withColumnRenamed("compoundsID", "due_compoundsID")
+    stored = narrowed_to(read_output(spark, folders, PRODUCTS), segments, key)
+    outdated = due.join(stored, key).where("compoundsID != due_compoundsID").select(due.columns)
+    changes = stage(outdated.distinct(), join_path(scratch, "changes"))
+
+    batches = distinct_values(changes, BATCH)
+    folders = [folder for folder in folders if batch_name(folder) in batches]
+    if folders:
+        products = read_output(spark, folders, PRODUCTS)
+        joined = products.join(changes, key, "left")
+        renewed = joined.withColumn("compoundsID", F.coalesce("due_compoundsID", "compoundsID"))
+        outputs = {PRODUCTS: renewed.select(*map(quoted, products.columns))}
+        change_outputs(spark, outputs, folders, replacing=[PRODUCTS])

@@ -1,87 +1,110 @@
 """Pair rejected envelopes with the valid resends that follow them.
 
-This takes two queries. The first validates each envelope once and logs a narrow verdict; the
-second joins that log with itself. A self-join of the envelopes would validate them twice.
+Each delivery logs a narrow verdict for each envelope under its day of arrival, and is matched with
+the logged days around its own. There is no watermark, so a file may land however late.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxintake.execution import distinct_values
+from rxintake.operators.dedupe import narrowed_to
+from rxintake.operators.skew import with_group_values
 from rxintake.operators.validate import is_accepted, validate
 from rxintake.reports.validation import stated_id
 from rxintake.sources.xsd import XsdSet
-from rxintake.storage import read_or_empty
-from rxintake.streaming.deliveries import start
+from rxintake.storage import join_path, read_or_empty, scratch_folder, stage
+from rxintake.streaming.deliveries import DELIVERY, read_days, start, write_by_day, write_delivery
 
-_LOG = "envelope_id bigint, received_at timestamp_ntz, messageID string, status string"
-_PAIRS = "rejected_id bigint, accepted_id bigint, messageID string, wait_seconds bigint"
+VERDICTS = "verdicts"
+PAIRS = "pairs"
 
+# The envelopes of one ID are paired in blocks of about this many a side.
+BLOCK_SIZE = 1024
 
-def start_verdict_log(
-    envelopes: DataFrame, xsds: XsdSet, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Log each envelope's arrival time, stated message ID and status, exactly once."""
-    verdicts = validate(envelopes, xsds)
-    log = verdicts.select("envelope_id", "received_at", stated_id(), "status")
-    writer = log.writeStream.format("parquet").option("path", folder)
-    return start(envelopes.sparkSession, writer, folder, every)
+_PAIR_COLUMNS = "rejected_id bigint, accepted_id bigint, messageID string, wait_seconds bigint"
 
 
 def start_resend_pairs(
-    spark: SparkSession,
-    log_folder: str,
+    envelopes: DataFrame,
+    xsds: XsdSet,
     folder: str,
     within: timedelta = timedelta(hours=24),
-    disorder: timedelta = timedelta(days=2),
-    grid: int = 3,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each pair of a rejected envelope and an accepted one of its ID ``within`` a time.
 
-    State is dropped once no partner can come any more, given that envelopes are logged at most
-    ``disorder`` out of their order of arrival. One ID's envelopes are spread over ``grid`` by
-    ``grid`` cells, so a sender stuck in a retry loop doesn't fill a single task's state.
+    An envelope without an ID or a time of arrival is in ``folder/verdicts`` too, but in no pair.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("received_at")))
-    log = (
-        spark.readStream.schema(_LOG)
-        .parquet(log_folder)
-        .where(F.col("messageID").isNotNull())
-        .withColumn("instant", instant)
-        .withWatermark("instant", f"{int(disorder.total_seconds())} seconds")
-    )
-    own_line = F.pmod(F.hash("envelope_id"), F.lit(grid))
-    every_line = F.explode(F.lit(list(range(grid))))
-    failed = log.where(~is_accepted()).select("*", own_line.alias("x"), every_line.alias("y"))
-    passed = log.where(is_accepted()).select("*", every_line.alias("x"), own_line.alias("y"))
-
-    before, after = F.col("failed.instant"), F.col("passed.instant")
-    cell = ("messageID", "x", "y")
-    same_cell = [F.col(f"failed.{name}") == F.col(f"passed.{name}") for name in cell]
-    wait = F.unix_micros(after) - F.unix_micros(before)
-    # Spark adds intervals in the session's time zone, so the range that bounds the state leaves
-    # room for a change of clocks, and the exact limit is checked on the plain difference.
-    in_range = [after >= before, after <= before + F.lit(within + timedelta(hours=2))]
-    pairs = (
-        failed.alias("failed")
-        .join(passed.alias("passed"), same_cell + in_range)
-        .where(wait <= within // timedelta(microseconds=1))
+    verdicts = validate(envelopes, xsds).select("envelope_id", "received_at", stated_id(), "status")
+    writer = verdicts.writeStream.foreachBatch(partial(_match_delivery, folder, within))
+    return start(envelopes.sparkSession, writer, folder, every)
+
+
+def read_resend_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs found so far, with the whole seconds between rejection and resend."""
+    return read_or_empty(spark, join_path(folder, PAIRS), _PAIR_COLUMNS).drop(DELIVERY)
+
+
+def _match_delivery(folder: str, within: timedelta, verdicts: DataFrame, number: int) -> None:
+    """A pair belongs to the delivery that brings the later of its two envelopes."""
+    spark, log = verdicts.sparkSession, join_path(folder, VERDICTS)
+    day, reach = F.col("received_at").cast("date"), math.ceil(within / timedelta(days=1))
+    with scratch_folder(spark, "resends") as scratch:
+        new = stage(verdicts, join_path(scratch, VERDICTS))
+        write_by_day(new, log, number, day)
+        offsets = [timedelta(offset) for offset in range(-reach, reach + 1)]
+        days = {own + offset for own in distinct_values(new, day) for offset in offsets}
+        old = narrowed_to(read_days(spark, log, new.schema, days, number), new, ["messageID"])
+        both = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+        blocks = stage(_with_block_counts(both), join_path(scratch, "blocks"))
+        write_delivery(_pairs(blocks, within), join_path(folder, PAIRS), number)
+
+
+def _with_block_counts(verdicts: DataFrame) -> DataFrame:
+    """The envelopes of IDs with both outcomes. Only an ID in a retry loop gets several blocks."""
+    counts = [
+        F.ceil(F.count_if(~is_accepted()) / BLOCK_SIZE).alias("n_rows"),
+        F.ceil(F.count_if(is_accepted()) / BLOCK_SIZE).alias("n_columns"),
+    ]
+    has_both = (F.col("n_rows") > 0) & (F.col("n_columns") > 0)
+    return with_group_values(verdicts, ["messageID"], counts, "envelope_id", having=has_both)
+
+
+def _pairs(verdicts: DataFrame, within: timedelta) -> DataFrame:
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("envelope_id"), count)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def side(name: str, is_member: Column, row: Column, column: Column) -> DataFrame:
+        envelope = F.struct("envelope_id", "received_at", "is_new").alias(name)
+        cell = "messageID", row.alias("row"), column.alias("column")
+        return verdicts.where(is_member).select(*cell, envelope)
+
+    failed = side("failed", ~is_accepted(), own("n_rows"), every("n_columns"))
+    passed = side("passed", is_accepted(), every("n_rows"), own("n_columns"))
+    wait = _clock_micros("passed.received_at") - _clock_micros("failed.received_at")
+    return (
+        failed.join(passed, ["messageID", "row", "column"])
+        .where(F.col("failed.is_new") | F.col("passed.is_new"))
+        .where(wait.between(0, within // timedelta(microseconds=1)))
         .select(
             F.col("failed.envelope_id").alias("rejected_id"),
             F.col("passed.envelope_id").alias("accepted_id"),
-            "failed.messageID",
+            "messageID",
             F.floor(wait / 1_000_000).alias("wait_seconds"),
         )
     )
-    return start(spark, pairs.writeStream.format("parquet").option("path", folder), folder, every)
 
 
-def read_resend_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs found so far, with the whole seconds between rejection and resend."""
-    return read_or_empty(spark, folder, _PAIRS)
+def _clock_micros(time: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)

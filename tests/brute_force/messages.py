@@ -23,6 +23,7 @@ from tests.brute_force.feed import (
     value,
     values,
 )
+from tests.builders import ENVELOPE_SCHEMA
 
 DAY = timedelta(days=1)
 
@@ -127,6 +128,52 @@ def stream_ingest(feed):
     return [row[:3] for row in ingest_daily_batches(feed)]
 
 
+def compact_streamed_days(feed):
+    for day, batch in feed.days.items():
+        early = sorted({e.file_name for e in batch.envelopes})[:-2]
+        before = output_counts(Feed([e for e in batch.envelopes if e.file_name in early]))
+        for (name, n_before, _), (_, *final) in zip(before, output_counts(batch)):
+            yield day, name, n_before, *final
+
+
+def continue_legacy_tables(feed):
+    def boxed(element, path):
+        return _joined([f"{path.split('/')[-1]}={text}" for text in values(element, path)])
+
+    newer = dict.fromkeys(feed.xsds, feed.xsds["xsdv2.xsd"])
+    for day, batch in feed.days.items():
+        released, stored = Feed([_judged_again(e, newer) for e in batch.rejected]), set()
+        for part, replayed in ((batch, False), (released, True)):
+            fingerprints = {row[:2]: row[3] for row in compounds_id_columnwise(part)}
+            for d in (d for d in part.products if d.key not in stored):
+                lists = boxed(d.product, ".//site"), boxed(d.product, ".//dayperiod")
+                party = boxed(d.party, "type"), boxed(d.party, "name")
+                yield day, *d.key, fingerprints[d.message_id, d.guid], replayed, *lists, *party
+            stored = {d.key for d in part.kept}
+
+
+def _judged_again(envelope, xsds):
+    return Envelope({key: vars(envelope)[key] for key in ENVELOPE_SCHEMA.names}, xsds)
+
+
+def upgraded(feed, xsd):
+    """The feed as it is stored once ``xsd`` has replaced the newer XSD: released rows come last."""
+    xsds = feed.xsds | {"xsdv2.xsd": xsd}
+    return Feed(feed.accepted + [_judged_again(e, xsds) for e in feed.rejected])
+
+
+def load_manifest(feed):
+    for day, batch in feed.days.items():
+        batch = Feed(batch.envelopes, feed.xsds, feed.data_dir)
+        versions = Counter(e.version for e in batch.accepted or batch.rejected if e.text is not None)
+        files = Counter(e.file_name for e in batch.envelopes)
+        for kind, counts in {"file": files, "version": versions}.items():
+            yield from ((day, kind, name, n, None, None) for name, n in counts.items())
+        types = {path: final for path, *_, final in type_overrides(batch)}
+        for path, is_array, *_ in schema_discovery(batch):
+            yield day, "field", path, None, types.get(path, "struct"), is_array
+
+
 def ingest_by_source(feed):
     records = [record for *_, record in lines.parsed_lines(feed.data_dir, "envelope_lines")]
     names = {key for record in records for key in record or () if key.startswith("patient")}

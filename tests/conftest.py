@@ -7,12 +7,19 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from rxintake.sources.tables import read_xsds
+from rxintake.sources.tables import read_pilot_xsds, read_xsds
 from rxintake.sources.xsd import NEW_XSD
 from tests import awkward, random_feed
+from tests.brute_force.feed import table
 from tests.builders import envelope, envelope_table
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session that retries a failed task once, in a time zone with changes of clocks."""
@@ -25,6 +32,7 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Europe/Brussels")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.local.dir", str(tmp_path_factory.mktemp("local")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
@@ -35,12 +43,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +62,13 @@ def random_dir(tmp_path_factory, sample_dir, xsds):
     return awkward.write_folder(tmp_path_factory.mktemp("random"), sample_dir, envelopes)
 
 
+@pytest.fixture(scope="session")
+def pilot_dir(tmp_path_factory, sample_dir):
+    """A folder whose envelopes are those of the pilot feed, with its rarer markup and faults."""
+    envelopes = table(sample_dir, "pilot_envelopes")
+    return awkward.write_folder(tmp_path_factory.mktemp("pilot"), sample_dir, envelopes)
+
+
 @pytest.fixture(scope="session")
 def all_rejected_dir(tmp_path_factory, sample_dir):
     envelopes = [envelope(1, None), envelope(2, "no XML")]
@@ -70,6 +85,11 @@ def xsds(spark, sample_dir):
     return read_xsds(spark, sample_dir)
 
 
+@pytest.fixture(scope="session")
+def wider_xsds(spark, sample_dir):
+    return read_pilot_xsds(spark, sample_dir)
+
+
 @pytest.fixture
 def frame_of(spark):
     """Turns envelopes from :mod:`tests.builders` into a DataFrame."""

@@ -1,5 +1,7 @@
 """The command line, run within the tests' Spark session."""
 
+from datetime import date
+
 import pytest
 
 from rxintake.cli import main
@@ -47,6 +49,15 @@ def test_landing_files_are_merged_and_streamed(spark, run, tmp_path):
     assert_rows(read_hourly_rejections(spark, f"{tmp_path}/hours").select("reject_rate"), [(0.5,)])
 
 
+def test_a_day_is_streamed_upgraded_compacted_and_published_in_its_layout(spark, run):
+    assert run("stream ~/landing ~/out --xsds ~/xsds --legacy-fingerprint --boxed-values") == 0
+    assert run("upgrade ~/out/20240219 --xsds ~/xsds") == 0
+    assert run("compact ~/out/20240219") == 0
+    assert run("publish-days ~/out streamed 2024-02-19 --location ~/database") == 0
+    products = spark.table("streamed.product").select("batch_day", "compoundsID", "site.site")
+    assert_rows(products, [(date(2024, 2, 19), "", None)])
+
+
 def test_a_query_is_written_whole(spark, run, awkward_dir, tmp_path):
     assert run(f"query decode_payload {awkward_dir} --output ~/texts") == 0
     texts = spark.read.parquet(f"{tmp_path}/texts")

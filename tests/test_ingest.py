@@ -1,5 +1,6 @@
 """Whole loads, from landing files to the six tables and the quarantine."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -8,8 +9,9 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from rxintake import MESSAGE_SOURCE, LoadOptions, XsdSet, ingest, ingest_days
-from rxintake.plans import outputs
+from rxintake.plans import writing
 from rxintake.plans.load import load_batch, load_days, load_stage, publish_batch
+from rxintake.plans.manifest import read_manifests
 from rxintake.plans.outputs import (
     count_outputs,
     day_folders,
@@ -18,14 +20,24 @@ from rxintake.plans.outputs import (
     read_quarantine,
     read_tables,
 )
-from rxintake.plans.tables import MESSAGES, OUTPUTS, PATIENTS, PRODUCTS, QUARANTINE, TABLES
+from rxintake.plans.tables import MESSAGES, OUTPUTS, PATIENTS, PRESCRIBERS, PRODUCTS, TABLES
 from rxintake.queries.loads import ingest_inferred_schema
 from rxintake.sources.tables import read_envelopes
 from rxintake.sources.xsd import NEW_XSD
 from tests import awkward
 from tests.brute_force import messages as expected
 from tests.brute_force.feed import read_feed
-from tests.builders import envelope, land, message, over_the_counter, product, tag, write_lines
+from tests.builders import (
+    encoded,
+    envelope,
+    land,
+    message,
+    over_the_counter,
+    prescribed,
+    product,
+    tag,
+    write_lines,
+)
 from tests.comparison import assert_matches_brute_force, assert_rows, file_times, rows_of
 
 DAYS = sorted({row["batch_day"] for row in awkward.envelopes()})
@@ -41,14 +53,14 @@ def landing(tmp_path_factory):
 @pytest.fixture
 def full_disk(monkeypatch):
     """Makes every write of a product table fail, until it is undone."""
-    write = outputs.write_parquet
+    write = writing.write_parquet
 
-    def write_or_fail(rows, path):
+    def write_or_fail(rows, path, *partition_by):
         if path.endswith(PRODUCTS):
             raise OSError("disk full")
-        write(rows, path)
+        write(rows, path, *partition_by)
 
-    monkeypatch.setattr(outputs, "write_parquet", write_or_fail)
+    monkeypatch.setattr(writing, "write_parquet", write_or_fail)
     return monkeypatch
 
 
@@ -183,13 +195,78 @@ def test_an_inferred_load_leaves_no_table_of_an_earlier_one(spark, xsds, frame_o
 
 def test_an_inferred_load_has_the_rows_of_a_declared_one(spark, data_dir):
     fields, feed = ingest_inferred_schema(spark, data_dir).collect(), read_feed(data_dir)
-    counts = {name: n for name, n, _ in expected.output_counts(feed) if name != QUARANTINE}
-    assert {field.output: field.n_rows for field in fields} == counts
+    counts = {name: n for name, n, _ in expected.output_counts(feed)}
+    assert {field.output: field.n_values for field in fields if not field.path} == counts
     assert not any(":" in field.path for field in fields)
-    products = {f.path: (f.kind, f.n_present) for f in fields if f.output == PRODUCTS}
-    assert products[".cnk"] == ("string", sum(d.cnk is not None for d in feed.products))
-    assert products[".compound"] == ("array", sum(bool(d.compounds) for d in feed.products))
-    assert products[".numberOfUnits"] == ("int", len(feed.products))
+    leaves = {
+        field.path.rpartition(".")[2]: (field.leaf_type, field.n_values)
+        for field in fields
+        if field.output == PRODUCTS
+    }
+    n_codes = sum(len(d.product.findall(".//substancecode")) for d in feed.products)
+    assert leaves["cnk"] == ("string", sum(d.cnk is not None for d in feed.products))
+    assert leaves["substancecode"] == ("string", n_codes)
+    assert leaves["numberOfUnits"] == ("int", len(feed.products))
+
+
+def test_inferred_loads_keep_codes_and_agree_in_their_columns(spark, xsds, frame_of, tmp_path):
+    party = tag("hcparty", tag("id", "12345678901234567891"), tag("telecom", "+3221234567"))
+    plain = message("m", prescribed(party, product("g", details=tag("price", 2))))
+    loads = []
+    for name, text in {"plain": plain, "rich": awkward.RICH}.items():
+        options = LoadOptions(infer_schema=True)
+        load_batch(frame_of(envelope(1, text)), str(tmp_path / name), xsds, options)
+        loads.append(read_tables(spark, str(tmp_path / name)))
+    assert all(loads[0][name].dtypes == loads[1][name].dtypes for name in TABLES)
+    codes = loads[0][PRESCRIBERS].selectExpr("id._VALUE AS ids", "telecom._VALUE AS phones")
+    assert_rows(codes, [(["12345678901234567891"], ["+3221234567"])])
+
+
+def test_what_a_wildcard_lets_in_becomes_a_column(spark, xsds, frame_of, tmp_path):
+    lot = '<xsd:element name="lotNumber" type="Code" minOccurs="0"/>'
+    extras = """<xsd:element name="extras" minOccurs="0"><xsd:complexType><xsd:sequence>
+        <xsd:any processContents="skip"/></xsd:sequence></xsd:complexType></xsd:element>"""
+    texts = {**xsds.texts, NEW_XSD: xsds.texts[NEW_XSD].replace(lot, extras)}
+    envelopes = frame_of(envelope(1, _sale("m", after=tag("extras", tag("seal", "+1E3")))))
+    load_batch(envelopes, str(tmp_path), XsdSet.from_texts(spark, texts))
+    assert_rows(read_tables(spark, str(tmp_path))[PRODUCTS].select("extras.seal"), [([["+1E3"]],)])
+
+
+def test_no_member_of_an_envelope_is_lost_however_many_or_odd(spark, xsds, tmp_path):
+    many = {f"patient{number:04}": str(number) for number in range(1001)}
+    odd = {"envelope_id": "E-77", "received_at": "yesterday"}
+    records = [{"smc": encoded(_sale("m")), "patient": "p", "patient_zip": "z", **many}, odd]
+    write_lines(tmp_path / "in.json", map(json.dumps, records))
+    folder = str(tmp_path / "out")
+    ingest(spark, str(tmp_path / "in.json"), folder, MESSAGE_SOURCE, xsds)
+    tables, key = read_tables(spark, folder), "||".join(["p", *many.values(), "z"])
+    assert_rows(tables[MESSAGES].select("patientConcat"), [(key,)])
+    patient = tables[PATIENTS].first().asDict()
+    stored = patient | dict(patient["other_patient_attributes"])
+    assert (many | {"patientConcat": key}).items() <= stored.items()
+    assert read_quarantine(spark, folder).first().other_members == odd
+
+
+def test_no_source_disturbs_the_output_of_another(spark, landing, xsds, tmp_path):
+    output = tmp_path / "out"
+    for name in ("claims", "stock"):
+        write_lines(tmp_path / f"{name}.json", ['{"n":1}'])
+    ingest(spark, f"{tmp_path}/claims.json", str(output), "claims")
+    for source, files in {MESSAGE_SOURCE: f"{landing}/*/*", "stock": f"{tmp_path}/stock.*"}.items():
+        earlier = file_times(output)
+        ingest(spark, files, str(output), source, xsds)
+        assert earlier.items() < file_times(output).items()
+
+
+def test_loading_a_day_again_replaces_its_manifest(spark, xsds, frame_of, tmp_path):
+    for stamp, number in {"first": 1, "second": 2}.items():
+        envelopes = frame_of(envelope(number, _sale("m")))
+        load_days(envelopes, str(tmp_path), DAYS[:1], xsds, LoadOptions(stamp))
+    records = read_manifests(spark, day_folders(str(tmp_path), DAYS[:1]))
+    assert_rows(
+        records.select("kind", "name", "BatchDate"),
+        [("file", "file-2.json.gz", "second"), ("version", "3", "second")],
+    )
 
 
 def test_publishing_again_replaces_the_tables(spark, xsds, frame_of, tmp_path):

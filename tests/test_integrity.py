@@ -1,11 +1,13 @@
 """Checks of one load's tables, and comparisons of two loads."""
 
-from rxintake.plans.tables import MESSAGES, METADATA, PATIENTS, PRODUCTS
-from rxintake.queries.loads import load_comparison, table_integrity
+from operator import itemgetter
+
+from rxintake.plans.tables import MESSAGES, METADATA, PATIENTS, PRESCRIBERS, PRODUCTS
+from rxintake.queries.loads import load_comparison, stored_table_integrity, table_integrity
 from rxintake.reports.integrity import check_tables, compare_loads
 from tests.brute_force import messages as expected
-from tests.brute_force.feed import read_feed
-from tests.comparison import assert_rows
+from tests.brute_force.feed import grouped, read_feed, table
+from tests.comparison import assert_rows, rows_of
 
 KEY = "messageID string, sessionID string, dispensationGUID string"
 
@@ -31,11 +33,40 @@ def test_each_kind_of_damage_is_counted(spark):
 
 def test_a_load_breaks_no_rule(spark, awkward_dir):
     findings = table_integrity(spark, awkward_dir).collect()
-    assert len(findings) == 14 and not any(finding.n_breaches for finding in findings)
+    assert len(findings) == 19 and not any(finding.n_breaches for finding in findings)
     n_keys = {finding.n_keys for finding in findings if finding.output != PATIENTS}
     assert n_keys == {len(read_feed(awkward_dir).kept)}
 
 
+def test_the_damage_of_stored_loads_is_found_day_by_day(spark, sample_dir):
+    def by_key(rows):
+        return grouped(rows, itemgetter("messageid", "sessionid", "dispensationguid"))
+
+    def shared(rows):
+        return set(map(itemgetter("operation", "messagecreatedate", "sessiondatetime"), rows))
+
+    found = {row[:3]: row[4] for row in rows_of(stored_table_integrity(spark, sample_dir))}
+    stored = {
+        name: grouped(table(sample_dir, f"stored_{name}"), itemgetter("load_day"))
+        for name in ("messages", "metadata", "product", "hcparty", "care", "patient")
+    }
+    for day in stored["messages"]:
+        tables = {name: days.get(day, []) for name, days in stored.items()}
+        latest = max(row["batchdate"] or "" for rows in tables.values() for row in rows)
+        for output, name in {METADATA: "metadata", PRESCRIBERS: "hcparty"}.items():
+            parents, own = by_key(tables["messages"]), by_key(tables[name])
+            both = parents.keys() & own.keys()
+            breaches = {
+                "repeated": sum(len(rows) > 1 for rows in own.values()),
+                "orphaned": len(own.keys() - both),
+                "missing": len(parents.keys() - both),
+                "differing": sum(shared(parents[key]) != shared(own[key]) for key in both),
+                "stale": sum(row["batchdate"] != latest for row in tables[name]),
+            }
+            assert {rule: found.get((day, output, rule), 0) for rule in breaches} == breaches
+    assert {rule for (*_, rule), n_breaches in found.items() if n_breaches} == set(breaches)
+
+
 def test_values_are_compared_whatever_their_types(spark):
     old = [("m", None, "a", 1, "x", "then"), ("m", None, "b", 2, "x", "then")]
     new = [("m", None, "a", [1], "y", "now"), ("m", None, "c", [2], "x", "now")]

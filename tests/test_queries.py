@@ -32,6 +32,16 @@ def test_every_spelling_of_a_message_gives_the_same_values(spark, random_dir, na
     assert_matches_brute_force(QUERIES[name](spark, random_dir), name, random_dir)
 
 
+@pytest.mark.parametrize("name", ["version_compatibility", "product_table", "schema_discovery"])
+def test_the_rare_markup_of_the_pilot_feed_is_read_alike(spark, pilot_dir, name):
+    assert_matches_brute_force(QUERIES[name](spark, pilot_dir), name, pilot_dir)
+
+
+def test_an_amount_in_words_is_no_amount(spark, awkward_dir):
+    claim = QUERIES["claims_match"](spark, awkward_dir).where("dispensationGUID = 'in-words'")
+    assert_rows(claim, [("in-words", 0, 1, None, "unknown_dispensation")])
+
+
 @pytest.mark.parametrize("name", STAGING)
 def test_empty_stages_break_no_query(spark, all_rejected_dir, name):
     assert_matches_brute_force(QUERIES[name](spark, all_rejected_dir), name, all_rejected_dir)

@@ -7,11 +7,24 @@ import pytest
 from rxintake import MESSAGE_SOURCE, LoadOptions, ingest
 from rxintake.plans.load import load_batch
 from rxintake.plans.outputs import read_quarantine, read_tables
-from rxintake.plans.replay import replay_quarantine
-from rxintake.plans.tables import PATIENTS, PRODUCTS
+from rxintake.plans.replay import replay_quarantine, upgrade_load
+from rxintake.plans.tables import PATIENTS, PRESCRIBERS, PRODUCTS
+from rxintake.queries.loads import xsd_upgrade
 from rxintake.reports.integrity import check_tables
-from tests.builders import encoded, envelope, message, over_the_counter, product, tag, write_lines
-from tests.comparison import assert_rows, file_times
+from rxintake.sources.xsd import NEW_XSD
+from tests.brute_force import messages as expected
+from tests.brute_force.feed import Xsd, read_feed, values
+from tests.builders import (
+    compound,
+    encoded,
+    envelope,
+    message,
+    over_the_counter,
+    product,
+    tag,
+    write_lines,
+)
+from tests.comparison import assert_rows, rows_of
 
 
 def _too_new(*guids, units):
@@ -50,11 +63,60 @@ def test_released_messages_join_all_tables_once(spark, xsds, tmp_path):
     assert_rows(remaining, [(encoded("no XML"), "i3")])
 
 
-def test_tables_of_another_shape_are_left_untouched(spark, xsds, frame_of, tmp_path):
-    plain = message("other", over_the_counter(product("g")))
-    envelopes = frame_of(envelope(1, plain), envelope(2, _too_new("new", units=1)))
-    load_batch(envelopes, str(tmp_path), xsds, LoadOptions(infer_schema=True))
-    before = file_times(tmp_path)
-    with pytest.raises(ValueError, match="differs from the declared table"):
-        replay_quarantine(spark, str(tmp_path), xsds)
-    assert file_times(tmp_path) == before
+def test_a_replay_keeps_the_legacy_layout_and_credits_equal_lines_once(spark, xsds, tmp_path):
+    mixture = [compound("A", 1, "1", "g"), compound("B", 2, "2", "ml")]
+    sites = tag("administrationInstructions", tag("site", "ear"))
+    old, new = (
+        message("m", over_the_counter(product(guid, None, 1, mixture, sites, after)))
+        for guid, after in {"old": "", "new": tag("lotNumber", "L")}.items()
+    )
+    write_lines(tmp_path / "in.json", [json.dumps({"smc": encoded(t)}) for t in (old, new, new)])
+    folder, legacy = str(tmp_path / "out"), LoadOptions(legacy_fingerprint=True, boxed_values=True)
+    ingest(spark, str(tmp_path / "in.json"), folder, MESSAGE_SOURCE, xsds, legacy)
+    assert_rows(replay_quarantine(spark, folder, xsds).select("n_inserted"), [(1,), (0,)])
+    segment = "A|B|1.0|2.0|g|ml"
+    assert_rows(
+        read_tables(spark, folder)[PRODUCTS].select("dispensationGUID", "compoundsID", "site"),
+        [("old", segment, [{"site": "ear"}]), ("new", f"{segment}||{segment}", [{"site": "ear"}])],
+    )
+
+
+def test_a_stopped_upgrade_is_finished_and_a_further_one_changes_nothing(
+    spark, xsds, wider_xsds, frame_of, tmp_path, monkeypatch
+):
+    swap = tag("substitution", tag("cnk", "0000007")) + tag("storeBelow", 8)
+    texts = [message("m", over_the_counter(product("old", after=x)), version="3") for x in (swap, "")]
+    texts.append(message("m", over_the_counter(product("new", after=swap)), version="3"))
+    folder = str(tmp_path)
+    load_batch(frame_of(*map(envelope, range(4), [*texts, _too_new("v1", units=1)])), folder, xsds)
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="disk full"):
+        broken.setattr("rxintake.plans.writing.write_lines", fail)
+        upgrade_load(spark, folder, wider_xsds)
+    assert_rows(upgrade_load(spark, folder, wider_xsds), [(3, "invalid_xml", False, 0)])
+    products = spark.read.parquet(f"{folder}/{PRODUCTS}")
+    assert_rows(
+        products.select("dispensationGUID", "cnk", "product_substitution_cnk", "VALUE"),
+        [("old", "0012345", None, None), ("new", "0012345", "0000007", None)],
+    )
+    assert_rows(check_tables(read_tables(spark, folder)).where("n_breaches > 0"), [])
+
+
+def test_an_upgrade_of_the_pilot_feed_stores_every_new_value(spark, sample_dir, pilot_dir, wider_xsds):
+    before = read_feed(pilot_dir)
+    after = expected.upgraded(before, Xsd(wider_xsds.texts[NEW_XSD]))
+    found = {row[:2]: row[2:] for row in rows_of(xsd_upgrade(spark, sample_dir))}
+    counts = zip(expected.output_counts(before), expected.output_counts(after))
+    for (name, n_before, _), (_, n_after, _) in counts:
+        assert found[name, ""] == (None, n_before, n_after, None, None)
+    new_leaves = {
+        (PRODUCTS, "product.pack.serialNumber"): [d.product for d in after.products],
+        (PRODUCTS, "product.substitution.cnk"): [d.product for d in after.products],
+        (PRESCRIBERS, "hcparty.practice.id"): [d.party for d in after.kept],
+    }
+    for (name, path), holders in new_leaves.items():
+        texts = [text for x in holders for text in values(x, "/".join(path.split(".")[1:]))]
+        assert found[name, path] == ("string", 0, len(texts), len(set(texts)), len("".join(texts)))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rxintake.execution import session_settings, spread, task_count
 from rxintake.operators import similarity
 from rxintake.operators.components import smallest_connected
-from rxintake.operators.dedupe import absent_from, first_per_key, last_per_key
-from rxintake.operators.skew import join_in_order, with_group_values, with_rank_by_count
+from rxintake.operators.dedupe import absent_from, first_per_key, last_per_key, narrowed_to
+from rxintake.operators.skew import join_in_order, with_group_values, with_rank_by_count, with_spans
 from tests.comparison import assert_rows, largest_share, plan_of
 
 N_ROWS = 9000
@@ -53,11 +53,24 @@ def test_group_values_reach_a_hot_group_in_many_tasks(hot):
 
 def test_texts_of_a_hot_group_are_joined_whole_and_in_order(hot):
     texts = hot.withColumn("text", F.col("id").cast("string")).repartition(5)
-    joined = join_in_order(texts, ["key"], "text", ["id"], ",", (0, N_ROWS - 1))
+    joined = join_in_order(texts, ["key"], "text", ["id"], ",", hot_size=100)
     whole = ",".join(map(str, range(0, N_ROWS, 3)))
     assert_rows(joined.where("key < 2"), [(0, N_ROWS // 3, whole), (1, 1, "1")])
 
 
+def test_a_burst_of_neighbouring_numbers_is_split(spark):
+    burst = spark.range(N_ROWS).union(spark.range(10**15, 10**15 + 1)).withColumn("key", F.lit(0))
+    sizes = with_spans(burst, ["key"], "id", hot_size=100).groupBy("span").count()
+    assert sizes.agg(F.max("count")).first()[0] < N_ROWS / 100
+
+
+def test_narrowing_keeps_every_wanted_key_and_little_else(spark):
+    key = F.when(F.col("id") > 0, F.col("id").cast("string")).alias("word")
+    narrowed = narrowed_to(spark.range(100_000).select(key), spark.range(50).select(key), ["word"])
+    kept = {word for (word,) in narrowed.collect()}
+    assert {None, *map(str, range(1, 50))} <= kept and len(kept) < 55
+
+
 def test_ties_share_a_rank(spark):
     rows = spark.createDataFrame(zip("abcd", [5, 9, 5, 1]), "name string, n int")
     ranked = with_rank_by_count(rows, "n", "rank")

@@ -1,21 +1,25 @@
 """Streams end with the results of batch jobs, however they are fed, stopped or repeated."""
 
+import re
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
-from rxintake import ingest_days
-from rxintake.plans.outputs import count_outputs, day_folders, day_of_batch, read_tables
-from rxintake.plans.tables import PRODUCTS
+from rxintake import LoadOptions, ingest_days
+from rxintake.plans.outputs import count_files, count_outputs, day_folders, day_of_batch, read_tables
+from rxintake.plans.tables import OUTPUTS
+from rxintake.plans.writing import compact_outputs
 from rxintake.reports.integrity import check_tables
 from rxintake.sources.landing import stream_landing
+from rxintake.storage import publish_files
 from rxintake.streaming import dispensations, monitors, passthrough, resends
 from rxintake.streaming.load import start_load
 from tests import awkward
 from tests.brute_force import messages as expected
 from tests.brute_force.feed import firsts, read_feed
-from tests.builders import envelope, land, message, over_the_counter, product, write_lines
-from tests.comparison import assert_matches_brute_force, assert_rows
+from tests.builders import compound, envelope, land, message, over_the_counter, product, write_lines
+from tests.comparison import assert_matches_brute_force, assert_rows, rows_of
 
 ENVELOPES = sorted(awkward.envelopes(), key=lambda envelope: envelope["received_at"])
 INTERLEAVED = [ENVELOPES[start::3] for start in (2, 0, 1)]
@@ -53,20 +57,71 @@ def test_each_days_tables_end_up_complete(spark, streamed, xsds, awkward_dir):
     assert_rows(check_tables(read_tables(spark, folders[0])).where("n_breaches > 0"), [])
 
 
-def test_a_batch_load_compacts_a_streamed_day_and_the_stream_goes_on(spark, xsds, tmp_path):
-    landing, root, day = tmp_path / "landing", str(tmp_path / "days"), date(2024, 2, 19)
+def _plainly_read(spark, folder):
+    """Each output's rows as an ordinary reader gets them, but for the stamps."""
+    outputs = {name: spark.read.format(name.split(".")[1]) for name in OUTPUTS}
+    frames = {name: reader.load(f"{folder}/{name}") for name, reader in outputs.items()}
+    return {
+        name: sorted(map(str, rows_of(rows.select(sorted(rows.columns)).drop("BatchDate"))))
+        for name, rows in frames.items()
+    }
 
-    def deliver(number, *guids):
-        text = message("m", over_the_counter(*map(product, guids)))
-        land(landing, [envelope(number, text)], prefix=f"{number}-")
-        start_load(stream_landing(spark, str(landing)), xsds, root).awaitTermination()
 
-    deliver(1, "a")
-    ingest_days(spark, str(landing), root, [day], xsds)
-    assert not list(tmp_path.glob("days/*/*/delivery=*"))
-    deliver(2, "a", "b")
-    products = read_tables(spark, *day_folders(root, [day]))[PRODUCTS]
-    assert_rows(products.select("dispensationGUID"), [("a",), ("b",)])
+@pytest.mark.parametrize("is_legacy", [False, True])
+def test_stream_batch_load_and_compaction_leave_the_rows_of_a_fresh_load(
+    spark, xsds, tmp_path, monkeypatch, is_legacy
+):
+    monkeypatch.setattr("rxintake.streaming.load.DELIVERIES_PER_COMPACTION", 1)
+    landing, root, day = tmp_path / "landing", str(tmp_path / "days"), date(2024, 2, 19)
+    (folder,) = day_folders(root, [day])
+    options = LoadOptions(legacy_fingerprint=is_legacy, boxed_values=is_legacy)
+
+    def land_file(number, *guids, **members):
+        mixtures = [product(guid, compounds=[compound(guid, 1, "2")]) for guid in guids]
+        sale = envelope(number, message("m", over_the_counter(*mixtures)), **members)
+        land(landing, [sale, envelope(number + 30, "no XML")], prefix=f"{number}-")
+
+    def stream():
+        start_load(stream_landing(spark, str(landing)), xsds, root, None, options).awaitTermination()
+
+    land_file(1, "a")
+    stream()
+    land_file(2, "a", "b")
+    ingest_days(spark, str(landing), root, [day], xsds, options)
+    land_file(3, "b", "c", patientInsurer="new")
+    stream()
+    compact_outputs(spark, [folder])
+    assert_rows(count_files(spark, [folder]).select("n_data_files").distinct(), [(1,)])
+    land_file(4, "a", "d", patient="p2")
+    stream()
+
+    ingest_days(spark, str(landing), f"{tmp_path}/fresh", [day], xsds, options)
+    assert _plainly_read(spark, folder) == _plainly_read(spark, f"{tmp_path}/fresh/20240219")
+
+
+def test_a_delivery_that_stops_between_two_outputs_is_finished(
+    spark, xsds, tmp_path, monkeypatch
+):
+    landing, root, moved = tmp_path / "landing", str(tmp_path / "days"), []
+    land(landing, [envelope(1, message("m", over_the_counter(product("g")))), envelope(2, None)])
+
+    def publish_some(*arguments):
+        moved.append(publish_files(*arguments))
+        if len(moved) == 3:
+            raise OSError("connection lost")
+
+    def stream(**layout):
+        envelopes = stream_landing(spark, str(landing))
+        start_load(envelopes, xsds, root, options=LoadOptions(**layout)).awaitTermination()
+
+    with monkeypatch.context() as broken, pytest.raises(PySparkException, match="connection lost"):
+        broken.setattr("rxintake.plans.writing.publish_files", publish_some)
+        stream()
+    with pytest.raises(PySparkException, match="another layout"):
+        stream(boxed_values=True)
+    stream()
+    counts = count_outputs(spark, [f"{root}/20240219"]).select("output", "n_rows")
+    assert_rows(counts, [(name, 1) for name in OUTPUTS])
 
 
 def test_each_dispensation_comes_from_its_first_delivery(spark, streamed, xsds, awkward_dir):
@@ -88,6 +143,36 @@ def test_live_totals_follow_the_final_winners(spark, streamed, xsds, awkward_dir
     assert_matches_brute_force(live, "merge_current_dispensations", awkward_dir)
 
 
+def test_an_amendment_reads_no_delivery_in_between(spark, xsds, tmp_path):
+    landing, folder = tmp_path / "landing", tmp_path / "output"
+    for number, guid in enumerate(["old", "other", "old"]):
+        for file in folder.glob("winners/delivery=1/*.parquet"):
+            file.write_text("made unreadable for the test")
+        text = message("m", over_the_counter(product(guid, units=10**number)))
+        land(landing, [envelope(number, text)])
+        envelopes = stream_landing(spark, str(landing))
+        dispensations.start_live_totals(envelopes, xsds, str(folder)).awaitTermination()
+    assert_rows(dispensations.read_live_totals(spark, str(folder)), [("00000001", 2, 0, 110)])
+
+
+def test_totals_stay_right_when_the_clock_steps_back(spark, xsds, tmp_path):
+    landing, folder = tmp_path / "landing", tmp_path / "output"
+
+    def stream():
+        envelopes = stream_landing(spark, str(landing))
+        dispensations.start_live_totals(envelopes, xsds, str(folder)).awaitTermination()
+
+    for units in (1, 5):
+        land(landing, [envelope(units, message("m", over_the_counter(product("g", units=units))))])
+        stream()
+    _forget_last_commit(folder)
+    offsets = folder / "_checkpoint" / "offsets" / "1"
+    offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", offsets.read_text()))
+    offsets.with_name(".1.crc").unlink(missing_ok=True)
+    stream()
+    assert_rows(dispensations.read_live_totals(spark, str(folder)), [("00000001", 1, 0, 5)])
+
+
 def test_rejections_are_counted_by_hour(spark, streamed, xsds, awkward_dir):
     hours = monitors.read_hourly_rejections(spark, streamed(monitors.start_hourly_rejections, xsds))
     assert_matches_brute_force(hours, "stream_rejections_hourly", awkward_dir)
@@ -127,16 +212,34 @@ def test_late_envelopes_are_set_aside_and_resends_count_once(spark, streamed, xs
     assert late.distinct().count() == sum(n_late for *_, n_late in hours) > 0
 
 
-def test_resends_are_paired_across_deliveries(spark, streamed, xsds, awkward_dir, tmp_path):
-    def start(envelopes, folder):
-        resends.start_verdict_log(envelopes, xsds, str(tmp_path / "log")).awaitTermination()
-        return resends.start_resend_pairs(spark, str(tmp_path / "log"), folder)
+def test_an_envelope_without_a_time_of_arrival_is_set_aside(spark, streamed, xsds):
+    deliveries = [[envelope(7, message("m"), received_at=None)]]
+    folder = streamed(monitors.start_pharmacy_hours, xsds, deliveries=deliveries)
+    unstamped = spark.read.parquet(f"{folder}/{monitors.UNSTAMPED_ENVELOPES}")
+    assert_rows(unstamped.select("envelope_id"), [(7,)])
+
 
-    pairs = resends.read_resend_pairs(spark, streamed(start, deliveries=IN_ORDER))
+@pytest.mark.parametrize("deliveries", [IN_ORDER, INTERLEAVED])
+def test_resends_are_paired_across_deliveries(
+    spark, streamed, xsds, awkward_dir, monkeypatch, deliveries
+):
+    monkeypatch.setattr(resends, "BLOCK_SIZE", 1)
+    folder = streamed(resends.start_resend_pairs, xsds, deliveries=deliveries)
+    pairs = resends.read_resend_pairs(spark, folder)
     assert not pairs.isEmpty()
     assert_matches_brute_force(pairs, "stream_resend_match", awkward_dir)
 
 
+def test_a_resend_that_lands_a_week_late_is_paired(spark, streamed, xsds):
+    deliveries = [
+        [envelope(1, message("m")[:-1], "2024-03-31T01:30:00")],
+        [envelope(2, message("other"), "2024-04-07T10:00:00")],
+        [envelope(3, message("m"), "2024-03-31T03:30:00")],
+    ]
+    folder = streamed(resends.start_resend_pairs, xsds, deliveries=deliveries)
+    assert_rows(resends.read_resend_pairs(spark, folder), [(1, 3, "m", 7200)])
+
+
 def test_other_sources_are_taken_once_while_their_schemas_change(spark, awkward_dir, tmp_path):
     files, folder = list(awkward.feed_lines().items()), tmp_path / "output"
     for start in range(3):
@@ -151,3 +254,8 @@ def test_other_sources_are_taken_once_while_their_schemas_change(spark, awkward_
     assert_matches_brute_force(relative, "stream_passthrough", awkward_dir)
     shapes = passthrough.read_dataset(spark, str(folder), "shapes")
     assert_rows(shapes.select("big", "flag").dropna("all"), [(1.0, None), (1e20, True)])
+    keys = passthrough.read_dataset(spark, str(folder), "keys")
+    assert_rows(keys.select("id_", "ID").dropna("all"), [(1, 2), (3, None)])
+    names = ["delivery", "shape", "_file_path_", "_corrupt_record_", "_corrupt_record"]
+    plain = spark.read.schema(", ".join(f"{name} string" for name in names)).parquet(f"{folder}/keys")
+    assert_rows(plain.select(names).dropna(thresh=2), [("express", "box", "mine", "fine", None)])

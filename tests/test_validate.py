@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from rxintake.message import MESSAGE, message_with
 from rxintake.operators.decode import decode
 from rxintake.operators.dispense import dispensations
-from rxintake.operators.validate import accepted, accepted_messages, validate
+from rxintake.operators.validate import accepted, accepted_messages, is_accepted, validate
+from rxintake.operators.xml_nodes import syntax_checks
 from rxintake.queries import inputs
+from rxintake.reports.validation import CORRUPT_IDS, PROCESSED_FILES, daily_validation
 from rxintake.sources.xsd import NEW_XSD, OLD_XSD, XsdSet
+from tests.brute_force.feed import read_feed
 from tests.builders import encoded, envelope, message, over_the_counter, prescribed, product, tag
 from tests.comparison import assert_rows, plan_of
 
@@ -83,6 +86,34 @@ def test_a_dtd_is_rejected_before_it_can_read_a_file(frame_of, xsds, tmp_path):
     assert_rows(verdicts.select("status", F.isnull("parsed")), [("invalid_xml", True)])
 
 
+def test_both_parsers_agree_on_doctypes_marks_and_prefixes(frame_of, xsds):
+    is_well_formed = {
+        "<!DOCTYPE message>": True,
+        "<!DOCTYPE message [ <!-- none --> <!ELEMENT message ANY> ] >": True,
+        "\ufeff": True,
+        "\ufeff<?xml version='1.0'?><!DOCTYPE message[]>": True,
+        "\ufeff\ufeff": False,
+        "<!DOCTYPE message [<!ELEMENT >]>": False,
+        "\ufeff<!DOCTYPE message [<!ENTITY a 'b'>]>": False,
+        "<!DOCTYPE message [<!-- ]> --><!ENTITY % a SYSTEM 'b'>%a;]>": False,
+    }
+    texts = [prolog + message("m") for prolog in is_well_formed] + [message("m", "<a:b/>")]
+    expected = list(enumerate([*is_well_formed.values(), False]))
+    verdicts = validate(frame_of(*map(envelope, range(len(texts)), texts)), xsds, MESSAGE)
+    assert_rows(verdicts.select("envelope_id", is_accepted()), expected)
+    assert_rows(syntax_checks(verdicts, "smc_decoded", ["envelope_id"]), expected)
+
+
+def test_the_report_lists_each_days_corrupt_ids_and_files(spark, awkward_dir, tmp_path):
+    daily_validation(inputs.verdicts(spark, awkward_dir), str(tmp_path))
+    feed = read_feed(awkward_dir)
+    ids = {(e.tag("messageID"), e.batch_day) for e in feed.rejected}
+    files = {(e.file_name, e.batch_day) for e in feed.envelopes}
+    assert_rows(spark.read.parquet(f"{tmp_path}/{PROCESSED_FILES}"), files)
+    identified = [row for row in ids if row[0] is not None]
+    assert_rows(spark.read.parquet(f"{tmp_path}/{CORRUPT_IDS}"), identified)
+
+
 def test_a_comment_inside_a_value_loses_no_part_of_it(frame_of, xsds):
     flag = tag("reimbursed", "tr<!---->ue")
     text = message("le<!-- note -->ft", prescribed(product("g", "001<?x?>2345", details=flag)))
@@ -95,7 +126,8 @@ def test_no_payload_is_too_deep_or_too_long(frame_of, xsds):
     statuses = {
         "<a>" * 200_000: "invalid_xml",
         "<version>" * 100_000: "invalid_xml",
-        "<!---->" * 100_000 + "<!DOCTYPE message []>" + message("m"): "invalid_xml",
+        "<!---->" * 100_000 + "<!DOCTYPE message []>" + message("m"): "accepted",
+        "<!---->" * 100_000 + "<!DOCTYPE message SYSTEM 'a'>" + message("m"): "invalid_xml",
         "<!--<![CDATA[" * 50_000: "invalid_xml",
         message("m", "<!---->" * 100_000, prescribed(product("g") * 5000)): "accepted",
     }
