@@ -6,10 +6,12 @@ all distinct words that it hasn't met yet. No text is shuffled, so no word can b
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxintake.llm.arrays import binary_array, byte_slices, flat_bytes
@@ -21,9 +23,11 @@ from rxintake.llm.word_cache import ID_TYPE, WordCache
 # The words of the 50k byte-level vocabularies. No token reaches across two matches.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# So much text is held as Python strings, one for each word, before it goes back into Arrow.
+# So many bytes at a time are held as separate words or tokens, which take far more room.
 _SPLIT_BYTES = 1 << 18
 
+BatchFunction = Callable[[pa.Array], pa.Array]
+
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = WORD_PATTERN) -> DataFrame:
     """Add ``ids``, the text's tokens as little-endian unsigned 32-bit integers, and ``n_tokens``.
@@ -32,20 +36,8 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = WORD_PATTERN) -> Dat
     or empty text has no ids, texts and words may be of any length, and of equal pairs in a word
     the leftmost merges first. Rows are independent, so repeated rows get the same ids.
     """
-    cache = per_worker(
-        docs.sparkSession,
-        lambda ranks: WordCache(MergeTable(ranks).encode_words),
-        read_ranks(ranks_path),
-    )
-
-    @F.arrow_udf("binary")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        parts = [_words(texts[rows], pattern) for rows in byte_slices(texts, _SPLIT_BYTES)]
-        return cache().encode(pa.concat_arrays(parts))
-
-    limit_batches(docs.sparkSession)
-    encoded = docs.withColumn("ids", encode_texts(unicode_text()))
-    return encoded.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("long"))
+    encode_texts = _encoder(docs.sparkSession, read_ranks(ranks_path), pattern)
+    return _counted(docs.withColumn("ids", F.arrow_udf(encode_texts, "binary")(unicode_text())))
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -54,10 +46,47 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     Null ids count as none. A row with an id outside the vocabulary, or with a part of an id,
     decodes to null.
     """
-    vocabulary = per_worker(rows.sparkSession, _tokens_by_id, read_ranks(ranks_path))
+    decode_ids = F.arrow_udf(_decoder(rows.sparkSession, read_ranks(ranks_path)), "binary")
+    ids = F.coalesce("ids", F.lit(b""))
+    is_whole = F.length(ids) % ID_TYPE.itemsize == 0
+    decoded = decode_ids(F.when(is_whole, ids).otherwise(F.lit(b"")))
+    return rows.withColumn("decoded", F.when(is_whole, decoded))
 
-    @F.arrow_udf("binary")
-    def decode_ids(packed: pa.Array) -> pa.Array:
+
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = WORD_PATTERN) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker for each task and not two."""
+    spark, ranks = docs.sparkSession, read_ranks(ranks_path)
+    encode_texts, decode_ids = _encoder(spark, ranks, pattern), _decoder(spark, ranks)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids)], ["ids", "decoded"])
+
+    both = there_and_back(unicode_text())
+    return _counted(docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]}))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("long"))
+
+
+def _encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str) -> BatchFunction:
+    limit_batches(spark)
+    cache = per_worker(spark, lambda known: WordCache(MergeTable(known).encode_words), ranks)
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        parts = [_words(texts[rows], pattern) for rows in byte_slices(texts, _SPLIT_BYTES)]
+        return cache().encode(pa.concat_arrays(parts))
+
+    return encode_texts
+
+
+def _decoder(spark: SparkSession, ranks: dict[bytes, int]) -> BatchFunction:
+    limit_batches(spark)
+    vocabulary = per_worker(spark, _tokens_by_id, ranks)
+
+    def decode_part(packed: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(packed)
         offsets //= ID_TYPE.itemsize
         tokens = vocabulary().take(np.minimum(data.view(ID_TYPE), len(vocabulary()) - 1))
@@ -67,11 +96,11 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
         decoded = binary_array(text, token_offsets[offsets])
         return decoded.take(pa.array(np.arange(len(packed)), mask=broken))
 
-    limit_batches(rows.sparkSession)
-    ids = F.coalesce("ids", F.lit(b""))
-    is_whole = F.length(ids) % ID_TYPE.itemsize == 0
-    decoded = decode_ids(F.when(is_whole, ids).otherwise(F.lit(b"")))
-    return rows.withColumn("decoded", F.when(is_whole, decoded))
+    def decode_ids(packed: pa.Array) -> pa.Array:
+        parts = byte_slices(packed, _SPLIT_BYTES)
+        return pa.concat_arrays([decode_part(packed[rows]) for rows in parts])
+
+    return decode_ids
 
 
 def _words(texts: pa.Array, pattern: str) -> pa.ListArray:

@@ -89,8 +89,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and the digests of its ids and of what they decode to."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), ranks), ranks).select(
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_file(BYTE_RANKS)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
