@@ -6,15 +6,18 @@ all distinct words that it hasn't met yet. No text is shuffled, so no word can b
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxintake.llm.arrays import binary_array, byte_slices, flat_bytes
+from rxintake.llm.arrays import binary_array, byte_slices, flat_bytes, true_runs
 from rxintake.llm.columns import unicode_text
 from rxintake.llm.merge_replay import MergeTable, read_ranks
 from rxintake.llm.runtime import limit_batches, per_worker
@@ -26,6 +29,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # So many bytes at a time are held as separate words or tokens, which take far more room.
 _SPLIT_BYTES = 1 << 18
 
+_PRIVATE_USE = "\ue000"
+
 BatchFunction = Callable[[pa.Array], pa.Array]
 
 
@@ -73,11 +78,12 @@ def _counted(encoded: DataFrame) -> DataFrame:
 
 def _encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str) -> BatchFunction:
     limit_batches(spark)
-    cache = per_worker(spark, lambda known: WordCache(MergeTable(known).encode_words), ranks)
+    known_words = per_worker(spark, lambda own: WordCache(MergeTable(own).encode_words), ranks)
+    too_new = _too_new_characters()
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        parts = [_words(texts[rows], pattern) for rows in byte_slices(texts, _SPLIT_BYTES)]
-        return cache().encode(pa.concat_arrays(parts))
+        parts = [_words(texts[rows], pattern, too_new) for rows in byte_slices(texts, _SPLIT_BYTES)]
+        return known_words().encode(pa.concat_arrays(parts))
 
     return encode_texts
 
@@ -103,12 +109,30 @@ def _decoder(spark: SparkSession, ranks: dict[bytes, int]) -> BatchFunction:
     return decode_ids
 
 
-def _words(texts: pa.Array, pattern: str) -> pa.ListArray:
+def _words(texts: pa.Array, pattern: str, too_new: str) -> pa.ListArray:
     splitter = regex.compile(pattern)
     words = [splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
+    for row in np.flatnonzero(pc.match_substring_regex(texts, too_new)):
+        text = texts[row].as_py()
+        matches = splitter.finditer(regex.sub(too_new, _PRIVATE_USE, text))
+        words[row] = [text[match.start() : match.end()] for match in matches]
     return pa.array(words, pa.list_(pa.string()))
 
 
+@cache
+def _too_new_characters() -> str:
+    """A class of the letters and digits that only ``regex`` knows, with its later Unicode tables.
+
+    Arrow's tables are of the same edition as tiktoken's, which splits such characters as symbols.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    is_new = np.zeros(sys.maxunicode + 1, bool)
+    is_new[list(map(ord, known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()))] = True
+    spans = [f"{chr(start)}-{chr(stop - 1)}" for start, stop in zip(*true_runs(is_new))]
+    return f"[{_PRIVATE_USE}{''.join(spans)}]"
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     """The bytes of each id; null for unused ids and for one more beyond the last."""
     tokens = {rank: token for token, rank in ranks.items()}
