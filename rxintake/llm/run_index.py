@@ -11,8 +11,8 @@ import numpy as np
 
 from rxintake.llm.arrays import changes, true_runs
 
-# Bytes become the symbols 1 to 256, and seven symbols of nine bits fit one integer.
-_SEPARATOR = 0
+# The symbol 0 lies beyond the text. Seven symbols of nine bits fit one integer.
+_SEPARATOR, _FIRST_BYTE = 1, 2
 _SYMBOL_BITS = 9
 _PACKED = 7
 
@@ -25,7 +25,7 @@ class RunIndex:
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, copies: np.ndarray):
-        text = np.insert(data.astype(np.uint16) + 1, offsets[1:], _SEPARATOR)
+        text = np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:], _SEPARATOR)
         self._starts = offsets + np.arange(len(offsets))
         sizes = np.diff(self._starts)
         self._end_at = np.repeat(self._starts[1:] - 1, sizes)
