@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rxintake.llm.arrays import changes, small_batches, whole_groups
 from rxintake.llm.overlap import Similarity
 from rxintake.llm.prefix_filter import possible_links
-from rxintake.llm.runtime import Stage, map_batches
+from rxintake.llm.runtime import Stage, as_lookup, map_batches
 from rxintake.llm.spans import KEY, PLACE, PLACE_COLUMNS, fetch_bytes
 from rxintake.operators.components import smallest_connected
 
@@ -55,14 +55,14 @@ def similarity_classes(
     """
     signed = step(signed).withColumn("rank", F.xxhash64("node"))
     members = step(_group_members(signed, step))
-    colliding = signed.join(members, "rank", "semi").groupBy("rank", "node")
+    colliding = signed.join(as_lookup(members), "rank", "semi").groupBy("rank", "node")
     first_places = colliding.agg(F.min(F.struct(*PLACE)).alias("first"))
     fetched = fetch_bytes(texts, first_places.select("rank", "node", "first.*"))
     nodes = step(fetched.select("rank", "node", "bytes"))
     roots = _verified_roots(members, nodes, similarity, limits, step)
 
     root = F.coalesce("root", "node").alias("root")
-    places = step(signed.join(roots, "node", "left").select(*PLACE, root))
+    places = step(signed.join(as_lookup(roots), "node", "left").select(*PLACE, root))
     classes = places.groupBy("root").agg(
         F.count("*").alias("class_size"), F.min(F.struct(*KEY)).alias("first")
     )
@@ -75,7 +75,7 @@ def _group_members(signed: DataFrame, step: Stage) -> DataFrame:
     banded = signed.select(F.explode("bands").alias("band"), "rank", size)
     buckets = banded.groupBy("band").agg(F.min("rank").alias("lead"), F.max("rank").alias("last"))
     shared = step(buckets.where(F.col("lead") != F.col("last")).drop("last"))
-    return banded.join(shared, "band").drop("band").distinct()
+    return banded.join(as_lookup(shared), "band").drop("band").distinct()
 
 
 def _verified_roots(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rxintake.llm.arrays import flat_bytes, small_batches, whole_groups
 from rxintake.llm.hashing import anchored_segments, span_digests, window_hashes
 from rxintake.llm.run_index import RunIndex
-from rxintake.llm.runtime import Stage, map_batches, staged_steps
+from rxintake.llm.runtime import Stage, as_lookup, map_batches, staged_steps
 from rxintake.llm.spans import (
     KEY,
     PLACE,
@@ -60,7 +60,7 @@ def remove_repeated_strings(
         raise ValueError("min_length must be at least 2")
     grams = sorted({max(1, min_length * share // 100) for share in (16, 88, 100)})
     texts = keyed_bytes(docs).where(F.length("bytes") >= min_length)
-    with staged_steps(docs.sparkSession, "repeated-strings") as step:
+    with staged_steps(docs, "repeated-strings") as step:
         search = _Search(min_length, segments_per_anchor, step)
         places = search.repeats(texts.withColumn("copies", F.lit(1).cast("long")), grams)
         spans = stage(merged_spans(places))
@@ -115,7 +115,7 @@ class _Search:
         shared = anchors.where((F.col("n_segments") > 1) | F.col("recurs")).select(
             "anchor", (F.col("n_segments") > self.segments_per_anchor).alias("crowded")
         )
-        return self.step(segments.drop("recurs").join(self.step(shared), "anchor"))
+        return self.step(segments.drop("recurs").join(as_lookup(self.step(shared)), "anchor"))
 
     def _indexed_matches(self, segments: DataFrame) -> DataFrame:
         shards = segments.repartition("doc_key").sortWithinPartitions(*KEY)

@@ -87,7 +87,7 @@ def _classes(
 ) -> DataFrame:
     texts = keyed_bytes(docs)
     sign = partial(_sign, similarity, Banding.tuned(similarity.threshold, recall, _MAX_HASHES))
-    with staged_steps(docs.sparkSession, "near-duplicates") as step:
+    with staged_steps(docs, "near-duplicates") as step:
         signed = map_batches(texts, sign, SIGNED_COLUMNS)
         classes = similarity_classes(texts, signed, similarity, limits, step)
         return stage(classes.select(*KEY, "first", "class_size").distinct())

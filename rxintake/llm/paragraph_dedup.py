@@ -53,9 +53,8 @@ def remove_repeated_paragraphs(
     texts = keyed_bytes(docs)
     banding = Banding.tuned(similarity.threshold, recall, _MAX_HASHES)
     sign = partial(_sign_paragraphs, min_words, similarity.shingle_words, banding)
-    spark = docs.sparkSession
-    with staged_steps(spark, "passages") as keep:
-        with staged_steps(spark, "paragraphs") as step:
+    with staged_steps(docs, "passages") as keep:
+        with staged_steps(docs, "paragraphs") as step:
             signed = map_batches(texts, sign, SIGNED_COLUMNS)
             classes = similarity_classes(texts, signed, similarity, limits, step)
             paragraphs = keep(classes.where(F.col("doc_key") > F.col("first.doc_key")).select(*PLACE))

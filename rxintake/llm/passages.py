@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rxintake.llm.arrays import flat_bytes, ranges, small_batches
 from rxintake.llm.hashing import anchored_segments, span_digests, window_hashes
-from rxintake.llm.runtime import Stage, map_batches
+from rxintake.llm.runtime import Stage, as_lookup, map_batches
 from rxintake.llm.shingles import split_words
 from rxintake.llm.spans import KEY, PLACE, PLACE_COLUMNS, fetch_bytes
 
@@ -35,7 +35,8 @@ def repeated_passages(texts: DataFrame, n_words: int, step: Stage) -> DataFrame:
         (F.min("doc_key") != F.max("doc_key")).alias("is_shared"),
         (F.min("digest") != F.max("digest")).alias("is_mixed"),
     )
-    colliding = step(segments.join(step(bands.where("is_shared").drop("is_shared")), "band"))
+    shared_bands = step(bands.where("is_shared").drop("is_shared"))
+    colliding = step(segments.join(as_lookup(shared_bands), "band"))
 
     distinct = colliding.groupBy(*_FINGERPRINT, "is_mixed")
     firsts = step(distinct.agg(F.min(F.struct(*PLACE)).alias("first")))
@@ -51,8 +52,8 @@ def repeated_passages(texts: DataFrame, n_words: int, step: Stage) -> DataFrame:
 
 
 def _later(places: DataFrame, firsts: DataFrame) -> DataFrame:
-    later = places.join(firsts, _FINGERPRINT).where(F.col("doc_key") > F.col("first_doc"))
-    return later.select(*PLACE)
+    compared = places.join(as_lookup(firsts), _FINGERPRINT)
+    return compared.where(F.col("doc_key") > F.col("first_doc")).select(*PLACE)
 
 
 def _segments(n_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

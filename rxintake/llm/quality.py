@@ -64,7 +64,7 @@ def assess_quality(
     """
     name = free_name(docs, "measured")
     carried = [quoted(column) for column in (docs.columns if carry is None else carry)]
-    with staged_steps(docs.sparkSession, "quality") as step:
+    with staged_steps(docs, "quality") as step:
         vocabulary = step(common_words(docs, rules))
         prepared, common = _with_language_row(docs, _language(), vocabulary)
         values = F.struct(

@@ -19,6 +19,8 @@ Built = TypeVar("Built")
 
 BATCH_BYTES = 8 << 20
 
+_PARTITIONS_PER_SPLIT = 2
+
 _STEP_SETTINGS = {
     # Lookups are staged before they are joined. That leaves a bare shuffle on either side of the
     # join, which is what Spark needs to split a hot key over as many tasks as its size calls for.
@@ -31,17 +33,25 @@ _STEP_SETTINGS = {
 
 
 @contextmanager
-def staged_steps(spark: SparkSession, label: str) -> Iterator[Stage]:
+def staged_steps(source: DataFrame, label: str) -> Iterator[Stage]:
     """Hand out a function that writes a step's rows to the shared folder and reads them back.
 
     A lost executor thus costs at most a part of one step. The tables go when the block succeeds,
-    so a result that must outlive it is written with :func:`rxintake.storage.stage`.
+    so a result that must outlive it is written with :func:`rxintake.storage.stage`. Within the
+    block, shuffles grow with ``source``, so that their partitions keep their size.
     """
-    numbers = count()
-    with scratch_folder(spark, label) as folder, session_settings(spark, _STEP_SETTINGS):
+    spark, numbers, width = source.sparkSession, count(), "spark.sql.shuffle.partitions"
+    needed = max(_PARTITIONS_PER_SPLIT * source.rdd.getNumPartitions(), int(spark.conf.get(width)))
+    settings = {**_STEP_SETTINGS, width: str(needed)}
+    with scratch_folder(spark, label) as folder, session_settings(spark, settings):
         yield lambda rows: stage(rows, join_path(folder, f"step-{next(numbers)}"))
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """The smaller side of a step's join, hashed by partition so that the larger isn't sorted."""
+    return rows.hint("shuffle_hash")
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Keep the Arrow batches of this session small, unless its owner has chosen their size."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"

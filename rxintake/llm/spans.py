@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxintake.llm.columns import bind, whole_text
+from rxintake.llm.runtime import as_lookup
 from rxintake.names import unique_names
 
 KEY = ["doc_key", "text_key"]
@@ -51,7 +52,7 @@ def fetch_bytes(texts: DataFrame, places: DataFrame) -> DataFrame:
             "wanted", lambda at: at.withField("bytes", _between(data, at["start"], at["end"]))
         )
 
-    once_each = texts.join(lists, KEY).dropDuplicates(KEY)
+    once_each = texts.join(as_lookup(lists), KEY).dropDuplicates(KEY)
     return once_each.select(*KEY, F.inline_outer(bind(F.col("bytes"), cut)))
 
 
