@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxintake.llm.norm_buckets import NO_SCORE, SLACK, Vectors, search_block
+from rxintake.llm.runtime import Stage, staged_steps
 from rxintake.storage import stage
 
 # With squared lengths below this, every product fits a signed 64-bit integer.
@@ -50,21 +51,32 @@ def top_k_products(
     doesn't fit 64 bits. Shorter vectors count as padded with zeros. Repeated item rows are separate
     candidates; of queries with one id, the least vector is used. An empty table gives no rows.
     """
-    queries = _usable(queries).groupBy("vec_id").agg(F.min(F.struct("vector", "length")).alias("v"))
-    queries = stage(queries.select("vec_id", "v.*"))
-    n_groups = max(1, math.ceil(queries.count() / queries_per_block))
-    queries = queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(n_groups)))
-
-    n_blocks = max(1, math.ceil(items.count() / items_per_block))
-    by_length = _usable(items).repartitionByRange(n_blocks, F.desc("length"), "vec_id")
-    items = stage(by_length.withColumn("block", F.spark_partition_id()))
-    blocks = stage(items.groupBy("block").agg(F.max("length").alias("longest")))
+    with staged_steps(items, "top-k") as step:
+        least = F.min(F.struct("vector", "length")).alias("least")
+        queries = step(_usable(queries).groupBy("vec_id").agg(least).select("vec_id", "least.*"))
+        n_groups = max(1, math.ceil(queries.count() / queries_per_block))
+
+        n_blocks = max(1, math.ceil(items.count() / items_per_block))
+        by_length = _usable(items).repartitionByRange(n_blocks, F.desc("length"), "vec_id")
+        items = step(by_length.withColumn("block", F.spark_partition_id()))
+
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        found = _best_of_each_block(queries, n_groups, items, k, step)
+        return stage(found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k))
+
+
+def _best_of_each_block(
+    queries: DataFrame, n_groups: int, items: DataFrame, k: int, step: Stage
+) -> DataFrame:
+    blocks = step(items.groupBy("block").agg(F.max("length").alias("longest")))
     first, last = blocks.agg(F.min("block"), F.max("block")).fillna(0).first()
 
     def search(visits: DataFrame, is_visited: Column) -> DataFrame:
-        groups = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("group")
-        copies = items.where(is_visited).select("block", groups, "vec_id", "vector")
-        visitors = visits.select("block", "group", "vec_id", "vector", "floor")
+        own_group = F.pmod(F.hash("vec_id"), F.lit(n_groups)).alias("group")
+        every_group = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("group")
+        visitors = visits.select("block", own_group, "vec_id", "vector", "floor")
+        copies = items.where(is_visited).select("block", every_group, "vec_id", "vector")
         tiles = visitors.groupBy("block", "group").cogroup(copies.groupBy("block", "group"))
         return tiles.applyInArrow(
             lambda left, right: _search_tile(left, right, k),
@@ -72,16 +84,13 @@ def top_k_products(
         )
 
     openers = queries.withColumns({"block": F.lit(first), "floor": F.lit(NO_SCORE)})
-    found = stage(search(openers, F.col("block") == first))
-    if last > first:
-        later = F.explode(F.sequence(F.lit(first + 1), F.lit(last)))
-        visits = _with_floors(queries, found, k).withColumn("block", later).join(blocks, "block")
-        may_reach = F.col("length") * F.col("longest") * (1 + SLACK) >= F.col("floor")
-        found = found.union(search(visits.where(may_reach), F.col("block") > first))
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = step(search(openers, F.col("block") == first))
+    if last == first:
+        return found
+    later = F.explode(F.sequence(F.lit(first + 1), F.lit(last)))
+    visits = _with_floors(queries, found, k).withColumn("block", later).join(blocks, "block")
+    may_reach = F.col("length") * F.col("longest") * (1 + SLACK) >= F.col("floor")
+    return found.union(search(visits.where(may_reach), F.col("block") > first))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
