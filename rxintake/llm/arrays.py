@@ -69,7 +69,7 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, column: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by ``key``, in batches of whole groups and about ``limit`` bytes of ``column``."""
+    """Rows sorted by ``key``, as whole groups with about ``limit`` bytes of ``column`` a batch."""
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         batch = pa.concat_batches([*unfinished, batch])

@@ -127,8 +127,8 @@ def _links_within_blocks(
             for start, stop in zip(edges, edges[1:])
             for left, right in similarity.spanning_links(tokens, offsets[start : stop + 1])
         ]
-        left, right = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"left": batch["node"].take(left), "right": batch["node"].take(right)})
+        left, right = map(batch["node"].take, np.array(links, np.int64).reshape(-1, 2).T)
+        yield pa.record_batch({"left": left, "right": right})
 
 
 def _similar_pairs(

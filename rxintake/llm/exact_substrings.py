@@ -53,8 +53,8 @@ def remove_repeated_strings(
     documents. Spans are maximal, in order, and may cut through a character.
 
     A null or empty text keeps no bytes, and texts may be of any length. Every row counts, whatever
-    its id, so repeated rows remove each other. ``segments_per_anchor`` bounds the memory of an index
-    and has no effect on the result.
+    its id, so repeated rows remove each other. ``segments_per_anchor`` bounds the memory of an
+    index and has no effect on the result.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
@@ -101,8 +101,8 @@ class _Search:
 
         spans = self.step(merged_spans(matches).toDF(*_SEGMENT, "spans"))
         found = places.join(spans, _SEGMENT).select(*KEY, "start", F.explode("spans").alias("span"))
-        start = F.col("start")
-        return found.select(*KEY, start + F.col("span.start"), start + F.col("span.end")).toDF(*PLACE)
+        edges = [F.col("start") + F.col(edge) for edge in ("span.start", "span.end")]
+        return found.select(*KEY, *edges).toDF(*PLACE)
 
     def _segments_with_shared_anchor(self, texts: DataFrame, gram: int) -> DataFrame:
         columns = f"anchor bigint, digest bigint, {PLACE_COLUMNS}, copies bigint, recurs boolean"
@@ -119,7 +119,8 @@ class _Search:
 
     def _indexed_matches(self, segments: DataFrame) -> DataFrame:
         shards = segments.repartition("doc_key").sortWithinPartitions(*KEY)
-        return map_batches(shards, partial(_long_matches, min_length=self.min_length), PLACE_COLUMNS)
+        match = partial(_long_matches, min_length=self.min_length)
+        return map_batches(shards, match, PLACE_COLUMNS)
 
 
 def _cut_segments(

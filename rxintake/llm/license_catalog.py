@@ -21,7 +21,10 @@ class LicenseCatalog:
     rules: Sequence[tuple[str, str]]
 
 
-_CUES = "advertising copyright distribut domain liable licen permission rights under warrant".split()
+# Words and stems that mark a sentence as legal.
+_CUES = """
+    advertising copyright distribut domain liable licen permission rights under warrant
+""".split()
 
 # The telling words of each sentence in the common licence texts and file headers.
 _CLAUSES = {
@@ -32,8 +35,8 @@ _CLAUSES = {
     "mit-notice": r"copyright notice and this permission notice shall be included in all copies",
     "mit-as-is": r"software is provided as is without warranty of any kind",
     "mit-liability": r"in no event shall the authors .{0,30}be liable for any claim",
-    "isc-grant": r"permission to use copy modify and (or )?distribute this software for any purpose "
-    r"with or without fee is hereby granted provided that",
+    "isc-grant": r"permission to use copy modify and (or )?distribute this software for any "
+    r"purpose with or without fee is hereby granted provided that",
     "isc-as-is": r"software is provided as is and .{1,60} disclaims all warranties",
     "isc-liability": r"in no event shall .{1,60} be liable for any special direct indirect",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification",

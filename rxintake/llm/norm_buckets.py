@@ -78,15 +78,15 @@ class _Bucket:
         """The query row, item id and verified score of pairs that reach the ``needed`` score."""
         reach = queries.lengths * self._items.lengths[0] * (1 + SLACK)
         cosine = needed / np.maximum(reach, SLACK)
-        by_length = np.flatnonzero(cosine < _COORDINATE_COSINE)
-        by_coordinates = np.flatnonzero((cosine >= _COORDINATE_COSINE) & (cosine <= 1))
+        loose = np.flatnonzero(cosine < _COORDINATE_COSINE)
+        tight = np.flatnonzero((cosine >= _COORDINATE_COSINE) & (cosine <= 1))
         found = []
-        if len(by_length):
-            rows, *rest = self._prune_by_length(queries[by_length], needed[by_length], k)
-            found.append((by_length[rows], *rest))
-        if len(by_coordinates):
-            rows, *rest = self._prune_by_coordinates(queries[by_coordinates], cosine[by_coordinates])
-            found.append((by_coordinates[rows], *rest))
+        if len(loose):
+            rows, *rest = self._prune_by_length(queries[loose], needed[loose], k)
+            found.append((loose[rows], *rest))
+        if len(tight):
+            rows, *rest = self._prune_by_coordinates(queries[tight], cosine[tight])
+            found.append((tight[rows], *rest))
         return found
 
     def _prune_by_length(self, queries: Vectors, needed: np.ndarray, k: int) -> Pairs:
@@ -103,7 +103,7 @@ class _Bucket:
         return rows, ids[columns], scores[rows, columns]
 
     def _prune_by_coordinates(self, queries: Vectors, cosine: np.ndarray) -> Pairs:
-        """Two directions within some angle differ by no more than that in their angle to an axis."""
+        """Two directions differ in their angles to an axis by at most the angle between them."""
         items = self._items
         focus = np.argsort(-np.abs(queries.directions), axis=1)[:, :_FOCUS_COORDINATES]
         to_axis = np.arccos(np.clip(np.take_along_axis(queries.directions, focus, 1), -1, 1))
@@ -121,7 +121,9 @@ class _Bucket:
             scores += query_values[rows] * item_values[columns]
         return rows, items.ids[columns], scores
 
-    def _within(self, axes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _within(
+        self, axes: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a range and an item in it, from sorted lists that are built on first use."""
         n_axes = self._items.directions.shape[1]
         # Coordinates lie within [-1, 1], so steps of 4 put all axes' lists into one sorted array.

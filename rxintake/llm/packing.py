@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxintake.functions.constants import constant
@@ -64,7 +64,7 @@ def cut_pieces(tokenized: DataFrame, packing: Packing = Packing()) -> DataFrame:
         "array<array<bigint>>",
     )
 
-    def pieces(ids):
+    def pieces(ids: Column) -> Column:
         total = (F.length(ids) / _ID_BYTES).cast("long")
         rest = total % capacity
         cuts = F.concat(
@@ -72,7 +72,7 @@ def cut_pieces(tokenized: DataFrame, packing: Packing = Packing()) -> DataFrame:
             F.transform(F.get(cuts_of_rest, rest.cast("int")), lambda cut: total - rest + cut),
         )
 
-        def piece(start, end):
+        def piece(start: Column, end: Column) -> Column:
             return F.struct(
                 start.alias("start"),
                 (end - start).alias("length"),
@@ -105,7 +105,7 @@ def place_pieces(pieces: DataFrame, n_documents: int, packing: Packing = Packing
     in_class = Window.partitionBy(shard, size_class).orderBy(shuffled, "doc_id", "start", "length")
     so_far = in_class.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tokens_before = F.sum("length").over(so_far) - F.col("length")
-    # A small piece joins the sequence in whose stretch it starts, which leaves room for the largest.
+    # A small piece joins the sequence in whose stretch it starts. The largest still fits.
     stretch = capacity - capacity // last_class + 1
     number = F.floor(
         F.when(size_class == last_class, tokens_before / stretch).otherwise(

@@ -57,7 +57,8 @@ def remove_repeated_paragraphs(
         with staged_steps(docs, "paragraphs") as step:
             signed = map_batches(texts, sign, SIGNED_COLUMNS)
             classes = similarity_classes(texts, signed, similarity, limits, step)
-            paragraphs = keep(classes.where(F.col("doc_key") > F.col("first.doc_key")).select(*PLACE))
+            is_later = F.col("doc_key") > F.col("first.doc_key")
+            paragraphs = keep(classes.where(is_later).select(*PLACE))
         spans = stage(merged_spans(paragraphs.union(repeated_passages(texts, min_words, keep))))
 
     def results(found: Column) -> dict[str, Column]:

@@ -90,7 +90,8 @@ def common_words(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     used = docs.where(_language() != "").select(
         _language().alias("lang"), F.explode(F.array_distinct(words_of(whole_text()))).alias("word")
     )
-    counts = used.where(F.length("word") <= rules.common_word_length).groupBy("lang", "word").count()
+    is_short = F.length("word") <= rules.common_word_length
+    counts = used.where(is_short).groupBy("lang", "word").count()
     is_letters = F.col("word").rlike(r"^[\p{L}\p{M}]+\z")
     best_first = Window.partitionBy("lang").orderBy(is_letters.desc(), F.desc("count"), "word")
     ranked = counts.withColumn("rank", F.row_number().over(best_first))

@@ -57,7 +57,7 @@ def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, named by the member that stays, and the class's size."""
+    """Each document's class of near copies, named by the member that stays, and its size."""
     classes = near_duplicate_classes(read_documents(spark, data_dir))
     is_duplicate = (F.col("doc_id") != F.col("class_id")).alias("is_duplicate")
     return classes.select("doc_id", "class_id", "class_size", is_duplicate)

@@ -61,7 +61,7 @@ IDENTIFIER_WORDS = tuple(
 )
 
 FINDINGS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
-Finding = tuple[str, int, int, "float | None"]
+Finding = tuple[str, int, int, float | None]
 
 
 @dataclass(frozen=True)
@@ -110,8 +110,8 @@ def redact_secrets(
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
         scanned = zip(texts, _Scanner(rules).scan_all(texts))
-        edited = [_redacted(text.as_py(), found, mark) if found else None for text, found in scanned]
-        return pa.array(edited, pa.string())
+        edits = [_redacted(text.as_py(), found, mark) if found else None for text, found in scanned]
+        return pa.array(edits, pa.string())
 
     limit_batches(docs.sparkSession)
     return docs.withColumn("text", F.coalesce(redact(unicode_text()), "text"))

@@ -45,7 +45,8 @@ def split_words(texts: pa.Array) -> Words:
     is_break = ~(ahead & behind)
     is_break[edges] = True
     starts, ends = np.flatnonzero(ahead & is_break), np.flatnonzero(behind & is_break)
-    return Words(data, _word_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, edges))
+    offsets = np.searchsorted(starts, edges)
+    return Words(data, _word_hashes(data, starts, ends), starts, ends, offsets)
 
 
 def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -127,8 +127,8 @@ def pattern_secrets(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     lowered = text.encode().lower().decode()
     found = [
-        *[(m.start(), 0, "assign", m.end()) for m in re.finditer(assign, lowered) if len(m[2]) >= 8],
-        *[(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]{12,}", text)],
-        *[(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
+        *[("assign", *m.span()) for m in re.finditer(assign, lowered) if len(m[2]) >= 8],
+        *[("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]{12,}", text)],
+        *[("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     ]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+    return sorted(found, key=lambda span: span[1])

@@ -83,11 +83,11 @@ def test_a_full_cache_starts_afresh_and_gives_the_same_ids():
 
 
 def test_the_query_matches_the_library(spark, sample_dir):
-    expected = [
-        (doc_id, len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())))
-        for doc_id, text in enumerate(sample_texts(sample_dir))
-        for ids in [_expected(text)]
-    ]
+    expected = []
+    for doc_id, text in enumerate(sample_texts(sample_dir)):
+        ids = _expected(text)
+        digests = [hashlib.sha256(data).hexdigest() for data in (ids, text.encode())]
+        expected.append((doc_id, len(ids) // 4, *digests))
     rows = records(byte_bpe_round_trip(spark, sample_dir))
     assert [tuple(row.values()) for row in rows] == expected
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from itertools import groupby
+from itertools import groupby, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -74,7 +74,7 @@ def test_each_window_lies_in_one_segment_and_equal_ones_share_its_anchor(texts,
         starts += range(start, end - 5)
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
         assert recurs or len(set(windows)) == len(windows)
-    assert starts == [at for start, end in zip(offsets, offsets[1:]) for at in range(start, end - 5)]
+    assert starts == [at for start, end in pairwise(offsets) for at in range(start, end - 5)]
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):

@@ -91,7 +91,8 @@ def test_a_catalog_of_ones_own_is_applied_in_its_order(spark):
     sentences = {"use": "you may use", "pay": "you must pay"}
     catalog = LicenseCatalog(["you"], sentences, [("Paid", "use pay"), ("Free", "use")])
     docs = documents(spark, ["You may use it. You MUST pay.", "You must pay. You may use it."])
-    assert [row["licenses"] for row in records(scan_licenses(docs, catalog))] == [["Paid"], ["Free"]]
+    rows = records(scan_licenses(docs, catalog))
+    assert [row["licenses"] for row in rows] == [["Paid"], ["Free"]]
     with pytest.raises(ValueError, match="requires no sentence"):
         scan_licenses(docs, LicenseCatalog(["you"], sentences, [("Any", "use?")]))
 

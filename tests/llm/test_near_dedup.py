@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from rxintake.llm.arrays import offsets_of
 from rxintake.llm.clustering import TaskLimits
@@ -123,5 +124,16 @@ def test_one_row_of_each_class_stays_even_among_repeated_rows(spark):
     assert list(kept[0]) == docs.columns
 
 
+def test_tasks_that_die_at_their_end_lose_and_double_nothing(spark):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    docs = documents(spark, [edited(prose(n % 5, 200), n, 1) for n in range(20)])
+    rows = records(near_duplicate_classes(docs.mapInArrow(die_once, docs.schema)))
+    assert [(row["class_id"], row["class_size"]) for row in rows] == [(n % 5, 4) for n in range(20)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert records(near_duplicate_classes(documents(spark, []))) == []

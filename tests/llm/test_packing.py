@@ -56,14 +56,16 @@ def test_the_query_packs_every_token_once_with_little_padding(spark, sample_dir)
 
 
 def test_odd_rows_are_packed(spark):
-    texts = dict(zip([None, *range(9)], [*AWKWARD_TEXTS, "a " * 2047, "a " * 2048, prose(0, 40_000)]))
+    long = ["a " * 2047, "a " * 2048, prose(0, 40_000)]
+    texts = dict(zip([None, *range(8)], [*AWKWARD_TEXTS, *long], strict=True))
     docs = with_clashes(documents(spark, list(texts.values()), texts))
     assert_whole_layout(records(packing_layout(docs)), texts)
     assert records(packing_layout(documents(spark, []))) == []
 
 
 def test_repeated_rows_take_places_of_their_own(spark):
-    pieces = records(packing_layout(documents(spark, ["short"] * 1500 + ["a " * 600] * 7, [3] * 1507)))
+    docs = documents(spark, ["short"] * 1500 + ["a " * 600] * 7, [3] * 1507)
+    pieces = records(packing_layout(docs))
     sequences = grouped(pieces, lambda piece: piece["sequence_id"]).values()
     sizes = [_filled(sequence, "offset") for sequence in sequences]
     assert max(sizes) <= 2048 and sum(sizes) == 2 * 1500 + 601 * 7
@@ -94,7 +96,8 @@ def test_a_class_has_a_fixed_count_and_sequences_give_the_documents_back(spark):
 
 
 def test_only_loose_pieces_are_cut():
-    assert [Packing().piece_lengths(n) for n in (0, 77, 1000, 1100)] == [[], [77], [1000], [1024, 76]]
+    pieces = [Packing().piece_lengths(n) for n in (0, 77, 1000, 1100)]
+    assert pieces == [[], [77], [1000], [1024, 76]]
     with pytest.raises(ValueError, match="n_classes"):
         Packing(capacity=8)
 
