@@ -165,7 +165,8 @@ def upgraded(feed, xsd):
 def load_manifest(feed):
     for day, batch in feed.days.items():
         batch = Feed(batch.envelopes, feed.xsds, feed.data_dir)
-        versions = Counter(e.version for e in batch.accepted or batch.rejected if e.text is not None)
+        versions = Counter(e.version for e in batch.accepted or batch.rejected)
+        del versions[None]
         files = Counter(e.file_name for e in batch.envelopes)
         for kind, counts in {"file": files, "version": versions}.items():
             yield from ((day, kind, name, n, None, None) for name, n in counts.items())

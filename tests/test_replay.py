@@ -85,8 +85,8 @@ def test_a_stopped_upgrade_is_finished_and_a_further_one_changes_nothing(
     spark, xsds, wider_xsds, frame_of, tmp_path, monkeypatch
 ):
     swap = tag("substitution", tag("cnk", "0000007")) + tag("storeBelow", 8)
-    texts = [message("m", over_the_counter(product("old", after=x)), version="3") for x in (swap, "")]
-    texts.append(message("m", over_the_counter(product("new", after=swap)), version="3"))
+    products = product("old", after=swap), product("old"), product("new", after=swap)
+    texts = [message("m", over_the_counter(sold), version="3") for sold in products]
     folder = str(tmp_path)
     load_batch(frame_of(*map(envelope, range(4), [*texts, _too_new("v1", units=1)])), folder, xsds)
 
@@ -105,7 +105,7 @@ def test_a_stopped_upgrade_is_finished_and_a_further_one_changes_nothing(
     assert_rows(check_tables(read_tables(spark, folder)).where("n_breaches > 0"), [])
 
 
-def test_an_upgrade_of_the_pilot_feed_stores_every_new_value(spark, sample_dir, pilot_dir, wider_xsds):
+def test_an_upgraded_pilot_feed_has_every_new_value(spark, sample_dir, pilot_dir, wider_xsds):
     before = read_feed(pilot_dir)
     after = expected.upgraded(before, Xsd(wider_xsds.texts[NEW_XSD]))
     found = {row[:2]: row[2:] for row in rows_of(xsd_upgrade(spark, sample_dir))}

@@ -7,7 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rxintake import LoadOptions, ingest_days
-from rxintake.plans.outputs import count_files, count_outputs, day_folders, day_of_batch, read_tables
+from rxintake.plans.outputs import (
+    count_files,
+    count_outputs,
+    day_folders,
+    day_of_batch,
+    read_tables,
+)
 from rxintake.plans.tables import OUTPUTS
 from rxintake.plans.writing import compact_outputs
 from rxintake.reports.integrity import check_tables
@@ -82,7 +88,8 @@ def test_stream_batch_load_and_compaction_leave_the_rows_of_a_fresh_load(
         land(landing, [sale, envelope(number + 30, "no XML")], prefix=f"{number}-")
 
     def stream():
-        start_load(stream_landing(spark, str(landing)), xsds, root, None, options).awaitTermination()
+        envelopes = stream_landing(spark, str(landing))
+        start_load(envelopes, xsds, root, options=options).awaitTermination()
 
     land_file(1, "a")
     stream()
@@ -99,9 +106,7 @@ def test_stream_batch_load_and_compaction_leave_the_rows_of_a_fresh_load(
     assert _plainly_read(spark, folder) == _plainly_read(spark, f"{tmp_path}/fresh/20240219")
 
 
-def test_a_delivery_that_stops_between_two_outputs_is_finished(
-    spark, xsds, tmp_path, monkeypatch
-):
+def test_a_delivery_that_stops_between_two_outputs_is_finished(spark, xsds, tmp_path, monkeypatch):
     landing, root, moved = tmp_path / "landing", str(tmp_path / "days"), []
     land(landing, [envelope(1, message("m", over_the_counter(product("g")))), envelope(2, None)])
 
@@ -257,5 +262,6 @@ def test_other_sources_are_taken_once_while_their_schemas_change(spark, awkward_
     keys = passthrough.read_dataset(spark, str(folder), "keys")
     assert_rows(keys.select("id_", "ID").dropna("all"), [(1, 2), (3, None)])
     names = ["delivery", "shape", "_file_path_", "_corrupt_record_", "_corrupt_record"]
-    plain = spark.read.schema(", ".join(f"{name} string" for name in names)).parquet(f"{folder}/keys")
+    columns = ", ".join(f"{name} string" for name in names)
+    plain = spark.read.schema(columns).parquet(f"{folder}/keys")
     assert_rows(plain.select(names).dropna(thresh=2), [("express", "box", "mine", "fine", None)])
