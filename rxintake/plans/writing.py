@@ -19,7 +19,7 @@ from rxintake.execution import run_concurrently, session_settings
 from rxintake.names import ORIGIN
 from rxintake.operators.align import conform, widened
 from rxintake.plans.outputs import BATCH, MANIFEST, SEGMENTS, batch_name
-from rxintake.plans.tables import OUTPUTS, QUARANTINE
+from rxintake.plans.tables import OUTPUTS, QUARANTINE, TABLES
 from rxintake.sinks import write_json, write_lines, write_parquet
 from rxintake.storage import (
     data_files,
@@ -143,7 +143,7 @@ def _plan_change(
     is_new = not exists(spark, target)
     if (is_new or replace) and not exists(spark, staged):
         _write(name, batches.drop(BATCH).limit(0), staged)
-    if is_new or replace or name == QUARANTINE:
+    if is_new or replace or name not in TABLES:
         return _REPLACE if replace else _ADD, staged
 
     rows, stored = _rows_of(batches, folder), spark.read.parquet(target)
