@@ -1,5 +1,8 @@
 """Flattening, renaming, wrapping and profiling of nested frames."""
 
+from pyspark.sql import functions as F
+
+from rxintake.functions.compounds import plain_number
 from rxintake.operators.dispense import dispensations
 from rxintake.operators.profile import missing_paths, profile_paths
 from rxintake.operators.unfold import drop_namespaced, flatten, unfold, wrap_repeatables
@@ -78,3 +81,8 @@ def test_a_changed_leaf_type_is_a_conflict_and_equal_frames_lack_nothing(spark):
     texts = spark.createDataFrame([(("1",),), (("2",),)], "p struct<code string>")
     assert_rows(missing_paths(numbers, texts), [(".p.code", "string", "conflict", 2)])
     assert_rows(missing_paths(numbers, numbers), [])
+
+
+def test_a_quantity_enters_a_fingerprint_with_all_its_digits(spark):
+    written = [plain_number(F.lit(number)) for number in (100.0, 0.1 + 0.2, 1e-20)]
+    assert_rows(spark.range(1).select(*written), [("100.0", str(0.1 + 0.2), f"{1e-20:.20f}")])
