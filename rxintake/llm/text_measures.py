@@ -75,7 +75,11 @@ def _word_counts(words: Column, common_words: Column) -> Column:
         each = F.transform(common_words, lambda w: F.size(found) - F.size(F.array_remove(found, w)))
         return F.array_prepend(each, F.size(words) - F.size(found))
 
-    found = bind(common_words, lambda known: F.filter(words, lambda w: F.array_contains(known, w)))
+    def among(known: Column, most: Column) -> Column:
+        return F.filter(words, lambda w: (F.octet_length(w) <= most) & F.array_contains(known, w))
+
+    most_bytes = F.array_max(F.transform(common_words, lambda word: F.octet_length(word)))
+    found = bind(common_words, lambda known: bind(most_bytes, lambda most: among(known, most)))
     return bind(found, histogram)
 
 
