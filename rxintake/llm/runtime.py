@@ -48,7 +48,7 @@ def staged_steps(source: DataFrame, label: str) -> Iterator[Stage]:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """The smaller side of a step's join, hashed by partition so that the larger isn't sorted."""
+    """The smaller side of a join, hashed by partition so that the larger isn't sorted."""
     return rows.hint("shuffle_hash")
 
 

@@ -75,7 +75,7 @@ def with_findings(
     name, *key = unique_names(["found", *KEY], docs.columns)
     keyed = docs.withColumns(dict(zip(key, key_columns())))
     same_key = [F.col(name)[part] == F.col(own) for part, own in zip(KEY, key)]
-    joined = keyed.join(findings.select(F.struct("*").alias(name)), same_key, "left")
+    joined = keyed.join(as_lookup(findings.select(F.struct("*").alias(name))), same_key, "left")
     return joined.withColumns(dict(results(F.col(name)))).drop(name, *key)
 
 
