@@ -2,7 +2,7 @@
 
 Names, paths and placeholders are made of pieces that occur in ordinary code or in the text around
 them, so they add few bytes to a compressed form of that text. A generated secret adds nearly its
-whole length. Strings near a sensitive word are reported when they are that novel.
+whole length. Strings in a sensitive context are reported when they are that novel.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,8 +40,24 @@ _SENSITIVE = (
     r"|(?:api|access|private|signing|encryption|account|license)[_ -]?key|\bkey\b|_key)"
 )
 
+# Places that are sensitive by their form. Group 1 is a URL's password or a private key's body,
+# whose line breaks may be escaped as in JSON and whose end may be missing.
+_URL_PASSWORD = r"://[^\s/:@]*:([^\s/@]+)@"
+_KEY_TITLE = r"PRIVATE KEY(?: BLOCK)?-----"
+_BREAK = r"(?:\s|\\[rn])++"
+_FULL_LINE = r"[A-Za-z0-9+/=]{40,}+"
+_KEY_BODY = (
+    rf"{_KEY_TITLE}{_BREAK}(?:[A-Za-z-]++: [^\n\\]{{0,200}}+{_BREAK})*+"
+    rf"({_FULL_LINE}(?:{_BREAK}{_FULL_LINE})*+"
+    rf"(?:(?:{_BREAK}[A-Za-z0-9+/=]++){{1,2}}(?={_BREAK}-----END))?)"
+)
+
 # Matches every text in which anything can be found. Arrow tests it in one linear pass.
-_ANY_FINDING = f"{_SENSITIVE}|AKIA|[0-9a-f]{{32}}"
+_ANY_FINDING = f"{_SENSITIVE}|{_URL_PASSWORD}|{_KEY_TITLE}|AKIA|[0-9a-f]{{32}}"
+
+# Long strings are measured in pieces of at least this length. Over a whole key the compressor
+# would learn the alphabet, and the same randomness would seem less novel than in a password.
+_PIECE_LENGTH = 64
 
 # Words of which identifiers, paths and placeholders in code and configuration are commonly made.
 IDENTIFIER_WORDS = tuple(
@@ -68,9 +85,10 @@ Finding = tuple[str, int, int, float | None]
 class SecretRules:
     """What counts as a novel secret.
 
-    It has ``min_length`` characters or more, follows a sensitive word on the same line within
-    ``reach`` characters, and adds at least ``min_novelty`` compressed bytes for each character to
-    the ``context`` characters on either side of it.
+    It has ``min_length`` characters or more. It is the password of a URL or the body of a private
+    key, or follows a sensitive word on the same line within ``reach`` characters. And it, or a
+    piece of it, adds at least ``min_novelty`` compressed bytes for each character to the
+    ``context`` characters on either side. Long parts joined by dots count as one string.
     """
 
     min_length: int = 16
@@ -130,7 +148,9 @@ class _Scanner:
     def __init__(self, rules: SecretRules):
         self._rules = rules
         self._sensitive = re.compile(_SENSITIVE, re.ASCII)
-        self._candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{rules.min_length},}}=*")
+        self._places = [re.compile(place, re.ASCII) for place in (_KEY_BODY, _URL_PASSWORD)]
+        part = rf"[A-Za-z0-9+/_-]{{{rules.min_length},}}=*"
+        self._long_string = re.compile(rf"(?!(?<=\\)[nrt]){part}(?:\.{part})*")
         words = " ".join(rules.identifier_words)
         primer = zstandard.ZstdCompressionDict(
             f"{words.upper()} {words.title()} {words}".encode(), zstandard.DICT_TYPE_RAWCONTENT
@@ -152,27 +172,39 @@ class _Scanner:
         for _, start, end, _ in findings:
             covered[start:end] = b"\1" * (end - start)
         for start, end in self._candidates(text):
-            if not all(covered[start:end]):
-                novelty = self._novelty(text, start, end)
+            if all(covered[start:end]) or not self._could_be_generated(text[start:end]):
+                continue
+            for novelty in self._novelties(text, start, end):
                 if novelty >= self._rules.min_novelty:
                     findings.append((NOVEL, start, end, novelty))
+                    covered[start:end] = b"\1" * (end - start)
+                    break
         return sorted(findings, key=lambda finding: (finding[1], KINDS.index(finding[0])))
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        """Long strings in a sensitive context. Plain words, in any language, are none."""
-        for match in self._candidate.finditer(text):
+        """The spans of all strings in a sensitive context."""
+        for place in self._places:
+            yield from (match.span(1) for match in place.finditer(text))
+        for match in self._long_string.finditer(text):
             start, end = match.span()
             lead = text[max(0, start - self._rules.reach) : start].rpartition("\n")[2]
-            if self._sensitive.search(lead) and re.search("[0-9]|[a-z][A-Z]", match[0]):
+            if self._sensitive.search(lead):
                 yield start, end
 
-    def _novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that a string adds to its context, for each of its characters."""
+    def _could_be_generated(self, candidate: str) -> bool:
+        """False for short strings and for plain words, in any language."""
+        is_long = len(candidate) >= self._rules.min_length
+        return is_long and re.search("[0-9]|[a-z][A-Z]", candidate) is not None
+
+    def _novelties(self, text: str, start: int, end: int) -> Iterator[float]:
+        """The compressed bytes that each piece of a string adds to its context, per character."""
         candidate, width = text[start:end], self._rules.context
         around = text[max(0, start - width) : start] + text[end : end + width]
         # A secret that is quoted twice must not explain itself.
         context = around.replace(candidate, "")
-        return (self._size(context + candidate) - self._size(context)) / len(candidate)
+        alone, n_pieces = self._size(context), max(1, len(candidate) // _PIECE_LENGTH)
+        for first, last in pairwise(len(candidate) * n // n_pieces for n in range(n_pieces + 1)):
+            yield (self._size(context + candidate[first:last]) - alone) / (last - first)
 
     def _size(self, text: str) -> int:
         return len(self._compressor.compress(text.encode()))
