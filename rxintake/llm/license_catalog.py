@@ -13,12 +13,14 @@ class LicenseCatalog:
     A sentence is legal if it holds one of the lower-case ``cues``. ``sentences`` maps identifiers
     to Java patterns over normalised sentences: lower-case words and version numbers between single
     blanks, spelled "license". ``rules`` pairs licences with sequences of identifiers, in which
-    ``?`` marks an optional one. Earlier rules take their sentences first.
+    ``?`` marks an optional one. Earlier rules take their sentences first. ``rewordings`` are
+    patterns and their replacements, which are applied in order to each normalised sentence.
     """
 
     cues: Sequence[str]
     sentences: Mapping[str, str]
     rules: Sequence[tuple[str, str]]
+    rewordings: Sequence[tuple[str, str]] = ()
 
 
 # Words and stems that mark a sentence as legal.
@@ -62,7 +64,8 @@ _CLAUSES = {
 _GRANT = (
     r"(?<!not )(?<!never )(?<!no longer )"
     r"\b((licensed|released|distributed|available|published|provided|modify it) under"
-    r"|subject to|governed by|license identifier|license) (the terms of )?(the |an? )?"
+    r"|subject to|governed by|license identifier|license) "
+    r"(the terms of )?(either |both )?(?:(?<=either )of )?(the |an? )?"
 )
 
 _GNU_FAMILIES = {
@@ -115,6 +118,13 @@ _NAMES = {
     **_versioned({**_GNU_FAMILIES, **_CC_FAMILIES, **_OTHER_FAMILIES}),
 }
 
+# In "under A or B" the grant holds for B too. This matches up to each further name of such a list.
+_ANY_NAME = f"({'|'.join(_NAMES.values())})"
+_BEFORE_NEXT_NAME = (
+    rf"({_GRANT}|\G(?!\A)){_ANY_NAME}( license)?( only| or later)? "
+    rf"(and )?(or )?(the )?(?={_ANY_NAME})"
+)
+
 # A notice before a grant of rights only says who makes that grant.
 _BSD_START = "all-rights-reserved? bsd-grant bsd-source bsd-binary"
 
@@ -135,4 +145,5 @@ COMMON_LICENSES = LicenseCatalog(
     cues=_CUES,
     sentences={**_CLAUSES, **{f"under-{name}": _GRANT + words for name, words in _NAMES.items()}},
     rules=_RULES,
+    rewordings=[(_BEFORE_NEXT_NAME, "$0license ")],
 )

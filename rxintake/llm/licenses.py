@@ -25,6 +25,7 @@ UNKNOWN = "unknown"
 # A sentence may run over several lines, but not over one that holds only comment marks.
 _SENTENCE_END = r"[.!?]\s|\n[ \t\r#*/;-]*+\n"
 _NOT_A_WORD = r"(?<!\d)\.|\.(?!\d)|[^\p{L}\p{N}.]+"
+_PLUS_AFTER_VERSION = r"(?<=[-v.]\d)\+"
 
 
 def scan_licenses(docs: DataFrame, catalog: LicenseCatalog = COMMON_LICENSES) -> DataFrame:
@@ -32,8 +33,8 @@ def scan_licenses(docs: DataFrame, catalog: LicenseCatalog = COMMON_LICENSES) ->
 
     ``license_sentences`` has the identifiers of the legal sentences in order, with ``unknown`` for
     those not in the catalog. ``licenses`` has each recognised licence once, in the order of first
-    mention. Both are empty for a null or empty text. Texts may be of any length, and rows are
-    independent of each other.
+    mention, and all of those between which a notice offers a choice. Both are empty for a null or
+    empty text. Texts may be of any length, and rows are independent of each other.
     """
     return with_results(
         docs,
@@ -56,13 +57,17 @@ def _sentence_ids(text: Column, catalog: LicenseCatalog) -> Column:
         return bind(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))
 
     legal = F.when(is_legal(text), F.filter(F.split(text, _SENTENCE_END), is_legal))
-    ids = F.flatten(F.transform(legal, lambda sentence: bind(_normalised(sentence), identifiers)))
-    return F.coalesce(ids, F.array())
+    normalised = F.transform(legal, lambda sentence: _normalised(sentence, catalog.rewordings))
+    return F.coalesce(F.flatten(F.transform(normalised, identifiers)), F.array())
 
 
-def _normalised(sentence: Column) -> Column:
-    words = F.array_remove(F.split(sentence, _NOT_A_WORD), "")
-    return F.replace(F.array_join(words, " "), F.lit("licence"), F.lit("license"))
+def _normalised(sentence: Column, rewordings: Sequence[tuple[str, str]]) -> Column:
+    spelled_out = F.regexp_replace(sentence, _PLUS_AFTER_VERSION, " or later")
+    words = F.array_remove(F.split(spelled_out, _NOT_A_WORD), "")
+    sentence = F.replace(F.array_join(words, " "), F.lit("licence"), F.lit("license"))
+    for pattern, replacement in rewordings:
+        sentence = F.regexp_replace(sentence, pattern, replacement)
+    return sentence
 
 
 def _licenses(ids: Column, rules: Sequence[tuple[str, str]]) -> Column:

@@ -70,6 +70,22 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert "unknown" in rows[7]["license_sentences"]
 
 
+def test_every_licence_of_a_list_is_named(spark):
+    expected = {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: (GPL-2.0+ OR BSD-3-Clause)": ["GPL-2.0-or-later", "BSD-3-Clause"],
+        "SPDX-License-Identifier: ISC AND LGPL-2.1-or-later": ["ISC", "LGPL-2.1-or-later"],
+        "SPDX-License-Identifier: GPL-2.0-only OR MIT": ["GPL-2.0", "MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT": ["Apache-2.0", "MIT"],
+        "Available under the MPL 1.1, GPLv2 or the ISC licence.": ["MPL-1.1", "GPL-2.0", "ISC"],
+        "Released under GPLv3, and used at MIT.": ["GPL-3.0"],
+        "This is not licensed under MIT or Apache 2.0.": [],
+        "MIT or ISC, which licence is shorter?": [],
+    }
+    rows = records(scan_licenses(documents(spark, list(expected))))
+    assert [row["licenses"] for row in rows] == list(expected.values())
+
+
 def test_the_query_finds_the_licence_lines_and_nothing_else(spark, sample_dir):
     rows = records(license_scan(spark, sample_dir))
     for row, text in zip(rows, sample_texts(sample_dir), strict=True):
