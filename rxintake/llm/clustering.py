@@ -8,9 +8,11 @@ are still missing between its blocks are then found by prefix filtering, so none
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -110,10 +112,10 @@ def _verified_roots(
 
 
 def _components(links: DataFrame, limits: TaskLimits, step: Stage) -> DataFrame:
-    """Passes over the whole cluster pay only for more links than a task can join in a second."""
-    if links.count() > limits.graph_links:
-        return smallest_connected(links, "left", "right", step)
-    return step(map_batches(links.coalesce(1), _joined_links, "node binary, root binary"))
+    """Each task contracts its share of the links, and passes over the cluster join the shares."""
+    shares = links.coalesce(max(1, math.ceil(links.count() / limits.graph_links)))
+    stars = map_batches(shares, partial(_contracted, limits.graph_links), _LINK_COLUMNS)
+    return smallest_connected(stars, "left", "right", step)
 
 
 def _links_within_blocks(
@@ -147,7 +149,14 @@ def _similar_pairs(
         yield batch.select(["left", "right"]).filter(verdicts)
 
 
-def _joined_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contracted(n_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
+    while portion := list(islice(links, n_links)):
+        yield _stars(portion)
+
+
+def _stars(links: Iterable[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    """A link from each node straight to the least one that ``links`` connect it with."""
     parents: dict[bytes, bytes] = {}
 
     def root_of(node: bytes) -> bytes:
@@ -156,10 +165,9 @@ def _joined_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             node = parents[node]
         return node
 
-    for batch in batches:
-        for link in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
-            least, other = sorted(map(root_of, link))
-            if least != other:
-                parents[other] = least
-    columns = {"node": list(parents), "root": [root_of(node) for node in parents]}
-    yield pa.record_batch({name: pa.array(nodes, pa.binary()) for name, nodes in columns.items()})
+    for link in links:
+        least, other = sorted(map(root_of, link))
+        if least != other:
+            parents[other] = least
+    columns = {"left": list(parents), "right": [root_of(node) for node in parents]}
+    return pa.record_batch({name: pa.array(nodes, pa.binary()) for name, nodes in columns.items()})
