@@ -41,13 +41,13 @@ _SENSITIVE = (
 )
 
 # Places that are sensitive by their form. Group 1 is a URL's password or a private key's body,
-# whose line breaks may be escaped as in JSON and whose end may be missing.
+# which may follow a few headers, have its line breaks escaped as in JSON, and lack its end.
 _URL_PASSWORD = r"://[^\s/:@]*:([^\s/@]+)@"
 _KEY_TITLE = r"PRIVATE KEY(?: BLOCK)?-----"
 _BREAK = r"(?:\s|\\[rn])++"
 _FULL_LINE = r"[A-Za-z0-9+/=]{40,}+"
 _KEY_BODY = (
-    rf"{_KEY_TITLE}{_BREAK}(?:[A-Za-z-]++: [^\n\\]{{0,200}}+{_BREAK})*+"
+    rf"{_KEY_TITLE}{_BREAK}(?:[A-Za-z-]++: [^\n\\]{{0,200}}+{_BREAK}){{0,16}}+"
     rf"({_FULL_LINE}(?:{_BREAK}{_FULL_LINE})*+"
     rf"(?:(?:{_BREAK}[A-Za-z0-9+/=]++){{1,2}}(?={_BREAK}-----END))?)"
 )
