@@ -41,6 +41,8 @@ _CLAUSES = {
     r"purpose with or without fee is hereby granted provided that",
     "isc-as-is": r"software is provided as is and .{1,60} disclaims all warranties",
     "isc-liability": r"in no event shall .{1,60} be liable for any special direct indirect",
+    "0bsd-grant": r"distribute this software for any purpose with or without fee is hereby "
+    r"granted$",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
@@ -48,30 +50,59 @@ _CLAUSES = {
     "bsd-endorsement": r"be used to endorse or promote products derived from this software",
     "bsd-as-is": r"software is provided by .{1,80} as is and any express(ed)? or implied",
     "bsd-liability": r"in no event shall .{1,80} be liable for any direct indirect incidental",
+    "zlib-as-is": r"software is provided as is without any express or implied warranty",
+    "zlib-liability": r"in no event will .{1,60} be held liable for any damages",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose including",
+    "zlib-notice": r"this notice may not be removed or altered from any source distribution",
+    "boost-grant": r"granted free of charge to any person or organization obtaining a copy",
+    "boost-notice": r"the copyright notices in the software and this entire statement",
+    "psf-parties": r"this license agreement is between the python software foundation",
+    "psf-grant": r"psf hereby grants licensee a nonexclusive royalty free world wide license",
+    "apache-terms": r"terms and conditions for use reproduction and distribution",
     "apache-compliance": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at",
     "apache-as-is": r"distributed under the license is distributed on an as is basis",
     "apache-see": r"see the license for the specific language governing permissions",
+    "gnu-verbatim": r"permitted to copy and distribute verbatim copies of this license document",
+    "gnu-sample": r"\bcopyright c (year|yyyy|19yy) (name of author|your name)",
     "gnu-as-is": r"distributed in the hope that it will be useful but without any warranty",
     "gnu-see": r"see the gnu (\w+ )?general public license for more details",
     "gnu-copy": r"you should have received a copy of the gnu",
     "or-later": r"\bor (at your option )?(any )?later\b",
+    "mpl-secondary": r"incompatible with secondary licenses means",
     "mpl-copy": r"if a copy of the mpl was not distributed with this file",
     "unlicense-grant": r"this is free and unencumbered software",
 }
 
+# The headings of whole licence texts, each with the legal sentence that comes next.
+_HEADINGS = {
+    "Apache-2.0": (r"apache license version 2\.0 january 2004", "apache-terms"),
+    "MPL-2.0": (r"mozilla public license version 2\.0$", "mpl-secondary"),
+    "GPL-1.0": (r"gnu general public license version 1 february 1989", "gnu-verbatim"),
+    "GPL-2.0": (r"gnu general public license version 2 june 1991", "gnu-verbatim"),
+    "GPL-3.0": (r"gnu general public license version 3 29 june 2007", "gnu-verbatim"),
+    "LGPL-2.0": (r"gnu library general public license version 2 june 1991", "gnu-verbatim"),
+    "LGPL-2.1": (r"gnu lesser general public license version 2\.1 february 1999", "gnu-verbatim"),
+    "LGPL-3.0": (r"gnu lesser general public license version 3 29 june 2007", "gnu-verbatim"),
+    "AGPL-3.0": (r"gnu affero general public license version 3 19 november 2007", "gnu-verbatim"),
+    "GFDL-1.2": (r"gnu free documentation license version 1\.2 november 2002", "gnu-verbatim"),
+    "GFDL-1.3": (r"gnu free documentation license version 1\.3 3 november 2008", "gnu-verbatim"),
+}
+
 # How a sentence puts a work under a named licence.
 _GRANT = (
     r"(?<!not )(?<!never )(?<!no longer )"
-    r"\b((licensed|released|distributed|available|published|provided|modify it) under"
+    r"\b((licensed|released|distributed|available|published|provided"
+    r"|modify it|modify this document) under"
     r"|subject to|governed by|license identifier|license) "
     r"(the terms of )?(either |both )?(?:(?<=either )of )?(the |an? )?"
 )
 
 _GNU_FAMILIES = {
-    "GPL": (r"(gnu )?(general public license|gpl)", ("2.0", "3.0")),
+    "GPL": (r"(gnu )?(general public license|gpl)", ("1.0", "2.0", "3.0")),
     "LGPL": (r"(gnu )?((lesser|library) general public license|lgpl)", ("2.0", "2.1", "3.0")),
     "AGPL": (r"(gnu )?(affero general public license|agpl)", ("3.0",)),
+    "GFDL": (r"(gnu )?(free documentation license|g?fdl)", ("1.2", "1.3")),
 }
 _CC_TERMS = {
     "BY": "(by|attribution)",
@@ -90,12 +121,13 @@ _OTHER_FAMILIES = {
     "Apache": (r"apache( software)?( license)?", ("1.1", "2.0")),
     "MPL": (r"(mozilla public license|mpl)", ("1.1", "2.0")),
     "EPL": (r"(eclipse public license|epl)", ("1.0", "2.0")),
+    "BSL": (r"(boost software license|bsl)", ("1.0",)),
 }
 
 
 def _versioned(families: Mapping[str, tuple[str, Sequence[str]]]) -> dict[str, str]:
     """A pattern for the name of each version. "3" stands for "3.0", but "2" not for "2.1"."""
-    lead = r"( as published by the free software foundation)?( either)? ?(version |v ?)?"
+    lead = r"( as published by the free software foundation)?( either)? ?(version |ver |v ?)?"
     return {
         f"{family}-{version}": name + lead + _number(version)
         for family, (name, versions) in families.items()
@@ -110,7 +142,10 @@ def _number(version: str) -> str:
 
 _NAMES = {
     "MIT": r"mit\b(?! 0)",
+    "MIT-0": r"mit 0\b",
     "ISC": r"isc\b",
+    "Zlib": r"zlib\b",
+    "0BSD": r"(0bsd|bsd zero clause|zero clause bsd)",
     "BSD-2-Clause": r"(bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSD-3-Clause": r"(bsd 3 clause|3 clause bsd|new bsd)",
     "CC0-1.0": r"(creative commons )?(cc0|cc zero)\b",
@@ -133,8 +168,16 @@ _RULES = (
     ("BSD-3-Clause", f"{_BSD_START} bsd-endorsement bsd-as-is bsd-liability?"),
     ("BSD-2-Clause", f"{_BSD_START} bsd-as-is bsd-liability?"),
     ("MIT", "all-rights-reserved? mit-grant mit-notice mit-as-is mit-liability?"),
+    ("MIT-0", "all-rights-reserved? mit-grant mit-as-is mit-liability?"),
     ("ISC", "all-rights-reserved? isc-grant isc-as-is isc-liability?"),
+    ("0BSD", "all-rights-reserved? 0bsd-grant isc-as-is isc-liability?"),
+    ("Zlib", "all-rights-reserved? zlib-as-is zlib-liability zlib-grant zlib-notice"),
+    ("BSL-1.0", "boost-grant boost-notice mit-as-is"),
+    ("PSF-2.0", "psf-parties psf-grant copyright? all-rights-reserved?"),
     ("Unlicense", "unlicense-grant public-domain"),
+    *[(name, f"heading-{name} copyright? {first}") for name, (_, first) in _HEADINGS.items()],
+    # The blank notice at the end of a GNU text is a sample, and offers no later version.
+    *[(name, f"gnu-sample under-{name} or-later") for name in _versioned(_GNU_FAMILIES)],
     *[(f"{name}-or-later", f"under-{name} or-later") for name in _versioned(_GNU_FAMILIES)],
     *[(name, f"under-{name}") for name in _NAMES],
     ("LicenseRef-public-domain", "public-domain"),
@@ -143,7 +186,11 @@ _RULES = (
 
 COMMON_LICENSES = LicenseCatalog(
     cues=_CUES,
-    sentences={**_CLAUSES, **{f"under-{name}": _GRANT + words for name, words in _NAMES.items()}},
+    sentences={
+        **_CLAUSES,
+        **{f"heading-{name}": words for name, (words, _) in _HEADINGS.items()},
+        **{f"under-{name}": _GRANT + words for name, words in _NAMES.items()},
+    },
     rules=_RULES,
     rewordings=[(_BEFORE_NEXT_NAME, "$0license ")],
 )

@@ -23,7 +23,8 @@ from rxintake.llm.license_catalog import COMMON_LICENSES, LicenseCatalog
 UNKNOWN = "unknown"
 
 # A sentence may run over several lines, but not over one that holds only comment marks.
-_SENTENCE_END = r"[.!?]\s|\n[ \t\r#*/;-]*+\n"
+# The full stop in "v. 2.0" ends none.
+_SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\bver\.)\s|\n[ \t\r#*/;-]*+\n"
 _NOT_A_WORD = r"(?<!\d)\.|\.(?!\d)|[^\p{L}\p{N}.]+"
 _PLUS_AFTER_VERSION = r"(?<=[-v.]\d)\+"
 

@@ -86,6 +86,47 @@ def test_every_licence_of_a_list_is_named(spark):
     assert [row["licenses"] for row in rows] == list(expected.values())
 
 
+def test_an_abbreviated_version_does_not_end_its_sentence(spark):
+    notice = "# This Source Code Form is subject to the terms of the Mozilla Public License,{}."
+    texts = [notice.format(version) for version in (" v. 2.0", " v.\n# 2.0", "\n# ver. 2.0")]
+    rows = records(scan_licenses(documents(spark, texts)))
+    assert [row["licenses"] for row in rows] == [["MPL-2.0"]] * 3
+
+
+def test_a_whole_text_is_named_by_its_heading_and_not_by_its_sample_notice(spark):
+    opening = (
+        "GNU {} PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Example Org.\n"
+        "Everyone is permitted to copy and distribute verbatim copies of this license document.\n"
+    )
+    gpl, notice = opening.format("GENERAL"), GNU.format("General", "3")
+    apache = "Apache License\nVersion 2.0, January 2004\n\n"
+    expected = {
+        opening.format("LESSER GENERAL"): ["LGPL-3.0"],
+        f"{gpl}\nCopyright (C) <year> <name of author>\n\n{notice}": ["GPL-3.0"],
+        f"Copyright (C) 2020 Example Org\n\n{notice}\n\n{gpl}": ["GPL-3.0-or-later", "GPL-3.0"],
+        f"{apache}TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION": ["Apache-2.0"],
+        f"{apache}was the subject of her talk.": [],
+    }
+    rows = records(scan_licenses(documents(spark, list(expected))))
+    assert [row["licenses"] for row in rows] == list(expected.values())
+
+
+def test_a_missing_condition_makes_another_licence(spark):
+    isc = (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        'without fee is hereby granted{}.\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR '
+        "DISCLAIMS ALL WARRANTIES."
+    )
+    expected = {
+        isc.format(", provided that this notice appears in all copies"): ["ISC"],
+        isc.format(""): ["0BSD"],
+        isc.format(" to members"): [],
+        "\n#\n".join(MIT.split("\n#\n")[::2]): ["MIT-0"],
+    }
+    rows = records(scan_licenses(documents(spark, list(expected))))
+    assert [row["licenses"] for row in rows] == list(expected.values())
+
+
 def test_the_query_finds_the_licence_lines_and_nothing_else(spark, sample_dir):
     rows = records(license_scan(spark, sample_dir))
     for row, text in zip(rows, sample_texts(sample_dir), strict=True):
