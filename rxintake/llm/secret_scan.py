@@ -1,13 +1,15 @@
 """Finding and redacting secrets: fixed patterns, and strings that zstandard cannot predict.
 
-Names, paths and placeholders are made of pieces that occur in ordinary code or in the text around
-them, so they add few bytes to a compressed form of that text. A generated secret adds nearly its
-whole length. Strings in a sensitive context are reported when they are that novel.
+Names, paths and placeholders are made of pieces that occur in ordinary code, in the text around
+them or in the document's other identifiers, so they add few bytes to a compressed form of those. A
+generated secret adds nearly its whole length. Strings in a sensitive context are reported when they
+are that novel.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -59,6 +61,9 @@ _ANY_FINDING = f"{_SENSITIVE}|{_URL_PASSWORD}|{_KEY_TITLE}|AKIA|[0-9a-f]{{32}}"
 # would learn the alphabet, and the same randomness would seem less novel than in a password.
 _PIECE_LENGTH = 64
 
+# The words within an identifier. Shorter ones would often turn up in random strings by chance.
+_WORD = re.compile(r"[A-Za-z][a-z]{3,}")
+
 # Words of which identifiers, paths and placeholders in code and configuration are commonly made.
 IDENTIFIER_WORDS = tuple(
     """
@@ -88,7 +93,8 @@ class SecretRules:
     It has ``min_length`` characters or more. It is the password of a URL or the body of a private
     key, or follows a sensitive word on the same line within ``reach`` characters. And it, or a
     piece of it, adds at least ``min_novelty`` compressed bytes for each character to the
-    ``context`` characters on either side. Long parts joined by dots count as one string.
+    ``context`` characters on either side, given ``identifier_words`` and the words of the
+    document's other identifiers. Long parts joined by dots count as one string.
     """
 
     min_length: int = 16
@@ -144,6 +150,13 @@ def _redacted(text: str, findings: list[Finding], mark: str) -> str:
     return mark.join([*kept, text[done:]])
 
 
+def _shared_words(text: str) -> set[str]:
+    """The words, in lower case, that two or more different identifiers of a text hold."""
+    identifiers = set(re.findall("[A-Za-z0-9]+", text))
+    uses = Counter(word for name in identifiers for word in {*map(str.lower, _WORD.findall(name))})
+    return {word for word, count in uses.items() if count > 1}
+
+
 class _Scanner:
     def __init__(self, rules: SecretRules):
         self._rules = rules
@@ -171,10 +184,13 @@ class _Scanner:
         covered = bytearray(len(text))
         for _, start, end, _ in findings:
             covered[start:end] = b"\1" * (end - start)
+        shared_words = None
         for start, end in self._candidates(text):
             if all(covered[start:end]) or not self._could_be_generated(text[start:end]):
                 continue
-            for novelty in self._novelties(text, start, end):
+            if shared_words is None:
+                shared_words = _shared_words(text)
+            for novelty in self._novelties(text, start, end, shared_words):
                 if novelty >= self._rules.min_novelty:
                     findings.append((NOVEL, start, end, novelty))
                     covered[start:end] = b"\1" * (end - start)
@@ -196,15 +212,19 @@ class _Scanner:
         is_long = len(candidate) >= self._rules.min_length
         return is_long and re.search("[0-9]|[a-z][A-Z]", candidate) is not None
 
-    def _novelties(self, text: str, start: int, end: int) -> Iterator[float]:
+    def _novelties(self, text: str, start: int, end: int, words: set[str]) -> Iterator[float]:
         """The compressed bytes that each piece of a string adds to its context, per character."""
         candidate, width = text[start:end], self._rules.context
         around = text[max(0, start - width) : start] + text[end : end + width]
         # A secret that is quoted twice must not explain itself.
         context = around.replace(candidate, "")
-        alone, n_pieces = self._size(context), max(1, len(candidate) // _PIECE_LENGTH)
+        n_pieces = max(1, len(candidate) // _PIECE_LENGTH)
         for first, last in pairwise(len(candidate) * n // n_pieces for n in range(n_pieces + 1)):
-            yield (self._size(context + candidate[first:last]) - alone) / (last - first)
+            piece = candidate[first:last]
+            # Of the document's words, only those in the piece can shorten it.
+            known = sorted({word for word in _WORD.findall(piece) if word.lower() in words})
+            primed = " ".join([*known, context])
+            yield (self._size(primed + piece) - self._size(primed)) / len(piece)
 
     def _size(self, text: str) -> int:
         return len(self._compressor.compress(text.encode()))
