@@ -3,7 +3,7 @@
 Every window of words is treated as a paragraph with a signature of one band: the least hash of its
 long shingles. Equal windows always collide in it, and neighbouring windows mostly share it, so
 they travel as one segment. Colliding segments are verified by their digests, and if those differ,
-window by window.
+window by window. Each distinct segment is read once, and its matches hold for all of its places.
 """
 
 from __future__ import annotations
@@ -20,11 +20,14 @@ from rxintake.llm.arrays import flat_bytes, ranges, small_batches
 from rxintake.llm.hashing import anchored_segments, span_digests, window_hashes
 from rxintake.llm.runtime import Stage, as_lookup, map_batches
 from rxintake.llm.shingles import split_words
-from rxintake.llm.spans import KEY, PLACE, PLACE_COLUMNS, fetch_bytes
+from rxintake.llm.spans import KEY, PLACE, PLACE_COLUMNS, fetch_bytes, merged_spans
 
 # Together these are a 128-bit fingerprint of a segment or a window.
 _FINGERPRINT = ["band", "digest"]
 _COLUMNS = f"band bigint, digest bigint, {PLACE_COLUMNS}"
+_WINDOW_COLUMNS = (
+    "band bigint, digest bigint, segment bigint, doc_key bigint, start bigint, end bigint"
+)
 _BLOCK_BYTES = 1 << 18
 
 
@@ -42,18 +45,25 @@ def repeated_passages(texts: DataFrame, n_words: int, step: Stage) -> DataFrame:
     firsts = step(distinct.agg(F.min(F.struct(*PLACE)).alias("first")))
     copies = _later(colliding, firsts.withColumn("first_doc", F.col("first.doc_key")))
 
-    variants = fetch_bytes(texts, firsts.where("is_mixed").select("band", "first.*"))
-    windows = step(map_batches(variants, partial(_windows, n_words), _COLUMNS))
+    variants = fetch_bytes(texts, firsts.where("is_mixed").select(*_FINGERPRINT, "first.*"))
+    windows = step(map_batches(variants, partial(_windows, n_words), _WINDOW_COLUMNS))
     holders = windows.groupBy(*_FINGERPRINT).agg(
         F.min("doc_key").alias("first_doc"), F.max("doc_key").alias("last_doc")
     )
     shared = step(holders.where(F.col("first_doc") != F.col("last_doc")))
-    return copies.union(_later(windows, shared))
+
+    # A window that is older than a segment's first document is older than all of its places.
+    matches = _later(windows, shared).select("band", "segment", "start", "end").toDF(*PLACE)
+    spans = step(merged_spans(matches).toDF(*_FINGERPRINT, "spans"))
+    matched = colliding.join(as_lookup(spans), _FINGERPRINT)
+    found = matched.select(*KEY, "start", F.explode("spans").alias("span"))
+    edges = [F.col("start") + F.col(edge) for edge in ("span.start", "span.end")]
+    return copies.select(*PLACE).union(found.select(*KEY, *edges))
 
 
 def _later(places: DataFrame, firsts: DataFrame) -> DataFrame:
     compared = places.join(as_lookup(firsts), _FINGERPRINT)
-    return compared.where(F.col("doc_key") > F.col("first_doc")).select(*PLACE)
+    return compared.where(F.col("doc_key") > F.col("first_doc"))
 
 
 def _segments(n_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,18 +86,20 @@ def _segments(n_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _windows(n_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of segments, with ``start`` and ``end`` counted from their segment's start."""
     for batch in small_batches(batches, "bytes", _BLOCK_BYTES):
         words = split_words(batch["bytes"])
         n_windows = np.diff(words.offsets) - n_words + 1
         firsts = ranges(words.offsets[:-1], n_windows)
         rows = np.repeat(np.arange(len(batch)), n_windows)
-        shifts = (batch["start"].to_numpy() - flat_bytes(batch["bytes"])[1][:-1])[rows]
+        origins = flat_bytes(batch["bytes"])[1][rows]
         yield pa.record_batch(
             {
                 "band": batch["band"].take(rows),
                 "digest": window_hashes(words.hashes, n_words)[firsts].view(np.int64),
-                **{name: batch[name].take(rows) for name in KEY},
-                "start": words.starts[firsts] + shifts,
-                "end": words.ends[firsts + n_words - 1] + shifts,
+                "segment": batch["digest"].take(rows),
+                "doc_key": batch["doc_key"].take(rows),
+                "start": words.starts[firsts] - origins,
+                "end": words.ends[firsts + n_words - 1] - origins,
             }
         )

@@ -65,5 +65,14 @@ def test_a_paragraph_in_all_documents_and_many_variants_stays_once(spark):
     _assert_exact(records(remove_repeated_paragraphs(documents(spark, texts), limits=limits)))
 
 
+def test_every_copy_of_an_earlier_passage_goes_from_a_document_that_repeats_it(spark):
+    passage = prose(200, 55)
+    periodic = " ".join([passage] * 13)
+    texts = [f"{prose(201, 80)} {passage} {prose(202, 80)}", f"Né {periodic} fin", periodic]
+    rows = records(remove_repeated_paragraphs(documents(spark, texts)))
+    assert [row["kept_text"].split() for row in rows] == [texts[0].split(), ["Né", "fin"], []]
+    _assert_exact(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert records(remove_repeated_paragraphs(documents(spark, []))) == []
