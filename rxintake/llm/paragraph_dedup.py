@@ -12,16 +12,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxintake.llm.arrays import offsets_of, small_batches
+from rxintake.llm.arrays import flat_bytes, offsets_of, ranges, small_batches
 from rxintake.llm.clustering import SIGNED_COLUMNS, TaskLimits, node_ids, similarity_classes
 from rxintake.llm.overlap import Similarity
 from rxintake.llm.passages import repeated_passages
 from rxintake.llm.runtime import map_batches, staged_steps
-from rxintake.llm.shingles import shingle_hashes, split_words
+from rxintake.llm.shingles import Words, shingle_hashes, split_words
 from rxintake.llm.signatures import Banding, min_hash
 from rxintake.llm.spans import KEY, PLACE, bytes_outside, keyed_bytes, merged_spans, with_findings
 from rxintake.storage import stage
@@ -36,11 +35,13 @@ def remove_repeated_paragraphs(
     similarity: Similarity = Similarity(),
     recall: float = 0.999,
     limits: TaskLimits = TaskLimits(),
+    paragraph_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed_spans``, in bytes of UTF-8, and ``kept_text``, the text without them.
 
-    A paragraph is a line of ``min_words`` words or more. It goes, leaving its line break, if a
-    chain of similar paragraphs leads to a document with a smaller id. A link exactly at the
+    A paragraph has ``paragraph_words`` words or more, by default ``min_words``. It is one line, or
+    a whole run of shorter lines with no blank one among them. It goes, leaving its last line break,
+    if a chain of similar paragraphs leads to a document with a smaller id. A link exactly at the
     threshold is found with probability ``recall``. Any ``min_words`` words in a row go if such a
     document has them too. Words are the runs between ASCII white space, and the case of A to Z
     doesn't count.
@@ -50,9 +51,12 @@ def remove_repeated_paragraphs(
     """
     if min_words < 2 or similarity.weighted:
         raise ValueError("paragraphs need min_words >= 2 and an unweighted similarity")
+    paragraph_words = min_words if paragraph_words is None else paragraph_words
+    if paragraph_words < 1:
+        raise ValueError("paragraph_words must be at least 1")
     texts = keyed_bytes(docs)
     banding = Banding.tuned(similarity.threshold, recall, _MAX_HASHES)
-    sign = partial(_sign_paragraphs, min_words, similarity.shingle_words, banding)
+    sign = partial(_sign_paragraphs, paragraph_words, similarity.shingle_words, banding)
     with staged_steps(docs, "passages") as keep:
         with staged_steps(docs, "paragraphs") as step:
             signed = map_batches(texts, sign, SIGNED_COLUMNS)
@@ -75,24 +79,40 @@ def _sign_paragraphs(
     min_words: int, shingle_words: int, banding: Banding, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "bytes", _BLOCK_BYTES):
-        by_text = pc.split_pattern(batch["bytes"], b"\n")
-        lines, rows = by_text.flatten(), by_text.value_parent_indices().to_numpy()
-        sizes = pc.binary_length(lines).to_numpy()
-        positions = offsets_of(sizes + 1)
-        starts = positions[:-1] - positions[by_text.offsets.to_numpy()][rows]
-
-        # So many words take at least so many bytes, which spares hashing the shortest lines.
-        sizeable = np.flatnonzero(sizes >= 2 * min_words - 1)
-        words = split_words(lines.take(sizeable))
-        is_paragraph = np.diff(words.offsets) >= min_words
-        signatures = min_hash(*shingle_hashes(words, shingle_words), banding.size)
-        chosen = sizeable[is_paragraph]
+        words = split_words(batch["bytes"])
+        origins = flat_bytes(batch["bytes"])[1]
+        starts, ends = _paragraphs(words, origins, min_words)
+        if not len(starts):
+            continue
+        firsts = np.searchsorted(words.starts, starts)
+        counts = np.searchsorted(words.starts, ends) - firsts
+        at = ranges(firsts, counts)
+        chosen = Words(
+            words.data, words.hashes[at], words.starts[at], words.ends[at], offsets_of(counts)
+        )
+        signatures = min_hash(*shingle_hashes(chosen, shingle_words), banding.size)
+        texts = [words.data[start:end].tobytes() for start, end in zip(starts, ends)]
+        rows = np.searchsorted(origins, starts, side="right") - 1
         yield pa.record_batch(
             {
-                **{name: batch[name].take(rows[chosen]) for name in KEY},
-                "start": starts[chosen],
-                "end": starts[chosen] + sizes[chosen],
-                "node": node_ids(lines.take(chosen)),
-                "bands": banding.keys(signatures[is_paragraph]),
+                **{name: batch[name].take(rows) for name in KEY},
+                "start": starts - origins[rows],
+                "end": ends - origins[rows],
+                "node": node_ids(pa.array(texts, pa.binary())),
+                "bands": banding.keys(signatures),
             }
         )
+
+
+def _paragraphs(words: Words, origins: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the paragraphs of the texts between ``origins`` start and end in ``words.data``."""
+    breaks = np.flatnonzero(words.data == ord("\n"))
+    starts = np.sort(np.concatenate([origins[:-1], breaks + 1]))
+    ends = np.sort(np.concatenate([origins[1:], breaks]))
+    counts = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
+
+    is_short = (counts > 0) & (counts < min_words)
+    opens = ~(is_short & np.roll(is_short, 1)) | np.isin(starts, origins)
+    first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+    is_paragraph = np.add.reduceat(counts, first) >= min_words
+    return starts[first[is_paragraph]], ends[last[is_paragraph]]

@@ -59,17 +59,27 @@ def similarity_classes(texts: list[bytes], weighted: bool) -> list[int]:
     return classes
 
 
+def paragraph_spans(text: bytes, n_words: int) -> list[tuple[int, int]]:
+    spans, start, follows_short = [], 0, False
+    for line in text.split(b"\n"):
+        is_short = 0 < len(line.split()) < n_words
+        first = spans.pop()[0] if is_short and follows_short else start
+        spans.append((first, start + len(line)))
+        start, follows_short = start + len(line) + 1, is_short
+    return [(start, end) for start, end in spans if len(text[start:end].split()) >= n_words]
+
+
 def repeated_paragraphs(docs: list[tuple[int, bytes]], n_words: int) -> list[list[tuple[int, int]]]:
     marks = [bytearray(len(text)) for _, text in docs]
     places = defaultdict(list)
-    lines = [
-        (row, line)
+    paragraphs = [
+        (row, *span)
         for row, (_, text) in enumerate(docs)
-        for line in re.finditer(b"[^\n]+", text)
-        if len(line[0].split()) >= n_words
+        for span in paragraph_spans(text, n_words)
     ]
-    for (row, line), group in zip(lines, similarity_classes([m[0] for _, m in lines], False)):
-        places[group].append((row, *line.span()))
+    contents = [docs[row][1][start:end] for row, start, end in paragraphs]
+    for paragraph, group in zip(paragraphs, similarity_classes(contents, False)):
+        places[group].append(paragraph)
     for row, (_, text) in enumerate(docs):
         spans, words = [m.span() for m in re.finditer(rb"\S+", text)], text.lower().split()
         for i in range(len(words) - n_words + 1):

@@ -1,5 +1,7 @@
 """Removal of the paragraphs and passages that an earlier document has."""
 
+import textwrap
+
 from rxintake.llm.clustering import TaskLimits
 from rxintake.llm.paragraph_dedup import remove_repeated_paragraphs
 from rxintake.llm.queries import repeated_paragraphs
@@ -74,5 +76,30 @@ def test_every_copy_of_an_earlier_passage_goes_from_a_document_that_repeats_it(s
     _assert_exact(rows)
 
 
+def test_an_edited_paragraph_goes_however_it_is_wrapped(spark):
+    def wrapped(seed, middle, width):
+        words = prose(seed, 70).split()
+        return textwrap.fill(" ".join([*words[:35], middle, *words[36:]]), width)
+
+    texts = [
+        wrapped(210, "one", 72),
+        f"Café\n\n{wrapped(210, 'two', 40)}\n \nEnd",
+        f"{prose(211, 60)}\n{wrapped(210, 'three', 72)}\n",
+        wrapped(210, "four", 10_000),
+        *wrapped(210, "|", 72).split("|"),
+    ]
+    rows = records(remove_repeated_paragraphs(documents(spark, texts).coalesce(1)))
+    kept = [texts[0], "Café\n\n\n \nEnd", f"{prose(211, 60)}\n\n", "", *texts[4:]]
+    assert [row["kept_text"] for row in rows] == kept
+    _assert_exact(rows)
+
+
+def test_paragraphs_can_be_shorter_than_the_window(spark):
+    brief = prose(220, 20)
+    texts = [brief, f"Café\n{brief}\nEnd", f"{prose(221, 40)} {brief} {prose(222, 40)}"]
+    rows = records(remove_repeated_paragraphs(documents(spark, texts), paragraph_words=20))
+    assert [row["kept_text"] for row in rows] == [brief, "Café\n\nEnd", texts[2]]
+
+
 def test_no_documents_give_no_rows(spark):
     assert records(remove_repeated_paragraphs(documents(spark, []))) == []
