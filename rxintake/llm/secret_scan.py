@@ -54,6 +54,19 @@ _KEY_BODY = (
     rf"(?:(?:{_BREAK}[A-Za-z0-9+/=]++){{1,2}}(?={_BREAK}-----END))?)"
 )
 
+# A sensitive name and, if it is assigned to, all up to its value. The value may stand on the next
+# line, as in YAML, or within an XML element. A name without a sign matches too, to be read once.
+_ASSIGNMENT = (
+    rf"{_SENSITIVE}[\w.-]*+"
+    r"""(?P<sign>["']?\]?(?:: *+\w++(?= +=))?[ \t]*+(?::=|=>|[:=]|(?<=\w)>)[ \t]*+"""
+    r"(?:(?:[|>][+-]?|[(\\])?[ \t]*+\r?\n[ \t]*+(?:- +)?)?)?"
+)
+_QUOTED = r"""[(\[{]{0,2}[bru]?(["'`])(?P<value>(?:\\.|(?!\1).)*+)\1(?!\w)"""
+_UNQUOTED = r"(?:(?!</[\w:.-]++>)\S)++"
+
+# Punctuation around a string that has none within belongs to the sentence or code that holds it.
+_ENCLOSED = re.compile(r"""["'`(\[{<]*+([\w+/=-]++(?:\.[\w+/=-]++)*+)["'`)\]}>.,;:]*+""")
+
 # Matches every text in which anything can be found. Arrow tests it in one linear pass.
 _ANY_FINDING = f"{_SENSITIVE}|{_URL_PASSWORD}|{_KEY_TITLE}|AKIA|[0-9a-f]{{32}}"
 
@@ -64,6 +77,9 @@ _PIECE_LENGTH = 64
 # The words within an identifier. Shorter ones would often turn up in random strings by chance.
 _WORD = re.compile(r"[A-Za-z][a-z]{3,}")
 
+# What plain words lack: a digit, a capital after a small letter, or a symbol.
+_UNLIKE_WORDS = re.compile(r"[0-9]|[a-z][A-Z]|[#$%&*@^~]|[!?]\S")
+
 # Words of which identifiers, paths and placeholders in code and configuration are commonly made.
 IDENTIFIER_WORDS = tuple(
     """
@@ -90,10 +106,13 @@ Finding = tuple[str, int, int, float | None]
 class SecretRules:
     """What counts as a novel secret.
 
-    It has ``min_length`` characters or more. It is the password of a URL or the body of a private
-    key, or follows a sensitive word on the same line within ``reach`` characters. And it, or a
-    piece of it, adds at least ``min_novelty`` compressed bytes for each character to the
-    ``context`` characters on either side, given ``identifier_words`` and the words of the
+    It is the password of a URL, or the value assigned to a sensitive name on the same line or the
+    next, and has ``min_assigned_length`` characters or more. Or it is the body of a private key. Or
+    it has ``min_length`` characters or more and follows a sensitive word on the same line within
+    ``reach`` characters. A value is all that stands between its quotes, or else between blanks.
+
+    And it, or a piece of it, adds at least ``min_novelty`` compressed bytes for each character to
+    the ``context`` characters on either side, given ``identifier_words`` and the words of the
     document's other identifiers. Long parts joined by dots count as one string.
     """
 
@@ -102,6 +121,7 @@ class SecretRules:
     context: int = 512
     min_novelty: float = 0.75
     identifier_words: tuple[str, ...] = IDENTIFIER_WORDS
+    min_assigned_length: int = 8
 
 
 def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
@@ -157,11 +177,21 @@ def _shared_words(text: str) -> set[str]:
     return {word for word, count in uses.items() if count > 1}
 
 
+def _value_span(match: re.Match[str]) -> tuple[int, int]:
+    """The span of a value without its quotes or the punctuation around it."""
+    if match["value"] is not None:
+        return match.span("value")
+    enclosed = _ENCLOSED.fullmatch(match.string, *match.span())
+    return enclosed.span(1) if enclosed else match.span()
+
+
 class _Scanner:
     def __init__(self, rules: SecretRules):
         self._rules = rules
         self._sensitive = re.compile(_SENSITIVE, re.ASCII)
         self._places = [re.compile(place, re.ASCII) for place in (_KEY_BODY, _URL_PASSWORD)]
+        self._assignment = re.compile(_ASSIGNMENT, re.ASCII)
+        self._value = re.compile(f"{_QUOTED}|{_UNQUOTED}", re.ASCII)
         part = rf"[A-Za-z0-9+/_-]{{{rules.min_length},}}=*"
         self._long_string = re.compile(rf"(?!(?<=\\)[nrt]){part}(?:\.{part})*")
         words = " ".join(rules.identifier_words)
@@ -199,18 +229,45 @@ class _Scanner:
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         """The spans of all strings in a sensitive context."""
-        for place in self._places:
-            yield from (match.span(1) for match in place.finditer(text))
+        placed = [match.span(1) for place in self._places for match in place.finditer(text)]
+        for spans, min_length in (
+            (placed, self._rules.min_assigned_length),
+            (self._assigned_values(text), self._rules.min_assigned_length),
+            (self._nearby_values(text), self._rules.min_length),
+        ):
+            yield from ((start, end) for start, end in spans if end - start >= min_length)
         for match in self._long_string.finditer(text):
             start, end = match.span()
             lead = text[max(0, start - self._rules.reach) : start].rpartition("\n")[2]
             if self._sensitive.search(lead):
                 yield start, end
 
+    def _assigned_values(self, text: str) -> Iterator[tuple[int, int]]:
+        """The spans of the values that are assigned to sensitive names."""
+        starts = [match.end() for match in self._assignment.finditer(text) if match["sign"]]
+        done = 0
+        for start, following in pairwise([*starts, len(text)]):
+            # A value within another ends with the next assignment, which keeps the search linear.
+            if match := self._value.match(text, start, following if start < done else len(text)):
+                done = max(done, match.end())
+                yield _value_span(match)
+
+    def _nearby_values(self, text: str) -> Iterator[tuple[int, int]]:
+        """The spans of the values that start within reach of a sensitive word, on its line."""
+        done = 0
+        for word in self._sensitive.finditer(text):
+            rest = text[word.end() : word.start() + self._rules.reach + 1].partition("\n")[0]
+            for gap in re.finditer(r"""\s(?=\S)|[(\[,](?=["'`])""", rest):
+                start = word.end() + gap.end()
+                if start >= done and (match := self._value.match(text, start)):
+                    done = match.end()
+                    # In scripts without blanks, such a run is a sentence and not a value.
+                    if 2 * len(match[0].encode("ascii", "ignore")) > len(match[0]):
+                        yield _value_span(match)
+
     def _could_be_generated(self, candidate: str) -> bool:
-        """False for short strings and for plain words, in any language."""
-        is_long = len(candidate) >= self._rules.min_length
-        return is_long and re.search("[0-9]|[a-z][A-Z]", candidate) is not None
+        """False for plain words, in any language."""
+        return _UNLIKE_WORDS.search(candidate) is not None
 
     def _novelties(self, text: str, start: int, end: int, words: set[str]) -> Iterator[float]:
         """The compressed bytes that each piece of a string adds to its context, per character."""
