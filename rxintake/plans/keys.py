@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxintake.execution import clustered
 from rxintake.functions.patients import patient_attributes
 from rxintake.message import DISPENSATION_KEY
-from rxintake.operators.dedupe import narrowed_to
+from rxintake.operators.dedupe import key_filter, narrowed_to, split_by_filter
 from rxintake.plans.manifest import FILE
 from rxintake.plans.outputs import BATCH, MANIFEST
 from rxintake.plans.tables import MESSAGES, PATIENTS
@@ -47,11 +48,23 @@ def digests_of(outputs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def without_known(rows: DataFrame, digest: Column, known: DataFrame, scratch: str) -> DataFrame:
-    """The staged ``rows`` whose digest is new to their batch. ``known`` is only scanned."""
-    keyed = rows.select("*", digest)
-    near = narrowed_to(known, keyed, [BATCH, DIGEST])
-    near = stage(near, new_folder(rows.sparkSession, "known", scratch))
-    return rows if near.isEmpty() else keyed.join(near, [BATCH, DIGEST], "anti").drop(DIGEST)
+    """The staged ``rows`` whose digest is new to their batch. ``known`` is only scanned.
+
+    The few rows that may be known are looked up once, so reading the result shuffles nothing.
+    """
+    if known.isEmpty():
+        return rows
+
+    def staged(frame: DataFrame) -> DataFrame:
+        return stage(frame, new_folder(rows.sparkSession, "known", scratch))
+
+    keyed, key = rows.withColumn(DIGEST, digest), [BATCH, DIGEST]
+    near = staged(narrowed_to(known, keyed, key).hint("rebalance"))
+    if near.isEmpty():
+        return rows
+    doubtful, new = split_by_filter(keyed, staged(key_filter(near, key)), key)
+    cleared = staged(clustered(doubtful.join(near, key, "anti"), BATCH))
+    return new.unionByName(cleared).drop(DIGEST)
 
 
 def _digest(*values: Column | str) -> Column:

@@ -1,9 +1,9 @@
 """The stages that batch and streaming loads share.
 
 However many batches a load holds, it reads, validates and parses each envelope once, into the
-first stage. One shuffle then removes repeated dispensations, and a second, narrow one repeated
-patients. Their results and the rejected envelopes are staged by batch, and every output is a
-projection of one of these three.
+first stage. Its dispensations, distinct patients and rejected envelopes are then staged by batch,
+and every output comes from one of these three. Of the dispensations, only those whose key may be
+repeated are shuffled.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from rxintake.functions.patients import patient_key
 from rxintake.message import GUID, OPTIONAL_SUBTREES
 from rxintake.operators.align import Node
 from rxintake.operators.decode import PAYLOAD, TEXT
+from rxintake.operators.dedupe import kept_dispensations, repeat_filter, split_by_filter
 from rxintake.operators.dispense import dispensations, with_product_count
 from rxintake.operators.inference import infer_schema
 from rxintake.operators.legacy import columnwise_fingerprints, columnwise_segments
 from rxintake.operators.validate import accepted, is_accepted, parse_xml, rejected, validate
-from rxintake.plans.keys import key_digest, without_known
+from rxintake.plans.keys import DIGEST, key_digest, without_known
 from rxintake.plans.manifest import manifest_rows
 from rxintake.plans.options import LoadOptions
 from rxintake.plans.outputs import BATCH, MANIFEST, SEGMENTS
@@ -31,15 +32,18 @@ from rxintake.plans.tables import (
     MESSAGES,
     PATIENTS,
     QUARANTINE,
-    kept_rows,
     keyed_tables,
     patient_table,
+    table_columns,
 )
 from rxintake.sinks import logged_step
 from rxintake.sources.landing import with_new_patient_columns
 from rxintake.sources.xsd import XsdSet
 from rxintake.storage import join_path, stage
 
+# What the copies of a dispensation share, and those that enter one legacy fingerprint.
+COPY_KEY = (BATCH, "messageID", GUID)
+
 
 def stage_verdicts(
     envelopes: DataFrame,
@@ -78,23 +82,26 @@ def stage_outputs(
     """
     stamp, names = options.stamp, options.outputs
     messages = _with_envelope_columns(with_new_patient_columns(accepted(verdicts)))
-    copies = dispensations(messages)
-    frames, ledger = {MESSAGES: _kept(copies)}, {}
-    if options.legacy_fingerprint:
-        ledger[SEGMENTS] = _stage_by_batch(columnwise_segments(copies, [BATCH]), scratch, SEGMENTS)
-        fingerprints = columnwise_fingerprints(ledger[SEGMENTS], [BATCH]).drop("n_copies")
-        frames[MESSAGES] = frames[MESSAGES].join(fingerprints, [BATCH, "messageID", GUID], "left")
+    frames, ledger = {MESSAGES: _copies(messages)}, {}
     if PATIENTS in names:
-        frames[PATIENTS] = patient_table(messages.where("n_products > 0"), stamp, [BATCH])
+        patients = patient_table(messages.where("n_products > 0"), stamp, [BATCH])
+        frames[PATIENTS] = clustered(patients, BATCH)
     if QUARANTINE in names:
         frames[QUARANTINE] = clustered(rejected(verdicts).drop("n_products"), BATCH)
     frames[MANIFEST] = manifest_rows(verdicts, stamp, xsds if options.record_fields else None)
 
     def stage_new(name: str) -> DataFrame:
-        rows = _stage_by_batch(frames[name], scratch, name)
-        if known is None or name not in (MESSAGES, PATIENTS):
-            return rows
-        return without_known(rows, key_digest(name, rows), known, scratch)
+        rows, is_looked_up = frames[name], known is not None and name in (MESSAGES, PATIENTS)
+        if is_looked_up:
+            rows = rows.select("*", key_digest(name, rows))
+        rows = _stage_by_batch(rows, scratch, name)
+        if name == MESSAGES:
+            if options.legacy_fingerprint:
+                ledger[SEGMENTS] = columnwise_segments(rows, [BATCH])
+            rows = _without_repeats(rows, scratch, options.legacy_fingerprint)
+        if is_looked_up:
+            rows = without_known(rows, F.col(DIGEST), known, scratch).drop(DIGEST)
+        return rows
 
     with logged_step("dedupe", BatchDate=stamp), sized_for(verdicts):
         writes = [partial(stage_new, name) for name in frames]
@@ -107,11 +114,24 @@ def _stage_by_batch(rows: DataFrame, scratch: str, name: str) -> DataFrame:
     return stage(rows, join_path(scratch, name), [BATCH])
 
 
-def _kept(copies: DataFrame) -> DataFrame:
+def _copies(messages: DataFrame) -> DataFrame:
     """A subtree that no message has is null, so that its table still replaces an earlier one."""
+    copies = dispensations(messages)
     lacking = {name: kind for name, kind in OPTIONAL_SUBTREES.items() if name not in copies.columns}
     nulls = [F.lit(None).cast(kind).alias(name) for name, kind in lacking.items()]
-    return kept_rows(copies, [BATCH]).select("*", *nulls)
+    return table_columns(copies, [BATCH]).select("*", *nulls)
+
+
+def _without_repeats(copies: DataFrame, scratch: str, legacy_fingerprint: bool) -> DataFrame:
+    """The first arrival of each key. Staged copies that surely have no other stay in place."""
+    repeats = stage(repeat_filter(copies, COPY_KEY), join_path(scratch, "repeats"))
+    doubtful, single = split_by_filter(copies, repeats, COPY_KEY)
+    firsts = kept_dispensations(doubtful, [BATCH])
+    kept = single.unionByName(_stage_by_batch(clustered(firsts, BATCH), scratch, "firsts"))
+    if legacy_fingerprint:
+        fingerprints = columnwise_fingerprints(columnwise_segments(copies, [BATCH]), [BATCH])
+        kept = kept.join(fingerprints.drop("n_copies"), list(COPY_KEY), "left")
+    return kept
 
 
 def _only_if_rejected(verdicts: DataFrame, *columns: str) -> DataFrame:

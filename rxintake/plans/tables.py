@@ -68,8 +68,13 @@ def row_key(table: str, columns: Sequence[str]) -> Sequence[str]:
 
 
 def kept_rows(dispensations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The first arrival of each key, with its patient key: the one shuffle behind five tables."""
-    needed = dispensations.select(
+    """The first arrival of each key, with its patient key: the rows behind five tables."""
+    return kept_dispensations(table_columns(dispensations, within), within)
+
+
+def table_columns(dispensations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Every copy with what :func:`kept_rows` keeps of it."""
+    return dispensations.select(
         *within,
         *LEADING_COLUMNS,
         *ARRIVAL_ORDER,
@@ -79,7 +84,6 @@ def kept_rows(dispensations: DataFrame, within: Sequence[str] = ()) -> DataFrame
         patient_key(dispensations.columns).alias(PATIENT_KEY),
         *[name for name in SUBTREES.values() if name in dispensations.columns],
     )
-    return kept_dispensations(needed, within)
 
 
 def patient_table(served: DataFrame, stamp: str, within: Sequence[str] = ()) -> DataFrame:
