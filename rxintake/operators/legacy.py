@@ -15,10 +15,19 @@ from rxintake.operators.skew import join_in_order
 
 def columnwise_segments(dispensations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each identified copy's share of its fingerprint, as ``compoundsID``, with its arrival."""
+    return segment_records(with_columnwise_segment(dispensations), within)
+
+
+def with_columnwise_segment(dispensations: DataFrame) -> DataFrame:
+    """Add each copy's share as ``compoundsID``. For an only copy, that is the whole fingerprint."""
     compounds = Node.of(dispensations, "product").at(COMPOUND_PATH).to(COMPOUNDS)
-    segment = columnwise_segment(compounds).alias("compoundsID")
-    identified = dispensations.where(F.col(GUID).isNotNull())
-    return identified.select(*within, "messageID", GUID, *ARRIVAL_ORDER, segment)
+    return dispensations.withColumn("compoundsID", columnwise_segment(compounds))
+
+
+def segment_records(copies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The :func:`columnwise_segments` of rows that already have their share."""
+    identified = copies.where(F.col(GUID).isNotNull())
+    return identified.select(*within, "messageID", GUID, *ARRIVAL_ORDER, "compoundsID")
 
 
 def columnwise_fingerprints(segments: DataFrame, within: Sequence[str] = ()) -> DataFrame:

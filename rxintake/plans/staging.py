@@ -22,7 +22,11 @@ from rxintake.operators.decode import PAYLOAD, TEXT
 from rxintake.operators.dedupe import kept_dispensations, repeat_filter, split_by_filter
 from rxintake.operators.dispense import dispensations, with_product_count
 from rxintake.operators.inference import infer_schema
-from rxintake.operators.legacy import columnwise_fingerprints, columnwise_segments
+from rxintake.operators.legacy import (
+    columnwise_fingerprints,
+    segment_records,
+    with_columnwise_segment,
+)
 from rxintake.operators.validate import accepted, is_accepted, parse_xml, rejected, validate
 from rxintake.plans.keys import DIGEST, key_digest, without_known
 from rxintake.plans.manifest import manifest_rows
@@ -83,6 +87,8 @@ def stage_outputs(
     stamp, names = options.stamp, options.outputs
     messages = _with_envelope_columns(with_new_patient_columns(accepted(verdicts)))
     frames, ledger = {MESSAGES: _copies(messages)}, {}
+    if options.legacy_fingerprint:
+        frames[MESSAGES] = with_columnwise_segment(frames[MESSAGES])
     if PATIENTS in names:
         patients = patient_table(messages.where("n_products > 0"), stamp, [BATCH])
         frames[PATIENTS] = clustered(patients, BATCH)
@@ -97,7 +103,7 @@ def stage_outputs(
         rows = _stage_by_batch(rows, scratch, name)
         if name == MESSAGES:
             if options.legacy_fingerprint:
-                ledger[SEGMENTS] = columnwise_segments(rows, [BATCH])
+                ledger[SEGMENTS] = segment_records(rows, [BATCH])
             rows = _without_repeats(rows, scratch, options.legacy_fingerprint)
         if is_looked_up:
             rows = without_known(rows, F.col(DIGEST), known, scratch).drop(DIGEST)
@@ -125,13 +131,15 @@ def _copies(messages: DataFrame) -> DataFrame:
 def _without_repeats(copies: DataFrame, scratch: str, legacy_fingerprint: bool) -> DataFrame:
     """The first arrival of each key. Staged copies that surely have no other stay in place."""
     repeats = stage(repeat_filter(copies, COPY_KEY), join_path(scratch, "repeats"))
+    if repeats.isEmpty():
+        return copies
     doubtful, single = split_by_filter(copies, repeats, COPY_KEY)
     firsts = kept_dispensations(doubtful, [BATCH])
-    kept = single.unionByName(_stage_by_batch(clustered(firsts, BATCH), scratch, "firsts"))
     if legacy_fingerprint:
-        fingerprints = columnwise_fingerprints(columnwise_segments(copies, [BATCH]), [BATCH])
-        kept = kept.join(fingerprints.drop("n_copies"), list(COPY_KEY), "left")
-    return kept
+        fingerprints = columnwise_fingerprints(segment_records(doubtful, [BATCH]), [BATCH])
+        fingerprints = fingerprints.drop("n_copies")
+        firsts = firsts.drop("compoundsID").join(fingerprints, list(COPY_KEY), "left")
+    return single.unionByName(_stage_by_batch(clustered(firsts, BATCH), scratch, "firsts"))
 
 
 def _only_if_rejected(verdicts: DataFrame, *columns: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxintake.execution import clustered, distinct_values, run_concurrently
-from rxintake.message import GUID
 from rxintake.names import quoted
-from rxintake.operators.dedupe import narrowed_to
+from rxintake.operators.dedupe import key_filter, narrowed_to, repeat_filter, split_by_filter
 from rxintake.operators.dispense import dispensations
 from rxintake.operators.legacy import columnwise_fingerprints
 from rxintake.operators.validate import accepted
@@ -29,7 +28,7 @@ from rxintake.plans.outputs import (
     record_state,
     stored_layout,
 )
-from rxintake.plans.staging import stage_outputs, stage_verdicts
+from rxintake.plans.staging import COPY_KEY, stage_outputs, stage_verdicts
 from rxintake.plans.tables import MESSAGES, PATIENTS, PRODUCTS, new_stamp
 from rxintake.plans.writing import change_outputs, compact_outputs, finish_changes
 from rxintake.sinks import write_parquet
@@ -88,7 +87,9 @@ def load_delivery(
         outputs[KEY_INDEX] = clustered(digests_of(outputs), BATCH)
         change_outputs(spark, outputs, folders)
         if options.legacy_fingerprint and folders:
-            _extend_fingerprints(dispensations(accepted(verdicts)), folders, scratch)
+            # Skipped files have no segments here, but may be those of an attempt that stopped.
+            copies = outputs[SEGMENTS] if untaken is verdicts else dispensations(accepted(verdicts))
+            _extend_fingerprints(copies, folders, scratch)
 
 
 def _open_day(spark: SparkSession, folder: str, options: LoadOptions) -> None:
@@ -112,8 +113,13 @@ def _extend_fingerprints(copies: DataFrame, folders: Sequence[str], scratch: str
 
     That changes stored values, so the product table of such a day is rewritten.
     """
-    spark, key = copies.sparkSession, [BATCH, "messageID", GUID]
-    segments = narrowed_to(read_output(spark, folders, SEGMENTS), copies, key)
+    spark, key = copies.sparkSession, list(COPY_KEY)
+    ledger = read_output(spark, folders, SEGMENTS)
+    repeats = repeat_filter(narrowed_to(ledger, copies, key), key)
+    repeats = stage(repeats, join_path(scratch, "stored-repeats"))
+    if repeats.isEmpty():
+        return
+    segments, copies = (split_by_filter(rows, repeats, key)[0] for rows in (ledger, copies))
     segments = stage(segments.join(copies, key, "semi"), join_path(scratch, "concerned"))
     due = columnwise_fingerprints(segments, [BATCH]).where("n_copies > 1").drop("n_copies")
     due = due.withColumnRenamed("compoundsID", "due_compoundsID")
@@ -125,7 +131,8 @@ def _extend_fingerprints(copies: DataFrame, folders: Sequence[str], scratch: str
     folders = [folder for folder in folders if batch_name(folder) in batches]
     if folders:
         products = read_output(spark, folders, PRODUCTS)
-        joined = products.join(changes, key, "left")
+        concerned, others = split_by_filter(products, key_filter(changes, key), key)
+        joined = clustered(concerned.join(changes, key, "left"), BATCH)
         renewed = joined.withColumn("compoundsID", F.coalesce("due_compoundsID", "compoundsID"))
-        outputs = {PRODUCTS: renewed.select(*map(quoted, products.columns))}
+        outputs = {PRODUCTS: others.union(renewed.select(*map(quoted, products.columns)))}
         change_outputs(spark, outputs, folders, replacing=[PRODUCTS])

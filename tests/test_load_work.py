@@ -9,6 +9,7 @@ from rxintake.plans import staging
 from rxintake.plans.keys import digests_of
 from rxintake.plans.outputs import batch_of_day
 from rxintake.plans.tables import PRODUCTS
+from rxintake.streaming import load
 from tests.builders import compound, envelope, message, over_the_counter, product
 from tests.comparison import assert_rows, plan_of
 
@@ -69,3 +70,18 @@ def test_a_crowded_key_filter_loses_and_doubles_no_row(outputs_of, monkeypatch):
         outputs[PRODUCTS].select("dispensationGUID", "numberOfUnits"),
         [(str(guid), 2 if guid < 100 else 3) for guid in range(40, 200)],
     )
+
+
+def test_only_repeated_copies_are_strung_into_fingerprints(
+    spark, batch_of, xsds, tmp_path, rows_into
+):
+    within, across = (rows_into(module, "columnwise_fingerprints") for module in (staging, load))
+    legacy = LoadOptions(legacy_fingerprint=True)
+    for sales in ([_sale(2, "abc"), _sale(3, "a")], [_sale(1, "bde")]):
+        load.load_delivery(batch_of(*sales), str(tmp_path), xsds, legacy)
+    assert (within, across) == ([2], [2, 2])
+    products = spark.read.parquet(f"{tmp_path}/20240219/{PRODUCTS}")
+    assert_rows(
+        products.select("dispensationGUID", "compoundsID"),
+        zip("abcde", ["c2|2.0||c3|2.0", "c1|2.0||c2|2.0", "c2|2.0", "c1|2.0", "c1|2.0"]),
+    )
