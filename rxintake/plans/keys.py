@@ -47,8 +47,8 @@ def digests_of(outputs: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def without_known(rows: DataFrame, digest: Column, known: DataFrame, scratch: str) -> DataFrame:
-    """The staged ``rows`` whose digest is new to their batch. ``known`` is only scanned.
+def without_known(rows: DataFrame, known: DataFrame, scratch: str) -> DataFrame:
+    """The staged ``rows`` whose ``key_digest`` is new to their batch. ``known`` is only scanned.
 
     The few rows that may be known are looked up once, so reading the result shuffles nothing.
     """
@@ -58,13 +58,25 @@ def without_known(rows: DataFrame, digest: Column, known: DataFrame, scratch: st
     def staged(frame: DataFrame) -> DataFrame:
         return stage(frame, new_folder(rows.sparkSession, "known", scratch))
 
-    keyed, key = rows.withColumn(DIGEST, digest), [BATCH, DIGEST]
-    near = staged(narrowed_to(known, keyed, key).hint("rebalance"))
+    key = [BATCH, DIGEST]
+    near = staged(narrowed_to(known, rows, key).hint("rebalance"))
     if near.isEmpty():
         return rows
-    doubtful, new = split_by_filter(keyed, staged(key_filter(near, key)), key)
+    doubtful, new = split_by_filter(rows, staged(key_filter(near, key)), key)
     cleared = staged(clustered(doubtful.join(near, key, "anti"), BATCH))
-    return new.unionByName(cleared).drop(DIGEST)
+    return new.unionByName(cleared)
+
+
+def without_known_files(envelopes: DataFrame, known: DataFrame, scratch: str) -> DataFrame:
+    """The staged envelopes of the files that are new to their batch; the same frame if all are.
+
+    Each file is looked up once. Their list is no longer than the one from which they were read.
+    """
+    file = [BATCH, "file_name"]
+    files = envelopes.select(*file).distinct().select("*", file_digest("file_name"))
+    taken = known.join(F.broadcast(files), [BATCH, DIGEST]).select(*file).hint("rebalance")
+    taken = stage(taken, new_folder(envelopes.sparkSession, "taken", scratch))
+    return envelopes if taken.isEmpty() else envelopes.join(F.broadcast(taken), file, "anti")
 
 
 def _digest(*values: Column | str) -> Column:

@@ -106,7 +106,7 @@ def stage_outputs(
                 ledger[SEGMENTS] = segment_records(rows, [BATCH])
             rows = _without_repeats(rows, scratch, options.legacy_fingerprint)
         if is_looked_up:
-            rows = without_known(rows, F.col(DIGEST), known, scratch).drop(DIGEST)
+            rows = without_known(rows, known, scratch).drop(DIGEST)
         return rows
 
     with logged_step("dedupe", BatchDate=stamp), sized_for(verdicts):

@@ -16,7 +16,7 @@ from rxintake.operators.dedupe import key_filter, narrowed_to, repeat_filter, sp
 from rxintake.operators.dispense import dispensations
 from rxintake.operators.legacy import columnwise_fingerprints
 from rxintake.operators.validate import accepted
-from rxintake.plans.keys import DIGEST, digests_of, file_digest, without_known
+from rxintake.plans.keys import DIGEST, digests_of, without_known_files
 from rxintake.plans.options import LoadOptions
 from rxintake.plans.outputs import (
     BATCH,
@@ -82,7 +82,7 @@ def load_delivery(
         run_concurrently(spark, [partial(_open_day, spark, folder, options) for folder in folders])
 
         known = read_output(spark, folders, KEY_INDEX, f"{DIGEST} binary", missing_ok=True)
-        untaken = without_known(verdicts, file_digest("file_name"), known, scratch)
+        untaken = without_known_files(verdicts, known, scratch)
         outputs = stage_outputs(untaken, scratch, options, xsds, known)
         outputs[KEY_INDEX] = clustered(digests_of(outputs), BATCH)
         change_outputs(spark, outputs, folders)

@@ -6,7 +6,7 @@ from rxintake import LoadOptions
 from rxintake.execution import session_settings
 from rxintake.operators import dedupe
 from rxintake.plans import staging
-from rxintake.plans.keys import digests_of
+from rxintake.plans.keys import digests_of, without_known_files
 from rxintake.plans.outputs import batch_of_day
 from rxintake.plans.tables import PRODUCTS
 from rxintake.streaming import load
@@ -85,3 +85,13 @@ def test_only_repeated_copies_are_strung_into_fingerprints(
         products.select("dispensationGUID", "compoundsID"),
         zip("abcde", ["c2|2.0||c3|2.0", "c1|2.0||c2|2.0", "c2|2.0", "c1|2.0", "c1|2.0"]),
     )
+
+
+def test_taken_files_are_skipped_without_a_digest_for_each_envelope(outputs_of, batch_of, tmp_path):
+    known = digests_of(outputs_of(_sale(1, "a")))
+    next_day = envelope(7, None, "2024-02-20T10:00:00")
+    envelopes = batch_of(_sale(1, "a"), _sale(2, "b"), _sale(4, "c"), next_day)
+    untaken = without_known_files(envelopes, known, str(tmp_path))
+    assert "sha2" not in plan_of(untaken)
+    assert_rows(untaken.select("envelope_id"), [(2,), (7,)])
+    assert without_known_files(untaken, known, str(tmp_path)) is untaken
