@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rxintake.execution import run_concurrently
+from rxintake.message import DISPENSATION_KEY
 
 _LOG = logging.getLogger("rxintake.audit")
 
@@ -25,6 +26,12 @@ _JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Keys and their times hardly repeat. Parquet would fill a dictionary for each file, only to give
+# it up.
+_PLAIN_COLUMNS = {
+    f"parquet.enable.dictionary#{name}": "false" for name in (*DISPENSATION_KEY, "sessionDateTime")
+}
+
 
 @contextmanager
 def logged_step(step: str, **context: str) -> Iterator[None]:
@@ -41,7 +48,8 @@ def logged_step(step: str, **context: str) -> Iterator[None]:
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the Parquet table at ``path``. An empty table keeps its schema."""
     with logged_step("write_parquet", target=path):
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        writer = rows.write.mode("overwrite").options(**_PLAIN_COLUMNS)
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:

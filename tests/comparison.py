@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,15 @@ def file_times(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def dictionary_columns(folder: Path) -> set[str]:
+    """The columns that have a dictionary in some Parquet file below a folder."""
+    files = [pq.read_metadata(path) for path in folder.rglob("part-*.parquet")]
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    chunks = [group.column(n) for group in groups for n in range(group.num_columns)]
+    assert chunks
+    return {chunk.path_in_schema for chunk in chunks if chunk.has_dictionary_page}
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as printed:

@@ -10,6 +10,7 @@ import pytest
 from rxintake.execution import distinct_values, run_concurrently, session_settings, sized_for
 from rxintake.sinks import write_parquet
 from rxintake.storage import new_folder, scratch_folder, shared_root
+from tests.comparison import dictionary_columns
 
 
 def test_stages_lie_in_the_sessions_checkpoint_folder(spark):
@@ -65,3 +66,9 @@ def test_every_write_is_logged_with_its_target(spark, tmp_path, caplog):
         write_parquet(spark.range(1), target)
     (record,) = [json.loads(r.message) for r in caplog.records if r.name == "rxintake.audit"]
     assert (record["target"], record["outcome"]) == (target, "succeeded")
+
+
+def test_keys_are_written_without_a_dictionary(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 1).selectExpr("'m' AS messageID", "'create' AS operation")
+    write_parquet(rows, str(tmp_path / "table"))
+    assert dictionary_columns(tmp_path / "table") == {"operation"}
