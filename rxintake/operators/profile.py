@@ -118,25 +118,32 @@ def profile_leaves(rows: DataFrame) -> DataFrame:
         if isinstance(field.kind, DoubleType):
             values = F.transform(values, lambda value: F.when(value == 0, 0.0).otherwise(value))
         leaves[field.origin, field.kind_name].append(values.cast("array<string>"))
-    records = [
-        F.struct(
-            F.lit(path).alias("path"),
-            F.lit(kind).alias("leaf_type"),
-            F.concat(*values).alias("values"),
-        )
-        for (path, kind), values in leaves.items()
-    ]
-    return (
-        rows.select(F.inline(F.array(*records)))
-        .select("path", "leaf_type", F.posexplode_outer("values").alias("place", "value"))
-        .groupBy("path", "leaf_type")
+    labels = [{"path": path, "leaf_type": kind} for path, kind in leaves]
+    label = F.get(record_list(labels, "path string, leaf_type string"), "leaf")
+
+    # The lists get a projection of their own, since a generator would build them uncompiled.
+    # Values are counted under their leaf's number, and only the totals get its name.
+    lists = F.array(*[F.concat(*values) for values in leaves.values()])
+    counts = (
+        rows.select(lists.alias("lists"))
+        .select(F.posexplode_outer("lists").alias("leaf", "values"))
+        .select("leaf", F.posexplode_outer("values").alias("place", "value"))
+        .groupBy("leaf", "value")
         .agg(
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_rows"),
             F.count("value").alias("n_values"),
-            F.count_distinct("value").alias("n_distinct"),
-            F.sum(F.when(F.col("leaf_type") == "string", F.length("value"))).alias("total_length"),
         )
     )
+    totals = counts.groupBy("leaf").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_values").alias("n_values"),
+        F.count("value").alias("n_distinct"),
+        F.sum(F.col("n_values") * F.length("value")).alias("length"),
+    )
+    total_length = F.when(F.col("label.leaf_type") == "string", F.col("length"))
+    return totals.withColumn("label", label).select(
+        "label.*", "n_rows", "n_values", "n_distinct", total_length.alias("total_length")
+    )
 
 
 def _measure(rows: DataFrame, fields: Sequence[_Field]) -> DataFrame:

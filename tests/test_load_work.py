@@ -5,6 +5,7 @@ import pytest
 from rxintake import LoadOptions
 from rxintake.execution import session_settings
 from rxintake.operators import dedupe
+from rxintake.operators.profile import profile_leaves
 from rxintake.plans import staging
 from rxintake.plans.keys import digests_of, without_known_files
 from rxintake.plans.outputs import batch_of_day
@@ -95,3 +96,19 @@ def test_taken_files_are_skipped_without_a_digest_for_each_envelope(outputs_of,
     assert "sha2" not in plan_of(untaken)
     assert_rows(untaken.select("envelope_id"), [(2,), (7,)])
     assert without_known_files(untaken, known, str(tmp_path)) is untaken
+
+
+def test_values_are_profiled_without_carrying_their_paths(spark):
+    values = [("ab", [0.0, -0.0], None), ("ab", [], None), (None, [None, 1.5], None)]
+    rows = spark.createDataFrame(values, "text string, amounts array<double>, unused string")
+    profile = profile_leaves(rows)
+    assert "hashpartitioning(path" not in plan_of(profile)
+    assert_rows(
+        profile,
+        [
+            ("text", "string", 3, 2, 1, 4),
+            ("amounts", "double", 3, 3, 2, None),
+            ("unused", "string", 3, 0, 0, None),
+        ],
+    )
+    assert_rows(profile_leaves(rows.limit(0)), [])
