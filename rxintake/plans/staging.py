@@ -69,7 +69,8 @@ def stage_verdicts(
         else:
             verdicts = validate(envelopes, xsds, xsds.schema, xsd_file)
         spent = [PAYLOAD] if options.record_fields else [PAYLOAD, TEXT]
-        return stage(with_product_count(_only_if_rejected(verdicts, *spent)), path)
+        verdicts = with_product_count(_only_if_rejected(verdicts, *spent))
+        return stage(verdicts, path, dictionaries=False)
 
 
 def stage_outputs(
@@ -117,7 +118,7 @@ def stage_outputs(
 
 
 def _stage_by_batch(rows: DataFrame, scratch: str, name: str) -> DataFrame:
-    return stage(rows, join_path(scratch, name), [BATCH])
+    return stage(rows, join_path(scratch, name), [BATCH], dictionaries=False)
 
 
 def _copies(messages: DataFrame) -> DataFrame:

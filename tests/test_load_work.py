@@ -9,10 +9,10 @@ from rxintake.operators.profile import profile_leaves
 from rxintake.plans import staging
 from rxintake.plans.keys import digests_of, without_known_files
 from rxintake.plans.outputs import batch_of_day
-from rxintake.plans.tables import PRODUCTS
+from rxintake.plans.tables import MESSAGES, PRODUCTS
 from rxintake.streaming import load
 from tests.builders import compound, envelope, message, over_the_counter, product
-from tests.comparison import assert_rows, plan_of
+from tests.comparison import assert_rows, dictionary_columns, plan_of
 
 
 def _sale(number, guids):
@@ -112,3 +112,10 @@ def test_values_are_profiled_without_carrying_their_paths(spark):
         ],
     )
     assert_rows(profile_leaves(rows.limit(0)), [])
+
+
+def test_trees_and_dispensations_are_staged_without_dictionaries(batch_of, xsds, tmp_path):
+    scratch, options = str(tmp_path), LoadOptions()
+    verdicts = staging.stage_verdicts(batch_of(_sale(1, range(100))), xsds, scratch, options)
+    assert staging.stage_outputs(verdicts, scratch, options)[PRODUCTS].count() == 100
+    assert not any(dictionary_columns(tmp_path / name) for name in ("parsed", MESSAGES))
